@@ -37,7 +37,7 @@ def parse_date(text: Column | str, strict: bool = False) -> Column:
     if strict:
         return F.to_date(c, "yyyy-MM-dd")
     well_formed = c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-    return F.when(well_formed, F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(well_formed, F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def open_ended_date(text: Column | str, spellings: Sequence[str] = OPEN_END_SPELLINGS,

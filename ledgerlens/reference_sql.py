@@ -1,0 +1,5 @@
+"""DuckDB SQL that states what several jobs return, over tables registered
+as views under their own names. Tests compare the Spark jobs with it.
+"""
+
+QUERIES: dict[str, str] = {}
