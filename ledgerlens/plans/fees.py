@@ -302,11 +302,10 @@ def _in_period(settlements: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
 def aggregate_fee_grain(attrs: DataFrame, tax_divisor: str = "1.19") -> DataFrame:
     """Audit grain: distinct codes, gross sum and the sum of per-row rounded net fees."""
     net_fee = F.round(F.col("commission_amount") / F.lit(tax_divisor).cast("decimal(3,2)"), 0)
-    agg = attrs.groupBy(*FEE_GRAIN).agg(
+    agg = attrs.groupBy(*FEE_GRAIN, "join_key").agg(
         F.count_distinct("transaction_code").alias("trx_count"),
         F.sum("gross_amount").cast("decimal(28,2)").alias("sales_volume"),
         F.sum(net_fee).cast("decimal(28,0)").alias("total_fee"),
-        F.first("join_key").alias("join_key"),
     )
     return agg.select(*APPLIED_COLUMNS)
 
