@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import checks, costs, fees, periods
+from ledgerlens.plans import checks, costs, families, fees, periods, quality
 from ledgerlens.sources.tables import Tables
 
 
@@ -143,3 +143,165 @@ def period_column_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_failure_summary(spark: SparkSession, folder: str) -> DataFrame:
     return periods.export_failure_summary(period_column_audit(spark, folder))
+
+
+# ---------------------------------------------------------------- fee history and analytics
+
+
+def _history(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
+    t = Tables(spark, folder)
+    return fees.fee_discrepancies_history(t.settlements, t.txn_fact, fees.prepared_tariffs(t.tariffs), grain)
+
+
+def fee_discrepancies_history(spark: SparkSession, folder: str) -> DataFrame:
+    return _history(spark, folder)
+
+
+def fee_error_by_merchant_month(spark: SparkSession, folder: str) -> DataFrame:
+    return fees.fee_error_by_merchant_month(_history(spark, folder))
+
+
+def fee_error_daily_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return fees.fee_error_daily_trend(_history(spark, folder))
+
+
+def _mtd_all(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return fees.discrepancies_for_period(t.settlements, t.txn_fact, fees.prepared_tariffs(t.tariffs), "mtd",
+                                         fees.ALL_MERCHANTS)
+
+
+def top_merchants_fee_error_mtd(spark: SparkSession, folder: str) -> DataFrame:
+    return fees.top_merchants_by_error(_mtd_all(spark, folder))
+
+
+def fee_error_by_brand_category(spark: SparkSession, folder: str) -> DataFrame:
+    return fees.fee_error_by_brand_category(_mtd_all(spark, folder))
+
+
+def fee_audit_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return fees.fee_audit_by_month(_history(spark, folder, "month"), fees.settlement_months(t.settlements))
+
+
+def merchant_error_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    return fees.merchant_error_streaks(_history(spark, folder))
+
+
+def audit_sample_discrepancies(spark: SparkSession, folder: str) -> DataFrame:
+    return fees.sample_per_class(_history(spark, folder), k=50, seed=7)
+
+
+def uncovered_fee_groups(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return fees.uncovered_fee_groups(fees.applied_fees(t.settlements, t.txn_fact, "mtd"), fees.prepared_tariffs(t.tariffs))
+
+
+def tariff_coverage_by_merchant(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    applied = fees.applied_fees(t.settlements, t.txn_fact, "mtd", fees.ALL_MERCHANTS)
+    return fees.tariff_coverage_by_merchant(applied, fees.prepared_tariffs(t.tariffs))
+
+
+def fee_rate_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return fees.fee_rate_quantiles(t.settlements, t.txn_fact)
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def tariff_row_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.tariff_row_quarantine(Tables(spark, folder).tariffs)
+
+
+def overlapping_tariff_versions(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.overlapping_tariff_versions(fees.prepared_tariffs(Tables(spark, folder).tariffs))
+
+
+def tariff_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.tariff_snapshot_diff(Tables(spark, folder).tariffs)
+
+
+def fact_code_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.fact_code_conflicts(Tables(spark, folder).txn_fact)
+
+
+def repeated_settlements(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.repeated_settlements(Tables(spark, folder).settlements)
+
+
+def settlements_without_fact(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return quality.settlements_without_fact(t.settlements, t.txn_fact)
+
+
+def orphan_reversals(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return quality.orphan_reversals(t.settlements, t.txn_fact)
+
+
+def settlement_lag_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.settlement_lag_profile(Tables(spark, folder).settlements)
+
+
+def merchant_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.merchant_daily_totals(Tables(spark, folder).settlements)
+
+
+def approx_distinct_codes_by_merchant_month(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.approx_distinct_codes_by_merchant_month(Tables(spark, folder).settlements)
+
+
+def sales_cost_join_audit(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return quality.sales_cost_join_audit(t.liquidaciones, t.costos_marcas)
+
+
+def target_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return quality.target_id_conflicts(t.objetivos, t.transacciones)
+
+
+def target_coverage_daily(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return quality.target_coverage_daily(t.transacciones, t.objetivos)
+
+
+def watchlist_not_segmented(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return quality.watchlist_not_segmented(t.lista_comercios, t.segmentacion)
+
+
+def merchant_class_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.merchant_class_conflicts(Tables(spark, folder).segmentacion)
+
+
+def invalid_targets_all_merchants(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return checks.invalid_targets(t.transacciones, t.objetivos, year=None, month=None, as_of=None, merchants=None,
+                                  numbered=False)
+
+
+def transaction_families(spark: SparkSession, folder: str) -> DataFrame:
+    return families.transaction_families(Tables(spark, folder).txn_fact)
+
+
+# ---------------------------------------------------------------- cost views
+
+
+def cost_by_billing_week(spark: SparkSession, folder: str) -> DataFrame:
+    return costs.cost_by_billing_week(cost_consolidation(spark, folder))
+
+
+def cost_monthly_by_brand(spark: SparkSession, folder: str) -> DataFrame:
+    return costs.cost_monthly_by_brand(cost_consolidation(spark, folder))
+
+
+def scheme_cost_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return costs.scheme_cost_rate(cost_consolidation(spark, folder))
+
+
+def reconciliation_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return costs.reconciliation_by_day(cost_consolidation(spark, folder), _feeds(t))

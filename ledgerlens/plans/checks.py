@@ -31,7 +31,8 @@ def target_rows(transacciones: DataFrame, objetivos: DataFrame) -> DataFrame:
 
 def invalid_targets(transacciones: DataFrame, objetivos: DataFrame, year: int = 2025, month: int = 6,
                     as_of: dt.date | None = dt.date(2025, 6, 20), merchants: Sequence[str] | None = WATCHED_MERCHANTS,
-                    excluded_types: Sequence[str] = EXCLUDED_TYPES, threshold: int = 1) -> DataFrame:
+                    excluded_types: Sequence[str] = EXCLUDED_TYPES, threshold: int = 1,
+                    numbered: bool = True) -> DataFrame:
     """Merchant-days of the month with movements whose target is missing or below ``threshold``.
 
     ``merchants=None`` checks every merchant. Filters on the movement side run
@@ -49,7 +50,7 @@ def invalid_targets(transacciones: DataFrame, objetivos: DataFrame, year: int =
         F.count("codigo_tx").alias("cantidad_tx"),
     )
     agg = agg.withColumn("section", F.when(F.col("objetivo").isNull(), F.lit("null")).otherwise(F.lit("below")))
-    return order_findings(agg, ["periodo", "id_comercio"])
+    return order_findings(agg, ["periodo", "id_comercio"]) if numbered else agg
 
 
 @dataclass(frozen=True)

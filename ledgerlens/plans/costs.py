@@ -201,3 +201,70 @@ def source_reconciliation(control_totals: DataFrame, compared: Sequence[str] = (
         c = F.col(m) != 0
         cond = c if cond is None else (cond | c)
     return order_findings(control_totals.where(cond), ["periodo", "fuente"])
+
+
+# ---------------------------------------------------------------- views of the consolidated table
+
+
+def cost_by_billing_week(consolidated: DataFrame) -> DataFrame:
+    """Per billing Sunday and source: rows and sums of volume, count and the ten costs."""
+    return consolidated.groupBy("billing_date", "fuente").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum("monto_venta").cast(AMOUNT).alias("monto_venta"),
+        F.sum("cant_trx").cast("bigint").alias("cant_trx"),
+        *[F.sum(f"costo_{i}").cast(AMOUNT).alias(f"costo_{i}") for i in range(1, 11)],
+    )
+
+
+def _total_cost() -> Column:
+    total = F.lit(0)
+    for i in range(1, 11):
+        total = total + F.coalesce(F.col(f"costo_{i}"), F.lit(0))
+    return total
+
+
+def cost_monthly_by_brand(consolidated: DataFrame) -> DataFrame:
+    """Per month, source and brand: volume, count and total cost (NULL costs as 0)."""
+    return consolidated.groupBy(
+        C.period_label("fecha_tx", "month").alias("periodo"), "fuente", "tx_codigo_mandante"
+    ).agg(
+        F.sum("monto_venta").cast(AMOUNT).alias("monto_venta"),
+        F.sum("cant_trx").cast("bigint").alias("cant_trx"),
+        F.sum(_total_cost()).cast(AMOUNT).alias("total_cost"),
+    )
+
+
+def scheme_cost_rate(consolidated: DataFrame, fuente: str = FEED_SALES[1]) -> DataFrame:
+    """Monthly scheme cost as a share of acquired volume, per brand."""
+    rows = consolidated.where(F.col("fuente") == F.lit(fuente))
+    agg = rows.groupBy(C.period_label("fecha_tx", "month").alias("periodo"), "tx_codigo_mandante").agg(
+        F.sum("monto_venta").cast(AMOUNT).alias("monto_venta"),
+        F.sum(_total_cost()).cast(AMOUNT).alias("total_cost"),
+    )
+    rate = F.when(F.col("monto_venta") != 0, F.col("total_cost").cast("double") / F.col("monto_venta").cast("double"))
+    return agg.withColumn("cost_rate", rate)
+
+
+def reconciliation_by_day(consolidated: DataFrame, feeds: Mapping[str, DataFrame], start: dt.date = DEFAULT_START) -> DataFrame:
+    """Day and source pairs whose transaction counts differ between the two sides."""
+    created = consolidated.groupBy("fuente", F.col("fecha_tx").alias("dia")).agg(
+        F.sum("monto_venta").cast(AMOUNT).alias("venta"), F.sum("cant_trx").cast("bigint").alias("trx"))
+    originals = None
+    for label, df in feeds.items():
+        _, id_col, ts_col, amount_col = SOURCE_FEEDS[label]
+        o = since(df, ts_col, start).groupBy(F.to_date(ts_col).alias("dia")).agg(
+            _rounded(_thousands(F.sum(amount_col))).alias("venta"), F.count(id_col).alias("trx")
+        ).withColumn("fuente", F.lit(label))
+        originals = o if originals is None else originals.unionByName(o)
+    out = reconcile(created, originals, ["dia", "fuente"], ["venta", "trx"])
+    out = out.select(
+        "dia",
+        "fuente",
+        F.col("venta_creada").cast(AMOUNT).alias("venta_creada"),
+        F.col("trx_creada").cast("bigint").alias("trx_creada"),
+        F.col("venta_original").cast(AMOUNT).alias("venta_original"),
+        F.col("trx_original").cast("bigint").alias("trx_original"),
+        F.col("diferencia_venta").cast(AMOUNT).alias("diferencia_venta"),
+        F.col("diferencia_trx").cast("bigint").alias("diferencia_trx"),
+    )
+    return out.where(F.col("diferencia_trx") != 0)

@@ -299,15 +299,19 @@ def _in_period(settlements: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
                              & (F.col("settlement_date") < F.lit(hi_ts).cast("timestamp_ntz")))
 
 
-def aggregate_fee_grain(attrs: DataFrame, tax_divisor: str = "1.19") -> DataFrame:
-    """Audit grain: distinct codes, gross sum and the sum of per-row rounded net fees."""
+def aggregate_fee_grain(attrs: DataFrame, tax_divisor: str = "1.19", extra_keys: Sequence[str] = ()) -> DataFrame:
+    """Audit grain: distinct codes, gross sum and the sum of per-row rounded net fees.
+
+    ``extra_keys`` (such as a settlement day) split the grain further and lead
+    the output columns.
+    """
     net_fee = F.round(F.col("commission_amount") / F.lit(tax_divisor).cast("decimal(3,2)"), 0)
-    agg = attrs.groupBy(*FEE_GRAIN, "join_key").agg(
+    agg = attrs.groupBy(*extra_keys, *FEE_GRAIN, "join_key").agg(
         F.count_distinct("transaction_code").alias("trx_count"),
         F.sum("gross_amount").cast("decimal(28,2)").alias("sales_volume"),
         F.sum(net_fee).cast("decimal(28,0)").alias("total_fee"),
     )
-    return agg.select(*APPLIED_COLUMNS)
+    return agg.select(*extra_keys, *APPLIED_COLUMNS)
 
 
 def applied_fees(settlements: DataFrame, txn_fact: DataFrame, period: str = "day",
@@ -361,7 +365,8 @@ def match_tariffs(applied: DataFrame, tariffs: DataFrame, how: str = "inner") ->
 
 
 def fee_discrepancies(applied: DataFrame, tariffs: DataFrame,
-                      suppress: Sequence[str] = ("NO Error 6: MCC 4511 – MD particular",)) -> DataFrame:
+                      suppress: Sequence[str] = ("NO Error 6: MCC 4511 – MD particular",),
+                      extra_keys: Sequence[str] = ()) -> DataFrame:
     """Classified and costed fee mismatches (24 detail columns).
 
     Equality tests treat a missing operand as false, so rows with NULL fees are
@@ -391,6 +396,7 @@ def fee_discrepancies(applied: DataFrame, tariffs: DataFrame,
         m.withColumn("fee_comparison", base | by_lookup)
         .where(~F.col("fee_comparison"))
         .select(
+            *extra_keys,
             "merchant_id", "mcc_code_corrected", "card_brand", "category", "transaction_origin",
             "transaction_type", "card_present_flag", "is_installment", "trx_date", "start_date", "end_date",
             "sales_volume", "trx_count", "total_fee",
@@ -499,3 +505,206 @@ def detail_for_export(day_detail: DataFrame, mtd_detail: DataFrame) -> DataFrame
         day_detail.select(F.lit("diario").alias("period"), *DETAIL_COLUMNS)
         .unionByName(mtd_detail.select(F.lit("MTD").alias("period"), *DETAIL_COLUMNS))
     )
+
+
+# ---------------------------------------------------------------- history
+
+
+def applied_fees_history(settlements: DataFrame, txn_fact: DataFrame, grain: str = "day",
+                         scope: FeeScope = ALL_MERCHANTS) -> DataFrame:
+    """Audit-grain groups of every settlement day (or month), each audited on its own.
+
+    The period key (``settlement_day`` or ``periodo``) is one more grouping
+    key, so the whole history is one aggregation instead of one job per day.
+    """
+    picked = settlements.where(scope.predicate(F.col("merchant_id"), F.col("store_id")))
+    attrs = settlement_fee_attributes(picked, txn_fact)
+    if grain == "day":
+        key, expr = "settlement_day", F.to_date("settlement_date")
+    elif grain == "month":
+        key, expr = "periodo", C.period_label("settlement_date", "month")
+    else:
+        raise ValueError(f"unknown grain {grain!r}")
+    return aggregate_fee_grain(attrs.withColumn(key, expr), extra_keys=(key,))
+
+
+def fee_discrepancies_history(settlements: DataFrame, txn_fact: DataFrame, tariffs_prepared: DataFrame,
+                              grain: str = "day", scope: FeeScope = ALL_MERCHANTS) -> DataFrame:
+    """Fee discrepancies for every settlement day (or month) of the history."""
+    key = "settlement_day" if grain == "day" else "periodo"
+    applied = applied_fees_history(settlements, txn_fact, grain, scope)
+    return fee_discrepancies(applied, tariffs_prepared, extra_keys=(key,))
+
+
+def error_totals(detail: DataFrame, keys: Sequence[str], with_groups: bool = True) -> DataFrame:
+    """Per key: groups, transactions, sales and money error (all-NULL error sums are 0)."""
+    aggs = [
+        F.coalesce(F.sum("trx_count"), F.lit(0)).cast("bigint").alias("affected_transactions"),
+        F.coalesce(F.sum("sales_volume"), F.lit(0)).cast("decimal(38,2)").alias("affected_sales"),
+        F.coalesce(F.sum("quantified_error"), F.lit(0)).cast("decimal(38,10)").alias("total_quantified_error"),
+    ]
+    if with_groups:
+        aggs.insert(0, F.count(F.lit(1)).alias("n_groups"))
+    return detail.groupBy(*keys).agg(*aggs)
+
+
+def fee_error_by_merchant_month(history: DataFrame) -> DataFrame:
+    keyed = history.withColumn("periodo", C.period_label("settlement_day", "month"))
+    return error_totals(keyed, ["merchant_id", "periodo", "error_classification"])
+
+
+def fee_error_daily_trend(history: DataFrame) -> DataFrame:
+    return error_totals(history, ["settlement_day", "error_classification"])
+
+
+def fee_error_by_brand_category(mtd_detail: DataFrame) -> DataFrame:
+    return error_totals(mtd_detail, ["card_brand", "category", "card_present_flag", "error_classification"])
+
+
+def top_merchants_by_error(mtd_detail: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` merchants with the largest absolute money error (a top-k report)."""
+    per = mtd_detail.groupBy("merchant_id").agg(
+        F.coalesce(F.sum("quantified_error"), F.lit(0)).cast("decimal(38,10)").alias("total_quantified_error"),
+        F.coalesce(F.sum("sales_volume"), F.lit(0)).cast("decimal(38,2)").alias("affected_sales"),
+        F.count(F.lit(1)).alias("n_groups"),
+    )
+    top = per.orderBy(F.abs("total_quantified_error").desc(), F.col("merchant_id").asc_nulls_last()).limit(k)
+    w = Window.orderBy(F.abs("total_quantified_error").desc(), F.col("merchant_id").asc_nulls_last())
+    return top.select(F.row_number().over(w).cast("int").alias("rank"), "merchant_id", "total_quantified_error",
+                      "affected_sales", "n_groups")
+
+
+def fee_audit_by_month(monthly_detail: DataFrame, months: DataFrame) -> DataFrame:
+    """Per settlement month and class, with a zero-filled total row per month.
+
+    ``months`` lists every month holding settlements, so a month without
+    findings still gets its total row.
+    """
+    by_class = error_totals(monthly_detail, ["periodo", "error_classification"], with_groups=False)
+    totals = months.join(
+        by_class.groupBy("periodo").agg(
+            F.sum("affected_transactions").alias("affected_transactions"),
+            F.sum("affected_sales").alias("affected_sales"),
+            F.sum("total_quantified_error").alias("total_quantified_error"),
+        ),
+        "periodo",
+        "left",
+    ).select(
+        "periodo",
+        F.lit(GRAND_TOTAL_LABEL).alias("error_classification"),
+        F.coalesce(F.col("affected_transactions"), F.lit(0)).cast("bigint").alias("affected_transactions"),
+        F.coalesce(F.col("affected_sales"), F.lit(0)).cast("decimal(38,2)").alias("affected_sales"),
+        F.coalesce(F.col("total_quantified_error"), F.lit(0)).cast("decimal(38,10)").alias("total_quantified_error"),
+    )
+    return by_class.unionByName(totals)
+
+
+def settlement_months(settlements: DataFrame) -> DataFrame:
+    return settlements.select(C.period_label("settlement_date", "month").alias("periodo")).distinct()
+
+
+def uncovered_fee_groups(applied: DataFrame, tariffs_prepared: DataFrame) -> DataFrame:
+    """Applied groups no valid tariff version covers, with the reason."""
+    uncovered = match_tariffs(applied, tariffs_prepared, how="left_anti")
+    keys = tariffs_prepared.where(F.col("join_key").isNotNull()).select(
+        F.col("join_key").alias("_k")).distinct().withColumn("_has_key", F.lit(True))
+    tagged = uncovered.join(keys, uncovered["join_key"] == keys["_k"], "left")
+    reason = (
+        F.when(F.col("join_key").isNull(), F.lit("no_join_key"))
+        .when(F.col("_has_key").isNull(), F.lit("no_tariff"))
+        .otherwise(F.lit("no_valid_version"))
+    )
+    return tagged.select(*APPLIED_COLUMNS, reason.alias("reason"))
+
+
+def tariff_coverage_by_merchant(applied: DataFrame, tariffs_prepared: DataFrame) -> DataFrame:
+    """Share of each merchant's sales in groups that some valid tariff version covers."""
+    covered = match_tariffs(applied, tariffs_prepared, how="left_semi").select(
+        "merchant_id", "sales_volume", F.lit(True).alias("covered"))
+    uncovered = match_tariffs(applied, tariffs_prepared, how="left_anti").select(
+        "merchant_id", "sales_volume", F.lit(False).alias("covered"))
+    flagged = covered.unionByName(uncovered)
+    per = flagged.groupBy("merchant_id").agg(
+        F.count(F.lit(1)).alias("n_groups"),
+        F.count_if(F.col("covered")).alias("n_covered_groups"),
+        F.coalesce(F.sum("sales_volume"), F.lit(0)).cast("decimal(38,2)").alias("sales_volume"),
+        F.coalesce(F.sum(F.when(F.col("covered"), F.col("sales_volume"))), F.lit(0)).cast("decimal(38,2)").alias("covered_sales"),
+    )
+    share = F.when(F.col("sales_volume") != 0, F.col("covered_sales").cast("double") / F.col("sales_volume").cast("double"))
+    return per.withColumn("coverage_share", share)
+
+
+def merchant_error_streaks(history: DataFrame) -> DataFrame:
+    """Longest run of consecutive error days per merchant (earliest among equals).
+
+    Gaps-and-islands: day minus its rank within the merchant is constant along
+    a run. The window holds one merchant's distinct error days, at most one row
+    per calendar day.
+    """
+    days = history.select("merchant_id", "settlement_day").distinct()
+    w = Window.partitionBy("merchant_id").orderBy("settlement_day")
+    runs = days.withColumn("_grp", F.date_sub(F.col("settlement_day"), F.row_number().over(w).cast("int")))
+    per_run = runs.groupBy("merchant_id", "_grp").agg(
+        F.min("settlement_day").alias("streak_start"),
+        F.max("settlement_day").alias("streak_end"),
+        F.count(F.lit(1)).cast("int").alias("streak_days"),
+    )
+    best = per_run.groupBy("merchant_id").agg(
+        F.sum("streak_days").cast("bigint").alias("n_error_days"),
+        F.min_by(F.struct("streak_start", "streak_end", "streak_days"),
+                 F.struct((-F.col("streak_days")).alias("a"), F.col("streak_start").alias("b"))).alias("_best"),
+    )
+    return best.select("merchant_id", "n_error_days", "_best.streak_start", "_best.streak_end", "_best.streak_days")
+
+
+def sample_per_class(detail: DataFrame, k: int = 50, seed: int = 7, class_col: str = "error_classification") -> DataFrame:
+    """Exactly min(k, n) rows per class, uniformly without replacement, reproducible by seed.
+
+    Each row occurrence gets a pseudo-random key from a seeded hash of its
+    values and its occurrence number, so reruns pick the same rows whatever
+    the partitioning. The ``k`` smallest keys per class win. Only candidate
+    rows whose key falls under a per-class cut-off (sized for about 3k rows)
+    reach the ranking window, so no class sends its whole population to one
+    task; a class whose candidates fall short of k (vanishingly rare) is
+    ranked over all its rows, which keeps the sample exact.
+    """
+    cols = detail.columns
+    occ = Window.partitionBy(*cols).orderBy(F.lit(1))
+    two53 = float(2 ** 53)
+    keyed = detail.withColumn("_occ", F.row_number().over(occ)).withColumn(
+        "_u", F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in cols], F.col("_occ")), F.lit(2 ** 53)) / F.lit(two53)
+    )
+    sizes = keyed.groupBy(class_col).agg(F.count(F.lit(1)).alias("_n"))
+    cutoffs = sizes.select(class_col, "_n", F.least(F.lit(1.0), (F.lit(3.0 * k + 100.0)) / F.col("_n")).alias("_f"))
+    with_cut = keyed.join(F.broadcast(cutoffs), keyed[class_col].eqNullSafe(cutoffs[class_col])).drop(cutoffs[class_col])
+    short = (
+        with_cut.groupBy(class_col, "_n").agg(F.count_if(F.col("_u") <= F.col("_f")).alias("_c"))
+        .where(F.col("_c") < F.least(F.col("_n"), F.lit(k)))
+        .select(F.col(class_col).alias("_short_class"), F.lit(True).alias("_short"))
+    )
+    cand = with_cut.join(F.broadcast(short), with_cut[class_col].eqNullSafe(short["_short_class"]), "left")
+    cand = cand.where((F.col("_u") <= F.col("_f")) | F.coalesce(F.col("_short"), F.lit(False)))
+    w = Window.partitionBy(class_col).orderBy("_u", "_occ")
+    picked = cand.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
+    return picked.select(*cols)
+
+
+def fee_rate_quantiles(settlements: DataFrame, txn_fact: DataFrame, as_of: dt.date | None = None,
+                       accuracy: int = 10000) -> DataFrame:
+    """Approximate p50, p90 and p99 of the applied fee rate per brand, category and presence, month to date.
+
+    ``percentile_approx`` keeps a bounded sketch per group, so a large group
+    never materialises its values; rank error is at most n/accuracy.
+    """
+    if as_of is None:
+        as_of = last_settlement_day(settlements)
+    lo, hi = period_bounds(as_of, "mtd")
+    attrs = settlement_fee_attributes(_in_period(settlements, lo, hi), txn_fact).where(
+        F.col("applied_var_fee").isNotNull())
+    q = F.percentile_approx("applied_var_fee", [0.5, 0.9, 0.99], accuracy)
+    agg = attrs.groupBy("card_brand", "category", "card_present_flag").agg(
+        F.count(F.lit(1)).alias("n_rows"), q.alias("_q"))
+    return agg.select(
+        "card_brand", "category", "card_present_flag", "n_rows",
+        *[F.col("_q")[i].cast("decimal(12,6)").alias(n) for i, n in enumerate(("p50", "p90", "p99"))],
+    )
