@@ -185,3 +185,118 @@ QUERIES = {
     "fee_report_date_range": FEE_REPORT_DATE_RANGE_SQL,
     "fee_detail_export": FEE_DETAIL_EXPORT_SQL,
 }
+
+# ---------------------------------------------------------------- history and analytics
+
+ALL_SCOPE = "TRUE"
+
+
+def _applied_history_cte(name: str, key_expr: str, key: str) -> str:
+    return f"""
+{name} AS (
+  SELECT {key_expr} AS {key}, card_present_flag, mcc_code_corrected, COUNT(DISTINCT transaction_code) AS trx_count,
+    CAST(SUM(gross_amount) AS DECIMAL(28,2)) AS sales_volume,
+    CAST(SUM(ROUND(commission_amount / 1.19, 0)) AS DECIMAL(28,0)) AS total_fee,
+    applied_exchange_rate, merchant_id, trx_date, card_brand, transaction_origin, category, transaction_type,
+    is_installment, applied_var_fee, applied_fixed_fee, theoretical_fee_lookup, join_key
+  FROM attrs
+  GROUP BY ALL)
+"""
+
+
+def _discrepancy_history_cte(name: str, applied: str, key: str) -> str:
+    inner = _discrepancy_cte(name, applied)
+    return inner.replace("  SELECT merchant_id, mcc_code_corrected, card_brand,", f"  SELECT {key}, merchant_id, mcc_code_corrected, card_brand,")
+
+
+HISTORY_CTES = (
+    "WITH " + PREPARED_TARIFFS_CTE + "," + ATTRIBUTES_CTE + ","
+    + _applied_history_cte("applied_hist", "CAST(settlement_date AS DATE)", "settlement_day") + ","
+    + _discrepancy_history_cte("hist", "applied_hist", "settlement_day") + ","
+    + _applied_history_cte("applied_month", "strftime(settlement_date, '%Y-%m')", "periodo") + ","
+    + _discrepancy_history_cte("hist_month", "applied_month", "periodo") + ","
+    + _applied_cte("applied_mtd_all", MTD_FILTER, ALL_SCOPE) + ","
+    + _discrepancy_cte("mtd_all", "applied_mtd_all")
+)
+
+FEE_DISCREPANCIES_HISTORY_SQL = HISTORY_CTES + " SELECT * FROM hist"
+
+_TOTALS = """COUNT(*) AS n_groups, CAST(COALESCE(SUM(trx_count), 0) AS BIGINT) AS affected_transactions,
+  CAST(COALESCE(SUM(sales_volume), 0) AS DECIMAL(38,2)) AS affected_sales,
+  CAST(COALESCE(SUM(quantified_error), 0) AS DECIMAL(38,10)) AS total_quantified_error"""
+
+FEE_ERROR_BY_MERCHANT_MONTH_SQL = HISTORY_CTES + f"""
+SELECT merchant_id, strftime(settlement_day, '%Y-%m') AS periodo, error_classification, {_TOTALS}
+FROM hist GROUP BY 1, 2, 3
+"""
+
+FEE_ERROR_DAILY_TREND_SQL = HISTORY_CTES + f"""
+SELECT settlement_day, error_classification, {_TOTALS} FROM hist GROUP BY 1, 2
+"""
+
+FEE_ERROR_BY_BRAND_CATEGORY_SQL = HISTORY_CTES + f"""
+SELECT card_brand, category, card_present_flag, error_classification, {_TOTALS} FROM mtd_all GROUP BY 1, 2, 3, 4
+"""
+
+TOP_MERCHANTS_FEE_ERROR_MTD_SQL = HISTORY_CTES + """,
+per AS (
+  SELECT merchant_id, CAST(COALESCE(SUM(quantified_error), 0) AS DECIMAL(38,10)) AS total_quantified_error,
+    CAST(COALESCE(SUM(sales_volume), 0) AS DECIMAL(38,2)) AS affected_sales, COUNT(*) AS n_groups
+  FROM mtd_all GROUP BY 1),
+r AS (SELECT CAST(ROW_NUMBER() OVER (ORDER BY abs(total_quantified_error) DESC, merchant_id) AS INTEGER) AS rank, * FROM per)
+SELECT * FROM r WHERE rank <= 20
+"""
+
+FEE_AUDIT_BY_MONTH_SQL = HISTORY_CTES + """,
+c AS (
+  SELECT periodo, error_classification, CAST(COALESCE(SUM(trx_count), 0) AS BIGINT) AS affected_transactions,
+    CAST(COALESCE(SUM(sales_volume), 0) AS DECIMAL(38,2)) AS affected_sales,
+    CAST(COALESCE(SUM(quantified_error), 0) AS DECIMAL(38,10)) AS total_quantified_error
+  FROM hist_month GROUP BY 1, 2),
+months AS (SELECT DISTINCT strftime(settlement_date, '%Y-%m') AS periodo FROM settlements)
+SELECT * FROM c
+UNION ALL
+SELECT m.periodo, 'TOTAL GENERAL', CAST(COALESCE(SUM(c.affected_transactions), 0) AS BIGINT),
+  CAST(COALESCE(SUM(c.affected_sales), 0) AS DECIMAL(38,2)), CAST(COALESCE(SUM(c.total_quantified_error), 0) AS DECIMAL(38,10))
+FROM months m LEFT JOIN c ON m.periodo = c.periodo GROUP BY m.periodo
+"""
+
+MERCHANT_ERROR_STREAKS_SQL = HISTORY_CTES + """,
+days AS (SELECT DISTINCT merchant_id, settlement_day FROM hist),
+g AS (SELECT *, settlement_day - CAST(ROW_NUMBER() OVER (PARTITION BY merchant_id ORDER BY settlement_day) AS INTEGER) AS grp FROM days),
+runs AS (SELECT merchant_id, MIN(settlement_day) AS streak_start, MAX(settlement_day) AS streak_end,
+  CAST(COUNT(*) AS INTEGER) AS streak_days FROM g GROUP BY merchant_id, grp),
+ranked AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY merchant_id ORDER BY streak_days DESC, streak_start) AS rn,
+  SUM(streak_days) OVER (PARTITION BY merchant_id) AS n_error_days FROM runs)
+SELECT merchant_id, CAST(n_error_days AS BIGINT) AS n_error_days, streak_start, streak_end, streak_days FROM ranked WHERE rn = 1
+"""
+
+UNCOVERED_FEE_GROUPS_SQL = "WITH " + PREPARED_TARIFFS_CTE + "," + ATTRIBUTES_CTE + "," + _applied_cte("applied", MTD_FILTER) + """
+SELECT a.*, CASE WHEN a.join_key IS NULL THEN 'no_join_key'
+                 WHEN NOT EXISTS (SELECT 1 FROM prep p WHERE p.join_key = a.join_key) THEN 'no_tariff'
+                 ELSE 'no_valid_version' END AS reason
+FROM applied a
+WHERE NOT EXISTS (SELECT 1 FROM prep p WHERE p.join_key = a.join_key AND p.start_date <= a.trx_date AND a.trx_date <= p.end_date)
+"""
+
+TARIFF_COVERAGE_BY_MERCHANT_SQL = "WITH " + PREPARED_TARIFFS_CTE + "," + ATTRIBUTES_CTE + "," + _applied_cte("applied", MTD_FILTER, ALL_SCOPE) + """,
+f AS (SELECT a.merchant_id, a.sales_volume,
+  EXISTS (SELECT 1 FROM prep p WHERE p.join_key = a.join_key AND p.start_date <= a.trx_date AND a.trx_date <= p.end_date) AS covered
+  FROM applied a),
+per AS (SELECT merchant_id, COUNT(*) AS n_groups, COUNT(*) FILTER (WHERE covered) AS n_covered_groups,
+  CAST(COALESCE(SUM(sales_volume), 0) AS DECIMAL(38,2)) AS sales_volume,
+  CAST(COALESCE(SUM(sales_volume) FILTER (WHERE covered), 0) AS DECIMAL(38,2)) AS covered_sales FROM f GROUP BY 1)
+SELECT *, CASE WHEN sales_volume <> 0 THEN CAST(covered_sales AS DOUBLE) / CAST(sales_volume AS DOUBLE) END AS coverage_share FROM per
+"""
+
+QUERIES.update({
+    "fee_discrepancies_history": FEE_DISCREPANCIES_HISTORY_SQL,
+    "fee_error_by_merchant_month": FEE_ERROR_BY_MERCHANT_MONTH_SQL,
+    "fee_error_daily_trend": FEE_ERROR_DAILY_TREND_SQL,
+    "fee_error_by_brand_category": FEE_ERROR_BY_BRAND_CATEGORY_SQL,
+    "top_merchants_fee_error_mtd": TOP_MERCHANTS_FEE_ERROR_MTD_SQL,
+    "fee_audit_by_month": FEE_AUDIT_BY_MONTH_SQL,
+    "merchant_error_streaks": MERCHANT_ERROR_STREAKS_SQL,
+    "uncovered_fee_groups": UNCOVERED_FEE_GROUPS_SQL,
+    "tariff_coverage_by_merchant": TARIFF_COVERAGE_BY_MERCHANT_SQL,
+})
