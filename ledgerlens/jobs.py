@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import checks, costs, families, fees, periods, quality
+from ledgerlens.plans import checks, costs, daily, families, fees, periods, quality
 from ledgerlens.sources.tables import Tables
 
 
@@ -305,3 +305,10 @@ def scheme_cost_rate(spark: SparkSession, folder: str) -> DataFrame:
 def reconciliation_by_day(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return costs.reconciliation_by_day(cost_consolidation(spark, folder), _feeds(t))
+
+
+# ---------------------------------------------------------------- daily run
+
+
+def alert_outbox(spark: SparkSession, folder: str) -> DataFrame:
+    return daily.alert_outbox(spark, folder)

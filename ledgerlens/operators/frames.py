@@ -125,6 +125,14 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position")
     return out.drop("_pid", "_mid", "_off")
 
 
+def number_bounded_rows(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+    """Position over a frame whose row count has a fixed small bound (one row per
+    member of a closed label set, for example). A single global window is then
+    cheaper than the distributed numbering and moves only those few rows.
+    """
+    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
 def order_findings(df: DataFrame, keys: Sequence[str], name: str = "position") -> DataFrame:
     """Ascending report order by ``keys`` (NULLs last) as a position column first."""
     out = number_rows(df, [F.col(k).asc_nulls_last() for k in keys], name)

@@ -34,7 +34,7 @@ from pyspark.sql.window import Window
 from ledgerlens.functions import columns as C
 from ledgerlens.operators.frames import (
     best_known_value,
-    number_rows,
+    number_bounded_rows,
     require_columns,
     with_grand_total,
 )
@@ -467,7 +467,8 @@ def fee_audit_summary(day_detail: DataFrame, mtd_detail: DataFrame) -> DataFrame
     )
     with_total = with_grand_total(both, "error_classification", GRAND_TOTAL_LABEL, list(types))
     with_total = with_total.select("error_classification", *[F.col(c).cast(t).alias(c) for c, t in types.items()])
-    ordered = number_rows(
+    # At most one row per error class (a closed set of six labels) plus the total.
+    ordered = number_bounded_rows(
         with_total,
         [
             (F.col("error_classification") == F.lit(GRAND_TOTAL_LABEL)).asc(),
