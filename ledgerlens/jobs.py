@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.plans import checks, costs, daily, families, fees, periods, quality
+from ledgerlens.streaming import incremental
 from ledgerlens.sources.tables import Tables
 
 
@@ -312,3 +313,26 @@ def reconciliation_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def alert_outbox(spark: SparkSession, folder: str) -> DataFrame:
     return daily.alert_outbox(spark, folder)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def streaming_settlement_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    return incremental.run_settlement_dedup(spark, folder)
+
+
+def streaming_merchant_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return incremental.run_merchant_daily_totals(spark, folder)
+
+
+def streaming_fee_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return incremental.run_fee_audit(spark, folder)
+
+
+def streaming_target_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return incremental.run_target_alerts(spark, folder)
+
+
+def streaming_cost_consolidation(spark: SparkSession, folder: str) -> DataFrame:
+    return incremental.run_cost_consolidation(spark, folder)

@@ -45,6 +45,8 @@ SELECT f.transaction_code, COUNT(*) AS n_rows, ANY_VALUE(d.n) AS n_distinct_rows
 FROM txn_fact f JOIN d ON f.transaction_code = d.transaction_code GROUP BY f.transaction_code HAVING COUNT(*) > 1
 """
 
+DISTINCT_SETTLEMENTS_SQL = "SELECT DISTINCT * FROM settlements"
+
 REPEATED_SETTLEMENTS_SQL = "SELECT *, COUNT(*) AS copies FROM settlements GROUP BY ALL HAVING COUNT(*) >= 2"
 
 SETTLEMENTS_WITHOUT_FACT_SQL = """
