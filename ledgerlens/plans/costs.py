@@ -268,3 +268,45 @@ def reconciliation_by_day(consolidated: DataFrame, feeds: Mapping[str, DataFrame
         F.col("diferencia_trx").cast("bigint").alias("diferencia_trx"),
     )
     return out.where(F.col("diferencia_trx") != 0)
+
+
+# ---------------------------------------------------------------- incremental refresh
+
+FEED_TIMESTAMP = {"ADQ": "fecha_tx", "RECHAZOS": "tx_fecha_hora", "CHECKIN": "fecha_venta"}
+
+
+def touched_slices(new_rows: Mapping[str, DataFrame], start: dt.date = DEFAULT_START) -> DataFrame:
+    """Distinct (fuente, fecha_tx day) pairs that newly arrived feed rows touch."""
+    out = None
+    for label, df in new_rows.items():
+        s = since(df, FEED_TIMESTAMP[label], start).select(
+            F.lit(label).alias("fuente"), F.to_date(FEED_TIMESTAMP[label]).alias("fecha_tx")).distinct()
+        out = s if out is None else out.unionByName(s)
+    return out.distinct()
+
+
+def upsert_consolidation(target: DataFrame, new_rows: Mapping[str, DataFrame], liquidaciones: DataFrame,
+                         all_marcas: DataFrame, all_rechazadas: DataFrame, all_checkin: DataFrame,
+                         start: dt.date = DEFAULT_START) -> DataFrame:
+    """The consolidated table with every (fuente, day) slice touched by new rows rebuilt from the full feeds.
+
+    Untouched slices are carried over from ``target`` as they are; touched ones
+    are replaced whole, so a rerun of the same batch changes nothing and rows
+    are never appended twice. The full feeds are pruned to the touched days
+    before aggregating.
+    """
+    touched = touched_slices(new_rows, start)
+    keep = target.join(touched, ["fuente", "fecha_tx"], "left_anti")
+    days = {label: touched.where(F.col("fuente") == label).select(F.col("fecha_tx").alias("_d")) for label in FEED_TIMESTAMP}
+
+    def pruned(df: DataFrame, label: str) -> DataFrame:
+        return df.join(days[label], F.to_date(df[FEED_TIMESTAMP[label]]) == F.col("_d"), "left_semi")
+
+    rebuilt = cost_consolidation(
+        liquidaciones,
+        pruned(all_marcas, "ADQ"),
+        pruned(all_rechazadas, "RECHAZOS"),
+        pruned(all_checkin, "CHECKIN"),
+        start,
+    )
+    return keep.select(*CONSOLIDATED_COLUMNS).unionByName(rebuilt.select(*CONSOLIDATED_COLUMNS))
