@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import checks, costs, daily, families, fees, periods, quality
+from ledgerlens.plans import checks, costs, daily, estimates, families, fees, periods, quality
 from ledgerlens.streaming import incremental
 from ledgerlens.sources.tables import Tables
 
@@ -336,3 +336,25 @@ def streaming_target_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_cost_consolidation(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.run_cost_consolidation(spark, folder)
+
+
+# ---------------------------------------------------------------- estimates
+
+
+def target_imputation(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return estimates.target_imputation(t.transacciones, t.objetivos)
+
+
+def daily_cost_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.daily_cost_forecast(cost_consolidation(spark, folder))
+
+
+def settlement_fee_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return estimates.settlement_fee_anomalies(fees.applied_fees_history(t.settlements, t.txn_fact))
+
+
+def merchant_class_model(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return estimates.merchant_class_model(t.segmentacion, t.lista_comercios, t.settlements, t.txn_fact)

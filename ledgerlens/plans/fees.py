@@ -481,9 +481,13 @@ def fee_audit_summary(day_detail: DataFrame, mtd_detail: DataFrame) -> DataFrame
 
 def fee_report_date_range(day_detail: DataFrame, mtd_detail: DataFrame) -> DataFrame:
     """Covered transaction dates: MTD min/max, else the day's max for both, else NULL."""
-    mtd = mtd_detail.agg(F.min("trx_date").alias("mtd_lo"), F.max("trx_date").alias("mtd_hi"))
-    day = day_detail.agg(F.max("trx_date").alias("day_hi"))
-    both = mtd.crossJoin(day)
+    tagged = mtd_detail.select("trx_date", F.lit(True).alias("_mtd")).unionByName(
+        day_detail.select("trx_date", F.lit(False).alias("_mtd")))
+    both = tagged.agg(
+        F.min(F.when(F.col("_mtd"), F.col("trx_date"))).alias("mtd_lo"),
+        F.max(F.when(F.col("_mtd"), F.col("trx_date"))).alias("mtd_hi"),
+        F.max(F.when(~F.col("_mtd"), F.col("trx_date"))).alias("day_hi"),
+    )
     has_mtd = F.col("mtd_lo").isNotNull()
     return both.select(
         F.when(has_mtd, F.col("mtd_lo")).otherwise(F.col("day_hi")).alias("date_from"),
