@@ -32,7 +32,7 @@ def target_imputation(transacciones: DataFrame, objetivos: DataFrame) -> DataFra
 
     The estimate is the median known target of the same merchant and
     movement type, else of the merchant, else of the type, else of all
-    movements; ``basis`` names the level used and ``n_basis`` how many known
+    movements, each level used only with enough known targets behind it; ``basis`` names the level used and ``n_basis`` how many known
     targets it rests on. Movements whose id repeats are copies and count once.
     """
     moves = transacciones.dropDuplicates(["id"]).select("id", "id_comercio", "tipo_tx", "fecha_tx")
@@ -42,8 +42,12 @@ def target_imputation(transacciones: DataFrame, objetivos: DataFrame) -> DataFra
     return impute_from(known, missing)
 
 
-def impute_from(known: DataFrame, missing: DataFrame) -> DataFrame:
-    """Fills ``objetivo`` for ``missing`` movements from the targets of ``known`` ones."""
+def impute_from(known: DataFrame, missing: DataFrame, min_support: int = 30) -> DataFrame:
+    """Fills ``objetivo`` for ``missing`` movements from the targets of ``known`` ones.
+
+    A level is used only when it rests on at least ``min_support`` known
+    targets; thinner groups fall through to the next, broader level.
+    """
     levels = [
         ("merchant_type", ["id_comercio", "tipo_tx"]),
         ("merchant", ["id_comercio"]),
@@ -52,7 +56,8 @@ def impute_from(known: DataFrame, missing: DataFrame) -> DataFrame:
     out = missing
     for name, keys in levels:
         stats = known.groupBy(*[F.col(k).alias(f"_k_{k}") for k in keys]).agg(
-            _median("objetivo").alias(f"_m_{name}"), F.count(F.lit(1)).alias(f"_n_{name}"))
+            _median("objetivo").alias(f"_m_{name}"), F.count(F.lit(1)).alias(f"_n_{name}")
+        ).where(F.col(f"_n_{name}") >= min_support)
         cond = [out[k].eqNullSafe(stats[f"_k_{k}"]) for k in keys]
         out = out.join(stats, cond, "left").drop(*[f"_k_{k}" for k in keys])
     overall = known.agg(_median("objetivo").alias("m"), F.count(F.lit(1)).alias("n")).first()
