@@ -174,3 +174,18 @@ def stack_feeds(frames: Sequence[DataFrame], schema: StructType, fill: Mapping[s
     if out is None:
         raise ValueError("no feeds given")
     return out
+
+
+def melt_measures(df: DataFrame, ids: Sequence[str], marker: str = "SUMA",
+                  name_col: str = "column_name", value_col: str = "value") -> DataFrame:
+    """Wide sheet to long cells: one row per id row and column whose header contains ``marker``.
+
+    NULL cells are kept as rows with a NULL value. Headers with dots or spaces
+    are quoted so ``unpivot`` takes them literally.
+    """
+    measures = [c for c in df.columns if marker in c and c not in ids]
+    if not measures:
+        raise MissingColumnsError(f"no column header contains {marker!r}")
+    quoted = [F.col(f"`{c}`").cast("double").alias(c) for c in measures]
+    wide = df.select(*[F.col(f"`{c}`") for c in ids], *quoted)
+    return wide.unpivot([F.col(f"`{c}`") for c in ids], [F.col(f"`{c}`") for c in measures], name_col, value_col)

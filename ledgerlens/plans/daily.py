@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.plans import checks, costs, fees
+from ledgerlens.plans import checks, costs, fees, quality
 from ledgerlens.sources import files
 from ledgerlens.sources.tables import Tables
 
@@ -69,8 +69,9 @@ def alert_outbox(spark: SparkSession, folder: str, run_date: dt.date | None = No
 def run_daily(spark: SparkSession, folder: str, out_root: str, run_date: dt.date | None = None) -> dict[str, str]:
     """Runs every check for ``run_date`` (default: last settlement day) and writes its outputs.
 
-    Writes the two detail CSVs under ``exports/<run_date>/``, publishes a new
-    version of the consolidated cost table, and overwrites this run date's
+    Writes the two detail CSVs under ``exports/<run_date>/``, publishes new
+    versions of the tariff quarantine side table and the consolidated cost
+    table, and overwrites this run date's
     outbox partitions check by check. Checks already logged as done for the
     run date are skipped on a rerun.
     """
@@ -100,6 +101,10 @@ def run_daily(spark: SparkSession, folder: str, out_root: str, run_date: dt.date
         written["day_csv"] = files.write_detail_csv(day, export_dir, files.detail_file_name("diario", run_date))
         written["mtd_csv"] = files.write_detail_csv(mtd, export_dir, files.detail_file_name("MTD", run_date))
         mark("fee_exports")
+    if "tariff_quarantine" not in done:
+        written["tariff_quarantine"] = files.replace_table(quality.tariff_row_quarantine(t.tariffs),
+                                                           f"{root}/tariff_quarantine")
+        mark("tariff_quarantine")
     if "cost_refresh" not in done:
         consolidated = costs.cost_consolidation(t.liquidaciones, t.costos_marcas, t.costos_rechazadas, t.costos_checkin)
         written["consolidated"] = files.replace_table(consolidated, f"{root}/consolidated_costs")

@@ -232,11 +232,28 @@ def _fact_with_repairs(txn_fact: DataFrame) -> DataFrame:
     )
 
 
+def facts_for(settlements: DataFrame, txn_fact: DataFrame) -> DataFrame:
+    """Every fact row of the transaction ids the given settlements reach.
+
+    Repairs need all fact rows of a transaction id, not only those whose code
+    was settled in the period, so the reduction goes code → id → all rows of
+    the id. For a period of a few merchants this shrinks the fact side from
+    the whole history to a sliver before the repair window shuffles it.
+    """
+    codes = settlements.select("transaction_code").distinct()
+    ids = txn_fact.join(codes, "transaction_code", "left_semi").select("transaction_id").distinct()
+    return txn_fact.join(ids, "transaction_id", "left_semi")
+
+
 def settlement_fee_attributes(settlements: DataFrame, txn_fact: DataFrame,
                               amex_brand: str = "AMEX", foreign_issuer: str = "999999-BCO_GENERICO",
-                              merchant_suffix_len: int = 2) -> DataFrame:
-    """Settlement rows with fact attributes, repairs and the tariff join key (left joins, repeats kept)."""
-    fact = _fact_with_repairs(txn_fact)
+                              merchant_suffix_len: int = 2, prune_facts: bool = False) -> DataFrame:
+    """Settlement rows with fact attributes, repairs and the tariff join key (left joins, repeats kept).
+
+    ``prune_facts`` first narrows the fact table to the transaction ids these
+    settlements reach (worth it when ``settlements`` is a small slice).
+    """
+    fact = _fact_with_repairs(facts_for(settlements, txn_fact) if prune_facts else txn_fact)
     rows = settlements.join(fact, "transaction_code", "left")
     reversal = C.is_reversal("transaction_type")
     origin = C.resolve_origin("card_brand", "issuer_name", "transaction_origin", "origin_fix",
@@ -316,7 +333,7 @@ def aggregate_fee_grain(attrs: DataFrame, tax_divisor: str = "1.19", extra_keys:
 
 def applied_fees(settlements: DataFrame, txn_fact: DataFrame, period: str = "day",
                  scope: FeeScope = FeeScope(), as_of: dt.date | None = None,
-                 row_cap: int | None = None) -> DataFrame:
+                 row_cap: int | None = None, prune_facts: bool = True) -> DataFrame:
     """Charged fees of in-scope settlements for ``period`` ('day' or 'mtd') at audit grain.
 
     ``as_of`` defaults to the table's last settlement day, found before any
@@ -329,7 +346,7 @@ def applied_fees(settlements: DataFrame, txn_fact: DataFrame, period: str = "day
     lo, hi = period_bounds(as_of, period)
     picked = _in_period(settlements, lo, hi)
     picked = picked.where(scope.predicate(F.col("merchant_id"), F.col("store_id")))
-    out = aggregate_fee_grain(settlement_fee_attributes(picked, txn_fact))
+    out = aggregate_fee_grain(settlement_fee_attributes(picked, txn_fact, prune_facts=prune_facts))
     if row_cap is not None:
         out = out.orderBy(*[F.col(c).asc_nulls_last() for c in FEE_GRAIN]).limit(row_cap)
     return out

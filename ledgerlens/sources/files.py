@@ -194,3 +194,27 @@ def write_outbox(rows: DataFrame, root: str) -> None:
 
 def read_outbox(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(OUTBOX_SCHEMA).parquet(root).select(*OUTBOX_SCHEMA.fieldNames())
+
+
+# ---------------------------------------------------------------- warehouse tables
+
+
+def read_jdbc(spark: SparkSession, url: str, table_or_query: str, properties: dict | None = None,
+              partition_column: str | None = None, lower_bound: int | None = None,
+              upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:
+    """A warehouse table or query read in parallel ranges of ``partition_column``.
+
+    A query is passed as ``(SELECT ...) AS q``. Errors propagate: a failed
+    extract never turns into an empty table that could replace good data.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table_or_query)
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    if partition_column is not None:
+        reader = (
+            reader.option("partitionColumn", partition_column)
+            .option("lowerBound", lower_bound)
+            .option("upperBound", upper_bound)
+            .option("numPartitions", num_partitions or 8)
+        )
+    return reader.load()

@@ -94,3 +94,16 @@ def test_error_streaks_pick_earliest_longest(spark):
     got = {r["merchant_id"]: tuple(r)[1:] for r in merchant_error_streaks(df).collect()}
     assert got["m"] == (4, d(2025, 1, 1), d(2025, 1, 2), 2)
     assert got["n"] == (1, d(2025, 3, 1), d(2025, 3, 1), 1)
+
+
+def test_melt_measures_keeps_blank_cells(spark):
+    wide = spark.createDataFrame(
+        [(2025, 1, 10.0, None, 3.0), (2025, 2, 0.0, 5.0, 4.0)],
+        "`Año` int, Semana int, `SUMA Venta Ult. 3` double, `SUMA Venta -1` double, `Otro` double")
+    from ledgerlens.operators.frames import melt_measures
+
+    long = melt_measures(wide, ["Año", "Semana"]).collect()
+    assert len(long) == 4
+    assert {(r["Semana"], r["column_name"], r["value"]) for r in long} == {
+        (1, "SUMA Venta Ult. 3", 10.0), (1, "SUMA Venta -1", None),
+        (2, "SUMA Venta Ult. 3", 0.0), (2, "SUMA Venta -1", 5.0)}
