@@ -58,28 +58,21 @@ def fee_discrepancies_mtd(spark: SparkSession, folder: str) -> DataFrame:
     return fees.discrepancies_for_period(t.settlements, t.txn_fact, fees.prepared_tariffs(t.tariffs), "mtd")
 
 
-def _both_details(spark: SparkSession, folder: str, scope: fees.FeeScope = fees.FeeScope()):
+def _tagged_details(spark: SparkSession, folder: str, scope: fees.FeeScope = fees.FeeScope()) -> DataFrame:
     t = Tables(spark, folder)
-    tariffs = fees.prepared_tariffs(t.tariffs)
-    as_of = fees.last_settlement_day(t.settlements)
-    day = fees.discrepancies_for_period(t.settlements, t.txn_fact, tariffs, "day", scope, as_of)
-    mtd = fees.discrepancies_for_period(t.settlements, t.txn_fact, tariffs, "mtd", scope, as_of)
-    return day, mtd
+    return fees.discrepancies_by_period(t.settlements, t.txn_fact, fees.prepared_tariffs(t.tariffs), scope)
 
 
 def fee_audit_report(spark: SparkSession, folder: str) -> DataFrame:
-    day, mtd = _both_details(spark, folder)
-    return fees.fee_audit_summary(day, mtd)
+    return fees.fee_audit_summary_by_period(_tagged_details(spark, folder))
 
 
 def fee_audit_report_all_merchants(spark: SparkSession, folder: str) -> DataFrame:
-    day, mtd = _both_details(spark, folder, fees.ALL_MERCHANTS)
-    return fees.fee_audit_summary(day, mtd)
+    return fees.fee_audit_summary_by_period(_tagged_details(spark, folder, fees.ALL_MERCHANTS))
 
 
 def fee_report_date_range(spark: SparkSession, folder: str) -> DataFrame:
-    day, mtd = _both_details(spark, folder)
-    return fees.fee_report_date_range(day, mtd)
+    return fees.fee_report_date_range_by_period(_tagged_details(spark, folder))
 
 
 def fee_report_formatted(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,8 +80,9 @@ def fee_report_formatted(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fee_detail_export(spark: SparkSession, folder: str) -> DataFrame:
-    day, mtd = _both_details(spark, folder)
-    return fees.detail_for_export(day, mtd)
+    tagged = _tagged_details(spark, folder)
+    label = fees.F.when(fees.F.col("period") == "day", fees.F.lit("diario")).otherwise(fees.F.lit("MTD"))
+    return tagged.select(label.alias("period"), *fees.DETAIL_COLUMNS)
 
 
 # ---------------------------------------------------------------- costs

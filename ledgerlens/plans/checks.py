@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import columns as C
-from ledgerlens.operators.frames import month_window, null_or_below, order_findings
+from ledgerlens.operators.frames import month_window, null_or_below, number_bounded_rows, order_findings
 
 # Merchants whose movements the target check watches by default.
 WATCHED_MERCHANTS = ("76354120-7", "96812450-1", "77019384-2", "99573210-6", "76880015-4")
@@ -50,7 +50,13 @@ def invalid_targets(transacciones: DataFrame, objetivos: DataFrame, year: int =
         F.count("codigo_tx").alias("cantidad_tx"),
     )
     agg = agg.withColumn("section", F.when(F.col("objetivo").isNull(), F.lit("null")).otherwise(F.lit("below")))
-    return order_findings(agg, ["periodo", "id_comercio"]) if numbered else agg
+    if not numbered:
+        return agg
+    if year is not None and merchants is not None:
+        # At most one row per listed merchant and day of one month.
+        ordered = number_bounded_rows(agg, [F.col("periodo").asc_nulls_last(), F.col("id_comercio").asc_nulls_last()])
+        return ordered.select("position", *agg.columns)
+    return order_findings(agg, ["periodo", "id_comercio"])
 
 
 @dataclass(frozen=True)

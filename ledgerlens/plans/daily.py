@@ -30,8 +30,7 @@ def check_outboxes(spark: SparkSession, folder: str, run_date: dt.date | None =
 
     def fee_rows() -> DataFrame:
         tariffs = fees.prepared_tariffs(t.tariffs)
-        day = fees.discrepancies_for_period(t.settlements, t.txn_fact, tariffs, "day", as_of=as_of)
-        mtd = fees.discrepancies_for_period(t.settlements, t.txn_fact, tariffs, "mtd", as_of=as_of)
+        day, mtd = fees.discrepancies_day_and_mtd(t.settlements, t.txn_fact, tariffs, as_of=as_of)
         both = day.select(F.lit("day").alias("section")).unionByName(mtd.select(F.lit("mtd").alias("section")))
         return files.outbox_rows(both, run_date, FEE_CHECK, "section", always_sections=("day", "mtd"))
 
@@ -95,8 +94,7 @@ def run_daily(spark: SparkSession, folder: str, out_root: str, run_date: dt.date
 
     if "fee_exports" not in done:
         tariffs = fees.prepared_tariffs(t.tariffs)
-        day = fees.discrepancies_for_period(t.settlements, t.txn_fact, tariffs, "day", as_of=as_of)
-        mtd = fees.discrepancies_for_period(t.settlements, t.txn_fact, tariffs, "mtd", as_of=as_of)
+        day, mtd = fees.discrepancies_day_and_mtd(t.settlements, t.txn_fact, tariffs, as_of=as_of)
         export_dir = f"{root}/exports/{run_date:%Y%m%d}-{dt.datetime.now():%H%M%S%f}"
         written["day_csv"] = files.write_detail_csv(day, export_dir, files.detail_file_name("diario", run_date))
         written["mtd_csv"] = files.write_detail_csv(mtd, export_dir, files.detail_file_name("MTD", run_date))

@@ -36,7 +36,6 @@ from ledgerlens.operators.frames import (
     best_known_value,
     number_bounded_rows,
     require_columns,
-    with_grand_total,
 )
 
 # Tariff columns the audit cannot run without.
@@ -352,6 +351,43 @@ def applied_fees(settlements: DataFrame, txn_fact: DataFrame, period: str = "day
     return out
 
 
+def applied_fees_day_and_mtd(settlements: DataFrame, txn_fact: DataFrame, scope: FeeScope = FeeScope(),
+                             as_of: dt.date | None = None) -> DataFrame:
+    """Both periods' audit-grain groups from one scan, one fact join and one aggregation.
+
+    Month-to-date rows are tagged ``period='mtd'``; rows settled on the last
+    day are also emitted once more as ``period='day'``. Grouping by the period
+    as one more key keeps both distinct counts exact.
+    """
+    if as_of is None:
+        as_of = last_settlement_day(settlements)
+    if as_of is None:
+        return _empty_applied(settlements, txn_fact).withColumn("period", F.lit(None).cast("string"))
+    lo, hi = period_bounds(as_of, "mtd")
+    picked = _in_period(settlements, lo, hi).where(scope.predicate(F.col("merchant_id"), F.col("store_id")))
+    attrs = settlement_fee_attributes(picked, txn_fact, prune_facts=True)
+    day_start = F.lit(dt.datetime.combine(as_of, dt.time())).cast("timestamp_ntz")
+    periods = F.when(F.col("settlement_date") >= day_start, F.array(F.lit("day"), F.lit("mtd"))).otherwise(
+        F.array(F.lit("mtd")))
+    return aggregate_fee_grain(attrs.withColumn("period", F.explode(periods)), extra_keys=("period",))
+
+
+def discrepancies_by_period(settlements: DataFrame, txn_fact: DataFrame, tariffs_prepared: DataFrame,
+                            scope: FeeScope = FeeScope(), as_of: dt.date | None = None) -> DataFrame:
+    """Day and month-to-date discrepancy details in one frame, tagged by ``period``."""
+    return fee_discrepancies(applied_fees_day_and_mtd(settlements, txn_fact, scope, as_of), tariffs_prepared,
+                             extra_keys=("period",))
+
+
+def discrepancies_day_and_mtd(settlements: DataFrame, txn_fact: DataFrame, tariffs_prepared: DataFrame,
+                              scope: FeeScope = FeeScope(), as_of: dt.date | None = None) -> tuple[DataFrame, DataFrame]:
+    """Day and month-to-date discrepancy details sharing one plan up to the split by period."""
+    both = discrepancies_by_period(settlements, txn_fact, tariffs_prepared, scope, as_of)
+    day = both.where(F.col("period") == "day").drop("period")
+    mtd = both.where(F.col("period") == "mtd").drop("period")
+    return day, mtd
+
+
 def _empty_applied(settlements: DataFrame, txn_fact: DataFrame) -> DataFrame:
     return aggregate_fee_grain(settlement_fee_attributes(settlements.limit(0), txn_fact))
 
@@ -467,26 +503,39 @@ SUMMARY_MEASURES = (
 
 def fee_audit_summary(day_detail: DataFrame, mtd_detail: DataFrame) -> DataFrame:
     """Day beside month to date per class, zero-filled, with a grand total row last."""
-    day = summarize_errors(day_detail)
-    mtd = summarize_errors(mtd_detail, "_MTD")
-    both = day.join(mtd, "error_classification", "full")
-    types = {
-        "affected_transactions": "bigint",
-        "affected_transactions_MTD": "bigint",
-        "affected_sales": "decimal(38,2)",
-        "affected_sales_MTD": "decimal(38,2)",
-        "total_quantified_error": "decimal(38,10)",
-        "total_quantified_error_MTD": "decimal(38,10)",
-    }
-    both = both.select(
-        "error_classification",
-        *[F.coalesce(F.col(c), F.lit(0)).cast(t).alias(c) for c, t in types.items()],
+    tagged = day_detail.withColumn("period", F.lit("day")).unionByName(mtd_detail.withColumn("period", F.lit("mtd")))
+    return fee_audit_summary_by_period(tagged)
+
+
+def fee_audit_summary_by_period(detail: DataFrame) -> DataFrame:
+    """Summary from details tagged with ``period`` ('day' or 'mtd').
+
+    One rollup over the classes gives the per-class rows and the grand total
+    in a single pass; a zero total row is folded in so the total exists even
+    with no findings. At most one row per error class (a closed set of six
+    labels) plus the total reaches the numbering window.
+    """
+    spark = detail.sparkSession
+    measures = [
+        ("affected_transactions", "trx_count", "day", "bigint"),
+        ("affected_transactions_MTD", "trx_count", "mtd", "bigint"),
+        ("affected_sales", "sales_volume", "day", "decimal(38,2)"),
+        ("affected_sales_MTD", "sales_volume", "mtd", "decimal(38,2)"),
+        ("total_quantified_error", "quantified_error", "day", "decimal(38,10)"),
+        ("total_quantified_error_MTD", "quantified_error", "mtd", "decimal(38,10)"),
+    ]
+    rolled = detail.rollup("error_classification").agg(
+        F.grouping("error_classification").alias("_is_total"),
+        *[F.sum(F.when(F.col("period") == p, F.col(src))).alias(name) for name, src, p, _ in measures],
     )
-    with_total = with_grand_total(both, "error_classification", GRAND_TOTAL_LABEL, list(types))
-    with_total = with_total.select("error_classification", *[F.col(c).cast(t).alias(c) for c, t in types.items()])
-    # At most one row per error class (a closed set of six labels) plus the total.
+    label = F.when(F.col("_is_total") == 1, F.lit(GRAND_TOTAL_LABEL)).otherwise(F.col("error_classification"))
+    rows = rolled.select(label.alias("error_classification"), *[F.col(m[0]) for m in measures])
+    zero = spark.createDataFrame([(GRAND_TOTAL_LABEL,)], "error_classification string").select(
+        "error_classification", *[F.lit(0).cast(t).alias(name) for name, _, _, t in measures])
+    folded = rows.unionByName(zero).groupBy("error_classification").agg(
+        *[F.coalesce(F.sum(name), F.lit(0)).cast(t).alias(name) for name, _, _, t in measures])
     ordered = number_bounded_rows(
-        with_total,
+        folded,
         [
             (F.col("error_classification") == F.lit(GRAND_TOTAL_LABEL)).asc(),
             F.col("total_quantified_error").desc_nulls_last(),
@@ -498,8 +547,13 @@ def fee_audit_summary(day_detail: DataFrame, mtd_detail: DataFrame) -> DataFrame
 
 def fee_report_date_range(day_detail: DataFrame, mtd_detail: DataFrame) -> DataFrame:
     """Covered transaction dates: MTD min/max, else the day's max for both, else NULL."""
-    tagged = mtd_detail.select("trx_date", F.lit(True).alias("_mtd")).unionByName(
-        day_detail.select("trx_date", F.lit(False).alias("_mtd")))
+    tagged = mtd_detail.withColumn("period", F.lit("mtd")).unionByName(day_detail.withColumn("period", F.lit("day")))
+    return fee_report_date_range_by_period(tagged)
+
+
+def fee_report_date_range_by_period(detail: DataFrame) -> DataFrame:
+    """Date range from details tagged with ``period``, in one aggregation."""
+    tagged = detail.select("trx_date", (F.col("period") == "mtd").alias("_mtd"))
     both = tagged.agg(
         F.min(F.when(F.col("_mtd"), F.col("trx_date"))).alias("mtd_lo"),
         F.max(F.when(F.col("_mtd"), F.col("trx_date"))).alias("mtd_hi"),

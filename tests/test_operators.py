@@ -107,3 +107,16 @@ def test_melt_measures_keeps_blank_cells(spark):
     assert {(r["Semana"], r["column_name"], r["value"]) for r in long} == {
         (1, "SUMA Venta Ult. 3", 10.0), (1, "SUMA Venta -1", None),
         (2, "SUMA Venta Ult. 3", 0.0), (2, "SUMA Venta -1", 5.0)}
+
+
+def test_fee_summary_without_findings_is_total_row_of_zeros(spark, sf0001):
+    from ledgerlens.plans import fees
+    from ledgerlens.sources.tables import Tables
+
+    t = Tables(spark, sf0001)
+    detail = fees.discrepancies_for_period(t.settlements, t.txn_fact, fees.prepared_tariffs(t.tariffs), "mtd").limit(0)
+    rows = fees.fee_audit_summary(detail, detail).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r["position"], r["error_classification"]) == (1, "TOTAL GENERAL")
+    assert all(r[c] == 0 for c in fees.SUMMARY_MEASURES)
