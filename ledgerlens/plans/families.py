@@ -1,10 +1,18 @@
 """Transaction families: connected components of codes linked by shared transaction ids.
 
-Min-label propagation over the code–id bipartite graph, as DataFrame joins:
-every id takes the smallest label among its codes, every code the smallest
-label among its ids, until no label changes. Each round is two aggregations
-and two joins; lineage is cut with ``checkpoint()`` into the session's shared
-checkpoint folder every few rounds so long chains do not grow the plan.
+Most families are one transaction id with its codes (a sale and its
+reversals). Only ids that share a code with another id can chain into larger
+families, so the graph is split:
+
+* simple part: ids none of whose codes belong to another id; the family is
+  the id's code set, solved by one aggregation;
+* linked part: ids touching a code that several ids share; solved by
+  min-label propagation over that (small) subgraph as DataFrame joins, every
+  id taking the smallest label of its codes and every code the smallest label
+  of its ids, until nothing changes. Lineage is cut with ``checkpoint()`` into
+  the session's shared checkpoint folder every few rounds.
+
+Codes that never carry a transaction id form families of their own.
 """
 
 from __future__ import annotations
@@ -15,18 +23,11 @@ from pyspark.sql import functions as F
 from ledgerlens.session import checkpoint_dir
 
 
-def transaction_families(txn_fact: DataFrame, max_rounds: int = 100, checkpoint_every: int = 3) -> DataFrame:
-    """One row per code: family id (smallest code of the family), family size and distinct ids."""
-    spark = txn_fact.sparkSession
-    checkpoint_dir(spark)
-    edges = (
-        txn_fact.where(F.col("transaction_code").isNotNull() & F.col("transaction_id").isNotNull())
-        .select("transaction_code", "transaction_id")
-        .distinct()
-        .checkpoint(eager=True)
-    )
-    codes = txn_fact.where(F.col("transaction_code").isNotNull()).select("transaction_code").distinct()
-    labels = codes.withColumn("label", F.col("transaction_code")).checkpoint(eager=True)
+def _propagate(edges: DataFrame, max_rounds: int, checkpoint_every: int) -> DataFrame:
+    """(transaction_code, label) with label = smallest code of the component, for the given edges."""
+    labels = edges.select("transaction_code").distinct().withColumn("label", F.col("transaction_code"))
+    labels = labels.checkpoint(eager=True)
+    cached = None
     for i in range(max_rounds):
         id_label = edges.join(labels, "transaction_code").groupBy("transaction_id").agg(F.min("label").alias("id_label"))
         proposed = edges.join(id_label, "transaction_id").groupBy("transaction_code").agg(
@@ -38,14 +39,39 @@ def transaction_families(txn_fact: DataFrame, max_rounds: int = 100, checkpoint_
         )
         new_labels = new_labels.checkpoint(eager=True) if (i + 1) % checkpoint_every == 0 else new_labels.cache()
         changed = new_labels.where(F.col("_changed")).limit(1).count()
+        if cached is not None:
+            cached.unpersist()
+        cached = new_labels if new_labels.is_cached else None
         labels = new_labels.select("transaction_code", "label")
         if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"families did not converge in {max_rounds} rounds")
+            return labels
+    raise RuntimeError(f"families did not converge in {max_rounds} rounds")
+
+
+def transaction_families(txn_fact: DataFrame, max_rounds: int = 100, checkpoint_every: int = 3) -> DataFrame:
+    """One row per code: family id (smallest code of the family), family size and distinct ids."""
+    spark = txn_fact.sparkSession
+    checkpoint_dir(spark)
+    edges = (
+        txn_fact.where(F.col("transaction_code").isNotNull() & F.col("transaction_id").isNotNull())
+        .select("transaction_code", "transaction_id")
+        .distinct()
+        .checkpoint(eager=True)
+    )
+    shared_codes = edges.groupBy("transaction_code").agg(F.count(F.lit(1)).alias("_ids")).where(F.col("_ids") > 1)
+    linked_ids = edges.join(shared_codes, "transaction_code", "left_semi").select("transaction_id").distinct()
+    linked_edges = edges.join(linked_ids, "transaction_id", "left_semi")
+    simple_edges = edges.join(linked_ids, "transaction_id", "left_anti")
+
+    simple = simple_edges.groupBy("transaction_id").agg(F.min("transaction_code").alias("label"))
+    simple_labels = simple_edges.join(simple, "transaction_id").select("transaction_code", "label")
+    linked_labels = _propagate(linked_edges, max_rounds, checkpoint_every)
+
+    codes = txn_fact.where(F.col("transaction_code").isNotNull()).select("transaction_code").distinct()
+    labels = codes.join(simple_labels.unionByName(linked_labels), "transaction_code", "left").select(
+        "transaction_code", F.coalesce(F.col("label"), F.col("transaction_code")).alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("family_size"))
-    ids = edges.join(labels, "transaction_code").groupBy("label").agg(
-        F.count_distinct("transaction_id").alias("n_ids"))
+    ids = edges.join(labels, "transaction_code").groupBy("label").agg(F.count_distinct("transaction_id").alias("n_ids"))
     return (
         labels.join(sizes, "label")
         .join(ids, "label", "left")
