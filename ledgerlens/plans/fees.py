@@ -587,14 +587,14 @@ def detail_for_export(day_detail: DataFrame, mtd_detail: DataFrame) -> DataFrame
 
 
 def applied_fees_history(settlements: DataFrame, txn_fact: DataFrame, grain: str = "day",
-                         scope: FeeScope = ALL_MERCHANTS) -> DataFrame:
+                         scope: FeeScope = ALL_MERCHANTS, prune_facts: bool = False) -> DataFrame:
     """Audit-grain groups of every settlement day (or month), each audited on its own.
 
     The period key (``settlement_day`` or ``periodo``) is one more grouping
     key, so the whole history is one aggregation instead of one job per day.
     """
     picked = settlements.where(scope.predicate(F.col("merchant_id"), F.col("store_id")))
-    attrs = settlement_fee_attributes(picked, txn_fact)
+    attrs = settlement_fee_attributes(picked, txn_fact, prune_facts=prune_facts)
     if grain == "day":
         key, expr = "settlement_day", F.to_date("settlement_date")
     elif grain == "month":
@@ -605,10 +605,15 @@ def applied_fees_history(settlements: DataFrame, txn_fact: DataFrame, grain: str
 
 
 def fee_discrepancies_history(settlements: DataFrame, txn_fact: DataFrame, tariffs_prepared: DataFrame,
-                              grain: str = "day", scope: FeeScope = ALL_MERCHANTS) -> DataFrame:
-    """Fee discrepancies for every settlement day (or month) of the history."""
+                              grain: str = "day", scope: FeeScope = ALL_MERCHANTS,
+                              prune_facts: bool = False) -> DataFrame:
+    """Fee discrepancies for every settlement day (or month) of the history.
+
+    ``prune_facts`` suits a few days' settlements (such as a streaming batch):
+    the fact table is first narrowed to the transaction ids they reach.
+    """
     key = "settlement_day" if grain == "day" else "periodo"
-    applied = applied_fees_history(settlements, txn_fact, grain, scope)
+    applied = applied_fees_history(settlements, txn_fact, grain, scope, prune_facts)
     return fee_discrepancies(applied, tariffs_prepared, extra_keys=(key,))
 
 

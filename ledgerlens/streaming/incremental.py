@@ -145,7 +145,8 @@ def fee_audit(spark: SparkSession, settlements: DataFrame, txn_fact: DataFrame,
     """Fee discrepancies of every merchant per settlement day, recomputed for days that receive rows."""
     return start_day_upsert(
         settlements, root, lambda b: F.to_date(b["settlement_date"]),
-        lambda rows: fees.fee_discrepancies_history(rows, txn_fact, tariffs_prepared), "settlement_day")
+        lambda rows: fees.fee_discrepancies_history(rows, txn_fact, tariffs_prepared, prune_facts=True),
+        "settlement_day")
 
 
 def target_alerts(spark: SparkSession, transacciones: DataFrame, objetivos: DataFrame, root: str) -> StreamingQuery:
