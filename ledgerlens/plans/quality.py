@@ -154,9 +154,19 @@ def fact_code_conflicts(txn_fact: DataFrame) -> DataFrame:
 
 
 def repeated_settlements(settlements: DataFrame) -> DataFrame:
-    """Distinct settlement rows occurring at least twice, with their copy count."""
+    """Distinct settlement rows occurring at least twice, with their copy count.
+
+    A first pass shuffles only a 64-bit hash of each row to find hashes seen
+    more than once; only rows with such a hash (a small share, plus any hash
+    collisions) go through the exact group-by on all columns, where NULLs
+    compare equal.
+    """
     cols = settlements.columns
-    return settlements.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    row_hash = F.xxhash64(*[F.col(c) for c in cols])
+    hashed = settlements.withColumn("_h", row_hash)
+    repeated_hashes = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_h")
+    candidates = hashed.join(repeated_hashes, "_h", "left_semi").drop("_h")
+    return candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 
 def settlements_without_fact(settlements: DataFrame, txn_fact: DataFrame) -> DataFrame:
