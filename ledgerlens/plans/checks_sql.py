@@ -63,3 +63,29 @@ QUERIES = {
     "period_column_audit": PERIOD_COLUMN_AUDIT_SQL,
     "export_failure_summary": EXPORT_FAILURE_SUMMARY_SQL,
 }
+
+
+def _alert_outbox_sql() -> str:
+    from ledgerlens.plans.costs_sql import COST_CTES
+    from ledgerlens.plans.fees_sql import FEE_AUDIT_CTES
+
+    fee = FEE_AUDIT_CTES + """,
+    run AS (SELECT CAST(MAX(settlement_date) AS DATE) AS run_date FROM settlements)
+    SELECT run.run_date, 'fee_validation' AS check_name, 'day' AS section, (SELECT COUNT(*) FROM disc_day) AS n_findings FROM run
+    UNION ALL
+    SELECT run.run_date, 'fee_validation', 'mtd', (SELECT COUNT(*) FROM disc_mtd) FROM run"""
+    recon = "WITH " + COST_CTES + """
+    SELECT (SELECT CAST(MAX(settlement_date) AS DATE) FROM settlements) AS run_date, 'source_reconciliation' AS check_name,
+      'all' AS section, COUNT(*) AS n_findings FROM control WHERE diferencia_trx <> 0 HAVING COUNT(*) > 0"""
+    targets = "WITH it AS (" + INVALID_TARGETS_SQL + """)
+    SELECT (SELECT CAST(MAX(settlement_date) AS DATE) FROM settlements) AS run_date, 'invalid_targets' AS check_name,
+      section, COUNT(*) AS n_findings FROM it GROUP BY section"""
+    classes = "WITH mm AS (" + MISCLASSIFIED_MERCHANTS_SQL + """)
+    SELECT (SELECT CAST(MAX(settlement_date) AS DATE) FROM settlements) AS run_date, 'misclassified_merchants' AS check_name,
+      'all' AS section, COUNT(*) AS n_findings FROM mm HAVING COUNT(*) > 0"""
+    return "\nUNION ALL\n".join(f"SELECT * FROM ({q})" for q in (fee, recon, targets, classes))
+
+
+ALERT_OUTBOX_SQL = _alert_outbox_sql()
+
+QUERIES["alert_outbox"] = ALERT_OUTBOX_SQL

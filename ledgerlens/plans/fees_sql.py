@@ -300,3 +300,14 @@ QUERIES.update({
     "uncovered_fee_groups": UNCOVERED_FEE_GROUPS_SQL,
     "tariff_coverage_by_merchant": TARIFF_COVERAGE_BY_MERCHANT_SQL,
 })
+
+
+FEE_AUDIT_CTES_ALL = (
+    "WITH " + PREPARED_TARIFFS_CTE + "," + ATTRIBUTES_CTE + ","
+    + _applied_cte("applied_day", DAY_FILTER, ALL_SCOPE) + "," + _applied_cte("applied_mtd", MTD_FILTER, ALL_SCOPE) + ","
+    + _discrepancy_cte("disc_day", "applied_day") + "," + _discrepancy_cte("disc_mtd", "applied_mtd")
+)
+
+FEE_AUDIT_REPORT_ALL_MERCHANTS_SQL = FEE_AUDIT_REPORT_SQL.replace(FEE_AUDIT_CTES, FEE_AUDIT_CTES_ALL)
+
+QUERIES["fee_audit_report_all_merchants"] = FEE_AUDIT_REPORT_ALL_MERCHANTS_SQL
