@@ -120,3 +120,53 @@ def test_fee_summary_without_findings_is_total_row_of_zeros(spark, sf0001):
     r = rows[0]
     assert (r["position"], r["error_classification"]) == (1, "TOTAL GENERAL")
     assert all(r[c] == 0 for c in fees.SUMMARY_MEASURES)
+
+
+def test_families_on_real_facts_match_union_find(spark, sf0001):
+    from ledgerlens.sources.tables import Tables
+
+    t = Tables(spark, sf0001)
+    got = {r[0]: tuple(r[1:]) for r in transaction_families(t.txn_fact).collect()}
+    rows = {(r[0], r[1]) for r in t.txn_fact.select("transaction_code", "transaction_id").collect() if r[0] is not None}
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+
+    first = {}
+    for c, i in rows:
+        find(c)
+        if i is None:
+            continue
+        if i in first:
+            a, b = find(first[i]), find(c)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+        else:
+            first[i] = c
+    members, ids = {}, {}
+    for c in parent:
+        members.setdefault(find(c), set()).add(c)
+    for c, i in rows:
+        if i is not None:
+            ids.setdefault(find(c), set()).add(i)
+    for root, ms in members.items():
+        for c in ms:
+            assert got[c] == (min(ms), len(ms), len(ids.get(root, ())))
+    assert len(got) == len(parent)
+
+
+def test_history_sample_is_exact_per_class(spark, sf0001):
+    from collections import Counter
+
+    from ledgerlens import jobs
+
+    history = jobs.fee_discrepancies_history(spark, sf0001)
+    pop = Counter(tuple(r) for r in history.collect())
+    sample = jobs.audit_sample_discrepancies(spark, sf0001).collect()
+    per_class = Counter(r["error_classification"] for r in sample)
+    sizes = Counter(r[-1] for r in pop.elements())
+    assert per_class == Counter({c: min(50, n) for c, n in sizes.items()})
+    assert not (Counter(tuple(r) for r in sample) - pop)
