@@ -310,3 +310,25 @@ def upsert_consolidation(target: DataFrame, new_rows: Mapping[str, DataFrame], l
         start,
     )
     return keep.select(*CONSOLIDATED_COLUMNS).unionByName(rebuilt.select(*CONSOLIDATED_COLUMNS))
+
+
+def merge_cost_batch(spark, target_root: str, batch_id: int, new_rows: Mapping[str, DataFrame],
+                     liquidaciones: DataFrame, all_marcas: DataFrame, all_rechazadas: DataFrame,
+                     all_checkin: DataFrame, start: dt.date = DEFAULT_START) -> bool:
+    """Merges one batch of newly arrived feed rows into the published cost table.
+
+    Batches are numbered increasingly by the caller. A batch at or below the
+    one recorded in the current version was already merged and is skipped, so
+    rerunning after a stop resumes from the last committed batch. The new
+    version is published only when its write commits; a failed run leaves the
+    table as it was. Returns whether a new version was written.
+    """
+    from ledgerlens.sources import files
+
+    done = files.committed_batch(spark, target_root)
+    if done is not None and batch_id <= done:
+        return False
+    current = files.read_current(spark, target_root)
+    merged = upsert_consolidation(current, new_rows, liquidaciones, all_marcas, all_rechazadas, all_checkin, start)
+    files.replace_table(merged, target_root, batch_id=batch_id)
+    return True

@@ -81,7 +81,7 @@ def _versions(spark: SparkSession, root: str) -> list[str]:
     return sorted(out)
 
 
-def replace_table(df: DataFrame, root: str, fmt: str = "parquet") -> str:
+def replace_table(df: DataFrame, root: str, fmt: str = "parquet", batch_id: int | None = None) -> str:
     """Publishes ``df`` as the new whole content of the table at ``root``.
 
     Each refresh writes a new version folder; a version becomes visible only
@@ -90,11 +90,21 @@ def replace_table(df: DataFrame, root: str, fmt: str = "parquet") -> str:
     place. Old versions are kept for the table owner's retention policy.
     """
     version = "v=" + dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+    if batch_id is not None:
+        version += f"-b{batch_id:012d}"
     path = f"{root.rstrip('/')}/{version}"
     df.write.format(fmt).mode("errorifexists").save(path)
     return path
 
 
+def committed_batch(spark: SparkSession, root: str) -> int | None:
+    """Batch id recorded in the current version's name, if it has one."""
+    versions = _versions(spark, root)
+    if not versions or "-b" not in versions[-1]:
+        return None
+    return int(versions[-1].rsplit("-b", 1)[1])
+
+
 def read_current(spark: SparkSession, root: str, schema: StructType | None = None, fmt: str = "parquet") -> DataFrame:
     """Reads the newest committed version of a table written by ``replace_table``."""
     versions = _versions(spark, root)

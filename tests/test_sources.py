@@ -84,3 +84,25 @@ def test_daily_run_rerun_leaves_one_row_set(spark, sf0001):
     assert first == again
     assert {r[1] for r in first} >= {"fee_validation"}
     assert sorted(r[2] for r in first if r[1] == "fee_validation") == ["day", "mtd"]
+
+
+def test_cost_batches_merge_to_the_full_table_and_skip_reruns(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from ledgerlens.plans import costs
+    from tests.compare import rows_of_spark
+
+    t = Tables(spark, sf0001)
+    feeds = {"ADQ": t.costos_marcas, "RECHAZOS": t.costos_rechazadas, "CHECKIN": t.costos_checkin}
+    # Rows whose key hashes to 0 mod 3 play the part of rows that arrived after the first load.
+    keys = {"ADQ": "id", "RECHAZOS": "tx_codigo", "CHECKIN": "tx_codigo"}
+    late = {k: df.where(F.pmod(F.xxhash64(keys[k]), F.lit(3)) == 0) for k, df in feeds.items()}
+    early = {k: df.where(F.pmod(F.xxhash64(keys[k]), F.lit(3)) != 0) for k, df in feeds.items()}
+    root = os.path.join(tempfile.mkdtemp(prefix="costs-", dir="/tmp"), "consolidated")
+    files.replace_table(costs.cost_consolidation(t.liquidaciones, early["ADQ"], early["RECHAZOS"], early["CHECKIN"]),
+                        root, batch_id=0)
+    args = (t.liquidaciones, t.costos_marcas, t.costos_rechazadas, t.costos_checkin)
+    assert costs.merge_cost_batch(spark, root, 1, late, *args) is True
+    assert costs.merge_cost_batch(spark, root, 1, late, *args) is False
+    full = costs.cost_consolidation(*args)
+    assert rows_of_spark(files.read_current(spark, root).select(*costs.CONSOLIDATED_COLUMNS)) == rows_of_spark(full)
