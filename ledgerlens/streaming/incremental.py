@@ -103,7 +103,8 @@ def read_stream(spark: SparkSession, folder: str, name: str, max_files: int | No
 # ---------------------------------------------------------------- jobs
 
 
-def settlement_dedup(spark: SparkSession, settlements: DataFrame, root: str) -> StreamingQuery:
+def settlement_dedup(spark: SparkSession, settlements: DataFrame, root: str,
+                     processing_time: str | None = None) -> StreamingQuery:
     """Appends each distinct settlement row once to a clean table, whatever the arrival order.
 
     The clean table itself is the seen-row state: a batch keeps only rows not
@@ -127,29 +128,33 @@ def settlement_dedup(spark: SparkSession, settlements: DataFrame, root: str) ->
                 raise
         fresh.write.mode("append").partitionBy(DAY).parquet(clean_root)
 
-    return (
-        settlements.writeStream.foreachBatch(run)
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = settlements.writeStream.foreachBatch(run).option("checkpointLocation", f"{root}/checkpoint")
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    return writer.start()
+
 
+def merchant_daily_totals(spark: SparkSession, settlements: DataFrame, root: str,
+                          processing_time: str | None = None) -> StreamingQuery:
+    """Per merchant and settlement day totals, exact distinct codes included.
 
-def merchant_daily_totals(spark: SparkSession, settlements: DataFrame, root: str) -> StreamingQuery:
+    Runs until the input is drained, or continuously every ``processing_time``.
+    """
     return start_day_upsert(settlements, root, lambda b: F.to_date(b["settlement_date"]),
-                            quality.merchant_daily_totals, "settlement_day")
+                            quality.merchant_daily_totals, "settlement_day",
+                            available_now=processing_time is None, processing_time=processing_time)
 
 
 def fee_audit(spark: SparkSession, settlements: DataFrame, txn_fact: DataFrame, tariffs_prepared: DataFrame,
-              root: str) -> StreamingQuery:
+              root: str, processing_time: str | None = None) -> StreamingQuery:
     """Fee discrepancies of every merchant per settlement day, recomputed for days that receive rows."""
     return start_day_upsert(
         settlements, root, lambda b: F.to_date(b["settlement_date"]),
         lambda rows: fees.fee_discrepancies_history(rows, txn_fact, tariffs_prepared, prune_facts=True),
-        "settlement_day")
+        "settlement_day", available_now=processing_time is None, processing_time=processing_time)
 
 
-def target_alerts(spark: SparkSession, transacciones: DataFrame, objetivos: DataFrame, root: str) -> StreamingQuery:
+def target_alerts(spark: SparkSession, transacciones: DataFrame, objetivos: DataFrame, root: str,
+                  processing_time: str | None = None) -> StreamingQuery:
     """Merchant-days with missing or low targets, over every movement streamed so far."""
 
     def compute(rows: DataFrame) -> DataFrame:
@@ -157,11 +162,12 @@ def target_alerts(spark: SparkSession, transacciones: DataFrame, objetivos: Data
                                      numbered=False)
         return out.withColumn("_d", F.to_date("periodo"))
 
-    return start_day_upsert(transacciones, root, lambda b: F.to_date(b["fecha_tx"]), compute, "_d")
+    return start_day_upsert(transacciones, root, lambda b: F.to_date(b["fecha_tx"]), compute, "_d",
+                            available_now=processing_time is None, processing_time=processing_time)
 
 
 def cost_feed(spark: SparkSession, feed: str, stream: DataFrame, liquidaciones: DataFrame, root: str,
-              start=costs.DEFAULT_START) -> StreamingQuery:
+              start=costs.DEFAULT_START, processing_time: str | None = None) -> StreamingQuery:
     """Keeps one feed's slice of the consolidated cost table current, by day."""
     ts = {"ADQ": "fecha_tx", "RECHAZOS": "tx_fecha_hora", "CHECKIN": "fecha_venta"}[feed]
     empty_like = {"ADQ": "costos_marcas", "RECHAZOS": "costos_rechazadas", "CHECKIN": "costos_checkin"}
@@ -172,7 +178,8 @@ def cost_feed(spark: SparkSession, feed: str, stream: DataFrame, liquidaciones:
         out = costs.cost_consolidation(liquidaciones, blank["ADQ"], blank["RECHAZOS"], blank["CHECKIN"], start)
         return out.where(F.col("fuente") == F.lit(feed))
 
-    return start_day_upsert(stream, root, lambda b: F.to_date(b[ts]), compute, "fecha_tx")
+    return start_day_upsert(stream, root, lambda b: F.to_date(b[ts]), compute, "fecha_tx",
+                            available_now=processing_time is None, processing_time=processing_time)
 
 
 def run_to_end(queries: Sequence[StreamingQuery]) -> None:
