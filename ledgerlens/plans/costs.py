@@ -89,24 +89,50 @@ def sales_cost_daily(liquidaciones: DataFrame, costos_marcas: DataFrame, start:
     )
 
 
-def declined_cost_daily(costos_rechazadas: DataFrame, start: dt.date = DEFAULT_START) -> DataFrame:
-    """Daily declined volume in thousands, count and six rounded costs."""
+FEED_KEYS = ("nacionalidad_tx", "tarjeta_presente", "tx_codigo_mandante", "fecha_tx")
+
+
+def declined_daily_exact(costos_rechazadas: DataFrame, start: dt.date = DEFAULT_START) -> DataFrame:
+    """Exact (unrounded) daily sums of the declined feed; both the daily table and the
+    monthly control totals derive from it, so the feed is scanned and shuffled once."""
     rows = since(costos_rechazadas, "tx_fecha_hora", start).withColumn("fecha_tx", F.to_date("tx_fecha_hora"))
-    return rows.groupBy("nacionalidad_tx", "tarjeta_presente", "tx_codigo_mandante", "fecha_tx").agg(
-        _rounded(_thousands(F.sum("tx_monto"))).alias("monto_venta"),
+    return rows.groupBy(*FEED_KEYS).agg(
+        F.sum("tx_monto").alias("_amount"),
         F.count("tx_codigo").alias("cant_trx"),
-        _rounded(F.sum(F.col("col_1") + F.col("col_2"))).alias("costo_1"),
-        *[_rounded(F.sum(f"col_{i + 1}")).alias(f"costo_{i}") for i in range(2, 7)],
+        F.sum(F.col("col_1") + F.col("col_2")).alias("_cost_1"),
+        *[F.sum(f"col_{i + 1}").alias(f"_cost_{i}") for i in range(2, 7)],
     )
 
 
-def checkin_cost_daily(costos_checkin: DataFrame, start: dt.date = DEFAULT_START) -> DataFrame:
-    """Daily check-in volume in thousands, count and six costs in thousands (2 decimals)."""
+def checkin_daily_exact(costos_checkin: DataFrame, start: dt.date = DEFAULT_START) -> DataFrame:
+    """Exact daily sums of the check-in feed (shared by the daily table and the control totals)."""
     rows = since(costos_checkin, "fecha_venta", start).withColumn("fecha_tx", F.to_date("fecha_venta"))
-    return rows.groupBy("nacionalidad_tx", "tarjeta_presente", "tx_codigo_mandante", "fecha_tx").agg(
-        _rounded(_thousands(F.sum("tx_monto"))).alias("monto_venta"),
+    return rows.groupBy(*FEED_KEYS).agg(
+        F.sum("tx_monto").alias("_amount"),
         F.count("tx_codigo").alias("cant_trx"),
-        *[_rounded(F.sum(_thousands(F.col(f"col_{i}"))), 2).alias(f"costo_{i}") for i in range(1, 7)],
+        *[F.sum(f"col_{i}").alias(f"_cost_{i}") for i in range(1, 7)],
+    )
+
+
+def declined_cost_daily(costos_rechazadas: DataFrame, start: dt.date = DEFAULT_START) -> DataFrame:
+    """Daily declined volume in thousands, count and six rounded costs."""
+    daily = declined_daily_exact(costos_rechazadas, start)
+    return daily.select(
+        *FEED_KEYS,
+        _rounded(_thousands(F.col("_amount"))).alias("monto_venta"),
+        "cant_trx",
+        *[_rounded(F.col(f"_cost_{i}")).alias(f"costo_{i}") for i in range(1, 7)],
+    )
+
+
+def checkin_cost_daily(costos_checkin: DataFrame, start: dt.date = DEFAULT_START) -> DataFrame:
+    """Daily check-in volume in thousands, count and six costs in thousands (2 decimals)."""
+    daily = checkin_daily_exact(costos_checkin, start)
+    return daily.select(
+        *FEED_KEYS,
+        _rounded(_thousands(F.col("_amount"))).alias("monto_venta"),
+        "cant_trx",
+        *[_rounded(_thousands(F.col(f"_cost_{i}")), 2).alias(f"costo_{i}") for i in range(1, 7)],
     )
 
 
@@ -173,13 +199,24 @@ def original_totals(feed: DataFrame, id_col: str, ts_col: str, amount_col: str,
     )
 
 
+def _original_by_month(label: str, df: DataFrame, start: dt.date) -> DataFrame:
+    """Monthly original totals of one feed. Declines and check-ins reuse their exact
+    daily sums, which the consolidated side computes too, so the plan shares that
+    aggregation instead of scanning the feed again."""
+    if label in ("RECHAZOS", "CHECKIN"):
+        daily = declined_daily_exact(df, start) if label == "RECHAZOS" else checkin_daily_exact(df, start)
+        return daily.groupBy(C.period_label("fecha_tx", "month").alias("periodo")).agg(
+            _rounded(_thousands(F.sum("_amount"))).alias("venta"), F.sum("cant_trx").cast("bigint").alias("trx"))
+    _, id_col, ts_col, amount_col = SOURCE_FEEDS[label]
+    return original_totals(df, id_col, ts_col, amount_col, start)
+
+
 def reconciliation_control_totals(consolidated: DataFrame, feeds: Mapping[str, DataFrame],
                                   start: dt.date = DEFAULT_START) -> DataFrame:
     """Month and source pairs from either side, with zero-filled totals and differences."""
     originals = None
     for label, df in feeds.items():
-        _, id_col, ts_col, amount_col = SOURCE_FEEDS[label]
-        o = original_totals(df, id_col, ts_col, amount_col, start).withColumn("fuente", F.lit(label))
+        o = _original_by_month(label, df, start).withColumn("fuente", F.lit(label))
         originals = o if originals is None else originals.unionByName(o)
     out = reconcile(created_totals(consolidated), originals, ["periodo", "fuente"], ["venta", "trx"])
     return out.select(
