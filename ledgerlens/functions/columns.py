@@ -47,6 +47,13 @@ def open_ended_date(text: Column | str, spellings: Sequence[str] = OPEN_END_SPEL
     return F.when(c.isin(*spellings), F.lit(open_end)).otherwise(parse_date(c))
 
 
+def ntz_literal(value: _dt.date | _dt.datetime):
+    """A wall-clock timestamp literal that does not depend on any time zone setting."""
+    if not isinstance(value, _dt.datetime):
+        value = _dt.datetime.combine(value, _dt.time())
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def weekday_monday0(d: Column | str) -> Column:
     """Day of week with Monday = 0 .. Sunday = 6."""
     return F.weekday(_col(d))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
+from ledgerlens.functions.columns import ntz_literal
 from ledgerlens.session import checkpoint_dir
 
 
@@ -65,7 +66,7 @@ def since(df: DataFrame, ts: str, start: dt.date | dt.datetime) -> DataFrame:
     """Rows at or after ``start`` (inclusive), as a literal so the scan can prune."""
     if not isinstance(start, dt.datetime):
         start = dt.datetime.combine(start, dt.time())
-    return df.where(F.col(ts) >= F.lit(start).cast("timestamp_ntz"))
+    return df.where(F.col(ts) >= ntz_literal(start))
 
 
 def month_window(df: DataFrame, ts: str, year: int, month: int, as_of: dt.date | None = None) -> DataFrame:
@@ -76,7 +77,7 @@ def month_window(df: DataFrame, ts: str, year: int, month: int, as_of: dt.date |
         hi = as_of + dt.timedelta(days=1)
     lo_ts = dt.datetime.combine(lo, dt.time())
     hi_ts = dt.datetime.combine(hi, dt.time())
-    return df.where((F.col(ts) >= F.lit(lo_ts).cast("timestamp_ntz")) & (F.col(ts) < F.lit(hi_ts).cast("timestamp_ntz")))
+    return df.where((F.col(ts) >= ntz_literal(lo_ts)) & (F.col(ts) < ntz_literal(hi_ts)))
 
 
 def null_or_below(col: str | Column, threshold: object) -> Column:

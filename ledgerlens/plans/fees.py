@@ -311,8 +311,8 @@ def period_bounds(as_of: dt.date, period: str) -> tuple[dt.date, dt.date]:
 def _in_period(settlements: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
     lo_ts = dt.datetime.combine(lo, dt.time())
     hi_ts = dt.datetime.combine(hi, dt.time())
-    return settlements.where((F.col("settlement_date") >= F.lit(lo_ts).cast("timestamp_ntz"))
-                             & (F.col("settlement_date") < F.lit(hi_ts).cast("timestamp_ntz")))
+    return settlements.where((F.col("settlement_date") >= C.ntz_literal(lo_ts))
+                             & (F.col("settlement_date") < C.ntz_literal(hi_ts)))
 
 
 def aggregate_fee_grain(attrs: DataFrame, tax_divisor: str = "1.19", extra_keys: Sequence[str] = ()) -> DataFrame:
@@ -366,7 +366,7 @@ def applied_fees_day_and_mtd(settlements: DataFrame, txn_fact: DataFrame, scope:
     lo, hi = period_bounds(as_of, "mtd")
     picked = _in_period(settlements, lo, hi).where(scope.predicate(F.col("merchant_id"), F.col("store_id")))
     attrs = settlement_fee_attributes(picked, txn_fact, prune_facts=True)
-    day_start = F.lit(dt.datetime.combine(as_of, dt.time())).cast("timestamp_ntz")
+    day_start = C.ntz_literal(as_of)
     periods = F.when(F.col("settlement_date") >= day_start, F.array(F.lit("day"), F.lit("mtd"))).otherwise(
         F.array(F.lit("mtd")))
     return aggregate_fee_grain(attrs.withColumn("period", F.explode(periods)), extra_keys=("period",))
