@@ -50,7 +50,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]
 
 def day_upsert(landed_root: str, result_root: str, day_of: Callable[[DataFrame], Column],
                compute: Callable[[DataFrame], DataFrame], result_day_col: str,
-               input_columns: Sequence[str]) -> Callable[[DataFrame, int], None]:
+               input_columns: Sequence[str], partition_cols: Sequence[str] = (DAY,)) -> Callable[[DataFrame, int], None]:
     """foreachBatch function: land the batch, recompute the touched days, overwrite their results."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -62,7 +62,7 @@ def day_upsert(landed_root: str, result_root: str, day_of: Callable[[DataFrame],
         rows = spark.read.parquet(landed_root).join(F.broadcast(touched), DAY, "left_semi").select(*input_columns)
         result = compute(rows)
         result = result.withColumn(DAY, F.col(result_day_col)).join(F.broadcast(touched), DAY, "left_semi")
-        overwrite_partitions(result, result_root, [DAY])
+        overwrite_partitions(result, result_root, list(partition_cols))
 
     return run
 
@@ -79,10 +79,13 @@ def _state_root(spark: SparkSession, name: str, state_root: str | None) -> str:
 
 def start_day_upsert(stream: DataFrame, root: str, day_of: Callable[[DataFrame], Column],
                      compute: Callable[[DataFrame], DataFrame], result_day_col: str,
-                     available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Starts a day-upsert query; ``root`` holds its checkpoint, landed rows and results."""
+                     available_now: bool = True, processing_time: str | None = None,
+                     result_root: str | None = None, partition_cols: Sequence[str] = (DAY,)) -> StreamingQuery:
+    """Starts a day-upsert query; ``root`` holds its checkpoint and landed rows, and its
+    results unless ``result_root`` names a table shared with other queries."""
     writer = stream.writeStream.foreachBatch(
-        day_upsert(f"{root}/landed", f"{root}/result", day_of, compute, result_day_col, stream.columns)
+        day_upsert(f"{root}/landed", result_root or f"{root}/result", day_of, compute, result_day_col,
+                   stream.columns, partition_cols)
     ).option("checkpointLocation", f"{root}/checkpoint")
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -167,8 +170,12 @@ def target_alerts(spark: SparkSession, transacciones: DataFrame, objetivos: Data
 
 
 def cost_feed(spark: SparkSession, feed: str, stream: DataFrame, liquidaciones: DataFrame, root: str,
-              start=costs.DEFAULT_START, processing_time: str | None = None) -> StreamingQuery:
-    """Keeps one feed's slice of the consolidated cost table current, by day."""
+              table_root: str, start=costs.DEFAULT_START, processing_time: str | None = None) -> StreamingQuery:
+    """Keeps one feed's (source, day) slices of the consolidated cost table at ``table_root`` current.
+
+    The table is partitioned by source and day, so each feed's query
+    overwrites only its own slices and the three feeds share one table.
+    """
     ts = {"ADQ": "fecha_tx", "RECHAZOS": "tx_fecha_hora", "CHECKIN": "fecha_venta"}[feed]
     empty_like = {"ADQ": "costos_marcas", "RECHAZOS": "costos_rechazadas", "CHECKIN": "costos_checkin"}
 
@@ -179,7 +186,8 @@ def cost_feed(spark: SparkSession, feed: str, stream: DataFrame, liquidaciones:
         return out.where(F.col("fuente") == F.lit(feed))
 
     return start_day_upsert(stream, root, lambda b: F.to_date(b[ts]), compute, "fecha_tx",
-                            available_now=processing_time is None, processing_time=processing_time)
+                            available_now=processing_time is None, processing_time=processing_time,
+                            result_root=table_root, partition_cols=("fuente", DAY))
 
 
 def run_to_end(queries: Sequence[StreamingQuery]) -> None:
@@ -223,19 +231,8 @@ def run_target_alerts(spark: SparkSession, folder: str, state_root: str | None =
 def run_cost_consolidation(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
     root = _state_root(spark, "cost_consolidation", state_root)
+    table = f"{root}/result"
     feeds = {"ADQ": "costos_marcas", "RECHAZOS": "costos_rechazadas", "CHECKIN": "costos_checkin"}
-    queries = [
-        cost_feed(spark, label, read_stream(spark, folder, name), t.liquidaciones, f"{root}/{label}")
-        for label, name in feeds.items()
-    ]
-    run_to_end(queries)
-    out = None
-    for label in feeds:
-        try:
-            part = read_result(spark, f"{root}/{label}/result", costs.CONSOLIDATED_COLUMNS)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
-            continue
-        out = part if out is None else out.unionByName(part)
-    return out
+    for label, name in feeds.items():
+        run_to_end([cost_feed(spark, label, read_stream(spark, folder, name), t.liquidaciones, f"{root}/{label}", table)])
+    return read_result(spark, table, costs.CONSOLIDATED_COLUMNS)
