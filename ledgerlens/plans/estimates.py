@@ -9,13 +9,9 @@ one place. The class model uses Spark ML, trained across the cluster.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
-
-from ledgerlens.plans import costs, fees
 
 MEDIAN_ACCURACY = 10000
 

@@ -6,16 +6,14 @@ segmentation gaps. Each returns the offending keys; empty means healthy.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerlens.functions import columns as C
-from ledgerlens.operators.frames import since
-from ledgerlens.plans.fees import REQUIRED_TARIFF_COLUMNS, latest_tariff_snapshot, prepare_tariffs
-from ledgerlens.operators.frames import require_columns
+from ledgerlens.operators.frames import require_columns, since
+from ledgerlens.plans.fees import REQUIRED_TARIFF_COLUMNS
 
 TARIFF_LINE = (
     "merchant_identifier",

@@ -1,6 +1,6 @@
 """DuckDB SQL stating what the data-quality findings return."""
 
-from ledgerlens.plans.fees_sql import LATEST_SNAPSHOT_CTE, PREPARED_TARIFFS_CTE
+from ledgerlens.plans.fees_sql import PREPARED_TARIFFS_CTE
 
 TARIFF_ROW_QUARANTINE_SQL = "WITH " + PREPARED_TARIFFS_CTE + """,
 q AS (SELECT merchant_identifier, mcc_code, card_brand, product_category, start_date_text, end_date_text,

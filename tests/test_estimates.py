@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from ledgerlens.plans import costs, estimates
+from ledgerlens.plans import estimates
 from ledgerlens.sources.tables import Tables
 
 
