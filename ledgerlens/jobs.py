@@ -353,3 +353,8 @@ def settlement_fee_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 def merchant_class_model(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return estimates.merchant_class_model(t.segmentacion, t.lista_comercios, t.settlements, t.txn_fact)
+
+
+def expiring_tariff_keys(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return quality.expiring_tariff_keys(fees.prepared_tariffs(t.tariffs), fees.last_settlement_day(t.settlements))

@@ -293,3 +293,21 @@ def merchant_class_conflicts(segmentacion: DataFrame) -> DataFrame:
         F.array_join(F.array_sort(F.collect_set("clasificacion_final")), " | ").alias("classes"),
     )
     return agg.where(F.col("n_classes") >= 2)
+
+
+def expiring_tariff_keys(prepared: DataFrame, as_of: dt.date, horizon_days: int = 30) -> DataFrame:
+    """Tariff keys whose last valid version ends within ``horizon_days`` after ``as_of``.
+
+    Sales under such a key stop matching any tariff after that day, so the
+    audit would silently drop them (as uncovered groups) unless a new version
+    is loaded. Keys already expired before ``as_of`` are listed too, with a
+    negative ``days_left``. Rows with a missing key or bound take no part.
+    """
+    valid = prepared.where(F.col("join_key").isNotNull() & F.col("start_date").isNotNull()
+                           & F.col("end_date").isNotNull() & (F.col("start_date") <= F.col("end_date")))
+    per_key = valid.groupBy("join_key").agg(
+        F.max("end_date").alias("last_end_date"),
+        F.count(F.lit(1)).alias("n_versions"),
+    )
+    days_left = F.datediff(F.col("last_end_date"), F.lit(as_of))
+    return per_key.withColumn("days_left", days_left).where(F.col("days_left") <= horizon_days)

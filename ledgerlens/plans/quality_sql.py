@@ -151,3 +151,13 @@ QUERIES = {
     "invalid_targets_all_merchants": INVALID_TARGETS_ALL_MERCHANTS_SQL,
     "orphan_reversals": ORPHAN_REVERSALS_SQL,
 }
+
+EXPIRING_TARIFF_KEYS_SQL = "WITH " + PREPARED_TARIFFS_CTE + """,
+v AS (SELECT join_key, MAX(end_date) AS last_end_date, COUNT(*) AS n_versions FROM prep
+      WHERE join_key IS NOT NULL AND start_date IS NOT NULL AND end_date IS NOT NULL AND start_date <= end_date
+      GROUP BY 1)
+SELECT *, CAST(last_end_date - (SELECT CAST(MAX(settlement_date) AS DATE) FROM settlements) AS INTEGER) AS days_left
+FROM v WHERE last_end_date - (SELECT CAST(MAX(settlement_date) AS DATE) FROM settlements) <= 30
+"""
+
+QUERIES["expiring_tariff_keys"] = EXPIRING_TARIFF_KEYS_SQL
