@@ -65,6 +65,21 @@ def alert_outbox(spark: SparkSession, folder: str, run_date: dt.date | None = No
     return out
 
 
+def export_fee_details(spark: SparkSession, folder: str, export_dir: str, run_date: dt.date | None = None,
+                       all_merchants: bool = False) -> dict[str, str]:
+    """Writes the day and month-to-date detail CSVs; every merchant's audit is tagged '_todos'."""
+    t = Tables(spark, folder)
+    as_of = fees.last_settlement_day(t.settlements)
+    run_date = run_date or as_of
+    scope = fees.ALL_MERCHANTS if all_merchants else fees.FeeScope()
+    tag = "_todos" if all_merchants else ""
+    day, mtd = fees.discrepancies_day_and_mtd(t.settlements, t.txn_fact, fees.prepared_tariffs(t.tariffs), scope, as_of)
+    return {
+        "day_csv": files.write_detail_csv(day, export_dir, files.detail_file_name("diario", run_date, scope_tag=tag)),
+        "mtd_csv": files.write_detail_csv(mtd, export_dir, files.detail_file_name("MTD", run_date, scope_tag=tag)),
+    }
+
+
 def run_daily(spark: SparkSession, folder: str, out_root: str, run_date: dt.date | None = None) -> dict[str, str]:
     """Runs every check for ``run_date`` (default: last settlement day) and writes its outputs.
 
@@ -93,11 +108,8 @@ def run_daily(spark: SparkSession, folder: str, out_root: str, run_date: dt.date
                               "run_date date, check_name string, finished_at timestamp").write.mode("append").parquet(log_root)
 
     if "fee_exports" not in done:
-        tariffs = fees.prepared_tariffs(t.tariffs)
-        day, mtd = fees.discrepancies_day_and_mtd(t.settlements, t.txn_fact, tariffs, as_of=as_of)
         export_dir = f"{root}/exports/{run_date:%Y%m%d}-{dt.datetime.now():%H%M%S%f}"
-        written["day_csv"] = files.write_detail_csv(day, export_dir, files.detail_file_name("diario", run_date))
-        written["mtd_csv"] = files.write_detail_csv(mtd, export_dir, files.detail_file_name("MTD", run_date))
+        written.update(export_fee_details(spark, folder, export_dir, run_date))
         mark("fee_exports")
     if "tariff_quarantine" not in done:
         written["tariff_quarantine"] = files.replace_table(quality.tariff_row_quarantine(t.tariffs),

@@ -151,9 +151,11 @@ def write_detail_csv(df: DataFrame, folder: str, file_name: str, max_single_file
     return target
 
 
-def detail_file_name(period: str, run_date: dt.date, stem: str = "detalles_validacion_tarifas_") -> str:
-    """Export name: stem, period label ('diario' or 'MTD'), run date as yyyyMMdd."""
-    return f"{stem}{period}_{run_date:%Y%m%d}.csv"
+def detail_file_name(period: str, run_date: dt.date, stem: str = "detalles_validacion_tarifas_",
+                     scope_tag: str = "") -> str:
+    """Export name: stem, period label ('diario' or 'MTD'), an optional scope tag
+    (such as '_todos' for every merchant), then the run date as yyyyMMdd."""
+    return f"{stem}{period}{scope_tag}_{run_date:%Y%m%d}.csv"
 
 
 # ---------------------------------------------------------------- alert outbox

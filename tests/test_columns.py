@@ -61,8 +61,9 @@ def test_format_thousands_half_even_and_null(spark):
     df = spark.createDataFrame(
         [(Decimal("1234567.5"),), (Decimal("2.5"),), (Decimal("-1234.4"),), (None,)], "x decimal(20,2)")
     got = [r["f"] for r in df.select(C.format_thousands("x").alias("f")).collect()]
-    assert got[0] == "1.234.568" and got[2] == "-1.234" and got[3] is None
-    assert got[1] in ("2", "3")
+    assert got == ["1.234.568", "2", "-1.234", None]
+    more = spark.createDataFrame([(Decimal("3.5"),), (Decimal("-0.4"),), (Decimal("0"),)], "x decimal(20,2)")
+    assert [r["f"] for r in more.select(C.format_thousands("x").alias("f")).collect()] == ["4", "-0", "0"]
 
 
 def test_resolve_origin_rules(spark):

@@ -41,6 +41,16 @@ def test_detail_csv_round_trip_with_bom(spark, sf0001):
         files.write_detail_csv(detail, out, files.detail_file_name("MTD", dt.date(2025, 6, 30)))
 
 
+def test_all_merchant_exports_are_tagged(spark, sf0001):
+    from ledgerlens.plans import daily
+
+    out = tempfile.mkdtemp(prefix="todos-", dir="/tmp")
+    written = daily.export_fee_details(spark, sf0001, out, all_merchants=True)
+    assert written["day_csv"].endswith("detalles_validacion_tarifas_diario_todos_20250630.csv")
+    assert written["mtd_csv"].endswith("detalles_validacion_tarifas_MTD_todos_20250630.csv")
+    assert os.path.exists(written["mtd_csv"])
+
+
 def test_empty_export_has_header(spark, sf0001):
     t = Tables(spark, sf0001)
     empty = t.settlements.limit(0)
