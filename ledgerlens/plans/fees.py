@@ -214,21 +214,12 @@ def fact_repair_maps(txn_fact: DataFrame) -> DataFrame:
 def _fact_with_repairs(txn_fact: DataFrame) -> DataFrame:
     """Fact rows carrying their transaction id's repair values.
 
-    A window over ``transaction_id`` adds the repairs in one shuffle instead of
-    an aggregate plus a join back; transaction id groups are small.
+    The repair maps are a partial (map-side combined) aggregation per id,
+    joined back on the id. Unlike a window, the join lets adaptive execution
+    split an id that carries an outsized share of the rows across tasks.
     """
-    w = Window.partitionBy("transaction_id")
-    return txn_fact.select(
-        "transaction_code",
-        "transaction_id",
-        "card_present_flag",
-        "mcc_code",
-        "transaction_origin",
-        F.coalesce(F.max(F.when(F.col("mcc_code") != "0", F.col("mcc_code"))).over(w), F.lit("0")).alias("mcc_fix"),
-        F.coalesce(F.max(F.when(F.col("transaction_origin") != "-", F.col("transaction_origin"))).over(w),
-                   F.lit("-")).alias("origin_fix"),
-        F.max("fee_percentage").over(w).alias("fee_max"),
-    )
+    facts = txn_fact.select("transaction_code", "transaction_id", "card_present_flag", "mcc_code", "transaction_origin")
+    return facts.join(fact_repair_maps(txn_fact), "transaction_id", "left")
 
 
 def facts_for(settlements: DataFrame, txn_fact: DataFrame) -> DataFrame:
@@ -741,23 +732,36 @@ def merchant_error_streaks(history: DataFrame) -> DataFrame:
 def sample_per_class(detail: DataFrame, k: int = 50, seed: int = 7, class_col: str = "error_classification") -> DataFrame:
     """Exactly min(k, n) rows per class, uniformly without replacement, reproducible by seed.
 
-    Each row occurrence gets a pseudo-random key from a seeded hash of its
-    values and its occurrence number, so reruns pick the same rows whatever
-    the partitioning. The ``k`` smallest keys per class win. Only candidate
-    rows whose key falls under a per-class cut-off (sized for about 3k rows)
-    reach the ranking window, so no class sends its whole population to one
-    task; a class whose candidates fall short of k (vanishingly rare) is
-    ranked over all its rows, which keeps the sample exact.
+    Copies of a row are first collapsed into one row with its multiplicity m
+    (a map-side combined count), so a row repeated many times never lands in
+    one task. Only its min(m, k) smallest occurrence keys can ever be drawn;
+    they are generated directly as the order statistics of m uniform keys
+    (exponential spacings over a seeded hash), which keeps every occurrence
+    equally likely. The k smallest keys per class win. Only candidates under
+    a per-class cut-off (sized for about 3k keys) reach the ranking window; a
+    class whose candidates fall short of k (vanishingly rare) is ranked over
+    all its keys, which keeps the sample exact.
     """
     cols = detail.columns
-    occ = Window.partitionBy(*cols).orderBy(F.lit(1))
     two53 = float(2 ** 53)
-    keyed = detail.withColumn("_occ", F.row_number().over(occ)).withColumn(
-        "_u", F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in cols], F.col("_occ")), F.lit(2 ** 53)) / F.lit(two53)
+    distinct = detail.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
+    distinct = distinct.withColumn("_rh", F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]))
+    j = F.least(F.col("_m"), F.lit(k)).cast("int")
+    idx = F.sequence(F.lit(1), j)
+
+    def uniform(i):
+        h = F.xxhash64(F.lit(seed), F.col("_rh"), i)
+        return (F.pmod(h, F.lit(2 ** 53)).cast("double") + F.lit(0.5)) / F.lit(two53)
+
+    spacings = F.transform(idx, lambda i: -F.log(uniform(i)) / (F.col("_m") - i + F.lit(1)).cast("double"))
+    keyed = distinct.withColumn("_sp", spacings).withColumn(
+        "_keys",
+        F.transform(idx, lambda i: F.lit(1.0) - F.exp(-F.aggregate(F.slice("_sp", 1, i), F.lit(0.0), lambda a, x: a + x))),
     )
-    sizes = keyed.groupBy(class_col).agg(F.count(F.lit(1)).alias("_n"))
+    occ = keyed.select(*cols, "_m", F.posexplode("_keys").alias("_occ", "_u"))
+    sizes = distinct.groupBy(class_col).agg(F.sum("_m").alias("_n"))
     cutoffs = sizes.select(class_col, "_n", F.least(F.lit(1.0), (F.lit(3.0 * k + 100.0)) / F.col("_n")).alias("_f"))
-    with_cut = keyed.join(F.broadcast(cutoffs), keyed[class_col].eqNullSafe(cutoffs[class_col])).drop(cutoffs[class_col])
+    with_cut = occ.join(F.broadcast(cutoffs), occ[class_col].eqNullSafe(cutoffs[class_col])).drop(cutoffs[class_col])
     short = (
         with_cut.groupBy(class_col, "_n").agg(F.count_if(F.col("_u") <= F.col("_f")).alias("_c"))
         .where(F.col("_c") < F.least(F.col("_n"), F.lit(k)))
@@ -765,11 +769,10 @@ def sample_per_class(detail: DataFrame, k: int = 50, seed: int = 7, class_col: s
     )
     cand = with_cut.join(F.broadcast(short), with_cut[class_col].eqNullSafe(short["_short_class"]), "left")
     cand = cand.where((F.col("_u") <= F.col("_f")) | F.coalesce(F.col("_short"), F.lit(False)))
-    w = Window.partitionBy(class_col).orderBy("_u", "_occ")
+    w = Window.partitionBy(class_col).orderBy("_u", *[F.col(c).asc_nulls_first() for c in cols], "_occ")
     picked = cand.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
     return picked.select(*cols)
 
-
 def fee_rate_quantiles(settlements: DataFrame, txn_fact: DataFrame, as_of: dt.date | None = None,
                        accuracy: int = 10000) -> DataFrame:
     """Approximate p50, p90 and p99 of the applied fee rate per brand, category and presence, month to date.

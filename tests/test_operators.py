@@ -170,3 +170,15 @@ def test_history_sample_is_exact_per_class(spark, sf0001):
     sizes = Counter(r[-1] for r in pop.elements())
     assert per_class == Counter({c: min(50, n) for c, n in sizes.items()})
     assert not (Counter(tuple(r) for r in sample) - pop)
+
+
+def test_sample_weights_copies_by_their_count(spark):
+    # Made-up classes, each holding row "a" three times and row "b" once; one row is drawn per class.
+    rows = []
+    for c in range(400):
+        rows += [(f"class{c}", "a")] * 3 + [(f"class{c}", "b")]
+    df = spark.createDataFrame(rows, "error_classification string, v string")
+    picked = sample_per_class(df, k=1, seed=3).collect()
+    assert len(picked) == 400
+    share_a = sum(r["v"] == "a" for r in picked) / 400
+    assert 0.68 <= share_a <= 0.82
