@@ -135,8 +135,13 @@ def number_bounded_rows(df: DataFrame, order: Sequence[Column], name: str = "pos
 
 
 def order_findings(df: DataFrame, keys: Sequence[str], name: str = "position") -> DataFrame:
-    """Ascending report order by ``keys`` (NULLs last) as a position column first."""
-    out = number_rows(df, [F.col(k).asc_nulls_last() for k in keys], name)
+    """Ascending report order by ``keys`` (NULLs last) as a position column first.
+
+    The remaining columns break ties, so the order is deterministic and the
+    range partitioning of the sort spreads rows that share a key.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    out = number_rows(df, [F.col(k).asc_nulls_last() for k in [*keys, *rest]], name)
     return out.select(name, *df.columns)
 
 
