@@ -358,3 +358,7 @@ def merchant_class_model(spark: SparkSession, folder: str) -> DataFrame:
 def expiring_tariff_keys(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return quality.expiring_tariff_keys(fees.prepared_tariffs(t.tariffs), fees.last_settlement_day(t.settlements))
+
+
+def chargeback_ratio_by_merchant_month(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.chargeback_ratio_by_merchant_month(Tables(spark, folder).settlements)

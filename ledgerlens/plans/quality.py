@@ -311,3 +311,33 @@ def expiring_tariff_keys(prepared: DataFrame, as_of: dt.date, horizon_days: int
     )
     days_left = F.datediff(F.col("last_end_date"), F.lit(as_of))
     return per_key.withColumn("days_left", days_left).where(F.col("days_left") <= horizon_days)
+
+
+SALE_TYPES = ("VENTA", "VENTA_PROPINA")
+CHARGEBACK_TYPE = "CONTRACARGO"
+
+
+def chargeback_ratio_by_merchant_month(settlements: DataFrame) -> DataFrame:
+    """Chargebacks and reversals against sales per merchant and settlement month.
+
+    Sales are the sale types; chargeback and reversal volumes are absolute
+    gross amounts. Ratios are doubles, NULL when the month has no sales (or no
+    sales volume). Card schemes watch the count ratio against fixed thresholds.
+    """
+    t = F.col("transaction_type")
+    sale = t.isin(*SALE_TYPES)
+    chargeback = t == F.lit(CHARGEBACK_TYPE)
+    reversal = C.is_reversal(t)
+    agg = settlements.groupBy("merchant_id", C.period_label("settlement_date", "month").alias("periodo")).agg(
+        F.count_if(sale).alias("n_sales"),
+        F.coalesce(F.sum(F.when(sale, F.col("gross_amount"))), F.lit(0)).cast("decimal(38,2)").alias("sales_volume"),
+        F.count_if(chargeback).alias("n_chargebacks"),
+        F.coalesce(F.sum(F.when(chargeback, F.abs("gross_amount"))), F.lit(0)).cast("decimal(38,2)").alias("chargeback_volume"),
+        F.count_if(reversal).alias("n_reversals"),
+        F.coalesce(F.sum(F.when(reversal, F.abs("gross_amount"))), F.lit(0)).cast("decimal(38,2)").alias("reversal_volume"),
+    )
+    return agg.withColumns({
+        "chargeback_ratio": F.when(F.col("n_sales") > 0, F.col("n_chargebacks") / F.col("n_sales")),
+        "chargeback_volume_ratio": F.when(F.col("sales_volume") != 0,
+                                          F.col("chargeback_volume").cast("double") / F.col("sales_volume").cast("double")),
+    })

@@ -161,3 +161,20 @@ FROM v WHERE last_end_date - (SELECT CAST(MAX(settlement_date) AS DATE) FROM set
 """
 
 QUERIES["expiring_tariff_keys"] = EXPIRING_TARIFF_KEYS_SQL
+
+CHARGEBACK_RATIO_BY_MERCHANT_MONTH_SQL = """
+WITH a AS (
+  SELECT merchant_id, strftime(settlement_date, '%Y-%m') AS periodo,
+    COUNT(*) FILTER (WHERE transaction_type IN ('VENTA', 'VENTA_PROPINA')) AS n_sales,
+    CAST(COALESCE(SUM(gross_amount) FILTER (WHERE transaction_type IN ('VENTA', 'VENTA_PROPINA')), 0) AS DECIMAL(38,2)) AS sales_volume,
+    COUNT(*) FILTER (WHERE transaction_type = 'CONTRACARGO') AS n_chargebacks,
+    CAST(COALESCE(SUM(abs(gross_amount)) FILTER (WHERE transaction_type = 'CONTRACARGO'), 0) AS DECIMAL(38,2)) AS chargeback_volume,
+    COUNT(*) FILTER (WHERE starts_with(transaction_type, 'ANULACION')) AS n_reversals,
+    CAST(COALESCE(SUM(abs(gross_amount)) FILTER (WHERE starts_with(transaction_type, 'ANULACION')), 0) AS DECIMAL(38,2)) AS reversal_volume
+  FROM settlements GROUP BY 1, 2)
+SELECT *, CASE WHEN n_sales > 0 THEN n_chargebacks / n_sales END AS chargeback_ratio,
+  CASE WHEN sales_volume <> 0 THEN CAST(chargeback_volume AS DOUBLE) / CAST(sales_volume AS DOUBLE) END AS chargeback_volume_ratio
+FROM a
+"""
+
+QUERIES["chargeback_ratio_by_merchant_month"] = CHARGEBACK_RATIO_BY_MERCHANT_MONTH_SQL
