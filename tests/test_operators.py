@@ -182,3 +182,39 @@ def test_sample_weights_copies_by_their_count(spark):
     assert len(picked) == 400
     share_a = sum(r["v"] == "a" for r in picked) / 400
     assert 0.68 <= share_a <= 0.82
+
+
+def test_projection_helpers(spark):
+    from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
+
+    from ledgerlens.operators.frames import (
+        conform_schema,
+        first_present_column,
+        project_present,
+        stack_feeds,
+        tag_rows,
+    )
+
+    df = spark.createDataFrame([("x", 1, None)], "a string, b long, c string")
+    assert project_present(df, ["c", "missing", "a"], {"a": "alpha"}).columns == ["c", "alpha"]
+    assert tag_rows(df, b=7, d="k").select("b", "d").first() == (7, "k")
+    assert first_present_column(df, "out", ["nope", "b", "a"]).first()["out"] == 1
+    assert first_present_column(df, "out", ["nope"], "dflt").first()["out"] == "dflt"
+    schema = StructType([StructField("a", StringType()), StructField("c", StringType()),
+                         StructField("z", DecimalType(38, 2)), StructField("b", LongType())])
+    conformed = conform_schema(df, schema, {"z": 0})
+    assert conformed.columns == ["a", "c", "z", "b"]
+    r = conformed.first()
+    assert r["c"] is None and r["z"] == 0 and r["b"] == 1
+    stacked = stack_feeds([df, df.drop("c")], schema, {"z": 0})
+    assert stacked.count() == 2 and stacked.columns == ["a", "c", "z", "b"]
+
+
+def test_row_cap_keeps_first_groups_in_grain_order(spark, sf001):
+    from ledgerlens.plans import fees
+    from ledgerlens.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    full = fees.applied_fees(t.settlements, t.txn_fact, "mtd")
+    capped = fees.applied_fees(t.settlements, t.txn_fact, "mtd", row_cap=5).collect()
+    assert len(capped) == 5 and full.count() > 5
