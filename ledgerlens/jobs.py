@@ -9,7 +9,6 @@ plan functions.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlens.plans import checks, costs, daily, estimates, families, fees, periods, quality
 from ledgerlens.streaming import incremental
@@ -81,9 +80,7 @@ def fee_report_formatted(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fee_detail_export(spark: SparkSession, folder: str) -> DataFrame:
-    tagged = _tagged_details(spark, folder)
-    label = F.when(F.col("period") == "day", F.lit("diario")).otherwise(F.lit("MTD"))
-    return tagged.select(label.alias("period"), *fees.DETAIL_COLUMNS)
+    return fees.detail_for_export(_tagged_details(spark, folder))
 
 
 # ---------------------------------------------------------------- costs

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, IntegerType, LongType, StringType, StructField, StructType
 
 from ledgerlens.functions import columns as C
-from ledgerlens.operators.frames import order_findings, reconcile, since, stack_feeds
+from ledgerlens.operators.frames import order_findings, reconcile, since, stack_feeds, union_sources
 
 DEFAULT_START = dt.date(2025, 1, 1)
 # Issuer that marks a foreign card in the sales feed.
@@ -214,10 +214,7 @@ def _original_by_month(label: str, df: DataFrame, start: dt.date) -> DataFrame:
 def reconciliation_control_totals(consolidated: DataFrame, feeds: Mapping[str, DataFrame],
                                   start: dt.date = DEFAULT_START) -> DataFrame:
     """Month and source pairs from either side, with zero-filled totals and differences."""
-    originals = None
-    for label, df in feeds.items():
-        o = _original_by_month(label, df, start).withColumn("fuente", F.lit(label))
-        originals = o if originals is None else originals.unionByName(o)
+    originals = union_sources({label: _original_by_month(label, df, start) for label, df in feeds.items()})
     out = reconcile(created_totals(consolidated), originals, ["periodo", "fuente"], ["venta", "trx"])
     return out.select(
         "periodo",
@@ -286,13 +283,12 @@ def reconciliation_by_day(consolidated: DataFrame, feeds: Mapping[str, DataFrame
     """Day and source pairs whose transaction counts differ between the two sides."""
     created = consolidated.groupBy("fuente", F.col("fecha_tx").alias("dia")).agg(
         F.sum("monto_venta").cast(AMOUNT).alias("venta"), F.sum("cant_trx").cast("bigint").alias("trx"))
-    originals = None
+    per_day = {}
     for label, df in feeds.items():
         _, id_col, ts_col, amount_col = SOURCE_FEEDS[label]
-        o = since(df, ts_col, start).groupBy(F.to_date(ts_col).alias("dia")).agg(
-            _rounded(_thousands(F.sum(amount_col))).alias("venta"), F.count(id_col).alias("trx")
-        ).withColumn("fuente", F.lit(label))
-        originals = o if originals is None else originals.unionByName(o)
+        per_day[label] = since(df, ts_col, start).groupBy(F.to_date(ts_col).alias("dia")).agg(
+            _rounded(_thousands(F.sum(amount_col))).alias("venta"), F.count(id_col).alias("trx"))
+    originals = union_sources(per_day)
     out = reconcile(created, originals, ["dia", "fuente"], ["venta", "trx"])
     out = out.select(
         "dia",

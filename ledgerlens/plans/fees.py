@@ -473,15 +473,6 @@ def discrepancies_for_period(settlements: DataFrame, txn_fact: DataFrame, tariff
 # ---------------------------------------------------------------- report
 
 
-def summarize_errors(detail: DataFrame, suffix: str = "") -> DataFrame:
-    """Per class: transactions, sales and money error; all-NULL sums become 0."""
-    return detail.groupBy("error_classification").agg(
-        F.coalesce(F.sum("trx_count"), F.lit(0)).cast("bigint").alias(f"affected_transactions{suffix}"),
-        F.coalesce(F.sum("sales_volume"), F.lit(0)).cast("decimal(38,2)").alias(f"affected_sales{suffix}"),
-        F.coalesce(F.sum("quantified_error"), F.lit(0)).cast("decimal(38,10)").alias(f"total_quantified_error{suffix}"),
-    )
-
-
 SUMMARY_MEASURES = (
     "affected_transactions",
     "affected_transactions_MTD",
@@ -566,13 +557,10 @@ def format_summary(summary: DataFrame) -> DataFrame:
     )
 
 
-def detail_for_export(day_detail: DataFrame, mtd_detail: DataFrame) -> DataFrame:
-    """Both detail sets stacked with their period label ('diario', 'MTD')."""
-    return (
-        day_detail.select(F.lit("diario").alias("period"), *DETAIL_COLUMNS)
-        .unionByName(mtd_detail.select(F.lit("MTD").alias("period"), *DETAIL_COLUMNS))
-    )
-
+def detail_for_export(detail: DataFrame) -> DataFrame:
+    """Details tagged by ``period`` with the export's period labels ('diario', 'MTD') first."""
+    label = F.when(F.col("period") == "day", F.lit("diario")).otherwise(F.lit("MTD"))
+    return detail.select(label.alias("period"), *DETAIL_COLUMNS)
 
 # ---------------------------------------------------------------- history
 
