@@ -116,3 +116,17 @@ def test_cost_batches_merge_to_the_full_table_and_skip_reruns(spark, sf0001):
     assert costs.merge_cost_batch(spark, root, 1, late, *args) is False
     full = costs.cost_consolidation(*args)
     assert rows_of_spark(files.read_current(spark, root).select(*costs.CONSOLIDATED_COLUMNS)) == rows_of_spark(full)
+
+
+def test_daily_run_resumes_after_a_stop(spark, sf0001):
+    from ledgerlens.plans import daily
+
+    out = tempfile.mkdtemp(prefix="resume-", dir="/tmp")
+    run_date = dt.date(2025, 6, 30)
+    # A run that stopped after finishing the exports and the target check.
+    spark.createDataFrame([(run_date, "fee_exports", dt.datetime(2025, 7, 1)), (run_date, "invalid_targets", dt.datetime(2025, 7, 1))],
+                          "run_date date, check_name string, finished_at timestamp").write.parquet(f"{out}/run_log")
+    written = daily.run_daily(spark, sf0001, out, run_date)
+    assert "day_csv" not in written and "consolidated" in written
+    checks_done = {r["check_name"] for r in files.read_outbox(spark, f"{out}/outbox").collect()}
+    assert "fee_validation" in checks_done and "invalid_targets" not in checks_done
