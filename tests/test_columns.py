@@ -53,6 +53,7 @@ def test_tariff_key_propagates_null(spark):
 
 
 def test_strip_suffix_short_text(spark):
+    # Made-up merchant tax id, plus texts shorter than the suffix.
     df = spark.createDataFrame([("76354120-7",), ("7",), ("",)], "m string")
     assert [r["s"] for r in df.select(C.strip_suffix("m", 2).alias("s")).collect()] == ["76354120", "", ""]
 
@@ -67,6 +68,7 @@ def test_format_thousands_half_even_and_null(spark):
 
 
 def test_resolve_origin_rules(spark):
+    # Made-up brand, issuer and origin combinations.
     rows = [
         ("AMEX", "999999-BCO_GENERICO", "Nacional", "Nacional"),
         ("AMEX", "BANCO", "Internacional", "Internacional"),

@@ -15,6 +15,7 @@ from ledgerlens.sources.tables import SCHEMAS, Tables
 def test_latest_file_picks_newest_csv_any_case(spark):
     d = tempfile.mkdtemp(prefix="store-", dir="/tmp")
     os.makedirs(os.path.join(d, "2025", "07"))
+    # Made-up snapshot files with chosen modification times.
     paths = {"old.csv": 100, "2025/07/new.CSV": 300, "backup.csv.bak": 500, "notes.txt": 600}
     for rel, mtime in paths.items():
         p = os.path.join(d, rel)
@@ -78,6 +79,7 @@ def test_csv_reader_keeps_leading_zeros(spark):
     d = tempfile.mkdtemp(prefix="csv-", dir="/tmp")
     p = os.path.join(d, "t.csv")
     with open(p, "w", encoding="utf-8-sig") as fh:
+        # A made-up tariff line with a leading-zero MCC.
         fh.write("merchant_identifier,mcc_code,fee_card_present\n76354120,0742,1.5\n")
     df = files.read_csv(spark, p, SCHEMAS["tariffs"])
     r = df.first()
