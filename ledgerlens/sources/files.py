@@ -116,6 +116,19 @@ def read_current(spark: SparkSession, root: str, schema: StructType | None = Non
     return reader.load(f"{root.rstrip('/')}/{versions[-1]}")
 
 
+def read_as_of(spark: SparkSession, root: str, when: dt.datetime, fmt: str = "parquet") -> DataFrame:
+    """The version of a ``replace_table`` table that was current at ``when`` (UTC).
+
+    Version names start with their UTC publication time, so an invoice built
+    on a given day can be traced to the exact table content it used.
+    """
+    stamp = "v=" + when.strftime("%Y%m%d%H%M%S%f")
+    earlier = [v for v in _versions(spark, root) if v[: len(stamp)] <= stamp]
+    if not earlier:
+        raise FileNotFoundError(f"no version under {root} published before {when:%Y-%m-%d %H:%M:%S}")
+    return spark.read.format(fmt).load(f"{root.rstrip('/')}/{earlier[-1]}")
+
+
 # ---------------------------------------------------------------- CSV exports
 
 

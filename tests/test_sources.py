@@ -132,3 +132,17 @@ def test_daily_run_resumes_after_a_stop(spark, sf0001):
     assert "day_csv" not in written and "consolidated" in written
     checks_done = {r["check_name"] for r in files.read_outbox(spark, f"{out}/outbox").collect()}
     assert "fee_validation" in checks_done and "invalid_targets" not in checks_done
+
+
+def test_read_as_of_returns_the_version_current_then(spark, sf0001):
+    t = Tables(spark, sf0001)
+    root = os.path.join(tempfile.mkdtemp(prefix="asof-", dir="/tmp"), "t")
+    files.replace_table(t.liquidaciones.limit(3), root)
+    time.sleep(0.05)
+    between = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    time.sleep(0.05)
+    files.replace_table(t.liquidaciones.limit(7), root)
+    assert files.read_as_of(spark, root, between).count() == 3
+    assert files.read_current(spark, root).count() == 7
+    with pytest.raises(FileNotFoundError):
+        files.read_as_of(spark, root, dt.datetime(2000, 1, 1))
