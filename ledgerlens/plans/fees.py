@@ -140,7 +140,9 @@ class FeeScope:
         cond = merchant.isin(*self.merchants) if self.merchants else F.lit(False)
         for m, stores in self.stores_by_merchant.items():
             cond = cond | ((merchant == F.lit(m)) & store.isin(*stores))
-        return F.coalesce(cond, F.lit(False))
+        # Left as plain comparisons (a NULL id fails a filter anyway) so the
+        # predicate reaches the Parquet scan as pushed In/EqualTo filters.
+        return cond
 
 
 ALL_MERCHANTS = FeeScope(merchants=(), stores_by_merchant={}, all_merchants=True)

@@ -29,9 +29,12 @@ def test_no_python_and_no_nested_loops(spark, sf0001, name):
 
 
 def test_period_filter_and_scope_reach_the_settlement_scan(spark, sf0001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     plan = _plan(jobs.applied_fees_mtd(spark, sf0001))
     scan = [line for line in plan.splitlines() if "settlements.parquet" in line][0]
-    assert "settlement_date" in scan.split("PushedFilters:")[1].split("]")[0]
+    pushed = scan.split("PushedFilters:")[1]
+    assert "settlement_date" in pushed.split("]")[0]
+    assert "In(merchant_id" in pushed
     assert "ReadSchema" in scan and "issuer_name" in scan and "variable_fee_rate" in scan
 
 
