@@ -184,7 +184,8 @@ def orphan_reversals(settlements: DataFrame, txn_fact: DataFrame) -> DataFrame:
         F.bool_or(F.coalesce(F.col("mcc_code").isNotNull() & (F.col("mcc_code") != "0"), F.lit(False))).alias(
             "mcc_code_known"),
     )
-    reversals = settlements.where(C.is_reversal("transaction_type")).select(
+    # A plain prefix test (NULL fails the filter) is pushed to the scan.
+    reversals = settlements.where(F.col("transaction_type").startswith("ANULACION")).select(
         "transaction_code", "merchant_id", "settlement_date")
     rows = reversals.join(txn_fact.select("transaction_code", "transaction_id"), "transaction_code").join(
         per_id.where(F.col("_codes") == 1), "transaction_id")
