@@ -22,10 +22,14 @@ from ledgerlens.sources.tables import Tables
 FEE_CHECK = "fee_validation"
 
 
-def check_outboxes(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> dict[str, Callable[[], DataFrame]]:
-    """Outbox rows per check, as lazily built DataFrames keyed by check name."""
+def check_outboxes(spark: SparkSession, folder: str, run_date: dt.date | None = None,
+                   as_of: dt.date | None = None) -> dict[str, Callable[[], DataFrame]]:
+    """Outbox rows per check, as lazily built DataFrames keyed by check name.
+
+    ``as_of`` is the last settlement day; it is looked up once when not given.
+    """
     t = Tables(spark, folder)
-    as_of = fees.last_settlement_day(t.settlements)
+    as_of = as_of or fees.last_settlement_day(t.settlements)
     run_date = run_date or as_of
 
     def fee_rows() -> DataFrame:
@@ -66,10 +70,10 @@ def alert_outbox(spark: SparkSession, folder: str, run_date: dt.date | None = No
 
 
 def export_fee_details(spark: SparkSession, folder: str, export_dir: str, run_date: dt.date | None = None,
-                       all_merchants: bool = False) -> dict[str, str]:
+                       all_merchants: bool = False, as_of: dt.date | None = None) -> dict[str, str]:
     """Writes the day and month-to-date detail CSVs; every merchant's audit is tagged '_todos'."""
     t = Tables(spark, folder)
-    as_of = fees.last_settlement_day(t.settlements)
+    as_of = as_of or fees.last_settlement_day(t.settlements)
     run_date = run_date or as_of
     scope = fees.ALL_MERCHANTS if all_merchants else fees.FeeScope()
     tag = "_todos" if all_merchants else ""
@@ -109,7 +113,7 @@ def run_daily(spark: SparkSession, folder: str, out_root: str, run_date: dt.date
 
     if "fee_exports" not in done:
         export_dir = f"{root}/exports/{run_date:%Y%m%d}-{dt.datetime.now():%H%M%S%f}"
-        written.update(export_fee_details(spark, folder, export_dir, run_date))
+        written.update(export_fee_details(spark, folder, export_dir, run_date, as_of=as_of))
         mark("fee_exports")
     if "tariff_quarantine" not in done:
         written["tariff_quarantine"] = files.replace_table(quality.tariff_row_quarantine(t.tariffs),
@@ -119,7 +123,7 @@ def run_daily(spark: SparkSession, folder: str, out_root: str, run_date: dt.date
         consolidated = costs.cost_consolidation(t.liquidaciones, t.costos_marcas, t.costos_rechazadas, t.costos_checkin)
         written["consolidated"] = files.replace_table(consolidated, f"{root}/consolidated_costs")
         mark("cost_refresh")
-    for check, build in check_outboxes(spark, folder, run_date).items():
+    for check, build in check_outboxes(spark, folder, run_date, as_of).items():
         if check in done:
             continue
         rows = build()
