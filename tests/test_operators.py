@@ -218,3 +218,19 @@ def test_row_cap_keeps_first_groups_in_grain_order(spark, sf001):
     full = fees.applied_fees(t.settlements, t.txn_fact, "mtd")
     capped = fees.applied_fees(t.settlements, t.txn_fact, "mtd", row_cap=5).collect()
     assert len(capped) == 5 and full.count() > 5
+
+
+def test_prepared_tariffs_fail_on_missing_columns_and_snapshots(spark, sf0001):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from ledgerlens.operators.frames import MissingColumnsError
+    from ledgerlens.plans import fees
+    from ledgerlens.sources.tables import Tables
+
+    t = Tables(spark, sf0001)
+    with pytest.raises(MissingColumnsError, match="fee_card_not_present"):
+        fees.prepared_tariffs(t.tariffs.drop("fee_card_not_present"))
+    only_backups = t.tariffs.withColumn("source_file", F.concat(F.col("source_file"), F.lit(".bak")))
+    with pytest.raises(FileNotFoundError):
+        fees.prepared_tariffs(only_backups)
