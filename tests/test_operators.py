@@ -234,3 +234,17 @@ def test_prepared_tariffs_fail_on_missing_columns_and_snapshots(spark, sf0001):
     only_backups = t.tariffs.withColumn("source_file", F.concat(F.col("source_file"), F.lit(".bak")))
     with pytest.raises(FileNotFoundError):
         fees.prepared_tariffs(only_backups)
+
+
+def test_latest_snapshot_tie_goes_to_smallest_path(spark):
+    import datetime as dt
+
+    from ledgerlens.plans import fees
+
+    # Made-up tariff store listing: two snapshots with the same time, an upper-case suffix and a backup.
+    when = dt.datetime(2025, 7, 1, 6, 30)
+    rows = [("b/T.CSV", when), ("b/T.CSV", when), ("a/T.csv", when), ("z/T.csv.bak", dt.datetime(2026, 1, 1)),
+            ("old.csv", dt.datetime(2024, 1, 1))]
+    df = spark.createDataFrame(rows, "source_file string, file_modified timestamp_ntz")
+    got = fees.latest_tariff_snapshot(df).collect()
+    assert [(r["source_file"], r["n_rows"]) for r in got] == [("a/T.csv", 1)]
