@@ -248,3 +248,33 @@ def test_latest_snapshot_tie_goes_to_smallest_path(spark):
     df = spark.createDataFrame(rows, "source_file string, file_modified timestamp_ntz")
     got = fees.latest_tariff_snapshot(df).collect()
     assert [(r["source_file"], r["n_rows"]) for r in got] == [("a/T.csv", 1)]
+
+
+def test_overlapping_versions_against_brute_force(spark):
+    import datetime as dt
+    from itertools import combinations
+
+    from ledgerlens.plans.quality import overlapping_tariff_versions
+
+    d = dt.date
+    # Made-up versions: a repeated line, a reversed range, a NULL bound and a key without overlaps.
+    rows = [("k1", d(2025, 1, 1), d(2025, 3, 31)), ("k1", d(2025, 3, 1), d(2025, 6, 30)),
+            ("k1", d(2025, 3, 1), d(2025, 6, 30)), ("k1", d(2025, 8, 1), d(2025, 7, 1)),
+            ("k1", d(2025, 6, 30), d(2050, 12, 31)), ("k1", None, d(2025, 5, 1)),
+            ("k2", d(2025, 1, 1), d(2025, 1, 31)), ("k2", d(2025, 2, 1), d(2025, 2, 28))]
+    df = spark.createDataFrame(rows, "join_key string, start_date date, end_date date")
+    got = {r["join_key"]: tuple(r)[1:] for r in overlapping_tariff_versions(df).collect()}
+    want = {}
+    for key in ("k1", "k2"):
+        rs = [(s, e) for k, s, e in rows if k == key and s is not None and e is not None]
+        pairs = sum(1 for (a, b), (c, e) in combinations(rs, 2) if max(a, c) <= min(b, e))
+        days = {}
+        for s, e in rs:
+            x = s
+            while x <= e:
+                days[x] = days.get(x, 0) + 1
+                x += dt.timedelta(days=1)
+        twice = [x for x, n in days.items() if n >= 2]
+        if pairs:
+            want[key] = (len(rs), pairs, min(twice), max(twice))
+    assert got == want
