@@ -278,3 +278,20 @@ def test_overlapping_versions_against_brute_force(spark):
         if pairs:
             want[key] = (len(rs), pairs, min(twice), max(twice))
     assert got == want
+
+
+def test_month_window_stops_after_as_of_only_inside_the_month(spark):
+    import datetime as dt
+
+    from ledgerlens.operators.frames import month_window
+
+    ts = [dt.datetime(2025, 5, 31, 23, 59), dt.datetime(2025, 6, 1), dt.datetime(2025, 6, 20, 23, 59),
+          dt.datetime(2025, 6, 21), dt.datetime(2025, 6, 30, 12), dt.datetime(2025, 7, 1)]
+    df = spark.createDataFrame([(t,) for t in ts], "t timestamp_ntz")
+    current = sorted(r["t"] for r in month_window(df, "t", 2025, 6, dt.date(2025, 6, 20)).collect())
+    past = sorted(r["t"] for r in month_window(df, "t", 2025, 6, dt.date(2025, 8, 3)).collect())
+    december = month_window(df, "t", 2024, 12).count()
+    assert current == [dt.datetime(2025, 6, 1), dt.datetime(2025, 6, 20, 23, 59)]
+    assert past == [dt.datetime(2025, 6, 1), dt.datetime(2025, 6, 20, 23, 59), dt.datetime(2025, 6, 21),
+                    dt.datetime(2025, 6, 30, 12)]
+    assert december == 0
