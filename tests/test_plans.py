@@ -43,3 +43,11 @@ def test_tariff_scan_reads_one_snapshot(spark, sf0001):
     scan = [line for line in plan.splitlines() if "tariffs.parquet" in line][0]
     assert "EqualTo(source_file" in scan
     assert "file_modified" not in scan.split("ReadSchema:")[1]
+
+
+def test_control_totals_reuse_the_daily_feed_aggregations(spark, sf0001):
+    df = jobs.reconciliation_control_totals(spark, sf0001)
+    df.collect()
+    final = _plan(df)
+    assert "isFinalPlan=true" in final
+    assert final.count("ReusedExchange") >= 2
