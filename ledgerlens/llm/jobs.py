@@ -3,11 +3,78 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlens.llm import simhash
-from ledgerlens.llm.frames import table
+from ledgerlens.llm import (
+    line_dedup,
+    lm_scoring,
+    mixing,
+    neighbours,
+    pieces,
+    quality,
+    simhash,
+    token_counts,
+    warc,
+)
+from ledgerlens.llm.frames import new_folder, table
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a training mix takes from each document when sources have target weights."""
+    return mixing.mixture(table(spark, folder, "documents"), weights=(5, 2, 1), passes=1.5, max_passes=2.0).select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "repetitions", "part")
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more each document reads like the good, non-toxic labelled ones than like the corpus as a whole."""
+    good = table(spark, folder, "labels").where("quality = 1 AND toxic = 0")
+    return lm_scoring.with_losses(table(spark, folder, "documents"), good)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the runs of lines that stand earlier in the corpus, and where those were."""
+    return line_dedup.without_repeated_runs(table(spark, folder, "documents")).select("doc_id", "text", "removed_lines")
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece ids of every document, and whether they decode to exactly its text."""
+    model = pieces.read_model()
+    coded = pieces.decode(pieces.encode(table(spark, folder, "documents").select("doc_id", "text"), model), model)
+    return coded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces",
+                        F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is of good quality, learned from the labelled ones that are not held out."""
+    docs = table(spark, folder, "documents")
+    scored = quality.with_scores(docs.select("doc_id", "text"), quality.train(docs, table(spark, folder, "labels")))
+    return scored.select("doc_id", quality.held_out().alias("held_out"), "score",
+                         (F.col("score") >= quality.GOOD).cast("int").alias("predicted"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group of near copies that each document belongs to."""
     return simhash.near_duplicates(table(spark, folder, "documents"), words=3, radius=3)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all pages to WARC files in the shared folder and tells what is read back for each."""
+    archive = new_folder(spark, "archive")
+    warc.write_archive(table(spark, folder, "pages"), archive)
+    page = lambda name: F.regexp_extract(name, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
+    own = F.col("type") == "response"
+    return warc.read_archive(spark, archive).select(
+        page("record_id").alias("page_id"), F.when(own, F.octet_length("payload")).otherwise(F.col("size")).cast("long")
+        .alias("payload_bytes"),
+        F.when(own, warc.sha1_base32(F.col("payload"))).otherwise(F.substring_index("digest", ":", -1)).alias("payload_digest"),
+        F.col("type").alias("record_type"), page("refers_to").alias("refers_to"), "file", "start")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding among all others."""
+    return neighbours.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def token_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact histogram of encoded lengths with what each context limit would keep."""
+    return token_counts.length_histogram(table(spark, folder, "documents"), token_counts.read_ranks())

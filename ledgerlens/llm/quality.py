@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 STRIDE = 256
 WIDTH = 6
 FILTERS = 16
+#: Probability from which a document counts as good.
+GOOD = 0.7
 #: Bytes that are filtered at once.
 _PORTION = 1 << 18
 
