@@ -25,8 +25,8 @@ import xxhash
 from pyspark.sql import DataFrame
 
 SPACE = "▁"
-#: No piece goes on after a space mark that follows other characters, nor across a line feed.
-_SEGMENTS = re.compile(f"\n+|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
+#: Parts of a text that no piece crosses: letters, or other characters, with the space marks before them.
+_SEGMENTS = re.compile(rf"\n+|{SPACE}*+(?:[^\W\d_²]++|(?:[^\w{SPACE}\n]|[\d_²])++)|{SPACE}+")
 #: Encoded segments that a process keeps for each variant.
 _KEPT = 300_000
 #: Characters of documents that are encoded together.
@@ -36,6 +36,14 @@ _LONG = 100
 _NEVER = np.iinfo(np.int64).max
 
 
+def _word_hashes(points: np.ndarray, starts: np.ndarray, key: int) -> np.ndarray:
+    """A 64-bit hash, keyed with ``key``, of each word in a row of code points."""
+    place = np.arange(len(points)) - np.repeat(starts, np.diff(starts, append=len(points)))
+    mixed = (points + np.uint64(key & 0xFFFFFFFFFFFFFFFF)) * np.uint64(0x9E3779B97F4A7C15) + place.astype(np.uint64)
+    mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return np.add.reduceat(mixed ^ mixed >> np.uint64(32), starts)
+
+
 def _tossed(mixed, left, middle, right, limit):
     """Whether a merge is skipped; all values are 64-bit, one each or arrays."""
     u = np.uint64
@@ -56,6 +64,8 @@ class PieceCodec:
         self.bytes = {int(names[i][3:5], 16): i for i in range(size) if lib.is_byte(i)}
         if len(self.bytes) != 256:
             raise ValueError("the model has no byte fallback, so decoding could lose text")
+        if crossing := [p for p in self.ids if len(_SEGMENTS.findall(p)) > 1]:
+            raise ValueError(f"pieces of the model join letters and other characters, such as {crossing[0]!r}")
         self.text = [names[i].replace(SPACE, " ").encode() for i in range(size)]
         for value, i in self.bytes.items():
             self.text[i] = bytes([value])
@@ -108,7 +118,8 @@ class PieceCodec:
     def cut(self, word: str, key: int = 0, dropout: float = 0.0) -> list[int]:
         """Ids of one segment. ``key`` decides, with each merge's place, which merges are skipped."""
         size, order, u = len(word), self.order, np.uint64
-        limit, mixed = u(dropout * (1 << 32)), u(xxhash.xxh64_intdigest(word.encode(), key))
+        limit, points = u(dropout * (1 << 32)), np.frombuffer(word.encode("utf-32-le"), np.uint32)
+        mixed = _word_hashes(points.astype(u), np.zeros(1, np.int64), key)[0]
         end, before, agenda = list(range(1, size + 1)), list(range(-1, size - 1)), []
 
         def propose(left: int, middle: int, right: int) -> None:
@@ -142,9 +153,10 @@ class PieceCodec:
         points = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         word = np.repeat(np.arange(len(words)), sizes)
-        start = np.arange(len(points)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        starts = np.cumsum(sizes) - sizes
+        start = np.arange(len(points)) - np.repeat(starts, sizes)
         end, symbol = start + 1, self.symbol[points]
-        mixed = np.fromiter((xxhash.xxh64_intdigest(w.encode(), key) for w in words), np.uint64, len(words))
+        mixed = _word_hashes(points.astype(u), starts, key)
         piece, cost = np.full(len(word), -1, np.int64), np.full(len(word), _NEVER, np.int64)
 
         def propose(i: np.ndarray) -> None:
@@ -197,7 +209,7 @@ class PieceCodec:
             cuts.append(None if text is None else parts)
             known = self.known.setdefault((variant, seed, dropout), {})
             for part in parts:
-                new.setdefault(variant, set()).update(w for w in part if w not in known)
+                new.setdefault(variant, set()).update(set(part).difference(known))
         for variant, words in new.items():
             known, key = self.known[variant, seed, dropout], seed << 16 ^ variant
             if len(known) > _KEPT:

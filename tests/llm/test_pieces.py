@@ -29,7 +29,8 @@ def test_without_dropout_equals_the_library(model, data_root):
 
 def test_dropout_is_seeded_varied_and_lossless(model):
     codec = pieces.PieceCodec(model)
-    text = " ".join(random.Random(1).choices(["thinking", "remarkable", "engineering", "water"], k=200))
+    rnd = random.Random(1)
+    text = " ".join("".join(rnd.choices(["think", "ing", "re", "mark", "able", "engine", "water"], k=4)) for _ in range(200))
     cuts = {v: codec.encode(text, v, 3, 0.3) for v in range(4)}
     assert len({tuple(c) for c in cuts.values()}) == 4
     assert cuts[2] == codec.encode(text, 2, 3, 0.3)
