@@ -6,11 +6,9 @@ families, so the graph is split:
 
 * simple part: ids none of whose codes belong to another id; the family is
   the id's code set, solved by one aggregation;
-* linked part: ids touching a code that several ids share; solved by
-  min-label propagation over that (small) subgraph as DataFrame joins, every
-  id taking the smallest label of its codes and every code the smallest label
-  of its ids, until nothing changes. Lineage is cut with ``checkpoint()`` into
-  the session's shared checkpoint folder every few rounds.
+* linked part: ids touching a code that several ids share. Each id links its
+  codes to the smallest of them, and the families are the connected components
+  of these links, however long a chain is.
 
 Codes that never carry a transaction id form families of their own.
 """
@@ -20,35 +18,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.components import connected_components
 from ledgerlens.session import checkpoint_dir
 
 
-def _propagate(edges: DataFrame, max_rounds: int, checkpoint_every: int) -> DataFrame:
-    """(transaction_code, label) with label = smallest code of the component, for the given edges."""
-    labels = edges.select("transaction_code").distinct().withColumn("label", F.col("transaction_code"))
-    labels = labels.checkpoint(eager=True)
-    cached = None
-    for i in range(max_rounds):
-        id_label = edges.join(labels, "transaction_code").groupBy("transaction_id").agg(F.min("label").alias("id_label"))
-        proposed = edges.join(id_label, "transaction_id").groupBy("transaction_code").agg(
-            F.min("id_label").alias("proposed"))
-        new_labels = labels.join(proposed, "transaction_code", "left").select(
-            "transaction_code",
-            F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label"),
-            (F.col("proposed") < F.col("label")).alias("_changed"),
-        )
-        new_labels = new_labels.checkpoint(eager=True) if (i + 1) % checkpoint_every == 0 else new_labels.cache()
-        changed = new_labels.where(F.col("_changed")).limit(1).count()
-        if cached is not None:
-            cached.unpersist()
-        cached = new_labels if new_labels.is_cached else None
-        labels = new_labels.select("transaction_code", "label")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"families did not converge in {max_rounds} rounds")
-
-
-def transaction_families(txn_fact: DataFrame, max_rounds: int = 100, checkpoint_every: int = 3) -> DataFrame:
+def transaction_families(txn_fact: DataFrame) -> DataFrame:
     """One row per code: family id (smallest code of the family), family size and distinct ids."""
     spark = txn_fact.sparkSession
     checkpoint_dir(spark)
@@ -65,7 +39,9 @@ def transaction_families(txn_fact: DataFrame, max_rounds: int = 100, checkpoint_
 
     simple = simple_edges.groupBy("transaction_id").agg(F.min("transaction_code").alias("label"))
     simple_labels = simple_edges.join(simple, "transaction_id").select("transaction_code", "label")
-    linked_labels = _propagate(linked_edges, max_rounds, checkpoint_every)
+    smallest = linked_edges.groupBy("transaction_id").agg(F.min("transaction_code").alias("smallest"))
+    links = linked_edges.join(smallest, "transaction_id").select("transaction_code", "smallest")
+    linked_labels = connected_components(links).toDF("transaction_code", "label")
 
     codes = txn_fact.where(F.col("transaction_code").isNotNull()).select("transaction_code").distinct()
     labels = codes.join(simple_labels.unionByName(linked_labels), "transaction_code", "left").select(
