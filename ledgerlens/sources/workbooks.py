@@ -72,7 +72,7 @@ def _cell_value(c: ET.Element, strings: list[str]):
     if kind == "inlineStr":
         return "".join(t.text or "" for t in c.iter(f"{{{NS['m']}}}t"))
     v = c.find("m:v", NS)
-    if v is None or v.text is None:
+    if v is None or v.text is None or kind == "e":  # an error such as #DIV/0! counts as blank
         return None
     if kind == "s":
         return strings[int(v.text)]
@@ -116,8 +116,8 @@ def _to_float(v):
 
 def _decode_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        out = []
         for path, content in zip(pdf["path"], pdf["content"]):
+            out = []
             rows = decode_first_sheet(bytes(content))
             if not rows:
                 continue
@@ -128,8 +128,8 @@ def _decode_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
                 semana = _to_int(row[1]) if len(row) > 1 else None
                 for i, name in names:
                     out.append((path, idx, anio, semana, name, _to_float(row[i]) if i < len(row) else None))
-        yield pd.DataFrame(out, columns=CELL_SCHEMA.fieldNames()).astype(
-            {"row_idx": "int32", "anio": "Int32", "semana": "Int32", "value": "float64"})
+            yield pd.DataFrame(out, columns=CELL_SCHEMA.fieldNames()).astype(
+                {"row_idx": "int32", "anio": "Int32", "semana": "Int32", "value": "float64"})
 
 
 def read_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx", id_from: str = "path") -> DataFrame:

@@ -48,3 +48,12 @@ def test_first_sheet_decoded_with_blanks(spark):
         (1, 2025, 26, "SUMA Margen -1", 7.0),
         (1, 2025, 26, "SUMA Venta Ult. 3", 0.0),
     ]
+
+
+def test_error_cells_are_blank(spark):
+    d = tempfile.mkdtemp(prefix="wb-", dir="/tmp")
+    # Made-up export with a failed formula.
+    rows = ('<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c><c r="C1" t="s"><v>2</v></c></row>'
+            '<row r="2"><c r="A2"><v>2025</v></c><c r="B2"><v>25</v></c><c r="C2" t="e"><v>#DIV/0!</v></c></row>')
+    _workbook(os.path.join(d, "a.xlsx"), rows, ["Año", "Semana", "SUMA Venta"])
+    assert [(r.semana, r.value) for r in read_workbooks(spark, d).collect()] == [(25, None)]
