@@ -8,6 +8,8 @@ plan functions.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.plans import checks, costs, daily, estimates, families, fees, periods, quality
@@ -304,7 +306,7 @@ def reconciliation_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alert_outbox(spark: SparkSession, folder: str) -> DataFrame:
-    return daily.alert_outbox(spark, folder)
+    return daily.alert_outbox(spark, folder, target_day=dt.date(2025, 6, 20))
 
 
 # ---------------------------------------------------------------- streaming

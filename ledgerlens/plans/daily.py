@@ -2,9 +2,9 @@
 reconciliation, target and class checks, and one alert-outbox row set.
 
 A run is keyed by its run date. Each check writes its outbox rows as soon as
-it finishes and records itself in a run log, so a rerun after a stop skips
-the checks already done and the outbox keeps a single set of rows per run
-date (its partitions are overwritten, never appended twice).
+it finishes and records itself in a run log. A run that was stopped goes on
+with the checks not yet done; one that had finished is computed anew. Either
+way the outbox keeps a single set of rows per run date.
 """
 
 from __future__ import annotations
@@ -20,17 +20,24 @@ from ledgerlens.sources import files
 from ledgerlens.sources.tables import Tables
 
 FEE_CHECK = "fee_validation"
+#: Run log entry written when all steps of a run are done.
+_FINISHED = "finished"
 
 
 def check_outboxes(spark: SparkSession, folder: str, run_date: dt.date | None = None,
-                   as_of: dt.date | None = None) -> dict[str, Callable[[], DataFrame]]:
+                   as_of: dt.date | None = None, target_day: dt.date | None = None,
+                   cost_table: DataFrame | None = None) -> dict[str, Callable[[], DataFrame]]:
     """Outbox rows per check, as lazily built DataFrames keyed by check name.
 
-    ``as_of`` is the last settlement day; it is looked up once when not given.
+    ``as_of`` is the audited settlement day, by default the last one up to
+    ``run_date``. Targets are checked from the first of the month to
+    ``target_day``, by default the run date. ``cost_table`` is the published
+    cost table to reconcile; without one it is built from the feeds.
     """
     t = Tables(spark, folder)
-    as_of = as_of or fees.last_settlement_day(t.settlements)
+    as_of = as_of or fees.last_settlement_day(t.settlements, run_date)
     run_date = run_date or as_of
+    target_day = target_day or run_date
 
     def fee_rows() -> DataFrame:
         tariffs = fees.prepared_tariffs(t.tariffs)
@@ -39,13 +46,15 @@ def check_outboxes(spark: SparkSession, folder: str, run_date: dt.date | None =
         return files.outbox_rows(both, run_date, FEE_CHECK, "section", always_sections=("day", "mtd"))
 
     def reconciliation_rows() -> DataFrame:
-        consolidated = costs.cost_consolidation(t.liquidaciones, t.costos_marcas, t.costos_rechazadas, t.costos_checkin)
+        consolidated = cost_table if cost_table is not None else costs.cost_consolidation(
+            t.liquidaciones, t.costos_marcas, t.costos_rechazadas, t.costos_checkin)
         feeds = {"ADQ": t.costos_marcas, "RECHAZOS": t.costos_rechazadas, "CHECKIN": t.costos_checkin}
         findings = costs.reconciliation_control_totals(consolidated, feeds).where(F.col("diferencia_trx") != 0)
         return files.outbox_rows(findings, run_date, "source_reconciliation")
 
     def target_rows() -> DataFrame:
-        findings = checks.invalid_targets(t.transacciones, t.objetivos, numbered=False)
+        findings = checks.invalid_targets(t.transacciones, t.objetivos, target_day.year, target_day.month, target_day,
+                                          numbered=False)
         return files.outbox_rows(findings, run_date, "invalid_targets", "section")
 
     def class_rows() -> DataFrame:
@@ -60,10 +69,11 @@ def check_outboxes(spark: SparkSession, folder: str, run_date: dt.date | None =
     }
 
 
-def alert_outbox(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
+def alert_outbox(spark: SparkSession, folder: str, run_date: dt.date | None = None,
+                 target_day: dt.date | None = None) -> DataFrame:
     """All outbox rows of one run, without writing anything."""
     out = None
-    for build in check_outboxes(spark, folder, run_date).values():
+    for build in check_outboxes(spark, folder, run_date, target_day=target_day).values():
         rows = build()
         out = rows if out is None else out.unionByName(rows)
     return out
@@ -73,7 +83,7 @@ def export_fee_details(spark: SparkSession, folder: str, export_dir: str, run_da
                        all_merchants: bool = False, as_of: dt.date | None = None) -> dict[str, str]:
     """Writes the day and month-to-date detail CSVs; every merchant's audit is tagged '_todos'."""
     t = Tables(spark, folder)
-    as_of = as_of or fees.last_settlement_day(t.settlements)
+    as_of = as_of or fees.last_settlement_day(t.settlements, run_date)
     run_date = run_date or as_of
     scope = fees.ALL_MERCHANTS if all_merchants else fees.FeeScope()
     tag = "_todos" if all_merchants else ""
@@ -89,19 +99,22 @@ def run_daily(spark: SparkSession, folder: str, out_root: str, run_date: dt.date
 
     Writes the two detail CSVs under ``exports/<run_date>/``, publishes new
     versions of the tariff quarantine side table and the consolidated cost
-    table, and overwrites this run date's
-    outbox partitions check by check. Checks already logged as done for the
-    run date are skipped on a rerun.
+    table, which is then reconciled, and overwrites this run date's outbox
+    partitions check by check. Steps that a stopped run of the same date has
+    logged as done are skipped.
     """
     t = Tables(spark, folder)
-    as_of = fees.last_settlement_day(t.settlements)
+    as_of = fees.last_settlement_day(t.settlements, run_date)
     run_date = run_date or as_of
     root = out_root.rstrip("/")
     log_root = f"{root}/run_log"
     done = set()
     try:
         log = spark.read.schema("run_date date, check_name string, finished_at timestamp").parquet(log_root)
-        done = {r["check_name"] for r in log.where(F.col("run_date") == F.lit(run_date)).select("check_name").distinct().collect()}
+        logged = {r["check_name"]: r["at"] for r in log.where(F.col("run_date") == F.lit(run_date)).groupBy("check_name").agg(
+            F.max("finished_at").alias("at")).collect()}
+        ended = logged.pop(_FINISHED, None)
+        done = {check for check, at in logged.items() if ended is None or at > ended}
     except Exception as exc:  # first run: no log yet
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
@@ -123,13 +136,15 @@ def run_daily(spark: SparkSession, folder: str, out_root: str, run_date: dt.date
         consolidated = costs.cost_consolidation(t.liquidaciones, t.costos_marcas, t.costos_rechazadas, t.costos_checkin)
         written["consolidated"] = files.replace_table(consolidated, f"{root}/consolidated_costs")
         mark("cost_refresh")
-    for check, build in check_outboxes(spark, folder, run_date, as_of).items():
+    cost_table = files.read_current(spark, f"{root}/consolidated_costs")
+    for check, build in check_outboxes(spark, folder, run_date, as_of, cost_table=cost_table).items():
         if check in done:
             continue
-        rows = build()
-        if rows.limit(1).count():
-            files.write_outbox(rows, f"{root}/outbox")
+        nothing = spark.createDataFrame([(run_date, check, None, None)],
+                                        "run_date date, check_name string, section string, n_findings bigint")
+        files.write_outbox(build().unionByName(nothing), f"{root}/outbox")
         mark(check)
+    mark(_FINISHED)
     written["outbox"] = f"{root}/outbox"
     return written
 

@@ -285,8 +285,11 @@ def settlement_fee_attributes(settlements: DataFrame, txn_fact: DataFrame,
 # ---------------------------------------------------------------- periods
 
 
-def last_settlement_day(settlements: DataFrame) -> dt.date | None:
-    """Greatest calendar date of ``settlement_date`` over the whole table (one scalar)."""
+def last_settlement_day(settlements: DataFrame, until: dt.date | None = None) -> dt.date | None:
+    """Greatest calendar date of ``settlement_date`` over the whole table, or up to the day ``until`` (one scalar)."""
+    if until is not None:
+        end = dt.datetime.combine(until + dt.timedelta(days=1), dt.time())
+        settlements = settlements.where(F.col("settlement_date") < C.ntz_literal(end))
     row = settlements.agg(F.max("settlement_date").alias("m")).first()
     return None if row is None or row["m"] is None else row["m"].date()
 
@@ -325,11 +328,11 @@ def aggregate_fee_grain(attrs: DataFrame, tax_divisor: str = "1.19", extra_keys:
 
 def applied_fees(settlements: DataFrame, txn_fact: DataFrame, period: str = "day",
                  scope: FeeScope = FeeScope(), as_of: dt.date | None = None,
-                 row_cap: int | None = None, prune_facts: bool = True) -> DataFrame:
+                 prune_facts: bool = True) -> DataFrame:
     """Charged fees of in-scope settlements for ``period`` ('day' or 'mtd') at audit grain.
 
     ``as_of`` defaults to the table's last settlement day, found before any
-    scope filter. ``row_cap`` (off by default) keeps the first rows in grain order.
+    scope filter.
     """
     if as_of is None:
         as_of = last_settlement_day(settlements)
@@ -338,10 +341,7 @@ def applied_fees(settlements: DataFrame, txn_fact: DataFrame, period: str = "day
     lo, hi = period_bounds(as_of, period)
     picked = _in_period(settlements, lo, hi)
     picked = picked.where(scope.predicate(F.col("merchant_id"), F.col("store_id")))
-    out = aggregate_fee_grain(settlement_fee_attributes(picked, txn_fact, prune_facts=prune_facts))
-    if row_cap is not None:
-        out = out.orderBy(*[F.col(c).asc_nulls_last() for c in FEE_GRAIN]).limit(row_cap)
-    return out
+    return aggregate_fee_grain(settlement_fee_attributes(picked, txn_fact, prune_facts=prune_facts))
 
 
 def applied_fees_day_and_mtd(settlements: DataFrame, txn_fact: DataFrame, scope: FeeScope = FeeScope(),

@@ -281,7 +281,7 @@ def watchlist_not_segmented(lista_comercios: DataFrame, segmentacion: DataFrame)
     seg = segmentacion.select("rut_comercio").distinct()
     missing = listed.join(seg, "rut_comercio", "left_anti")
     trimmed = seg.select(F.col("rut_comercio").alias("_seg"), F.lit(True).alias("_hit"))
-    out = missing.join(trimmed, F.trim(missing["rut_comercio"]) == trimmed["_seg"], "left")
+    out = missing.join(trimmed, F.regexp_replace(missing["rut_comercio"], r"^\s+|\s+$", "") == trimmed["_seg"], "left")
     return out.groupBy("rut_comercio", "listed_times").agg(
         F.coalesce(F.max("_hit"), F.lit(False)).alias("matches_after_trim"))
 

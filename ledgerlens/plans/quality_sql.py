@@ -99,7 +99,7 @@ FROM transacciones t LEFT JOIN objetivos o ON t.id = o.id GROUP BY 1, 2
 
 WATCHLIST_NOT_SEGMENTED_SQL = """
 SELECT rut_comercio, COUNT(*) AS listed_times,
-  EXISTS (SELECT 1 FROM segmentacion s WHERE s.rut_comercio = trim(l.rut_comercio)) AS matches_after_trim
+  EXISTS (SELECT 1 FROM segmentacion s WHERE s.rut_comercio = regexp_replace(l.rut_comercio, '^\\s+|\\s+$', '', 'g')) AS matches_after_trim
 FROM lista_comercios l WHERE rut_comercio NOT IN (SELECT rut_comercio FROM segmentacion)
 GROUP BY rut_comercio
 """

@@ -7,7 +7,10 @@ code works on local disks, HDFS and object stores.
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import io
+import re
 import uuid
 from collections.abc import Sequence
 
@@ -54,11 +57,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Headed UTF-8 CSV (BOM or not) read as text, then cast by name to ``schema``.
 
     Reading keys as text keeps leading zeros; columns missing from the file
-    are left out so a schema guard can name them.
+    are left out so a schema guard can name them. Values that are not of the
+    column's type become NULL.
     """
     raw = spark.read.option("header", "true").option("encoding", "UTF-8").option("inferSchema", "false").csv(path)
     renamed = raw.toDF(*[c.lstrip(BOM) for c in raw.columns])
-    return renamed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields if f.name in renamed.columns])
+    return renamed.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields if f.name in renamed.columns])
 
 
 def stream_path(folder: str, name: str) -> str:
@@ -100,9 +104,8 @@ def replace_table(df: DataFrame, root: str, fmt: str = "parquet", batch_id: int
 def committed_batch(spark: SparkSession, root: str) -> int | None:
     """Batch id recorded in the current version's name, if it has one."""
     versions = _versions(spark, root)
-    if not versions or "-b" not in versions[-1]:
-        return None
-    return int(versions[-1].rsplit("-b", 1)[1])
+    batch = re.search(r"-b(\d{12})$", versions[-1]) if versions else None
+    return int(batch[1]) if batch else None
 
 
 def read_current(spark: SparkSession, root: str, schema: StructType | None = None, fmt: str = "parquet") -> DataFrame:
@@ -132,36 +135,40 @@ def read_as_of(spark: SparkSession, root: str, when: dt.datetime, fmt: str = "pa
 # ---------------------------------------------------------------- CSV exports
 
 
-def write_detail_csv(df: DataFrame, folder: str, file_name: str, max_single_file_rows: int = 5_000_000) -> str:
-    """Writes ``df`` as a headed UTF-8 CSV whose first header carries a BOM.
+def write_detail_csv(df: DataFrame, folder: str, file_name: str) -> str:
+    """Writes ``df`` as one headed UTF-8 CSV whose first header carries a BOM.
 
-    An existing file of that name is never replaced: each run writes into its
-    own folder. Up to ``max_single_file_rows`` rows the output is one file named
-    ``file_name`` (rows are gathered into one task only under that checked
-    bound); larger exports become a folder of that name holding part files,
-    each with its own BOM and header. An empty frame still gets a header-only
-    file.
+    Tasks write their parts side by side without headers; the parts' bytes are
+    then appended in order to a single file, which appears under its name only
+    when it is whole. An existing file of that name is never replaced. An
+    empty frame still gets a header.
     """
     spark = df.sparkSession
-    first = df.columns[0]
-    out = df.withColumnRenamed(first, BOM + first)
-    n = df.count()
-    target = f"{folder.rstrip('/')}/{file_name}"
-    jvm = spark.sparkContext._jvm
-    dst = jvm.org.apache.hadoop.fs.Path(target)
-    fs, _ = _fs(spark, folder)
-    if fs.exists(dst):
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    fs, target = _fs(spark, f"{folder.rstrip('/')}/{file_name}")
+    if fs.exists(target):
         raise FileExistsError(f"{target} already exists")
-    if n > max_single_file_rows:
-        out.write.option("header", "true").option("escape", '"').csv(target)
-        return target
     staging = f"{folder.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-    out.coalesce(1).write.option("header", "true").option("escape", '"').csv(staging)
-    fs, sp = _fs(spark, staging)
-    parts = [st.getPath() for st in fs.listStatus(sp) if st.getPath().getName().startswith("part-")]
-    fs.rename(parts[0], dst)
-    fs.delete(sp, True)
-    return target
+    df.write.option("escape", '"').csv(staging)
+    _, staged = _fs(spark, staging)
+    parts = sorted(st.getPath().toString() for st in fs.listStatus(staged) if st.getPath().getName().startswith("part-"))
+    header = io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow(df.columns)
+    whole = staged.suffix("/_whole")
+    out = fs.create(whole)
+    try:
+        out.write(bytearray((BOM + header.getvalue()).encode("utf-8")))
+        for part in parts:
+            source = fs.open(jvm.org.apache.hadoop.fs.Path(part))
+            try:
+                jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, out, conf, False)
+            finally:
+                source.close()
+    finally:
+        out.close()
+    fs.rename(whole, target)
+    fs.delete(staged, True)
+    return target.toString()
 
 
 def detail_file_name(period: str, run_date: dt.date, stem: str = "detalles_validacion_tarifas_",
@@ -206,7 +213,8 @@ def write_outbox(rows: DataFrame, root: str) -> None:
     """Writes outbox rows partitioned by run date and check, replacing only those partitions.
 
     Rerunning a run date overwrites its checks' rows instead of appending a
-    second set.
+    second set. A row without a section stands for the check itself, so that
+    one without findings replaces older ones; ``read_outbox`` leaves it out.
     """
     spark = rows.sparkSession
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
@@ -218,7 +226,8 @@ def write_outbox(rows: DataFrame, root: str) -> None:
 
 
 def read_outbox(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(OUTBOX_SCHEMA).parquet(root).select(*OUTBOX_SCHEMA.fieldNames())
+    return spark.read.schema(OUTBOX_SCHEMA).parquet(root).where(F.col("section").isNotNull()).select(
+        *OUTBOX_SCHEMA.fieldNames())
 
 
 # ---------------------------------------------------------------- warehouse tables

@@ -21,6 +21,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from ledgerlens.operators.frames import require_columns
+
 MONEY = DecimalType(18, 2)
 RATE = DecimalType(9, 6)
 
@@ -123,9 +125,10 @@ SCHEMAS: dict[str, StructType] = {
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Reads ``<folder>/<name>.parquet`` with its declared schema."""
+    """Reads ``<folder>/<name>.parquet`` with its declared schema; fails if the file lacks one of its columns."""
     schema = SCHEMAS[name]
     path = os.path.join(folder, f"{name}.parquet")
+    require_columns(spark.read.parquet(path), schema.fieldNames())
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 

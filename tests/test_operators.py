@@ -210,16 +210,6 @@ def test_projection_helpers(spark):
     assert stacked.count() == 2 and stacked.columns == ["a", "c", "z", "b"]
 
 
-def test_row_cap_keeps_first_groups_in_grain_order(spark, sf001):
-    from ledgerlens.plans import fees
-    from ledgerlens.sources.tables import Tables
-
-    t = Tables(spark, sf001)
-    full = fees.applied_fees(t.settlements, t.txn_fact, "mtd")
-    capped = fees.applied_fees(t.settlements, t.txn_fact, "mtd", row_cap=5).collect()
-    assert len(capped) == 5 and full.count() > 5
-
-
 def test_prepared_tariffs_fail_on_missing_columns_and_snapshots(spark, sf0001):
     import pytest
     from pyspark.sql import functions as F
@@ -295,3 +285,12 @@ def test_month_window_stops_after_as_of_only_inside_the_month(spark):
     assert past == [dt.datetime(2025, 6, 1), dt.datetime(2025, 6, 20, 23, 59), dt.datetime(2025, 6, 21),
                     dt.datetime(2025, 6, 30, 12)]
     assert december == 0
+
+
+def test_long_chain_of_ids_is_one_family(spark):
+    from ledgerlens.plans.families import transaction_families
+
+    rows = [(f"c{i + k:04d}", f"t{i:04d}") for i in range(1000) for k in (0, 1)]
+    found = transaction_families(spark.createDataFrame(rows, "transaction_code string, transaction_id string")).collect()
+    assert len(found) == 1001
+    assert {(r.family_id, r.family_size, r.n_ids) for r in found} == {("c0000", 1001, 1000)}

@@ -1,5 +1,6 @@
 """Sources and sinks: newest file, CSV round trip with BOM, table versions, outbox reruns."""
 
+import csv
 import datetime as dt
 import os
 import tempfile
@@ -146,3 +147,49 @@ def test_read_as_of_returns_the_version_current_then(spark, sf0001):
     assert files.read_current(spark, root).count() == 7
     with pytest.raises(FileNotFoundError):
         files.read_as_of(spark, root, dt.datetime(2000, 1, 1))
+
+
+def test_batch_number_is_read_from_a_full_suffix_only(spark):
+    root = tempfile.mkdtemp(prefix="versions-", dir="/tmp")
+    for name, batch in [("v=20250101000000000000-b1234567", None), ("v=20250102000000000000-b1a2b3c4-b000000000007", 7)]:
+        os.makedirs(f"{root}/{name}")
+        open(f"{root}/{name}/_SUCCESS", "w").close()
+        assert files.committed_batch(spark, root) == batch
+
+
+def test_many_parts_become_one_csv_in_order(spark):
+    out = tempfile.mkdtemp(prefix="parts-", dir="/tmp")
+    rows = spark.range(0, 1000, 1, 7).selectExpr("id", "concat('a \"b\", ', id) AS note")
+    path = files.write_detail_csv(rows, out, "all.csv")
+    assert os.listdir(out) == ["all.csv"] or sorted(os.listdir(out)) == [".all.csv.crc", "all.csv"]
+    with open(path, encoding="utf-8-sig", newline="") as f:
+        found = list(csv.reader(f))
+    assert found == [["id", "note"], *([str(i), f'a "b", {i}'] for i in range(1000))]
+
+
+def test_csv_values_of_another_type_become_null(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-", dir="/tmp"), "t.csv")
+    with open(path, "w") as f:
+        f.write("merchant_identifier,fee_card_present\n076,N/D\n077,1.5\n")
+    found = files.read_csv(spark, path, SCHEMAS["tariffs"]).orderBy("merchant_identifier").collect()
+    assert [(r.merchant_identifier, r.fee_card_present and float(r.fee_card_present)) for r in found] == [("076", None), ("077", 1.5)]
+
+
+def test_table_without_a_column_fails_by_name(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="tables-", dir="/tmp")
+    spark.read.parquet(f"{sf0001}/tariffs.parquet").drop("fee_card_not_present").write.parquet(f"{folder}/tariffs.parquet")
+    with pytest.raises(Exception, match="fee_card_not_present"):
+        Tables(spark, folder).tariffs.count()
+
+
+def test_daily_run_audits_its_own_date_and_replaces_vanished_findings(spark, sf0001):
+    out, day = tempfile.mkdtemp(prefix="dated-", dir="/tmp"), dt.date(2025, 6, 15)
+    stale = [(day, "misclassified_merchants", "all", 99), (day, "source_reconciliation", "all", 99)]
+    files.write_outbox(spark.createDataFrame(stale, files.OUTBOX_SCHEMA), f"{out}/outbox")
+    t = Tables(spark, sf0001)
+    daily.run_daily(spark, sf0001, out, day)
+    found = {(r.check_name, r.section): r.n_findings for r in files.read_outbox(spark, f"{out}/outbox").collect()}
+    of_day, to_date = fees.discrepancies_day_and_mtd(t.settlements, t.txn_fact, fees.prepared_tariffs(t.tariffs), as_of=day)
+    assert found["fee_validation", "day"] == of_day.count()
+    assert found["fee_validation", "mtd"] == to_date.count()
+    assert 99 not in found.values()
