@@ -27,10 +27,12 @@ from pyspark.sql import DataFrame
 SPACE = "▁"
 #: Parts of a text that no piece crosses: letters, or other characters, with the space marks before them.
 _SEGMENTS = re.compile(rf"\n+|{SPACE}*+(?:[^\W\d_²]++|(?:[^\w{SPACE}\n]|[\d_²])++)|{SPACE}+")
-#: Encoded segments that a process keeps for each variant.
-_KEPT = 300_000
+#: Stands among segments for a space mark of the text itself.
+_MARK = ""
+#: Encoded segments that a process keeps for each variant; a full store starts anew.
+_KEPT = 150_000
 #: Characters of documents that are encoded together.
-_PORTION = 4_000_000
+_PORTION = 2_000_000
 #: Longer segments have an agenda of their own.
 _LONG = 100
 _NEVER = np.iinfo(np.int64).max
@@ -71,7 +73,7 @@ class PieceCodec:
             self.text[i] = bytes([value])
         self.names = names
         self._pairs()
-        self.known: dict[tuple, dict[str, bytes]] = {}
+        self.known: dict[tuple, tuple[dict[str, int], np.ndarray, np.ndarray]] = {}
 
     def _fallback(self, text: str) -> list[int]:
         return [self.bytes[b] for b in text.encode("utf-8")]
@@ -199,34 +201,53 @@ class PieceCodec:
         return found
 
     def encode_all(self, texts: list[str | None], variants: list[int], seed: int = 0,
-                   dropout: float = 0.0) -> list[bytes | None]:
-        """Piece ids of each text as int32 bytes. A space mark in the text itself is written as bytes, and stays one."""
-        mark = np.array(self._fallback(SPACE), np.int32).tobytes()
-        cuts: list[list[list[str]] | None] = []
-        new: dict[int, set[str]] = {}
-        for text, variant in zip(texts, variants):
-            parts = [_SEGMENTS.findall(p.replace(" ", SPACE)) for p in f" {text}".split(SPACE)] if text else []
-            cuts.append(None if text is None else parts)
-            known = self.known.setdefault((variant, seed, dropout), {})
-            for part in parts:
-                new.setdefault(variant, set()).update(set(part).difference(known))
-        for variant, words in new.items():
-            known, key = self.known[variant, seed, dropout], seed << 16 ^ variant
-            if len(known) > _KEPT:
-                # What this portion needs stays; the rest is encoded again if it returns.
-                needed = {w for c, v in zip(cuts, variants) if v == variant and c for part in c for w in part}
-                self.known[variant, seed, dropout] = known = {w: known[w] for w in needed if w in known}
-            short = [w for w in words if len(w) <= _LONG]
-            known.update(zip(short, self.cut_all(short, key, dropout)) if short else ())
-            known.update((w, np.array(self.cut(w, key, dropout), np.int32).tobytes()) for w in words if len(w) > _LONG)
-        found: list[bytes | None] = []
-        for parts, variant in zip(cuts, variants):
-            get = self.known[variant, seed, dropout].__getitem__
-            found.append(None if parts is None else mark.join(b"".join(map(get, part)) for part in parts))
+                   dropout: float = 0.0) -> list[np.ndarray | None]:
+        """Piece ids of each text. A space mark in the text itself is written as bytes, and stays one."""
+        found: list[np.ndarray | None] = [None] * len(texts)
+        for variant in set(variants):
+            own = [i for i, v in enumerate(variants) if v == variant and texts[i] is not None]
+            words, stops = [], [0]
+            for i in own:
+                if texts[i]:
+                    first, *others = f" {texts[i]}".split(SPACE)
+                    words += _SEGMENTS.findall(first.replace(" ", SPACE))
+                    for other in others:
+                        words.append(_MARK)
+                        words += _SEGMENTS.findall(other.replace(" ", SPACE))
+                stops.append(len(words))
+            ids, ends = self._look_up(words, variant, seed, dropout)
+            for i, start, stop in zip(own, ends[stops[:-1]].tolist(), ends[stops[1:]].tolist()):
+                found[i] = ids[start:stop]
         return found
 
+    def _look_up(self, words: list[str], variant: int, seed: int, dropout: float) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in a row, and where each word's begin; segments met before are not cut again."""
+        fresh = ({}, np.zeros(1, np.int64), np.zeros(0, np.int32))
+        place, stops, ids = self.known.get((variant, seed, dropout), fresh)
+        new = list(set(words).difference(place))
+        if len(place) + len(new) > _KEPT:
+            place, stops, ids = fresh
+            new = list(set(words))
+        key = seed << 16 ^ variant
+        short = [w for w in new if 0 < len(w) <= _LONG]
+        long = [w for w in new if len(w) > _LONG]
+        cuts = self.cut_all(short, key, dropout) if short else []
+        cuts += [np.array(self.cut(w, key, dropout), np.int32).tobytes() for w in long]
+        if _MARK in new:
+            long.append(_MARK)
+            cuts.append(np.array(self._fallback(SPACE), np.int32).tobytes())
+        place.update(zip(short + long, range(len(place), len(place) + len(new))))
+        sizes = np.fromiter(map(len, cuts), np.int64, len(cuts)) // 4
+        stops = np.concatenate([stops, stops[-1] + np.cumsum(sizes)])
+        ids = np.concatenate([ids, np.frombuffer(b"".join(cuts), np.int32)])
+        self.known[variant, seed, dropout] = place, stops, ids
+        at = np.fromiter(map(place.__getitem__, words), np.int64, len(words))
+        sizes = stops[at + 1] - stops[at]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        return ids[np.repeat(stops[at] - ends[:-1], sizes) + np.arange(ends[-1])], ends
+
     def encode(self, text: str, variant: int = 0, seed: int = 0, dropout: float = 0.0) -> list[int]:
-        return np.frombuffer(self.encode_all([text], [variant], seed, dropout)[0], np.int32).tolist()
+        return self.encode_all([text], [variant], seed, dropout)[0].tolist()
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.text.__getitem__, ids))[1:].decode("utf-8")
@@ -279,8 +300,8 @@ def encode(docs: DataFrame, model: bytes, dropout: float = 0.1, seed: int = 0, v
                 flush()
                 size = 0
         flush()
-        ends = np.cumsum([0, *(len(f or b"") // 4 for f in found)], dtype=np.int32)
-        values = pa.array(np.frombuffer(b"".join(f or b"" for f in found), np.int32))
+        ends = np.cumsum([0, *(0 if f is None else len(f) for f in found)], dtype=np.int32)
+        values = pa.array(np.concatenate([np.zeros(0, np.int32), *(f for f in found if f is not None)]))
         return pa.ListArray.from_arrays(pa.array(ends), values, mask=pa.array([f is None for f in found], pa.bool_()))
 
     return _with_column(docs, "text", "pieces", "array<int>", ids)
@@ -291,6 +312,7 @@ def decode(docs: DataFrame, model: bytes, name: str = "decoded") -> DataFrame:
 
     def texts(pieces: pa.Array) -> pa.Array:
         codec = _codec(model)
-        return pa.array([None if p is None else codec.decode(p) for p in pieces.to_pylist()], pa.string())
+        # One document at a time becomes Python numbers, which take nine times the room.
+        return pa.array([codec.decode(p.values.to_numpy().tolist()) if p.is_valid else None for p in pieces], pa.string())
 
     return _with_column(docs, "pieces", name, "string", texts)
