@@ -30,9 +30,11 @@ _SEGMENTS = re.compile(rf"\n+|{SPACE}*+(?:[^\W\d_²]++|(?:[^\w{SPACE}\n]|[\d_²]
 #: Stands among segments for a space mark of the text itself.
 _MARK = ""
 #: Encoded segments that a process keeps for each variant; a full store starts anew.
-_KEPT = 150_000
+_KEPT = 100_000
 #: Characters of documents that are encoded together.
 _PORTION = 2_000_000
+#: Documents that are passed on together, which bounds the memory their pieces take.
+_ROWS = 1000
 #: Longer segments have an agenda of their own.
 _LONG = 100
 _NEVER = np.iinfo(np.int64).max
@@ -270,8 +272,10 @@ def _with_column(docs: DataFrame, source: str, name: str, kind: str, make: Calla
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = {c: batch.column(c) for c in batch.schema.names if c != name}
-            yield pa.RecordBatch.from_arrays([*columns.values(), make(batch.column(source))], [*columns, name])
+            for start in range(0, len(batch), _ROWS):
+                part = batch.slice(start, _ROWS)
+                columns = {c: part.column(c) for c in part.schema.names if c != name}
+                yield pa.RecordBatch.from_arrays([*columns.values(), make(part.column(source))], [*columns, name])
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields]
     return docs.mapInArrow(run, ", ".join([*fields, f"`{name}` {kind}"]))
