@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 #: Lanes for equality, each modulo 2^60 (15 hex digits).
 DIGESTS = 8
 _DIGITS = 15
-_MODULUS = F.lit((1 << 60) - 1)
+_MODULUS = (1 << 60) - 1
 #: Counting lanes: 15 numbers of four counters each, 15 bits apart.
 COUNTERS = 15
 _FIELD = 15
@@ -35,7 +35,7 @@ def _with(value: Column, use) -> Column:
 
 
 def _sum(values: Column, term) -> Column:
-    return F.aggregate(values, F.lit(0).cast("long"), lambda total, v: (total + term(v)).bitwiseAND(_MODULUS))
+    return F.aggregate(values, F.lit(0).cast("long"), lambda total, v: (total + term(v)).bitwiseAND(F.lit(_MODULUS)))
 
 
 def fingerprint(text: Column) -> Column:
@@ -59,12 +59,12 @@ def fingerprint(text: Column) -> Column:
 
 def insert(whole: Column, part: Column) -> Column:
     """The fingerprint after the paragraphs of ``part`` were added."""
-    return F.zip_with(whole, part, lambda a, b: (a + b).bitwiseAND(_MODULUS))
+    return F.zip_with(whole, part, lambda a, b: (a + b).bitwiseAND(F.lit(_MODULUS)))
 
 
 def delete(whole: Column, part: Column) -> Column:
     """The fingerprint after the paragraphs of ``part`` were taken out."""
-    return F.zip_with(whole, part, lambda a, b: (a - b).bitwiseAND(_MODULUS))
+    return F.zip_with(whole, part, lambda a, b: (a - b).bitwiseAND(F.lit(_MODULUS)))
 
 
 def to_text(print_: Column) -> Column:
