@@ -33,7 +33,8 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if (chosen := spark.sparkContext.getCheckpointDir()) is not None:
+            return chosen
         current = fallback or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)
     return current
