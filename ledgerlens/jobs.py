@@ -302,6 +302,17 @@ def reconciliation_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return costs.reconciliation_by_day(cost_consolidation(spark, folder), _feeds(t))
 
 
+def cost_consolidation_history(spark: SparkSession, folder: str,
+                               as_of: dt.datetime = dt.datetime(2025, 4, 6, 12)) -> DataFrame:
+    t = Tables(spark, folder)
+    return costs.cost_consolidation_as_of(t.liquidaciones, _feeds(t), t.cargas_ventas, t.cargas_rechazos_checkin, as_of)
+
+
+def weekly_invoice_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return costs.weekly_invoice_revisions(t.liquidaciones, _feeds(t), t.cargas_ventas, t.cargas_rechazos_checkin)
+
+
 # ---------------------------------------------------------------- daily run
 
 

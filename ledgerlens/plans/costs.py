@@ -13,7 +13,7 @@ so a shuffle carries one row per group and partition rather than raw rows.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -303,6 +303,56 @@ def reconciliation_by_day(consolidated: DataFrame, feeds: Mapping[str, DataFrame
     return out.where(F.col("diferencia_trx") != 0)
 
 
+# ---------------------------------------------------------------- earlier states of the table
+
+
+def loaded_feeds(feeds: Mapping[str, DataFrame], sales_log: DataFrame, other_log: DataFrame,
+                 in_time: Callable[[Column, Column], Column]) -> dict[str, DataFrame]:
+    """The feeds cut to rows for which ``in_time`` holds, given when a row was loaded and its event time.
+
+    A sale counts from when both its cost row and its header were there. Rows
+    that no log mentions count as loaded at their event time, and headers
+    without a load time as always there.
+    """
+    cut = {}
+    for label, df in feeds.items():
+        _, id_col, ts_col, _ = SOURCE_FEEDS[label]
+        log, own = (sales_log, "costo_cargado_en") if label == "ADQ" else (other_log, "cargado_en")
+        header = F.min("cabecera_cargada_en") if label == "ADQ" else F.lit(None).cast("timestamp_ntz")
+        times = log.groupBy(id_col).agg(F.min(own).alias("_own"), header.alias("_header"))
+        loaded = F.greatest(F.coalesce("_own", ts_col), "_header")
+        cut[label] = df.join(times, id_col, "left").where(in_time(loaded, F.col(ts_col))).select(*df.columns)
+    return cut
+
+
+def cost_consolidation_as_of(liquidaciones: DataFrame, feeds: Mapping[str, DataFrame], sales_log: DataFrame,
+                             other_log: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """The consolidated table as the loads up to ``as_of`` made it."""
+    cut = loaded_feeds(feeds, sales_log, other_log, lambda loaded, _: loaded <= C.ntz_literal(as_of))
+    return cost_consolidation(liquidaciones, cut["ADQ"], cut["RECHAZOS"], cut["CHECKIN"])
+
+
+def weekly_invoice_revisions(liquidaciones: DataFrame, feeds: Mapping[str, DataFrame], sales_log: DataFrame,
+                             other_log: DataFrame) -> DataFrame:
+    """Per billing Sunday and source what its invoice covered, what it would cover now, and the difference.
+
+    An invoice is drawn up when its Sunday ends. All rows of an invoice share
+    that moment, so one cut of the feeds gives every invoice its own version.
+    """
+    in_time = lambda loaded, event: loaded < F.date_add(C.billing_after_cutoff(F.to_date(event)), 1).cast("timestamp_ntz")
+    cut = loaded_feeds(feeds, sales_log, other_log, in_time)
+    versions = {"invoiced": cut, "current": feeds}
+    tables = [cost_consolidation(liquidaciones, f["ADQ"], f["RECHAZOS"], f["CHECKIN"]).withColumn("_version", F.lit(name))
+              for name, f in versions.items()]
+    measures = {"trx": (F.col("cant_trx"), "bigint"), "sales": (F.col("monto_venta"), AMOUNT), "cost": (_total_cost(), AMOUNT)}
+    sums = [F.coalesce(F.sum(F.when(F.col("_version") == v, value)), F.lit(0)).cast(kind).alias(f"{v}_{name}")
+            for name, (value, kind) in measures.items() for v in versions]
+    late = lambda name, kind: (F.col(f"current_{name}") - F.col(f"invoiced_{name}")).cast(kind).alias(f"late_{name}")
+    return tables[0].unionByName(tables[1]).groupBy("billing_date_2", "fuente").agg(*sums).select(
+        "billing_date_2", "fuente", "invoiced_trx", "current_trx", late("trx", "bigint"),
+        "invoiced_sales", "current_sales", "invoiced_cost", "current_cost", late("cost", AMOUNT))
+
+
 # ---------------------------------------------------------------- incremental refresh
 
 FEED_TIMESTAMP = {"ADQ": "fecha_tx", "RECHAZOS": "tx_fecha_hora", "CHECKIN": "fecha_venta"}
@@ -320,14 +370,20 @@ def touched_slices(new_rows: Mapping[str, DataFrame], start: dt.date = DEFAULT_S
 
 def upsert_consolidation(target: DataFrame, new_rows: Mapping[str, DataFrame], liquidaciones: DataFrame,
                          all_marcas: DataFrame, all_rechazadas: DataFrame, all_checkin: DataFrame,
-                         start: dt.date = DEFAULT_START) -> DataFrame:
+                         start: dt.date = DEFAULT_START, new_headers: DataFrame | None = None) -> DataFrame:
     """The consolidated table with every (fuente, day) slice touched by new rows rebuilt from the full feeds.
 
+    ``new_headers`` are settlement headers that arrived with the batch; they
+    touch the days of their sales, which may have been loaded long before.
+
     Untouched slices are carried over from ``target`` as they are; touched ones
     are replaced whole, so a rerun of the same batch changes nothing and rows
     are never appended twice. The full feeds are pruned to the touched days
     before aggregating.
     """
+    if new_headers is not None:
+        completed = all_marcas.join(new_headers.select("id"), "id", "left_semi")
+        new_rows = {**new_rows, "ADQ": new_rows["ADQ"].unionByName(completed) if "ADQ" in new_rows else completed}
     touched = touched_slices(new_rows, start)
     keep = target.join(touched, ["fuente", "fecha_tx"], "left_anti")
     days = {label: touched.where(F.col("fuente") == label).select(F.col("fecha_tx").alias("_d")) for label in FEED_TIMESTAMP}
@@ -347,7 +403,8 @@ def upsert_consolidation(target: DataFrame, new_rows: Mapping[str, DataFrame], l
 
 def merge_cost_batch(spark, target_root: str, batch_id: int, new_rows: Mapping[str, DataFrame],
                      liquidaciones: DataFrame, all_marcas: DataFrame, all_rechazadas: DataFrame,
-                     all_checkin: DataFrame, start: dt.date = DEFAULT_START) -> bool:
+                     all_checkin: DataFrame, start: dt.date = DEFAULT_START,
+                     new_headers: DataFrame | None = None) -> bool:
     """Merges one batch of newly arrived feed rows into the published cost table.
 
     Batches are numbered increasingly by the caller. A batch at or below the
@@ -362,6 +419,7 @@ def merge_cost_batch(spark, target_root: str, batch_id: int, new_rows: Mapping[s
     if done is not None and batch_id <= done:
         return False
     current = files.read_current(spark, target_root)
-    merged = upsert_consolidation(current, new_rows, liquidaciones, all_marcas, all_rechazadas, all_checkin, start)
+    merged = upsert_consolidation(current, new_rows, liquidaciones, all_marcas, all_rechazadas, all_checkin, start,
+                                  new_headers)
     files.replace_table(merged, target_root, batch_id=batch_id)
     return True

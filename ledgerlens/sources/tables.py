@@ -97,6 +97,12 @@ SCHEMAS: dict[str, StructType] = {
         ("tx_monto", MONEY),
         *[(f"col_{i}", MONEY) for i in range(1, 7)],
     ),
+    "cargas_ventas": _schema(
+        ("id", LongType()),
+        ("costo_cargado_en", TimestampNTZType()),
+        ("cabecera_cargada_en", TimestampNTZType()),
+    ),
+    "cargas_rechazos_checkin": _schema(("tx_codigo", StringType()), ("cargado_en", TimestampNTZType())),
     "transacciones": _schema(
         ("id", LongType()),
         ("id_comercio", StringType()),
