@@ -44,7 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Piece ids of the mix, and whether they decode to exactly the text."""
     model = pieces.read_model()
-    coded = pieces.decode(pieces.encode(docs.select("doc_id", "source", "text"), model), model)
+    coded = pieces.encode(docs.select("doc_id", "source", "text"), model, decoded="decoded")
     return coded.select("doc_id", "source", "pieces", F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"))
 
 

@@ -39,7 +39,7 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every document, and whether they decode to exactly its text."""
     model = pieces.read_model()
-    coded = pieces.decode(pieces.encode(table(spark, folder, "documents").select("doc_id", "text"), model), model)
+    coded = pieces.encode(table(spark, folder, "documents").select("doc_id", "text"), model, decoded="decoded")
     return coded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces",
                         F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"))
 

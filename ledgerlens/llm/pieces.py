@@ -266,27 +266,34 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
-def _with_column(docs: DataFrame, source: str, name: str, kind: str, make: Callable[[pa.RecordBatch], pa.Array]):
-    """``docs`` with one more column (or another in its place) that ``make`` computes from each batch."""
-    kept = docs.drop(name)
+def _with_columns(docs: DataFrame, source: str, added: dict[str, str], make: Callable[[pa.Array], list[pa.Array]]):
+    """``docs`` with the ``added`` columns (name and type), computed by ``make``; they take the place of older ones."""
+    kept = docs.drop(*added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), _ROWS):
                 part = batch.slice(start, _ROWS)
-                columns = {c: part.column(c) for c in part.schema.names if c != name}
-                yield pa.RecordBatch.from_arrays([*columns.values(), make(part.column(source))], [*columns, name])
+                columns = {c: part.column(c) for c in part.schema.names if c not in added}
+                yield pa.RecordBatch.from_arrays([*columns.values(), *make(part.column(source))], [*columns, *added])
 
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields]
-    return docs.mapInArrow(run, ", ".join([*fields, f"`{name}` {kind}"]))
+    fields = {f.name: f.dataType.simpleString() for f in kept.schema.fields} | added
+    return docs.mapInArrow(run, ", ".join(f"`{name}` {kind}" for name, kind in fields.items()))
 
 
-def encode(docs: DataFrame, model: bytes, dropout: float = 0.1, seed: int = 0, variants: int = 4) -> DataFrame:
-    """``docs`` with ``pieces``, the ids of ``text``.
+def _texts(pieces: pa.Array, codec: PieceCodec) -> pa.Array:
+    # One document at a time becomes Python numbers, which take nine times the room.
+    return pa.array([codec.decode(p.values.to_numpy().tolist()) if p.is_valid else None for p in pieces], pa.string())
+
+
+def encode(docs: DataFrame, model: bytes, dropout: float = 0.1, seed: int = 0, variants: int = 4,
+           decoded: str | None = None) -> DataFrame:
+    """``docs`` with ``pieces``, the ids of ``text``, and in the column named by ``decoded`` the text they stand for.
 
     A document's variant, one of ``variants``, comes from a hash of its text.
     NULL texts have NULL pieces, empty texts none. An older ``pieces`` column
-    is replaced.
+    is replaced. Decoding in the same pass needs half the Python processes,
+    and so half the memory, of ``decode`` after ``encode``.
     """
 
     def ids(texts: pa.Array) -> pa.Array:
@@ -308,15 +315,13 @@ def encode(docs: DataFrame, model: bytes, dropout: float = 0.1, seed: int = 0, v
         values = pa.array(np.concatenate([np.zeros(0, np.int32), *(f for f in found if f is not None)]))
         return pa.ListArray.from_arrays(pa.array(ends), values, mask=pa.array([f is None for f in found], pa.bool_()))
 
-    return _with_column(docs, "text", "pieces", "array<int>", ids)
+    def columns(texts: pa.Array) -> list[pa.Array]:
+        coded = ids(texts)
+        return [coded] if decoded is None else [coded, _texts(coded, _codec(model))]
+
+    return _with_columns(docs, "text", {"pieces": "array<int>"} | ({decoded: "string"} if decoded else {}), columns)
 
 
 def decode(docs: DataFrame, model: bytes, name: str = "decoded") -> DataFrame:
     """``docs`` with the text that ``pieces`` stand for in column ``name``; NULL where they are NULL."""
-
-    def texts(pieces: pa.Array) -> pa.Array:
-        codec = _codec(model)
-        # One document at a time becomes Python numbers, which take nine times the room.
-        return pa.array([codec.decode(p.values.to_numpy().tolist()) if p.is_valid else None for p in pieces], pa.string())
-
-    return _with_column(docs, "pieces", name, "string", texts)
+    return _with_columns(docs, "pieces", {name: "string"}, lambda coded: [_texts(coded, _codec(model))])

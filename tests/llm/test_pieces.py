@@ -55,3 +55,5 @@ def test_columns_round_trip(spark, model):
     assert sorted(((r.doc_id, r.text) for r in found), key=str) == sorted(((r[0], r[1]) for r in rows), key=str)
     assert all(r.decoded == r.text and (r.pieces is None) == (r.text is None) for r in found)
     assert pieces.encode(docs.limit(0), model).collect() == []
+    in_one_pass = pieces.encode(docs, model, dropout=0.2, decoded="decoded").collect()
+    assert sorted(in_one_pass, key=str) == sorted(found, key=str)
