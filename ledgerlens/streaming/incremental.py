@@ -147,21 +147,24 @@ def merchant_daily_totals(spark: SparkSession, settlements: DataFrame, root: str
                             available_now=processing_time is None, processing_time=processing_time)
 
 
-def fee_audit(spark: SparkSession, settlements: DataFrame, txn_fact: DataFrame, tariffs_prepared: DataFrame,
-              root: str, processing_time: str | None = None) -> StreamingQuery:
-    """Fee discrepancies of every merchant per settlement day, recomputed for days that receive rows."""
+def fee_audit(spark: SparkSession, settlements: DataFrame, txn_fact: Callable[[], DataFrame],
+              tariffs_prepared: Callable[[], DataFrame], root: str, processing_time: str | None = None) -> StreamingQuery:
+    """Fee discrepancies of every merchant per settlement day, recomputed for days that receive rows.
+
+    The side tables are opened anew for each batch, so files added since count.
+    """
     return start_day_upsert(
         settlements, root, lambda b: F.to_date(b["settlement_date"]),
-        lambda rows: fees.fee_discrepancies_history(rows, txn_fact, tariffs_prepared, prune_facts=True),
+        lambda rows: fees.fee_discrepancies_history(rows, txn_fact(), tariffs_prepared(), prune_facts=True),
         "settlement_day", available_now=processing_time is None, processing_time=processing_time)
 
 
-def target_alerts(spark: SparkSession, transacciones: DataFrame, objetivos: DataFrame, root: str,
+def target_alerts(spark: SparkSession, transacciones: DataFrame, objetivos: Callable[[], DataFrame], root: str,
                   processing_time: str | None = None) -> StreamingQuery:
-    """Merchant-days with missing or low targets, over every movement streamed so far."""
+    """Merchant-days with missing or low targets, over every movement streamed so far; each batch opens the targets anew."""
 
     def compute(rows: DataFrame) -> DataFrame:
-        out = checks.invalid_targets(rows, objetivos, year=None, month=None, as_of=None, merchants=None,
+        out = checks.invalid_targets(rows, objetivos(), year=None, month=None, as_of=None, merchants=None,
                                      numbered=False)
         return out.withColumn("_d", F.to_date("periodo"))
 
@@ -169,12 +172,13 @@ def target_alerts(spark: SparkSession, transacciones: DataFrame, objetivos: Data
                             available_now=processing_time is None, processing_time=processing_time)
 
 
-def cost_feed(spark: SparkSession, feed: str, stream: DataFrame, liquidaciones: DataFrame, root: str,
+def cost_feed(spark: SparkSession, feed: str, stream: DataFrame, liquidaciones: Callable[[], DataFrame], root: str,
               table_root: str, start=costs.DEFAULT_START, processing_time: str | None = None) -> StreamingQuery:
     """Keeps one feed's (source, day) slices of the consolidated cost table at ``table_root`` current.
 
     The table is partitioned by source and day, so each feed's query
-    overwrites only its own slices and the three feeds share one table.
+    overwrites only its own slices and the three feeds share one table. Each
+    batch opens the settlement headers anew.
     """
     ts = {"ADQ": "fecha_tx", "RECHAZOS": "tx_fecha_hora", "CHECKIN": "fecha_venta"}[feed]
     empty_like = {"ADQ": "costos_marcas", "RECHAZOS": "costos_rechazadas", "CHECKIN": "costos_checkin"}
@@ -182,7 +186,7 @@ def cost_feed(spark: SparkSession, feed: str, stream: DataFrame, liquidaciones:
     def compute(rows: DataFrame) -> DataFrame:
         blank = {k: rows.sparkSession.createDataFrame([], SCHEMAS[v]) for k, v in empty_like.items()}
         blank[feed] = rows
-        out = costs.cost_consolidation(liquidaciones, blank["ADQ"], blank["RECHAZOS"], blank["CHECKIN"], start)
+        out = costs.cost_consolidation(liquidaciones(), blank["ADQ"], blank["RECHAZOS"], blank["CHECKIN"], start)
         return out.where(F.col("fuente") == F.lit(feed))
 
     return start_day_upsert(stream, root, lambda b: F.to_date(b[ts]), compute, "fecha_tx",
@@ -216,15 +220,15 @@ def run_merchant_daily_totals(spark: SparkSession, folder: str, state_root: str
 def run_fee_audit(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
     root = _state_root(spark, "fee_audit", state_root)
-    run_to_end([fee_audit(spark, read_stream(spark, folder, "settlements"), t.txn_fact,
-                          fees.prepared_tariffs(t.tariffs), root)])
+    run_to_end([fee_audit(spark, read_stream(spark, folder, "settlements"), lambda: t.txn_fact,
+                          lambda: fees.prepared_tariffs(t.tariffs), root)])
     return read_result(spark, f"{root}/result", ["settlement_day", *fees.DETAIL_COLUMNS])
 
 
 def run_target_alerts(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
     root = _state_root(spark, "target_alerts", state_root)
-    run_to_end([target_alerts(spark, read_stream(spark, folder, "transacciones"), t.objetivos, root)])
+    run_to_end([target_alerts(spark, read_stream(spark, folder, "transacciones"), lambda: t.objetivos, root)])
     return read_result(spark, f"{root}/result", ["id_comercio", "periodo", "objetivo", "cantidad_tx", "section"])
 
 
@@ -234,5 +238,6 @@ def run_cost_consolidation(spark: SparkSession, folder: str, state_root: str | N
     table = f"{root}/result"
     feeds = {"ADQ": "costos_marcas", "RECHAZOS": "costos_rechazadas", "CHECKIN": "costos_checkin"}
     for label, name in feeds.items():
-        run_to_end([cost_feed(spark, label, read_stream(spark, folder, name), t.liquidaciones, f"{root}/{label}", table)])
+        run_to_end([cost_feed(spark, label, read_stream(spark, folder, name), lambda: t.liquidaciones, f"{root}/{label}",
+                              table)])
     return read_result(spark, table, costs.CONSOLIDATED_COLUMNS)

@@ -73,3 +73,18 @@ def test_streaming_fee_audit_equals_history(spark, sf0001):
     got = S.run_fee_audit(spark, sf0001, tempfile.mkdtemp(prefix="fee-", dir="/tmp"))
     want = fees.fee_discrepancies_history(t.settlements, t.txn_fact, fees.prepared_tariffs(t.tariffs))
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_each_batch_opens_the_side_table_anew(spark, sf0001):
+    t = Tables(spark, sf0001)
+    work = tempfile.mkdtemp(prefix="side-", dir="/tmp")
+    src = _split(spark, t.transacciones.limit(200), work, "transacciones", 2)
+    opened = []
+
+    def targets():
+        opened.append(1)
+        return t.objetivos
+
+    stream = spark.readStream.schema(SCHEMAS["transacciones"]).option("maxFilesPerTrigger", 1).parquet(src)
+    S.run_to_end([S.target_alerts(spark, stream, targets, os.path.join(work, "state"))])
+    assert len(opened) == 2
