@@ -1,11 +1,11 @@
 """Line dedup: runs of lines that stand earlier in the corpus are taken out of later documents.
 
-Winnowing picks a few fingerprints per document. At every line starts a gram,
-the shortest run of lines with half the minimum of words; among the grams inside
-each run of the full minimum the smallest hash is chosen. Two documents that
-share a run of at least that many words so share a chosen gram. Each is matched
-with its first position in the corpus, the match is extended both ways line by
-line, and if it has enough words the later run goes.
+From every line forwards, and backwards to it, goes a shortest run of lines with
+the minimum of words. Each line of a longer repeated run lies in one of these that
+is inside it, and so is repeated too. Each shortest run is matched with its own
+first position in the corpus, and the match is extended both ways line by line.
+As whole runs are matched, an earlier document that has only a part of one does
+not stand in for those that have all of it.
 """
 
 from __future__ import annotations
@@ -24,20 +24,18 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
-def chosen_grams(hashes: np.ndarray, words: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """(first line, hash) of the grams that stand for a document with these line hashes and word counts."""
+def shortest_runs(hashes: np.ndarray, words: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """(first line, hash) of the shortest runs with ``least`` words, forwards from every line and backwards to it."""
     size = len(words)
     total = np.concatenate([[0], np.cumsum(words)])
-    gram_end = np.searchsorted(total, total[:-1] + -(-least // 2))
-    run_end = np.searchsorted(total, total[:-1] + least)
+    lines = np.arange(size)
+    first = np.concatenate([lines, np.searchsorted(total, total[1:] - least, "right") - 1])
+    stop = np.concatenate([np.searchsorted(total, total[:-1] + least), lines + 1])
+    first, stop = np.divmod(np.unique((first * (size + 1) + stop)[(first >= 0) & (stop <= size)]), size + 1)
     powers = np.full(size + 1, _BASE, np.uint64).cumprod()
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers[:-1], dtype=np.uint64)])
-    grams = (sums[np.minimum(gram_end, size)] - sums[:-1]) * np.full(size, _INVERSE, np.uint64).cumprod()
-    grams ^= grams >> np.uint64(31)
-    last = np.searchsorted(gram_end, run_end, "right")
-    starts = np.flatnonzero((run_end <= size) & (words > 0))
-    lines = np.unique([i + int(grams[i:last[i]].argmin()) for i in starts.tolist()]).astype(np.int64)
-    return lines, grams[lines]
+    found = (sums[stop] - sums[first]) * np.full(size, _INVERSE, np.uint64).cumprod()[first]
+    return first, found ^ found >> np.uint64(31)
 
 
 def repeated_runs(own: np.ndarray, words: np.ndarray, first: np.ndarray, shift: int, least: int) -> list[dict]:
@@ -64,7 +62,7 @@ def without_repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
                 lines = text.encode("utf-8").split(b"\n")
                 hashes = np.fromiter(map(xxhash.xxh64_intdigest, lines), np.uint64, len(lines))
                 words = np.fromiter((len(line.split()) for line in lines), np.int64, len(lines))
-                places, grams = chosen_grams(hashes, words, min_words)
+                places, grams = shortest_runs(hashes, words, min_words)
                 found.append((hashes.view(np.int64), words, places, grams.view(np.int64)))
             rest = pd.DataFrame(found, columns=["hashes", "words", "places", "grams"])
             yield pd.concat([batch[["key", "doc_id"]].reset_index(drop=True), rest], axis=1)

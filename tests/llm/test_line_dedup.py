@@ -51,3 +51,12 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
     found = sorted((str(r.doc_id), r.text) for r in without_repeated_runs(docs).collect())
     assert found == [("2", text), ("2", "other"), ("3", ""), ("3", ""), ("None", "")]
     assert without_repeated_runs(docs.limit(0)).collect() == []
+
+
+def test_a_part_that_stands_earlier_does_not_hide_a_repeated_passage(spark):
+    rows = []
+    for n in range(20):
+        a, b = (f"{side}{n}" + " word" * 29 for side in "ab")
+        rows += [(3 * n, a), (3 * n + 1, f"{a}\n{b}"), (3 * n + 2, f"{a}\n{b}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.text for r in without_repeated_runs(docs).collect()} == plain(rows, 50)
