@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 DIGESTS = 8
 _DIGITS = 15
 _MODULUS = (1 << 60) - 1
-#: Counting lanes: 15 numbers of four counters each, 15 bits apart.
-COUNTERS = 15
-_FIELD = 15
-_ONES = sum(1 << _FIELD * k for k in range(4))
+#: Counting lanes: 30 numbers of two counters each, 30 bits apart, which is more than the words of any text.
+COUNTERS = 30
+_FIELD = 30
+_ONES = 1 << _FIELD | 1
 #: Pieces of three words from the start of a line; the last may be shorter.
 _PIECES = r"\S+(?:[^\S\n]+\S+){0,2}"
 
@@ -77,7 +77,7 @@ def _leanings(print_: Column) -> Column:
     total = print_[DIGESTS]
     sums = F.slice(print_, DIGESTS + 2, COUNTERS)
     fields = F.flatten(F.transform(sums, lambda v: F.array(*[
-        F.shiftrightunsigned(v, _FIELD * k).bitwiseAND(F.lit((1 << _FIELD) - 1)) for k in range(4)])))
+        F.shiftrightunsigned(v, _FIELD * k).bitwiseAND(F.lit((1 << _FIELD) - 1)) for k in range(2)])))
     return F.transform(fields, lambda n: (2 * n - total).cast("double"))
 
 
