@@ -25,8 +25,8 @@ _MODULUS = (1 << 60) - 1
 COUNTERS = 30
 _FIELD = 30
 _ONES = 1 << _FIELD | 1
-#: Pieces of three words from the start of a line; the last may be shorter.
-_PIECES = r"\S+(?:[^\S\n]+\S+){0,2}"
+#: Pieces of three words from every word of a line; the last two are shorter.
+_PIECES = r"(?<!\S)(?=(\S+(?:[^\S\n]+\S+){0,2}))"
 
 
 def _with(value: Column, use) -> Column:
@@ -42,7 +42,7 @@ def fingerprint(text: Column) -> Column:
     """The text's fingerprint: an array of longs. NULL counts as the empty text, which is one empty paragraph."""
     text = F.coalesce(text, F.lit(""))
     digests = F.transform(F.split(text, "\n"), lambda p: F.sha2(p, 512))
-    pieces = F.transform(F.regexp_extract_all(text, F.lit(_PIECES), F.lit(0)), lambda s: F.xxhash64(s))
+    pieces = F.transform(F.regexp_extract_all(text, F.lit(_PIECES), F.lit(1)), lambda s: F.xxhash64(s))
 
     def lanes(found: Column) -> Column:
         return F.array(*[

@@ -22,6 +22,12 @@ def test_unrelated_very_long_texts_are_not_alike(spark):
     assert _likeness(spark, _text(1, 210_000), _text(2, 210_000)) < 0.5
 
 
+def test_one_word_in_front_of_a_long_line_changes_little(spark):
+    line = _text(3, 600)
+    assert _likeness(spark, line, f"new {line}") > 0.9
+    assert _likeness(spark, line, _text(4, 600)) < 0.5
+
+
 def test_paragraphs_added_and_taken_out(spark):
     frame = spark.createDataFrame([("a b c d\ne f", "g h i j", "g h i j\ne f\na b c d")], "a string, b string, whole string")
     a, b, whole = (fp.fingerprint(F.col(c)) for c in frame.columns)
