@@ -3,7 +3,8 @@
 Each table turns vectors by random signs and fast Hadamard transforms and
 assigns them to the nearest signed axis. A query looks into the buckets of its
 nearest axes in every table, and what it finds there is ranked by exact inner
-products. Vectors of different length have buckets of their own by powers of
+products. A query that finds too few there is compared with all vectors.
+Vectors of different length have buckets of their own by powers of
 two, so that direction decides within a bucket also where lengths vary.
 """
 
@@ -78,6 +79,35 @@ def _best(cell: pd.DataFrame, k: int) -> pd.DataFrame:
     return pd.concat(parts)
 
 
+def _ranked(both: DataFrame, k: int) -> DataFrame:
+    """query_id, rank, vec_id and score: the k nearest vectors in the buckets of each query.
+
+    ``both`` has vec_id, vector, is_query, band and bucket. Vectors and queries
+    of a full bucket are dealt into parts, and each part of one meets each of
+    the other.
+    """
+    parts = lambda flag: F.greatest(F.lit(1), F.ceil(F.count_if(flag) / _CELL)).cast("int")
+    sizes = saved(both.groupBy("band", "bucket").agg(parts(~F.col("is_query")).alias("vector_parts"),
+                                                     parts(F.col("is_query")).alias("query_parts")), "buckets")
+    own, other = (F.when(F.col("is_query"), F.col(a)).otherwise(F.col(b))
+                  for a, b in (("query_parts", "vector_parts"), ("vector_parts", "query_parts")))
+    cells = (
+        both.join(sizes, ["band", "bucket"])
+        .withColumn("own", F.pmod(F.xxhash64("vec_id"), own))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), other - 1)))
+        .select("vec_id", "vector", "is_query", "band", "bucket", F.when(F.col("is_query"), F.struct(
+            F.col("other").cast("long").alias("a"), F.col("own").alias("b"))).otherwise(F.struct(
+                F.col("own").alias("a"), F.col("other").cast("long").alias("b"))).alias("cell"))
+    )
+    id_type = both.schema["vec_id"].dataType.simpleString()
+    found = cells.groupBy("band", "bucket", "cell").applyInPandas(
+        lambda cell: _best(cell, k), f"query_id {id_type}, vec_id {id_type}, score double")
+    order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
+    # A pair found in several tables has one rank.
+    return found.withColumn("rank", F.dense_rank().over(order)).where(F.col("rank") <= k).distinct().select(
+        "query_id", "rank", "vec_id", "score")
+
+
 def nearest(vectors: DataFrame, queries: Column, k: int = 20, tables: int = 8, probes: int = 16,
             seed: int = 0) -> DataFrame:
     """query_id, rank (from 1), vec_id and score: the ``k`` nearest vectors found for each query.
@@ -86,7 +116,8 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, tables: int = 8, p
     queries. All other rows are candidates, the query's own id excepted. Nearest
     means the largest inner product, in double precision; ties go to the
     smaller id. Vectors that are NULL, zero, not finite or of another length
-    than most take no part. Rows that repeat an id count once.
+    than most take no part. Rows that repeat an id count once. Every query has
+    ``k`` neighbours, or all candidates where there are fewer.
     """
     rows = vectors.where("vec_id IS NOT NULL").select(
         "vec_id", F.col("embedding").alias("vector"), F.coalesce(queries, F.lit(False)).alias("is_query"))
@@ -107,25 +138,12 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, tables: int = 8, p
     bands = F.array(*[F.lit(r[0]) for r in rows.select("band").distinct().orderBy("band").collect()]).cast("array<int>")
     asked = rows.where("is_query").select("vec_id", "vector", "is_query", F.explode(buckets(probes)).alias("bucket")).select(
         "vec_id", "vector", "is_query", F.explode(bands).alias("band"), "bucket")
-    # Vectors and queries of a full bucket are dealt into parts, and each part of one meets each of the other.
-    both = base.unionByName(asked)
-    parts = lambda flag: F.greatest(F.lit(1), F.ceil(F.count_if(flag) / _CELL)).cast("int")
-    sizes = saved(both.groupBy("band", "bucket").agg(parts(~F.col("is_query")).alias("vector_parts"),
-                                                     parts(F.col("is_query")).alias("query_parts")), "buckets")
-    own, other = (F.when(F.col("is_query"), F.col(a)).otherwise(F.col(b))
-                  for a, b in (("query_parts", "vector_parts"), ("vector_parts", "query_parts")))
-    cells = (
-        both.join(sizes, ["band", "bucket"])
-        .withColumn("own", F.pmod(F.xxhash64("vec_id"), own))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), other - 1)))
-        .select("vec_id", "vector", "is_query", "band", "bucket", F.when(F.col("is_query"), F.struct(
-            F.col("other").cast("long").alias("a"), F.col("own").alias("b"))).otherwise(F.struct(
-                F.col("own").alias("a"), F.col("other").cast("long").alias("b"))).alias("cell"))
-    )
-    id_type = rows.schema["vec_id"].dataType.simpleString()
-    found = cells.groupBy("band", "bucket", "cell").applyInPandas(
-        lambda cell: _best(cell, k), f"query_id {id_type}, vec_id {id_type}, score double")
-    order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
-    # A pair found in several tables has one rank.
-    return found.withColumn("rank", F.dense_rank().over(order)).where(F.col("rank") <= k).distinct().select(
-        "query_id", "rank", "vec_id", "score")
+    near = saved(_ranked(base.unionByName(asked), k), "near")
+    full = near.where(F.col("rank") == k).select("query_id")
+    short = saved(rows.where("is_query").join(full, F.col("vec_id") == F.col("query_id"), "left_anti").select(
+        "vec_id", "vector", "is_query"), "short")
+    if short.isEmpty():
+        return near
+    everything = rows.select("vec_id", "vector", F.lit(False).alias("is_query")).unionByName(short)
+    return near.join(full, "query_id", "left_semi").unionByName(
+        _ranked(everything.withColumns({"band": F.lit(0), "bucket": F.lit(0)}), k))

@@ -44,3 +44,12 @@ def test_few_vectors_and_none(spark):
     found = neighbours.nearest(frame, F.col("vec_id") % 20 == 0, probes=4).orderBy("rank").collect()
     assert [tuple(r) for r in found] == [(0, 1, 7, 0.5), (0, 2, 8, -1.0)]
     assert neighbours.nearest(frame.limit(0), F.lit(True)).collect() == []
+
+
+def test_every_query_has_all_its_neighbours_in_a_small_table(spark):
+    vectors = np.random.default_rng(4).normal(size=(15, 64))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.rank): r.vec_id for r in neighbours.nearest(frame, F.lit(True)).collect()}
+    products = vectors @ vectors.T
+    assert found == {(q, n): i for q in range(15) for n, i in enumerate(
+        sorted({*range(15)} - {q}, key=lambda i: -products[q, i]), 1)}
