@@ -30,10 +30,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near copies the document with the smallest id; rows without an id stay."""
-    groups = simhash.near_duplicates(docs.where("doc_id IS NOT NULL"), words=3, radius=3)
-    others = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Of each group of near copies one row: that with the smallest id, or any where ids repeat or are missing."""
+    rows = saved(docs.withColumn("row_id", F.monotonically_increasing_id()), "rows")
+    groups = simhash.near_duplicates(rows, words=3, radius=3, doc_id="row_id").select(
+        F.col("doc_id").alias("row_id"), "component_id")
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_id")
+    kept = rows.select("row_id", "doc_id").join(groups, "row_id").groupBy("component_id").agg(
+        F.min(place).alias("first")).select("first.row_id")
+    return rows.join(kept, "row_id", "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

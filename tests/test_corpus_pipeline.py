@@ -1,0 +1,12 @@
+"""Near copies in the pipeline: one row of each group stays, whatever the ids are."""
+
+import corpus_pipeline
+
+
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    one, two, three, four = (" ".join(f"{name}{k}" for k in range(80)) for name in ("sun", "sea", "air", "ice"))
+    rows = [(1, one), (1, one), (2, one), (2, two), (None, three), (None, three), (None, four), (7, four)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert found.columns == docs.columns
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([(1, one), (2, two), (None, three), (7, four)], key=str)
