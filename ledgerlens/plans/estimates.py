@@ -110,33 +110,55 @@ def daily_cost_forecast(consolidated: DataFrame, horizon_days: int = 28, weeks:
 PEER_KEYS = ("merchant_id", "mcc_code_corrected", "card_brand", "category", "card_present_flag")
 
 
-def settlement_fee_anomalies(applied_history: DataFrame, threshold: float = 3.5, min_peers: int = 5,
+#: Peers first, then the broader groups that stand in for missing peers.
+FEE_LEVELS = (PEER_KEYS, ("merchant_id",), ("mcc_code_corrected", "card_brand"), ())
+
+
+def _join_level(rows: DataFrame, stats: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """``rows`` with the statistics of their group; NULL keys are a group, no keys mean one group of all."""
+    if not keys:
+        return rows.crossJoin(stats)
+    own = {k: f"_key_{k}" for k in keys}
+    return rows.join(stats.withColumnsRenamed(own), [F.col(k).eqNullSafe(F.col(o)) for k, o in own.items()]).drop(*own.values())
+
+
+def settlement_fee_anomalies(applied_history: DataFrame, threshold: float = 3.5, full_weight: int = 5,
                              min_scale: float = 0.05) -> DataFrame:
     """Audit-grain groups whose applied fee sits far from their peers' median.
 
     Peers share merchant, MCC, brand, category and card presence. The score is
     the robust z value |fee − median| / (1.4826 · MAD), with the scale floored
     at ``min_scale`` percentage points so peers that all pay one fee do not
-    flag every small deviation. Peer sets smaller than ``min_peers`` groups
-    are not scored.
+    flag every small deviation. Every group is scored: where there are fewer
+    than ``full_weight`` peers, median and MAD are means weighted by row count,
+    the missing rows counted from the merchant, then from MCC and brand, then
+    from all groups. ``n_peers`` tells how many peers there were.
     """
-    rows = applied_history.where(F.col("applied_var_fee").isNotNull())
-    keys = list(PEER_KEYS)
-    med = rows.groupBy(*keys).agg(_median("applied_var_fee").alias("peer_median"), F.count(F.lit(1)).alias("n_peers"))
-    with_med = rows.join(med, [rows[k].eqNullSafe(med[k]) for k in keys]).drop(*[med[k] for k in keys])
-    dev = with_med.withColumn("_dev", F.abs(F.col("applied_var_fee") - F.col("peer_median")))
-    mad = dev.groupBy(*keys).agg(_median("_dev").alias("peer_mad"))
-    scored = dev.join(mad, [dev[k].eqNullSafe(mad[k]) for k in keys]).drop(*[mad[k] for k in keys])
-    scale = F.greatest(F.lit(1.4826) * F.col("peer_mad").cast("double"), F.lit(float(min_scale)))
-    score = F.col("_dev").cast("double") / scale
+    scored = applied_history.where(F.col("applied_var_fee").isNotNull())
+    rows = scored.select(*PEER_KEYS, "applied_var_fee")
+    for i, keys in enumerate(FEE_LEVELS):
+        middle = rows.groupBy(*keys).agg(_median("applied_var_fee").alias(f"_median_{i}"), F.count(F.lit(1)).alias(f"_n_{i}"))
+        apart = _join_level(rows, middle, keys).withColumn("_dev", F.abs(F.col("applied_var_fee") - F.col(f"_median_{i}")))
+        stats = apart.groupBy(*keys).agg(F.first(f"_median_{i}").alias(f"_median_{i}"), F.first(f"_n_{i}").alias(f"_n_{i}"),
+                                         _median("_dev").alias(f"_mad_{i}"))
+        scored = _join_level(scored, stats, keys)
+    weights, missing = [], F.lit(full_weight)
+    for i in range(len(FEE_LEVELS)):
+        others = F.col(f"_n_{i}") - (F.col("_n_0") if i else F.lit(0))
+        weights.append(missing if i == len(FEE_LEVELS) - 1 else F.least(others, missing))
+        missing = missing - weights[-1]
+    mean = lambda name: sum((w * F.col(f"_{name}_{i}").cast("double") for i, w in enumerate(weights)), F.lit(0.0)) / full_weight
+    scored = scored.withColumns({"peer_median": mean("median"), "peer_mad": mean("mad")})
+    scale = F.greatest(F.lit(1.4826) * F.col("peer_mad"), F.lit(float(min_scale)))
+    score = F.abs(F.col("applied_var_fee").cast("double") - F.col("peer_median")) / scale
     return (
         scored.withColumn("anomaly_score", score)
-        .where((F.col("n_peers") >= min_peers) & (F.col("anomaly_score") > threshold))
+        .where(F.col("anomaly_score") > threshold)
         .select(
-            "settlement_day", *keys, "transaction_type", "is_installment", "trx_date", "applied_var_fee",
+            "settlement_day", *PEER_KEYS, "transaction_type", "is_installment", "trx_date", "applied_var_fee",
             F.col("peer_median").cast("decimal(12,6)").alias("peer_median"),
             F.col("peer_mad").cast("decimal(12,6)").alias("peer_mad"),
-            "n_peers", "trx_count", "sales_volume", "anomaly_score",
+            F.col("_n_0").alias("n_peers"), "trx_count", "sales_volume", "anomaly_score",
         )
     )
 

@@ -85,6 +85,19 @@ def test_anomaly_scores_match_brute_force(spark):
     assert {float(r["applied_var_fee"]) for r in out} == want == {0.0, 3.0}
 
 
+
+def test_a_lone_wrong_fee_is_scored_against_broader_groups(spark):
+    # Made-up fees: shops a to f pay 1.0 for the same MCC and brand, shop g has one group only and pays 3.0.
+    day = dt.date(2025, 1, 1)
+    rows = [(day, m, "5411", "VISA", "CREDITO", "Si", "VENTA", 0, day, Decimal(fee), 1, Decimal("10.00"))
+            for m, fee in [*((m, "1.0") for m in "abcdef"), ("g", "3.0")]]
+    schema = ("settlement_day date, merchant_id string, mcc_code_corrected string, card_brand string, category string, "
+              "card_present_flag string, transaction_type string, is_installment int, trx_date date, "
+              "applied_var_fee decimal(12,6), trx_count long, sales_volume decimal(28,2)")
+    out = estimates.settlement_fee_anomalies(spark.createDataFrame(rows, schema)).collect()
+    assert [(r["merchant_id"], r["n_peers"]) for r in out] == [("g", 1)]
+
+
 def test_class_model_proposes_for_listed_and_disputed(spark, sf001):
     t = Tables(spark, sf001)
     out = estimates.merchant_class_model(t.segmentacion, t.lista_comercios, t.settlements, t.txn_fact)
