@@ -42,13 +42,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The training mix: documents repeated, cut or left out so that sources reach their target shares."""
-    return _with_length(mixing.mixed_documents(docs, weights=(5, 2, 1), passes=1.5, max_passes=2.0), docs.columns)
+    mixed = mixing.mixed_documents(docs, weights=(5, 2, 1), passes=1.5, max_passes=2.0)
+    return _with_length(mixed, mixed.columns)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Piece ids of the mix, and whether they decode to exactly the text."""
+    """Piece ids of the mix, each repetition cut in its own way, and whether they decode to exactly the text."""
     model = pieces.read_model()
-    coded = pieces.encode(docs.select("doc_id", "source", "text"), model, decoded="decoded")
+    coded = pieces.encode(docs.select("doc_id", "source", "turn", "text"), model, keys=("doc_id", "turn"), decoded="decoded")
     return coded.select("doc_id", "source", "pieces", F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"))
 
 

@@ -90,7 +90,9 @@ def mixture(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), passes: float
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), passes: float = 1.5,
                     max_passes: float = 2.0, seed: int = 0) -> DataFrame:
-    """The mix itself, in the columns of ``docs``: one row per repetition, the last one cut where the target ends.
+    """The mix itself: one row per repetition, the last one cut where the target ends.
+
+    The columns are those of ``docs`` and ``turn``, the number of the repetition.
 
     Documents without words are taken in whole repetitions only. ``doc_id``
     repeats with the document.
@@ -108,5 +110,5 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), passe
                   & (word_count("row.text") == taken["size"]))
         .where((F.col("repetitions") > 0) | (F.col("part") > 0))
         .withColumn("turn", F.explode(turns))
-        .select(*[(text if c == "text" else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
+        .select(*[(text if c == "text" else F.col(f"row.`{c}`")).alias(c) for c in docs.columns if c != "turn"], "turn")
     )

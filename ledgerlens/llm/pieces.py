@@ -2,8 +2,8 @@
 
 Encoding follows the model's merge order with an agenda of candidate merges.
 Each candidate is skipped with a given probability, decided by a hash keyed
-with the seed, the document's variant, the word and the place, so the same
-text is cut in several ways across documents while a rerun repeats every cut.
+with the seed, the document and its copy, the word and its place in the text, so
+every occurrence of a word is cut anew while a rerun repeats every cut.
 Without dropout the pieces are those of the SentencePiece library.
 
 As the hash alone decides, the agendas of many words can be worked off side by
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from heapq import heappop, heappush
 
@@ -23,27 +23,40 @@ import pyarrow as pa
 import sentencepiece
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SPACE = "▁"
 #: Parts of a text that no piece crosses: letters, or other characters, with the space marks before them.
 _SEGMENTS = re.compile(rf"\n+|{SPACE}*+(?:[^\W\d_²]++|(?:[^\w{SPACE}\n]|[\d_²])++)|{SPACE}+")
 #: Stands among segments for a space mark of the text itself.
 _MARK = ""
-#: Encoded segments that a process keeps for each variant; a full store starts anew.
+#: Segments encoded without dropout that a process keeps; a full store starts anew.
 _KEPT = 100_000
 #: Characters of documents that are encoded together.
 _PORTION = 2_000_000
 #: Documents that are passed on together, which bounds the memory their pieces take.
 _ROWS = 1000
+#: Segments whose agendas are worked off side by side.
+_TOGETHER = 1 << 15
 #: Longer segments have an agenda of their own.
 _LONG = 100
 _NEVER = np.iinfo(np.int64).max
+_ALL = (1 << 64) - 1
 
 
-def _word_hashes(points: np.ndarray, starts: np.ndarray, key: int) -> np.ndarray:
-    """A 64-bit hash, keyed with ``key``, of each word in a row of code points."""
-    place = np.arange(len(points)) - np.repeat(starts, np.diff(starts, append=len(points)))
-    mixed = (points + np.uint64(key & 0xFFFFFFFFFFFFFFFF)) * np.uint64(0x9E3779B97F4A7C15) + place.astype(np.uint64)
+def _place_keys(document: int, seed: int, count: int) -> np.ndarray:
+    """A 64-bit key for each of the first ``count`` places of a document."""
+    start = np.uint64(xxhash.xxh64_intdigest((document & _ALL).to_bytes(8, "little"), seed & _ALL))
+    mixed = (start + np.arange(count, dtype=np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return mixed ^ mixed >> np.uint64(32)
+
+
+def _word_hashes(points: np.ndarray, starts: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word in a row of code points, keyed with its own of the ``keys``."""
+    sizes = np.diff(starts, append=len(points))
+    place = np.arange(len(points)) - np.repeat(starts, sizes)
+    mixed = (points + np.repeat(keys, sizes)) * np.uint64(0x9E3779B97F4A7C15) + place.astype(np.uint64)
     mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
     return np.add.reduceat(mixed ^ mixed >> np.uint64(32), starts)
 
@@ -75,7 +88,7 @@ class PieceCodec:
             self.text[i] = bytes([value])
         self.names = names
         self._pairs()
-        self.known: dict[tuple, tuple[dict[str, int], np.ndarray, np.ndarray]] = {}
+        self.known: tuple[dict[str, int], np.ndarray, np.ndarray] = ({}, np.zeros(1, np.int64), np.zeros(0, np.int32))
 
     def _fallback(self, text: str) -> list[int]:
         return [self.bytes[b] for b in text.encode("utf-8")]
@@ -123,7 +136,7 @@ class PieceCodec:
         """Ids of one segment. ``key`` decides, with each merge's place, which merges are skipped."""
         size, order, u = len(word), self.order, np.uint64
         limit, points = u(dropout * (1 << 32)), np.frombuffer(word.encode("utf-32-le"), np.uint32)
-        mixed = _word_hashes(points.astype(u), np.zeros(1, np.int64), key)[0]
+        mixed = _word_hashes(points.astype(u), np.zeros(1, np.int64), np.full(1, key & _ALL, u))[0]
         end, before, agenda = list(range(1, size + 1)), list(range(-1, size - 1)), []
 
         def propose(left: int, middle: int, right: int) -> None:
@@ -151,8 +164,9 @@ class PieceCodec:
             i = end[i]
         return found
 
-    def cut_all(self, words: list[str], key: int, dropout: float) -> list[bytes]:
-        """What ``cut`` gives for each word, as int32 bytes, all agendas worked off side by side."""
+    def cut_all(self, words: list[str], keys: int | np.ndarray, dropout: float) -> list[bytes]:
+        """What ``cut`` gives for each word and its key, as int32 bytes, all agendas worked off side by side."""
+        keys = np.broadcast_to(np.asarray(keys, np.uint64), len(words))
         u, limit = np.uint64, np.uint64(dropout * (1 << 32))
         points = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
         sizes = np.fromiter(map(len, words), np.int64, len(words))
@@ -160,7 +174,7 @@ class PieceCodec:
         starts = np.cumsum(sizes) - sizes
         start = np.arange(len(points)) - np.repeat(starts, sizes)
         end, symbol = start + 1, self.symbol[points]
-        mixed = _word_hashes(points.astype(u), starts, key)
+        mixed = _word_hashes(points.astype(u), starts, keys)
         piece, cost = np.full(len(word), -1, np.int64), np.full(len(word), _NEVER, np.int64)
 
         def propose(i: np.ndarray) -> None:
@@ -199,57 +213,71 @@ class PieceCodec:
         ids = symbol.astype(np.int32).tobytes()
         found = [ids[a:b] for a, b in zip(stops.tolist(), stops[1:].tolist())]
         for i in np.unique(word[(symbol < 0) | (symbol >= len(self.text))]).tolist():  # characters without a piece
-            found[i] = np.array(self.cut(words[i], key, dropout), np.int32).tobytes()
+            found[i] = np.array(self.cut(words[i], int(keys[i]), dropout), np.int32).tobytes()
         return found
 
-    def encode_all(self, texts: list[str | None], variants: list[int], seed: int = 0,
+    def encode_all(self, texts: list[str | None], documents: list[int], seed: int = 0,
                    dropout: float = 0.0) -> list[np.ndarray | None]:
-        """Piece ids of each text. A space mark in the text itself is written as bytes, and stays one."""
+        """Piece ids of each text. A space mark in the text itself is written as bytes, and stays one.
+
+        ``documents`` has a number for each text, which decides about its merges with dropout.
+        """
+        own = [i for i, text in enumerate(texts) if text is not None]
+        words, stops = [], [0]
+        for i in own:
+            if texts[i]:
+                first, *others = f" {texts[i]}".split(SPACE)
+                words += _SEGMENTS.findall(first.replace(" ", SPACE))
+                for other in others:
+                    words.append(_MARK)
+                    words += _SEGMENTS.findall(other.replace(" ", SPACE))
+            stops.append(len(words))
+        if dropout:
+            keys = [_place_keys(documents[i], seed, stop - start) for i, start, stop in zip(own, stops, stops[1:])]
+            cuts = self._cuts(words, np.concatenate([np.zeros(0, np.uint64), *keys]), dropout)
+            ends = np.concatenate([[0], np.cumsum(np.fromiter(map(len, cuts), np.int64, len(cuts)) // 4)])
+            ids = np.frombuffer(b"".join(cuts), np.int32)
+        else:
+            ids, ends = self._look_up(words)
         found: list[np.ndarray | None] = [None] * len(texts)
-        for variant in set(variants):
-            own = [i for i, v in enumerate(variants) if v == variant and texts[i] is not None]
-            words, stops = [], [0]
-            for i in own:
-                if texts[i]:
-                    first, *others = f" {texts[i]}".split(SPACE)
-                    words += _SEGMENTS.findall(first.replace(" ", SPACE))
-                    for other in others:
-                        words.append(_MARK)
-                        words += _SEGMENTS.findall(other.replace(" ", SPACE))
-                stops.append(len(words))
-            ids, ends = self._look_up(words, variant, seed, dropout)
-            for i, start, stop in zip(own, ends[stops[:-1]].tolist(), ends[stops[1:]].tolist()):
-                found[i] = ids[start:stop]
+        for i, start, stop in zip(own, ends[stops[:-1]].tolist(), ends[stops[1:]].tolist()):
+            found[i] = ids[start:stop]
         return found
 
-    def _look_up(self, words: list[str], variant: int, seed: int, dropout: float) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all words in a row, and where each word's begin; segments met before are not cut again."""
-        fresh = ({}, np.zeros(1, np.int64), np.zeros(0, np.int32))
-        place, stops, ids = self.known.get((variant, seed, dropout), fresh)
+    def _cuts(self, words: list[str], keys: np.ndarray, dropout: float) -> list[bytes]:
+        """Ids of each segment as int32 bytes."""
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        short = np.flatnonzero((sizes > 0) & (sizes <= _LONG))
+        cuts = [np.array(self._fallback(SPACE), np.int32).tobytes()] * len(words)
+        for start in range(0, len(short), _TOGETHER):
+            part = short[start:start + _TOGETHER]
+            places = part.tolist()
+            for i, cut in zip(places, self.cut_all([words[i] for i in places], keys[part], dropout)):
+                cuts[i] = cut
+        for i in np.flatnonzero(sizes > _LONG).tolist():
+            cuts[i] = np.array(self.cut(words[i], int(keys[i]), dropout), np.int32).tobytes()
+        return cuts
+
+    def _look_up(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in a row without dropout, and where each word's begin; words met before are not cut again."""
+        place, stops, ids = self.known
         new = list(set(words).difference(place))
         if len(place) + len(new) > _KEPT:
-            place, stops, ids = fresh
+            place, stops, ids = {}, np.zeros(1, np.int64), np.zeros(0, np.int32)
             new = list(set(words))
-        key = seed << 16 ^ variant
-        short = [w for w in new if 0 < len(w) <= _LONG]
-        long = [w for w in new if len(w) > _LONG]
-        cuts = self.cut_all(short, key, dropout) if short else []
-        cuts += [np.array(self.cut(w, key, dropout), np.int32).tobytes() for w in long]
-        if _MARK in new:
-            long.append(_MARK)
-            cuts.append(np.array(self._fallback(SPACE), np.int32).tobytes())
-        place.update(zip(short + long, range(len(place), len(place) + len(new))))
+        cuts = self._cuts(new, np.zeros(len(new), np.uint64), 0.0)
+        place.update(zip(new, range(len(place), len(place) + len(new))))
         sizes = np.fromiter(map(len, cuts), np.int64, len(cuts)) // 4
         stops = np.concatenate([stops, stops[-1] + np.cumsum(sizes)])
         ids = np.concatenate([ids, np.frombuffer(b"".join(cuts), np.int32)])
-        self.known[variant, seed, dropout] = place, stops, ids
+        self.known = place, stops, ids
         at = np.fromiter(map(place.__getitem__, words), np.int64, len(words))
         sizes = stops[at + 1] - stops[at]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         return ids[np.repeat(stops[at] - ends[:-1], sizes) + np.arange(ends[-1])], ends
 
-    def encode(self, text: str, variant: int = 0, seed: int = 0, dropout: float = 0.0) -> list[int]:
-        return self.encode_all([text], [variant], seed, dropout)[0].tolist()
+    def encode(self, text: str, document: int = 0, seed: int = 0, dropout: float = 0.0) -> list[int]:
+        return self.encode_all([text], [document], seed, dropout)[0].tolist()
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.text.__getitem__, ids))[1:].decode("utf-8")
@@ -266,16 +294,20 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
-def _with_columns(docs: DataFrame, source: str, added: dict[str, str], make: Callable[[pa.Array], list[pa.Array]]):
-    """``docs`` with the ``added`` columns (name and type), computed by ``make``; they take the place of older ones."""
-    kept = docs.drop(*added)
+def _with_columns(docs: DataFrame, sources: list[str], added: dict[str, str], make: Callable[..., list[pa.Array]],
+                  dropped: tuple[str, ...] = ()):
+    """``docs`` with the ``added`` columns (name and type), which ``make`` computes from the ``sources``.
+
+    They take the place of older ones; ``dropped`` columns are read only.
+    """
+    kept = docs.drop(*added, *dropped)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), _ROWS):
                 part = batch.slice(start, _ROWS)
-                columns = {c: part.column(c) for c in part.schema.names if c not in added}
-                yield pa.RecordBatch.from_arrays([*columns.values(), *make(part.column(source))], [*columns, *added])
+                columns = {c: part.column(c) for c in part.schema.names if c not in added and c not in dropped}
+                yield pa.RecordBatch.from_arrays([*columns.values(), *make(*map(part.column, sources))], [*columns, *added])
 
     fields = {f.name: f.dataType.simpleString() for f in kept.schema.fields} | added
     return docs.mapInArrow(run, ", ".join(f"`{name}` {kind}" for name, kind in fields.items()))
@@ -286,22 +318,23 @@ def _texts(pieces: pa.Array, codec: PieceCodec) -> pa.Array:
     return pa.array([codec.decode(p.values.to_numpy().tolist()) if p.is_valid else None for p in pieces], pa.string())
 
 
-def encode(docs: DataFrame, model: bytes, dropout: float = 0.1, seed: int = 0, variants: int = 4,
-           decoded: str | None = None) -> DataFrame:
+def encode(docs: DataFrame, model: bytes, dropout: float = 0.1, seed: int = 0,
+           keys: Sequence[str] = ("doc_id",), decoded: str | None = None) -> DataFrame:
     """``docs`` with ``pieces``, the ids of ``text``, and in the column named by ``decoded`` the text they stand for.
 
-    A document's variant, one of ``variants``, comes from a hash of its text.
+    The columns ``keys`` tell documents and their copies apart: together with the
+    text and each word's place in it they decide which merges drop out.
     NULL texts have NULL pieces, empty texts none. An older ``pieces`` column
     is replaced. Decoding in the same pass needs half the Python processes,
     and so half the memory, of ``decode`` after ``encode``.
     """
 
-    def ids(texts: pa.Array) -> pa.Array:
+    def ids(texts: pa.Array, documents: pa.Array) -> pa.Array:
         codec, found, portion, size = _codec(model), [], [], 0
+        numbers = documents.to_pylist()
 
         def flush() -> None:
-            keys = [xxhash.xxh64_intdigest((t or "").encode(), seed) % variants for t in portion]
-            found.extend(codec.encode_all(portion, keys, seed, dropout))
+            found.extend(codec.encode_all(portion, numbers[len(found):len(found) + len(portion)], seed, dropout))
             portion.clear()
 
         for text in texts:
@@ -315,13 +348,15 @@ def encode(docs: DataFrame, model: bytes, dropout: float = 0.1, seed: int = 0, v
         values = pa.array(np.concatenate([np.zeros(0, np.int32), *(f for f in found if f is not None)]))
         return pa.ListArray.from_arrays(pa.array(ends), values, mask=pa.array([f is None for f in found], pa.bool_()))
 
-    def columns(texts: pa.Array) -> list[pa.Array]:
-        coded = ids(texts)
+    def columns(texts: pa.Array, documents: pa.Array) -> list[pa.Array]:
+        coded = ids(texts, documents)
         return [coded] if decoded is None else [coded, _texts(coded, _codec(model))]
 
-    return _with_columns(docs, "text", {"pieces": "array<int>"} | ({decoded: "string"} if decoded else {}), columns)
+    added = {"pieces": "array<int>"} | ({decoded: "string"} if decoded else {})
+    return _with_columns(docs.withColumn("_document", F.xxhash64(*keys, "text")), ["text", "_document"], added, columns,
+                         ("_document",))
 
 
 def decode(docs: DataFrame, model: bytes, name: str = "decoded") -> DataFrame:
     """``docs`` with the text that ``pieces`` stand for in column ``name``; NULL where they are NULL."""
-    return _with_columns(docs, "pieces", {name: "string"}, lambda coded: [_texts(coded, _codec(model))])
+    return _with_columns(docs, ["pieces"], {name: "string"}, lambda coded: [_texts(coded, _codec(model))])

@@ -57,3 +57,19 @@ def test_columns_round_trip(spark, model):
     assert pieces.encode(docs.limit(0), model).collect() == []
     in_one_pass = pieces.encode(docs, model, dropout=0.2, decoded="decoded").collect()
     assert sorted(in_one_pass, key=str) == sorted(found, key=str)
+
+
+def test_dropout_varies_by_occurrence_and_copy(spark, model):
+    word, count = " unbelievable", 300
+    cuts = pieces.PieceCodec(model).encode(word[1:] + word * (count - 1), 5, 0, 0.3)
+    texts, seen = pieces.PieceCodec(model), set()
+    own = []
+    for i in cuts:
+        if texts.names[i].startswith(pieces.SPACE) and own:
+            seen.add(tuple(own))
+            own = []
+        own.append(i)
+    assert len(seen) > 4
+    docs = spark.createDataFrame([(1, turn, word * 50) for turn in range(10)], "doc_id long, turn int, text string")
+    found = pieces.encode(docs, model, keys=("doc_id", "turn")).collect()
+    assert len({tuple(r.pieces) for r in found}) == 10
