@@ -1,106 +1,94 @@
 """LM scoring by cross-entropy difference.
 
-Two n-gram models of the same order, smoothing and vocabulary predict each byte
+Two n-gram models of the same order, smoothing and vocabulary predict each word
 of a text from the two before it: one learned from target documents, one from
 the whole corpus as background. A document's score is its loss per token under
 the target model less that under the background model: the lower, the more it
-reads like the target. The vocabulary is the bytes that occur in the corpus and
-one place for any other, so a model has at most 257^3 numbers however large the
-corpus is, while all of the corpus is counted.
+reads like the target. The vocabulary is the words of the corpus and one place
+for any other. The n-grams of both models are distributed tables that grow with
+the corpus, and documents are scored by joining their own n-grams to them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Bytes that are counted or scored at once.
-_PORTION = 4 << 20
+from ledgerlens.llm.frames import saved
 
+MODELS = ("target", "background")
 
-def _grams(text: str | None) -> Iterator[np.ndarray]:
-    """Every byte with the two before it, as one number, in portions; a text starts after two line feeds."""
-    data = np.frombuffer(b"\n\n" + (text or "").encode("utf-8"), np.uint8)
-    for start in range(0, len(data) - 2, _PORTION):
-        b = data[start:start + _PORTION + 2].astype(np.int32)
-        yield b[:-2] << 16 | b[1:-1] << 8 | b[2:]
 
+def _word_hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Number and hashes of each text's words."""
+    for batch in batches:
+        found = []
+        for text in batch.text:
+            words = (text or "").encode("utf-8").split()
+            hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+            found.append((len(words), hashes.view(np.int64)))
+        rest = pd.DataFrame(found, columns=["tokens", "word"])
+        yield pd.concat([batch.drop(columns="text").reset_index(drop=True), rest], axis=1)
 
-def gram_counts(docs: DataFrame) -> DataFrame:
-    """(gram, target_count, count) over all of ``docs`` (text, is_target)."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def of(grams: list[np.ndarray], target: bool) -> pd.DataFrame:
-            gram, n = np.unique(np.concatenate(grams), return_counts=True)
-            return pd.DataFrame({"gram": gram, "target_count": n * target, "count": n})
+def _sums(grams: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return grams.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in MODELS])
 
-        held: dict[bool, list[np.ndarray]] = {True: [], False: []}
-        size = {True: 0, False: 0}
-        for batch in batches:
-            for text, target in zip(batch.text, batch.is_target):
-                for part in _grams(text):
-                    held[target].append(part)
-                    size[target] += len(part)
-                    if size[target] >= _PORTION:
-                        yield of(held[target], target)
-                        held[target], size[target] = [], 0
-        for target, grams in held.items():
-            if grams:
-                yield of(grams, target)
 
-    counted = docs.where(F.length("text") > 0).mapInPandas(count, "gram int, target_count long, count long")
-    return counted.groupBy("gram").agg(F.sum("target_count").alias("target_count"), F.sum("count").alias("count"))
+def _chances(grams: DataFrame, before: Sequence[str], lower: DataFrame | Column) -> DataFrame:
+    """``grams`` with each model's chance of ``word`` after ``before``, by Witten-Bell smoothing.
 
-
-def losses(counts: np.ndarray) -> np.ndarray:
-    """Bits that each (before, before, token) costs, by Witten-Bell smoothing down to equal chances."""
-    chance = np.full(counts.shape[0], 1.0 / counts.shape[0])
-    for order in (counts.sum(axis=(0, 1)), counts.sum(axis=0), counts):
-        total, kinds = order.sum(axis=-1, keepdims=True), np.count_nonzero(order, axis=-1, keepdims=True)
-        chance = np.where(total > 0, (order + kinds * chance) / np.maximum(total + kinds, 1), chance)
-    return -np.log2(chance).astype(np.float32)
+    ``lower`` has the chances after one word less, or is the equal chance of all words.
+    """
+    after = grams.groupBy(*before).agg(*[F.sum(m).alias(f"{m}_total") for m in MODELS],
+                                       *[F.count_if(F.col(m) > 0).alias(f"{m}_kinds") for m in MODELS])
+    rows = grams.join(after, list(before)) if before else grams.crossJoin(after)
+    if isinstance(lower, Column):
+        rows = rows.withColumns({f"{m}_lower": lower for m in MODELS})
+    else:
+        names = {f"{m}_chance": f"{m}_lower" for m in MODELS}
+        rows = rows.join(lower.drop(*MODELS).withColumnsRenamed(names), [*before[1:], "word"])
+    total, kinds, less = (lambda m, part=part: F.col(f"{m}_{part}") for part in ("total", "kinds", "lower"))
+    return rows.select(*before, "word", *MODELS, *[
+        F.when(total(m) > 0, (F.col(m) + kinds(m) * less(m)) / (total(m) + kinds(m))).otherwise(less(m)).alias(f"{m}_chance")
+        for m in MODELS])
 
 
 def with_losses(docs: DataFrame, is_target: DataFrame) -> DataFrame:
     """doc_id, tokens, target_loss, background_loss (bits per token) and score, their difference, per input row.
 
     ``is_target`` has the ``doc_id`` of the documents that the target model
-    learns from. NULL and empty texts have no tokens, NULL losses and score 0.
+    learns from. NULL texts and those without words have no tokens, NULL losses
+    and score 0.
     """
-    spark = docs.sparkSession
-    chosen = is_target.select("doc_id").distinct().withColumn("is_target", F.lit(True))
+    chosen = is_target.select("doc_id").distinct().withColumn("is_target", F.lit(1))
     flagged = docs.select("doc_id", "text").join(chosen, "doc_id", "left").select(
-        "text", F.coalesce("is_target", F.lit(False)).alias("is_target"))
-    found = gram_counts(flagged).toPandas()  # at most 256^3 rows
-    gram = found.gram.to_numpy(np.int32)
-    used = np.unique(np.concatenate([gram >> 16, gram >> 8 & 255, gram & 255, [10]]))
-    place = np.full(256, len(used), np.int32)
-    place[used] = np.arange(len(used))
-    models = []
-    for column in ("target_count", "count"):
-        table = np.zeros((len(used) + 1,) * 3)
-        table[place[gram >> 16], place[gram >> 8 & 255], place[gram & 255]] = found[column]
-        models.append(losses(table).ravel())
-    shared = spark.sparkContext.broadcast((place, *models))
-
-    @F.pandas_udf("tokens long, target_loss double, background_loss double")
-    def measure(texts: pd.Series) -> pd.DataFrame:
-        place, target, background = shared.value
-        rows, size = [], round(len(target) ** (1 / 3))
-        for text in texts:
-            tokens, sums = 0, np.zeros(2)
-            for g in _grams(text):
-                at = (place[g >> 16] * size + place[g >> 8 & 255]) * size + place[g & 255]
-                sums += target[at].sum(dtype=float), background[at].sum(dtype=float)
-                tokens += len(g)
-            rows.append((tokens, *sums / max(tokens, 1)))
-        return pd.DataFrame(rows, columns=["tokens", "target_loss", "background_loss"])
-
-    part = lambda name: F.when(F.col("m.tokens") > 0, F.col(f"m.{name}")).alias(name)
-    return docs.select("doc_id", measure("text").alias("m")).select(
-        "doc_id", "m.tokens", part("target_loss"), part("background_loss"),
-        F.coalesce(part("target_loss") - part("background_loss"), F.lit(0.0)).alias("score"))
+        F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce("is_target", F.lit(0)).alias("is_target"), "text")
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    texts = saved(flagged.mapInPandas(_word_hashes, f"row long, doc_id {id_type}, is_target int, tokens long, "
+                                                    "word array<long>"), "words")
+    # Every word with the two before it; a text starts after two blanks.
+    blank = F.lit(0).cast("long")
+    grams = texts.select("row", "is_target", F.concat(F.array(blank, blank), "word").alias("first"),
+                         F.concat(F.array(blank), "word").alias("second"), "word").select(
+        "row", "is_target", F.explode(F.arrays_zip("first", "second", "word")).alias("gram")).select(
+        "row", "is_target", "gram.*").where("word IS NOT NULL")
+    keys = ["first", "second", "word"]
+    three = saved(grams.groupBy(*keys).agg(F.sum("is_target").alias("target"), F.count(F.lit(1)).alias("background")), "grams")
+    two = _sums(three, keys[1:])
+    one = saved(_sums(two, keys[2:]), "vocabulary")
+    chances = _chances(one, [], F.lit(1.0 / (one.count() + 1)))
+    chances = _chances(two, keys[1:2], chances)
+    chances = _chances(three, keys[:2], chances)
+    gram = F.xxhash64(*keys).alias("gram")
+    losses = chances.select(gram, *[(-F.log2(f"{m}_chance")).alias(f"{m}_loss") for m in MODELS])
+    sums = grams.select("row", gram).join(losses, "gram").groupBy("row").agg(*[F.sum(f"{m}_loss").alias(f"{m}_loss") for m in MODELS])
+    mean = lambda m: F.col(f"{m}_loss") / F.col("tokens")
+    return texts.select("row", "doc_id", "tokens").join(sums, "row", "left").select(
+        "doc_id", "tokens", *[mean(m).alias(f"{m}_loss") for m in MODELS],
+        F.coalesce(mean("target") - mean("background"), F.lit(0.0)).alias("score"))

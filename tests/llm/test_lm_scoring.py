@@ -10,10 +10,10 @@ from ledgerlens.llm import lm_scoring
 
 
 def _loss(texts, vocabulary, text):
-    """Witten-Bell bits per byte, straight from the definition."""
+    """Witten-Bell bits per word, straight from the definition."""
     orders = [Counter(), Counter(), Counter()]
     for t in texts:
-        data = b"\n\n" + t.encode()
+        data = ("", "", *t.split())
         for i in range(2, len(data)):
             for k in range(3):
                 orders[k][data[i - k:i + 1]] += 1
@@ -24,12 +24,11 @@ def _loss(texts, vocabulary, text):
         total, kinds = sum(after.values()), len(after)
         return (after.get(gram, 0) + kinds * lower) / (total + kinds) if total else lower
 
-    data = b"\n\n" + text.encode()
+    data = ("", "", *text.split())
     return sum(-math.log2(chance(data[i - 2:i + 1])) for i in range(2, len(data))) / (len(data) - 2)
 
 
-def test_losses_and_order(spark, monkeypatch):
-    monkeypatch.setattr(lm_scoring, "_PORTION", 50)  # small portions, so that texts span several
+def test_losses_and_order(spark):
     rnd = random.Random(2)
     texts = {i: " ".join(rnd.choices(["sun", "sea", "été"] if i % 2 else ["0x", "!!", "#"], k=30)) for i in range(24)}
     rows = [*texts.items(), (90, None), (91, ""), (None, "sun")]
@@ -37,9 +36,9 @@ def test_losses_and_order(spark, monkeypatch):
     target = spark.createDataFrame([(i,) for i in range(1, 20, 2)] + [(1,), (None,)], "doc_id long")
     found = {r.doc_id: r for r in lm_scoring.with_losses(docs, target).collect()}
     assert len(found) == len(rows)
-    vocabulary = len(set("\n".join(texts.values()).encode())) + 1
+    vocabulary = len(set(" ".join(texts.values()).split())) + 1
     for i in (1, 2, 21):
-        assert found[i].tokens == len(texts[i].encode())
+        assert found[i].tokens == len(texts[i].split())
         assert found[i].target_loss == pytest.approx(_loss([texts[k] for k in range(1, 20, 2)], vocabulary, texts[i]), 1e-4)
         assert found[i].background_loss == pytest.approx(_loss([*texts.values(), "sun"], vocabulary, texts[i]), 1e-4)
     assert max(found[i].score for i in texts if i % 2) < min(found[i].score for i in texts if not i % 2)
@@ -47,6 +46,14 @@ def test_losses_and_order(spark, monkeypatch):
         assert found[i][1:] == (0, None, None, 0.0)
 
 
+def test_word_order_counts(spark):
+    words = [f"w{k}" for k in range(50)]
+    shuffled = random.Random(1).sample(words, 50)
+    docs = spark.createDataFrame([(i, " ".join(words)) for i in range(9)] + [(9, " ".join(shuffled))], "doc_id long, text string")
+    found = {r.doc_id: r for r in lm_scoring.with_losses(docs, docs.where("doc_id < 5")).collect()}
+    assert found[9].target_loss > 5 * found[8].target_loss
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert lm_scoring.with_losses(docs, docs).collect() == []
