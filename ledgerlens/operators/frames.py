@@ -104,9 +104,11 @@ def with_grand_total(summary: DataFrame, key: str, label: str, measures: Sequenc
     return summary.select(key, *measures).unionByName(total)
 
 
-def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position", kind: str = "int") -> DataFrame:
     """Adds a 1-based ``position`` in ``order`` without moving all rows into one task.
 
+    ``kind`` is its type; tables of billions of rows need a ``long``.
+
     The frame is range-sorted and checkpointed to the shared checkpoint folder
     (so both passes see the same partitions); partition row counts, one row
     per partition, give each partition its offset.
@@ -122,7 +124,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position")
                    F.lit(0)).alias("_off"),
     )
     local_idx = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    out = ided.join(F.broadcast(offsets), "_pid").withColumn(name, (F.col("_off") + local_idx + 1).cast("int"))
+    out = ided.join(F.broadcast(offsets), "_pid").withColumn(name, (F.col("_off") + local_idx + 1).cast(kind))
     return out.drop("_pid", "_mid", "_off")
 
 
