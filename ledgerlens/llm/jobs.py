@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from ledgerlens.llm import (
     line_dedup,
     lm_scoring,
+    manifest,
     mixing,
     neighbours,
     pieces,
+    private_data,
     quality,
     simhash,
     token_counts,
@@ -78,3 +80,22 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def token_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Exact histogram of encoded lengths with what each context limit would keep."""
     return token_counts.length_histogram(table(spark, folder, "documents"), token_counts.read_ranks())
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Root hash of all documents and a proof for each, held against copies of which every seventh or so was altered."""
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, 1).otherwise(0)
+    rows = manifest.with_proofs(table(spark, folder, "documents"), received=manifest.leaf_hash(n_chars=F.col("n_chars") + altered))
+    return rows.withColumn("folded_root", manifest.folded(F.col("received"), F.col("proof"))).select(
+        "doc_id", "leaf", "subroot", "root", manifest.proof_hash(F.col("proof")).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and places of the personal data in every document."""
+    found = private_data.with_spans(table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+    plain = F.filter("spans", lambda s: s["kind"].isin(*private_data.PLAIN_KINDS))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *[count(kind) for kind in private_data.PLAIN_KINDS],
+                        F.sha2(private_data.as_text(plain), 256).alias("base_sha256"),
+                        private_data.as_text(F.col("spans")).alias("spans"))
