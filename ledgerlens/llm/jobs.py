@@ -11,6 +11,7 @@ from ledgerlens.llm import (
     manifest,
     mixing,
     neighbours,
+    phrases,
     pieces,
     private_data,
     quality,
@@ -99,3 +100,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *[count(kind) for kind in private_data.PLAIN_KINDS],
                         F.sha2(private_data.as_text(plain), 256).alias("base_sha256"),
                         private_data.as_text(F.col("spans")).alias("spans"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of two to five words in each language."""
+    return phrases.collocations(table(spark, folder, "documents"), support=100, longest=5, top=2000)
