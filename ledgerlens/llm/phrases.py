@@ -26,6 +26,8 @@ from ledgerlens.llm.frames import saved
 SHARD_BYTES = 32 << 20
 #: Bits of the filter, as a power of two, and how many of them each phrase sets.
 _BITS, _SET = 27, 3
+#: 64-bit words of the filter that one task puts together.
+_BLOCK = 1 << 14
 #: Bytes of text that are split into words together.
 _PORTION = 1 << 20
 #: Stands between pieces, which no phrase crosses. It ends pieces itself, so it is never a word.
@@ -96,7 +98,7 @@ def _bits(hashes: np.ndarray) -> list[np.ndarray]:
 
 
 def _filter_of(candidates: DataFrame) -> np.ndarray:
-    """The filter as 64-bit words: however many candidates there are, at most 2 to the power of 21 rows reach the driver."""
+    """The filter as 64-bit words. Tasks put it together in blocks, so the driver gets 16 MB however many candidates there are."""
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,9 +106,16 @@ def _filter_of(candidates: DataFrame) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array((bits >> np.uint64(6)).astype(np.int64)), pa.array(
                 (np.uint64(1) << (bits & np.uint64(63))).view(np.int64))], ["word", "bit"])
 
-    rows = candidates.mapInArrow(places, "word long, bit long").groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    def block(rows: pa.Table) -> pa.Table:
+        words = np.zeros(_BLOCK, np.int64)
+        words[rows["word"].to_numpy() % _BLOCK] = rows["bits"].to_numpy()
+        return pa.table({"block": rows["block"][:1], "words": pa.array([words.tobytes()], pa.binary())})
+
+    words = candidates.mapInArrow(places, "word long, bit long").groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    blocks = words.withColumn("block", F.floor(F.col("word") / _BLOCK)).groupBy("block").applyInArrow(block, "block long, words binary")
     found = np.zeros(1 << _BITS - 6, np.uint64)
-    found[rows.word.to_numpy(np.int64)] = rows.bits.to_numpy(np.int64).view(np.uint64)
+    for row in blocks.collect():
+        found[row.block * _BLOCK:(row.block + 1) * _BLOCK] = np.frombuffer(row.words, np.uint64)
     return found
 
 
