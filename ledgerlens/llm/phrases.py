@@ -3,8 +3,9 @@
 Phrases are found by SON partitioning. The texts of each language are dealt into
 shards that fit a task. A phrase with the wanted number of occurrences must reach
 its proportional part of them in one shard at least, so every shard is mined
-completely with that lower support. All phrases that are frequent somewhere are
-then counted exactly in every shard.
+completely with that lower support. Of the phrases that are frequent somewhere,
+those stay that could reach the support if every other shard fell just short of
+its part. They are then counted exactly in every shard.
 
 A filter of a fixed size tells the second pass which phrases to count. It may let
 others through: they are counted exactly too, and fall short of the support.
@@ -23,7 +24,9 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.frames import saved
 
 #: Bytes of text in a shard.
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 24 << 20
+#: Shards of a language at least, so that a few languages keep many machines busy.
+LEAST_SHARDS = 8
 #: Bits of the filter, as a power of two, and how many of them each phrase sets.
 _BITS, _SET = 27, 3
 #: 64-bit words of the filter that one task puts together.
@@ -127,7 +130,7 @@ def phrase_counts(docs: DataFrame, support: int, longest: int, shard_bytes: int
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text", F.monotonically_increasing_id().alias("row"))
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     sizes = saved(texts.groupBy("lang").agg(F.sum(size).alias("lang_bytes")), "language-sizes")
-    count = F.ceil(F.col("lang_bytes") / shard_bytes)
+    count = F.greatest(F.ceil(F.col("lang_bytes") / shard_bytes), F.lit(LEAST_SHARDS))
     shards = texts.join(sizes, "lang").where("lang_bytes > 0").select(
         "lang", "lang_bytes", F.pmod(F.xxhash64("row"), count).alias("shard"), "text").groupBy("lang", "shard")
 
@@ -135,10 +138,17 @@ def phrase_counts(docs: DataFrame, support: int, longest: int, shard_bytes: int
         words, distinct = read_words(shard["text"])
         own = sum(len((t.as_py() or "").encode()) for t in shard["text"])
         least = -(-support * own // shard["lang_bytes"][0].as_py())
-        found = frequent_phrases(words, _word_hashes(distinct, shard["lang"][0].as_py()), longest, lambda count, _: count >= least)
-        return pa.table({"phrase": np.concatenate([np.zeros(0, np.uint64), *(hashes for *_, hashes in found)]).view(np.int64)})
-
-    candidates = shards.applyInArrow(mine, "phrase long").distinct()
+        found = list(frequent_phrases(words, _word_hashes(distinct, shard["lang"][0].as_py()), longest, lambda count, _: count >= least))
+        # Phrases that are not listed may occur up to one time less than the local support: the row without a phrase says so.
+        phrase = pa.array(np.concatenate([np.zeros(1, np.uint64), *(hashes for *_, hashes in found)]).view(np.int64),
+                          mask=np.arange(1 + sum(len(hashes) for *_, hashes in found)) == 0)
+        return pa.table({"lang": pa.repeat(shard["lang"][0].as_py(), len(phrase)), "phrase": phrase, "above": np.concatenate(
+            [np.array([least - 1]), *(count - (least - 1) for _, _, count, _ in found)])})
+
+    above = saved(shards.applyInArrow(mine, "lang string, phrase long, above long").groupBy("lang", "phrase").agg(
+        F.sum("above").alias("above")), "local-phrases")
+    rest = above.where("phrase IS NULL").select("lang", F.col("above").alias("rest"))
+    candidates = above.where("phrase IS NOT NULL").join(rest, "lang").where(F.col("above") + F.col("rest") >= support).select("phrase")
     wanted = docs.sparkSession.sparkContext.broadcast(_filter_of(candidates))
 
     def count_all(shard: pa.Table) -> pa.Table:
