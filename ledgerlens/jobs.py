@@ -11,8 +11,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlens.plans import checks, costs, daily, estimates, families, fees, periods, quality
+from ledgerlens.plans import alerts, checks, corrections, costs, daily, estimates, families, fees, periods, quality
+from ledgerlens.session import new_folder
+from ledgerlens.sources import files
 from ledgerlens.streaming import incremental
 from ledgerlens.sources.tables import Tables
 
@@ -203,6 +206,11 @@ def fee_rate_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return fees.fee_rate_quantiles(t.settlements, t.txn_fact)
 
 
+def settlement_fee_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return corrections.settlement_fee_corrections(t.settlements, t.txn_fact, fees.prepared_tariffs(t.tariffs))
+
+
 # ---------------------------------------------------------------- data quality
 
 
@@ -320,6 +328,16 @@ def alert_outbox(spark: SparkSession, folder: str) -> DataFrame:
     return daily.alert_outbox(spark, folder, target_day=dt.date(2025, 6, 20))
 
 
+def alert_history(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Counts of every past run, written to the outbox under ``out_root``; a rerun replaces those of its days."""
+    t = Tables(spark, folder)
+    outbox = f"{out_root or new_folder(spark, 'alert-history')}/outbox"
+    rows = alerts.alert_history(t.settlements, t.txn_fact, fees.prepared_tariffs(t.tariffs), t.transacciones, t.objetivos)
+    runs = t.settlements.select(F.to_date("settlement_date").alias("run_date")).distinct()
+    files.write_outbox(files.with_markers(rows, runs, (alerts.FEE_CHECK, alerts.TARGET_CHECK)), outbox)
+    return files.read_outbox(spark, outbox)
+
+
 # ---------------------------------------------------------------- streaming
 
 

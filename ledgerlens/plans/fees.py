@@ -239,9 +239,11 @@ def facts_for(settlements: DataFrame, txn_fact: DataFrame) -> DataFrame:
 
 def settlement_fee_attributes(settlements: DataFrame, txn_fact: DataFrame,
                               amex_brand: str = "AMEX", foreign_issuer: str = "999999-BCO_GENERICO",
-                              merchant_suffix_len: int = 2, prune_facts: bool = False) -> DataFrame:
+                              merchant_suffix_len: int = 2, prune_facts: bool = False,
+                              extra: Sequence[str] = ()) -> DataFrame:
     """Settlement rows with fact attributes, repairs and the tariff join key (left joins, repeats kept).
 
+    ``extra`` names further settlement columns to keep, after the others.
     ``prune_facts`` first narrows the fact table to the transaction ids these
     settlements reach (worth it when ``settlements`` is a small slice).
     """
@@ -270,6 +272,7 @@ def settlement_fee_attributes(settlements: DataFrame, txn_fact: DataFrame,
         F.when(reversal, F.col("mcc_fix")).otherwise(F.col("mcc_code")).alias("mcc_code_corrected"),
         origin.alias("transaction_origin"),
         F.when(reversal & rate_nonzero, F.col("fee_max")).alias("theoretical_fee_lookup"),
+        *extra,
     )
     out = out.withColumn("category", C.category_for_origin("transaction_origin", "product_category"))
     key = C.tariff_key(C.strip_suffix("merchant_id", merchant_suffix_len), "mcc_code_corrected", "card_brand", "category")
@@ -279,7 +282,7 @@ def settlement_fee_attributes(settlements: DataFrame, txn_fact: DataFrame,
         "applied_var_fee", "applied_fixed_fee", "applied_exchange_rate", "card_present_flag",
         "mcc_code_corrected", "transaction_origin", "category", "theoretical_fee_lookup",
     ]
-    return out.select(*cols, key.alias("join_key"))
+    return out.select(*cols, key.alias("join_key"), *extra)
 
 
 # ---------------------------------------------------------------- periods
@@ -410,23 +413,30 @@ def match_tariffs(applied: DataFrame, tariffs: DataFrame, how: str = "inner") ->
     return joined.drop("t_join_key") if how not in ("left_anti", "left_semi") else joined
 
 
+def mismatched(applied: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """Applied groups beside each covering tariff version whose fee is another, with ``fee_comparison`` (false).
+
+    Equality tests treat a missing operand as false, so groups with NULL fees are reported.
+    """
+    flag, fee, lookup = F.col("card_present_flag"), F.col("applied_var_fee"), F.col("theoretical_fee_lookup")
+    base = C.true_or_false(((flag == "Si") & (fee == F.col("theoretical_fee_cp")))
+                           | ((flag == "No") & (fee == F.col("theoretical_fee_cnp"))))
+    by_lookup = C.true_or_false(lookup.isNotNull() & (fee == lookup))
+    return match_tariffs(applied, tariffs).withColumn("fee_comparison", base | by_lookup).where(~F.col("fee_comparison"))
+
+
 def fee_discrepancies(applied: DataFrame, tariffs: DataFrame,
                       suppress: Sequence[str] = ("NO Error 6: MCC 4511 – MD particular",),
                       extra_keys: Sequence[str] = ()) -> DataFrame:
     """Classified and costed fee mismatches (24 detail columns).
 
-    Equality tests treat a missing operand as false, so rows with NULL fees are
-    reported rather than silently dropped. ``suppress`` removes rows whose
-    class is listed.
+    ``suppress`` removes rows whose class is listed.
     """
-    m = match_tariffs(applied, tariffs)
     flag = F.col("card_present_flag")
     fee = F.col("applied_var_fee")
     cp = F.col("theoretical_fee_cp")
     cnp = F.col("theoretical_fee_cnp")
     lookup = F.col("theoretical_fee_lookup")
-    base = C.true_or_false(((flag == "Si") & (fee == cp)) | ((flag == "No") & (fee == cnp)))
-    by_lookup = C.true_or_false(lookup.isNotNull() & (fee == lookup))
     theoretical = F.when(flag == "Si", cp).otherwise(cnp)
     difference = F.when(lookup.isNotNull(), fee - lookup).otherwise(fee - theoretical).cast("decimal(13,6)")
     inst = F.col("is_installment")
@@ -439,8 +449,7 @@ def fee_discrepancies(applied: DataFrame, tariffs: DataFrame,
         .otherwise(F.lit(UNCLASSIFIED))
     )
     out = (
-        m.withColumn("fee_comparison", base | by_lookup)
-        .where(~F.col("fee_comparison"))
+        mismatched(applied, tariffs)
         .select(
             *extra_keys,
             "merchant_id", "mcc_code_corrected", "card_brand", "category", "transaction_origin",

@@ -311,3 +311,24 @@ FEE_AUDIT_CTES_ALL = (
 FEE_AUDIT_REPORT_ALL_MERCHANTS_SQL = FEE_AUDIT_REPORT_SQL.replace(FEE_AUDIT_CTES, FEE_AUDIT_CTES_ALL)
 
 QUERIES["fee_audit_report_all_merchants"] = FEE_AUDIT_REPORT_ALL_MERCHANTS_SQL
+
+SETTLEMENT_FEE_CORRECTIONS_SQL = "WITH " + PREPARED_TARIFFS_CTE + "," + ATTRIBUTES_CTE.replace(
+    "FROM settlements s", "FROM (SELECT *, ROW_NUMBER() OVER () AS row_number FROM (SELECT DISTINCT * FROM settlements)) s").replace(
+    "SELECT transaction_code, settlement_date,", "SELECT row_number, transaction_code, settlement_date,") + """,
+candidates AS (
+  SELECT a.*, COALESCE(theoretical_fee_lookup, CASE WHEN card_present_flag = 'Si' THEN fee_card_present ELSE fee_card_not_present END) AS expected,
+    COALESCE(card_present_flag = 'Si' AND applied_var_fee = fee_card_present, false)
+    OR COALESCE(card_present_flag = 'No' AND applied_var_fee = fee_card_not_present, false)
+    OR COALESCE(applied_var_fee = theoretical_fee_lookup, false) AS is_right
+  FROM attrs a JOIN prep p ON a.join_key = p.join_key AND a.trx_date BETWEEN p.start_date AND p.end_date),
+wrong AS (
+  SELECT row_number, COUNT(DISTINCT expected) AS n_expected_fees, CASE WHEN COUNT(DISTINCT expected) = 1 THEN MAX(expected) END AS expected_fee
+  FROM candidates GROUP BY row_number HAVING NOT bool_or(is_right))
+SELECT transaction_code, settlement_date, trx_date, merchant_id, store_id, transaction_type, gross_amount, commission_amount,
+  applied_var_fee AS applied_fee_var, n_expected_fees, expected_fee,
+  CAST(applied_var_fee - expected_fee AS DECIMAL(13,6)) AS fee_difference,
+  CAST(ROUND(CAST(applied_var_fee - expected_fee AS DECIMAL(13,6)) * gross_amount * 0.0119, 2) AS DECIMAL(38,2)) AS correction_amount
+FROM wrong JOIN (SELECT DISTINCT ON (row_number) * FROM attrs) USING (row_number)
+"""
+
+QUERIES["settlement_fee_corrections"] = SETTLEMENT_FEE_CORRECTIONS_SQL

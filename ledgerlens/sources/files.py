@@ -209,6 +209,12 @@ def outbox_rows(findings: DataFrame, run_date: dt.date, check_name: str, section
     )
 
 
+def with_markers(rows: DataFrame, run_dates: DataFrame, check_names: Sequence[str]) -> DataFrame:
+    """``rows`` and, for every run date and check, one without a section that stands for the run itself."""
+    runs = run_dates.select("run_date", F.explode(F.array(*map(F.lit, check_names))).alias("check_name"))
+    return rows.unionByName(runs, allowMissingColumns=True)
+
+
 def write_outbox(rows: DataFrame, root: str) -> None:
     """Writes outbox rows partitioned by run date and check, replacing only those partitions.
 
