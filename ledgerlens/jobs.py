@@ -1,5 +1,8 @@
 """Runnable jobs: each takes a session and the folder holding the tables and
-returns its result DataFrame (lazy; nothing is collected).
+returns its result DataFrame (nothing is collected).
+
+Jobs with an ``out_root`` also write there what others pick up: exports, tables
+and alert rows. By default that is a new folder in the shared checkpoint folder.
 
 These are the entry points a scheduler calls. Defaults follow the back
 office's standing configuration; every one is an argument of the underlying
@@ -15,9 +18,10 @@ from pyspark.sql import functions as F
 
 from ledgerlens.plans import alerts, checks, corrections, costs, daily, estimates, families, fees, periods, quality
 from ledgerlens.session import new_folder
-from ledgerlens.sources import files
+from ledgerlens.sources import files, tariff_files
 from ledgerlens.streaming import incremental
 from ledgerlens.sources.tables import Tables
+from ledgerlens.sources.workbooks import cells_of, decode_workbooks
 
 
 # ---------------------------------------------------------------- fee audit
@@ -68,12 +72,47 @@ def _tagged_details(spark: SparkSession, folder: str, scope: fees.FeeScope = fee
     return fees.discrepancies_by_period(t.settlements, t.txn_fact, fees.prepared_tariffs(t.tariffs), scope)
 
 
-def fee_audit_report(spark: SparkSession, folder: str) -> DataFrame:
-    return fees.fee_audit_summary_by_period(_tagged_details(spark, folder))
+def _published_details(spark: SparkSession, folder: str, out_root: str | None, scope: fees.FeeScope = fees.FeeScope(),
+                       with_alerts: bool = False) -> DataFrame:
+    t = Tables(spark, folder)
+    return daily.publish_fee_audit(t.settlements, t.txn_fact, fees.prepared_tariffs(t.tariffs), out_root or new_folder(spark, "fee-audit"),
+                                   scope, with_alerts=with_alerts)
+
+
+def fee_audit_report(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """The fee summary; writes both detail exports and the outbox row."""
+    return fees.fee_audit_summary_by_period(_published_details(spark, folder, out_root, with_alerts=True))
+
+
+def fee_audit_report_all_merchants(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    return fees.fee_audit_summary_by_period(_published_details(spark, folder, out_root, fees.ALL_MERCHANTS))
+
+
+def fee_audit_report_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The fee summary of each store of the merchants that are audited by store."""
+    t = Tables(spark, folder)
+    return fees.fee_audit_by_store(t.settlements, t.txn_fact, fees.prepared_tariffs(t.tariffs), fees.FeeScope(merchants=()))
+
+
+def fee_audit_from_tariff_files(spark: SparkSession, folder: str, tariff_folder: str, out_root: str | None = None) -> DataFrame:
+    """The fee audit with the newest CSV file of a tariff store.
+
+    Also writes the tariff rows that cannot take part to the table ``tariff_quarantine``.
+    """
+    t, root = Tables(spark, folder), out_root or new_folder(spark, "fee-audit")
+    tariffs = tariff_files.read_newest(spark, tariff_folder, fees.REQUIRED_TARIFF_COLUMNS)
+    files.replace_table(quality.tariff_row_quarantine(tariffs, tariff_files.FEE_TEXTS), f"{root}/tariff_quarantine")
+    return fees.fee_audit_summary_by_period(daily.publish_fee_audit(t.settlements, t.txn_fact, fees.prepared_tariffs(tariffs), root))
 
 
-def fee_audit_report_all_merchants(spark: SparkSession, folder: str) -> DataFrame:
-    return fees.fee_audit_summary_by_period(_tagged_details(spark, folder, fees.ALL_MERCHANTS))
+def tariff_change_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """What the newest tariff file changes in this month's audit, per merchant."""
+    t = Tables(spark, folder)
+    snapshots = quality.two_newest_snapshots(t.tariffs)
+    none = {name: t.tariffs.limit(0) for name in ("newest", "previous")}
+    prepared = {name: fees.prepare_tariffs(rows) for name, rows in (snapshots or none).items()}
+    applied = fees.applied_fees(t.settlements if snapshots else t.settlements.limit(0), t.txn_fact, "mtd", fees.ALL_MERCHANTS)
+    return fees.tariff_change_impact(applied, prepared)
 
 
 def fee_report_date_range(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,11 +120,12 @@ def fee_report_date_range(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fee_report_formatted(spark: SparkSession, folder: str) -> DataFrame:
-    return fees.format_summary(fee_audit_report(spark, folder))
+    return fees.format_summary(fees.fee_audit_summary_by_period(_tagged_details(spark, folder)))
 
 
-def fee_detail_export(spark: SparkSession, folder: str) -> DataFrame:
-    return fees.detail_for_export(_tagged_details(spark, folder))
+def fee_detail_export(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """The findings of both periods, written as dated CSV files."""
+    return fees.detail_for_export(_published_details(spark, folder, out_root))
 
 
 # ---------------------------------------------------------------- costs
@@ -104,7 +144,12 @@ def checkin_cost_daily(spark: SparkSession, folder: str) -> DataFrame:
     return costs.checkin_cost_daily(Tables(spark, folder).costos_checkin)
 
 
-def cost_consolidation(spark: SparkSession, folder: str) -> DataFrame:
+def cost_consolidation(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """The consolidated cost table, which replaces the published one."""
+    return daily.save(_consolidated(spark, folder), f"{out_root or new_folder(spark, 'costs')}/consolidated_costs")
+
+
+def _consolidated(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return costs.cost_consolidation(t.liquidaciones, t.costos_marcas, t.costos_rechazadas, t.costos_checkin)
 
@@ -115,30 +160,57 @@ def _feeds(t: Tables) -> dict[str, DataFrame]:
 
 def reconciliation_control_totals(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return costs.reconciliation_control_totals(cost_consolidation(spark, folder), _feeds(t))
+    return costs.reconciliation_control_totals(_consolidated(spark, folder), _feeds(t))
 
 
-def source_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    return costs.source_reconciliation(reconciliation_control_totals(spark, folder))
+def source_reconciliation(spark: SparkSession, folder: str, out_root: str | None = None, run_date: dt.date | None = None) -> DataFrame:
+    """Months and sources that disagree, with their number in the outbox."""
+    return daily.save_findings(costs.source_reconciliation(reconciliation_control_totals(spark, folder)),
+                               out_root or new_folder(spark, "checks"), run_date or dt.date.today(), "source_reconciliation")
+
+
+def published_cost_reconciliation(spark: SparkSession, folder: str, cost_root: str, as_of: dt.datetime, out_root: str | None = None) -> DataFrame:
+    """Months and sources where the cost table published under ``cost_root``, as it stood at ``as_of``, disagrees with the feeds."""
+    totals = costs.reconciliation_control_totals(files.read_as_of(spark, cost_root, as_of), _feeds(Tables(spark, folder)))
+    return daily.save_findings(costs.source_reconciliation(totals), out_root or new_folder(spark, "checks"), as_of.date(),
+                               "published_cost_reconciliation")
 
 
 # ---------------------------------------------------------------- checks
 
 
-def invalid_targets(spark: SparkSession, folder: str) -> DataFrame:
+def invalid_targets(spark: SparkSession, folder: str, out_root: str | None = None, as_of: dt.date = dt.date(2025, 6, 20)) -> DataFrame:
+    """Merchant days without a usable target in the month of ``as_of`` up to it, with their numbers in the outbox."""
     t = Tables(spark, folder)
-    return checks.invalid_targets(t.transacciones, t.objetivos)
+    return daily.save_findings(checks.invalid_targets(t.transacciones, t.objetivos, as_of.year, as_of.month, as_of),
+                               out_root or new_folder(spark, "checks"), as_of, "invalid_targets", "section")
 
 
-def misclassified_merchants(spark: SparkSession, folder: str) -> DataFrame:
+def misclassified_merchants(spark: SparkSession, folder: str, out_root: str | None = None, run_date: dt.date | None = None) -> DataFrame:
+    """Listed merchants of another class than expected, with their number in the outbox."""
     t = Tables(spark, folder)
-    return checks.misclassified_merchants(t.segmentacion, t.lista_comercios)
+    return daily.save_findings(checks.misclassified_merchants(t.segmentacion, t.lista_comercios),
+                               out_root or new_folder(spark, "checks"), run_date or dt.date.today(), "misclassified_merchants")
 
 
 def period_column_audit(spark: SparkSession, folder: str) -> DataFrame:
     return periods.audit_period_columns(Tables(spark, folder).export_cells)
 
 
+def workbook_folder_audit(spark: SparkSession, workbooks: DataFrame, week: int, out_root: str | None = None) -> DataFrame:
+    """Which of the ``workbooks`` (path, content) have period columns with wrong weeks, one row each.
+
+    The verdict on every column goes to the table ``period_columns``, and
+    unreadable workbooks with what is wrong with them to ``unreadable_workbooks``.
+    """
+    root = out_root or new_folder(spark, "workbooks")
+    decoded = daily.save(decode_workbooks(workbooks), f"{root}/cells")
+    found = decoded.where("column_name IS NULL").select("export_id", "problem")
+    files.replace_table(found.where("problem IS NOT NULL"), f"{root}/unreadable_workbooks")
+    columns = daily.save(periods.audit_period_columns(cells_of(decoded), week), f"{root}/period_columns")
+    return periods.workbook_verdicts(found, columns)
+
+
 def export_failure_summary(spark: SparkSession, folder: str) -> DataFrame:
     return periods.export_failure_summary(period_column_audit(spark, folder))
 
@@ -214,8 +286,9 @@ def settlement_fee_corrections(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- data quality
 
 
-def tariff_row_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.tariff_row_quarantine(Tables(spark, folder).tariffs)
+def tariff_row_quarantine(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Tariff rows that cannot take part in matching, published for the owners of the tariffs."""
+    return daily.save(quality.tariff_row_quarantine(Tables(spark, folder).tariffs), f"{out_root or new_folder(spark, 'tariffs')}/tariff_quarantine")
 
 
 def overlapping_tariff_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -294,20 +367,20 @@ def transaction_families(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cost_by_billing_week(spark: SparkSession, folder: str) -> DataFrame:
-    return costs.cost_by_billing_week(cost_consolidation(spark, folder))
+    return costs.cost_by_billing_week(_consolidated(spark, folder))
 
 
 def cost_monthly_by_brand(spark: SparkSession, folder: str) -> DataFrame:
-    return costs.cost_monthly_by_brand(cost_consolidation(spark, folder))
+    return costs.cost_monthly_by_brand(_consolidated(spark, folder))
 
 
 def scheme_cost_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return costs.scheme_cost_rate(cost_consolidation(spark, folder))
+    return costs.scheme_cost_rate(_consolidated(spark, folder))
 
 
 def reconciliation_by_day(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return costs.reconciliation_by_day(cost_consolidation(spark, folder), _feeds(t))
+    return costs.reconciliation_by_day(_consolidated(spark, folder), _feeds(t))
 
 
 def cost_consolidation_history(spark: SparkSession, folder: str,
@@ -324,8 +397,12 @@ def weekly_invoice_revisions(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- daily run
 
 
-def alert_outbox(spark: SparkSession, folder: str) -> DataFrame:
-    return daily.alert_outbox(spark, folder, target_day=dt.date(2025, 6, 20))
+def alert_outbox(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """One run's alert rows as the outbox holds them; a rerun of the date replaces them."""
+    root = out_root or new_folder(spark, "alerts")
+    rows = daily.save(daily.alert_outbox(spark, folder, target_day=dt.date(2025, 6, 20)), f"{root}/alerts")
+    files.write_outbox(files.with_markers(rows, rows.select("run_date").distinct(), daily.CHECKS), f"{root}/outbox")
+    return files.read_outbox(spark, f"{root}/outbox")
 
 
 def alert_history(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
@@ -370,7 +447,7 @@ def target_imputation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_cost_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return estimates.daily_cost_forecast(cost_consolidation(spark, folder))
+    return estimates.daily_cost_forecast(_consolidated(spark, folder))
 
 
 def settlement_fee_anomalies(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,19 +20,22 @@ from ledgerlens.sources import files
 from ledgerlens.sources.tables import Tables
 
 FEE_CHECK = "fee_validation"
+CHECKS = (FEE_CHECK, "source_reconciliation", "invalid_targets", "misclassified_merchants")
 #: Run log entry written when all steps of a run are done.
 _FINISHED = "finished"
 
 
 def check_outboxes(spark: SparkSession, folder: str, run_date: dt.date | None = None,
                    as_of: dt.date | None = None, target_day: dt.date | None = None,
-                   cost_table: DataFrame | None = None) -> dict[str, Callable[[], DataFrame]]:
+                   cost_table: DataFrame | None = None,
+                   fee_details: DataFrame | None = None) -> dict[str, Callable[[], DataFrame]]:
     """Outbox rows per check, as lazily built DataFrames keyed by check name.
 
     ``as_of`` is the audited settlement day, by default the last one up to
     ``run_date``. Targets are checked from the first of the month to
     ``target_day``, by default the run date. ``cost_table`` is the published
-    cost table to reconcile; without one it is built from the feeds.
+    cost table to reconcile and ``fee_details`` the saved fee findings;
+    without them both are worked out from the feeds.
     """
     t = Tables(spark, folder)
     as_of = as_of or fees.last_settlement_day(t.settlements, run_date)
@@ -40,10 +43,9 @@ def check_outboxes(spark: SparkSession, folder: str, run_date: dt.date | None =
     target_day = target_day or run_date
 
     def fee_rows() -> DataFrame:
-        tariffs = fees.prepared_tariffs(t.tariffs)
-        day, mtd = fees.discrepancies_day_and_mtd(t.settlements, t.txn_fact, tariffs, as_of=as_of)
-        both = day.select(F.lit("day").alias("section")).unionByName(mtd.select(F.lit("mtd").alias("section")))
-        return files.outbox_rows(both, run_date, FEE_CHECK, "section", always_sections=("day", "mtd"))
+        details = fee_details if fee_details is not None else fees.discrepancies_by_period(
+            t.settlements, t.txn_fact, fees.prepared_tariffs(t.tariffs), as_of=as_of)
+        return fee_alerts(details, run_date)
 
     def reconciliation_rows() -> DataFrame:
         consolidated = cost_table if cost_table is not None else costs.cost_consolidation(
@@ -79,19 +81,46 @@ def alert_outbox(spark: SparkSession, folder: str, run_date: dt.date | None = No
     return out
 
 
-def export_fee_details(spark: SparkSession, folder: str, export_dir: str, run_date: dt.date | None = None,
-                       all_merchants: bool = False, as_of: dt.date | None = None) -> dict[str, str]:
-    """Writes the day and month-to-date detail CSVs; every merchant's audit is tagged '_todos'."""
-    t = Tables(spark, folder)
-    as_of = as_of or fees.last_settlement_day(t.settlements, run_date)
-    run_date = run_date or as_of
-    scope = fees.ALL_MERCHANTS if all_merchants else fees.FeeScope()
-    tag = "_todos" if all_merchants else ""
-    day, mtd = fees.discrepancies_day_and_mtd(t.settlements, t.txn_fact, fees.prepared_tariffs(t.tariffs), scope, as_of)
-    return {
-        "day_csv": files.write_detail_csv(day, export_dir, files.detail_file_name("diario", run_date, scope_tag=tag)),
-        "mtd_csv": files.write_detail_csv(mtd, export_dir, files.detail_file_name("MTD", run_date, scope_tag=tag)),
-    }
+def fee_alerts(details: DataFrame, run_date: dt.date) -> DataFrame:
+    """Outbox rows of the fee check; both periods appear even without findings."""
+    return files.outbox_rows(details, run_date, FEE_CHECK, "period", always_sections=("day", "mtd"))
+
+
+def save(df: DataFrame, root: str) -> DataFrame:
+    """Publishes ``df`` as the table at ``root`` and returns what was published."""
+    return df.sparkSession.read.schema(df.schema).parquet(files.replace_table(df, root))
+
+
+def save_findings(findings: DataFrame, out_root: str, run_date: dt.date, check_name: str, section: str | None = None) -> DataFrame:
+    """Publishes a check's findings and writes their numbers to the outbox, replacing those of an earlier run of that date."""
+    saved = save(findings, f"{out_root}/{check_name}")
+    run = findings.sparkSession.createDataFrame([(run_date,)], "run_date date")
+    files.write_outbox(files.with_markers(files.outbox_rows(saved, run_date, check_name, section), run, (check_name,)), f"{out_root}/outbox")
+    return saved
+
+
+def export_fee_details(details: DataFrame, out_root: str, run_date: dt.date, tag: str = "") -> dict[str, str]:
+    """Writes the findings of each period as a dated CSV into a folder of this run; ``tag`` marks another scope."""
+    folder = f"{out_root}/exports/{run_date:%Y%m%d}-{dt.datetime.now():%H%M%S%f}"
+    return {name: files.write_detail_csv(details.where(F.col("period") == period).drop("period"), folder,
+                                         files.detail_file_name(label, run_date, scope_tag=tag))
+            for name, period, label in (("day_csv", "day", "diario"), ("mtd_csv", "mtd", "MTD"))}
+
+
+def publish_fee_audit(settlements: DataFrame, txn_fact: DataFrame, tariffs_prepared: DataFrame, out_root: str,
+                      scope: fees.FeeScope = fees.FeeScope(), as_of: dt.date | None = None, with_alerts: bool = True) -> DataFrame:
+    """Audits the fees once; saves the findings, exports them, writes the outbox rows and returns the findings.
+
+    The run date is the audited day, by default the last settlement day.
+    Audits of every merchant mark their exports with ``_todos``.
+    """
+    as_of = as_of or fees.last_settlement_day(settlements)
+    details = save(fees.discrepancies_by_period(settlements, txn_fact, tariffs_prepared, scope, as_of), f"{out_root}/fee_details")
+    if as_of is not None:
+        export_fee_details(details, out_root, as_of, "_todos" if scope.all_merchants else "")
+        if with_alerts:
+            files.write_outbox(fee_alerts(details, as_of), f"{out_root}/outbox")
+    return details
 
 
 def run_daily(spark: SparkSession, folder: str, out_root: str, run_date: dt.date | None = None) -> dict[str, str]:
@@ -124,9 +153,11 @@ def run_daily(spark: SparkSession, folder: str, out_root: str, run_date: dt.date
         spark.createDataFrame([(run_date, check, dt.datetime.now())],
                               "run_date date, check_name string, finished_at timestamp").write.mode("append").parquet(log_root)
 
+    details = None
     if "fee_exports" not in done:
-        export_dir = f"{root}/exports/{run_date:%Y%m%d}-{dt.datetime.now():%H%M%S%f}"
-        written.update(export_fee_details(spark, folder, export_dir, run_date, as_of=as_of))
+        details = save(fees.discrepancies_by_period(t.settlements, t.txn_fact, fees.prepared_tariffs(t.tariffs), as_of=as_of),
+                       f"{root}/fee_details")
+        written.update(export_fee_details(details, root, run_date))
         mark("fee_exports")
     if "tariff_quarantine" not in done:
         written["tariff_quarantine"] = files.replace_table(quality.tariff_row_quarantine(t.tariffs),
@@ -137,7 +168,7 @@ def run_daily(spark: SparkSession, folder: str, out_root: str, run_date: dt.date
         written["consolidated"] = files.replace_table(consolidated, f"{root}/consolidated_costs")
         mark("cost_refresh")
     cost_table = files.read_current(spark, f"{root}/consolidated_costs")
-    for check, build in check_outboxes(spark, folder, run_date, as_of, cost_table=cost_table).items():
+    for check, build in check_outboxes(spark, folder, run_date, as_of, cost_table=cost_table, fee_details=details).items():
         if check in done:
             continue
         nothing = spark.createDataFrame([(run_date, check, None, None)],

@@ -348,7 +348,7 @@ def applied_fees(settlements: DataFrame, txn_fact: DataFrame, period: str = "day
 
 
 def applied_fees_day_and_mtd(settlements: DataFrame, txn_fact: DataFrame, scope: FeeScope = FeeScope(),
-                             as_of: dt.date | None = None) -> DataFrame:
+                             as_of: dt.date | None = None, extra_keys: Sequence[str] = ()) -> DataFrame:
     """Both periods' audit-grain groups from one scan, one fact join and one aggregation.
 
     Month-to-date rows are tagged ``period='mtd'``; rows settled on the last
@@ -358,14 +358,14 @@ def applied_fees_day_and_mtd(settlements: DataFrame, txn_fact: DataFrame, scope:
     if as_of is None:
         as_of = last_settlement_day(settlements)
     if as_of is None:
-        return _empty_applied(settlements, txn_fact).withColumn("period", F.lit(None).cast("string"))
+        return _empty_applied(settlements, txn_fact).withColumns({k: F.lit(None).cast("string") for k in ("period", *extra_keys)})
     lo, hi = period_bounds(as_of, "mtd")
     picked = _in_period(settlements, lo, hi).where(scope.predicate(F.col("merchant_id"), F.col("store_id")))
     attrs = settlement_fee_attributes(picked, txn_fact, prune_facts=True)
     day_start = C.ntz_literal(as_of)
     periods = F.when(F.col("settlement_date") >= day_start, F.array(F.lit("day"), F.lit("mtd"))).otherwise(
         F.array(F.lit("mtd")))
-    return aggregate_fee_grain(attrs.withColumn("period", F.explode(periods)), extra_keys=("period",))
+    return aggregate_fee_grain(attrs.withColumn("period", F.explode(periods)), extra_keys=("period", *extra_keys))
 
 
 def discrepancies_by_period(settlements: DataFrame, txn_fact: DataFrame, tariffs_prepared: DataFrame,
@@ -413,16 +413,27 @@ def match_tariffs(applied: DataFrame, tariffs: DataFrame, how: str = "inner") ->
     return joined.drop("t_join_key") if how not in ("left_anti", "left_semi") else joined
 
 
-def mismatched(applied: DataFrame, tariffs: DataFrame) -> DataFrame:
-    """Applied groups beside each covering tariff version whose fee is another, with ``fee_comparison`` (false).
-
-    Equality tests treat a missing operand as false, so groups with NULL fees are reported.
-    """
+def fee_is_right() -> Column:
+    """Whether a matched group was charged the contracted fee or its transaction's own; missing operands count as false."""
     flag, fee, lookup = F.col("card_present_flag"), F.col("applied_var_fee"), F.col("theoretical_fee_lookup")
-    base = C.true_or_false(((flag == "Si") & (fee == F.col("theoretical_fee_cp")))
-                           | ((flag == "No") & (fee == F.col("theoretical_fee_cnp"))))
-    by_lookup = C.true_or_false(lookup.isNotNull() & (fee == lookup))
-    return match_tariffs(applied, tariffs).withColumn("fee_comparison", base | by_lookup).where(~F.col("fee_comparison"))
+    contracted = ((flag == "Si") & (fee == F.col("theoretical_fee_cp"))) | ((flag == "No") & (fee == F.col("theoretical_fee_cnp")))
+    return C.true_or_false(contracted) | C.true_or_false(fee == lookup)
+
+
+def theoretical_fee() -> Column:
+    """The contracted fee of a matched group by card presence."""
+    return F.when(F.col("card_present_flag") == "Si", F.col("theoretical_fee_cp")).otherwise(F.col("theoretical_fee_cnp"))
+
+
+def fee_gap() -> Column:
+    """How far the fee charged lies above the one due, in percentage points."""
+    due = F.when(F.col("theoretical_fee_lookup").isNotNull(), F.col("applied_var_fee") - F.col("theoretical_fee_lookup"))
+    return due.otherwise(F.col("applied_var_fee") - theoretical_fee()).cast("decimal(13,6)")
+
+
+def mismatched(applied: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """Applied groups beside each covering tariff version whose fee is another, with ``fee_comparison`` (false)."""
+    return match_tariffs(applied, tariffs).withColumn("fee_comparison", fee_is_right()).where(~F.col("fee_comparison"))
 
 
 def fee_discrepancies(applied: DataFrame, tariffs: DataFrame,
@@ -432,14 +443,7 @@ def fee_discrepancies(applied: DataFrame, tariffs: DataFrame,
 
     ``suppress`` removes rows whose class is listed.
     """
-    flag = F.col("card_present_flag")
-    fee = F.col("applied_var_fee")
-    cp = F.col("theoretical_fee_cp")
-    cnp = F.col("theoretical_fee_cnp")
-    lookup = F.col("theoretical_fee_lookup")
-    theoretical = F.when(flag == "Si", cp).otherwise(cnp)
-    difference = F.when(lookup.isNotNull(), fee - lookup).otherwise(fee - theoretical).cast("decimal(13,6)")
-    inst = F.col("is_installment")
+    fee, inst = F.col("applied_var_fee"), F.col("is_installment")
     classification = (
         F.when(F.col("mcc_code_corrected") == "0", F.lit(ERROR_MCC_ZERO))
         .when((fee == 0) & (inst == 0), F.lit(ERROR_ZERO_NO_INSTALLMENTS))
@@ -458,9 +462,9 @@ def fee_discrepancies(applied: DataFrame, tariffs: DataFrame,
             F.col("applied_var_fee").alias("applied_fee_var"),
             F.col("applied_fixed_fee").alias("applied_fee_fixed"),
             "theoretical_fee_cp", "theoretical_fee_cnp", "theoretical_fee_lookup", "fee_comparison",
-            difference.alias("fee_difference"),
-            theoretical.cast("decimal(9,6)").alias("theoretical_fee"),
-            money_error(difference, F.col("sales_volume")).alias("quantified_error"),
+            fee_gap().alias("fee_difference"),
+            theoretical_fee().cast("decimal(9,6)").alias("theoretical_fee"),
+            money_error(fee_gap(), F.col("sales_volume")).alias("quantified_error"),
             classification.alias("error_classification"),
         )
     )
@@ -484,14 +488,16 @@ def discrepancies_for_period(settlements: DataFrame, txn_fact: DataFrame, tariff
 # ---------------------------------------------------------------- report
 
 
-SUMMARY_MEASURES = (
-    "affected_transactions",
-    "affected_transactions_MTD",
-    "affected_sales",
-    "affected_sales_MTD",
-    "total_quantified_error",
-    "total_quantified_error_MTD",
-)
+# Summary column: (summed detail column, period, type).
+_SUMMED = {
+    "affected_transactions": ("trx_count", "day", "bigint"),
+    "affected_transactions_MTD": ("trx_count", "mtd", "bigint"),
+    "affected_sales": ("sales_volume", "day", "decimal(38,2)"),
+    "affected_sales_MTD": ("sales_volume", "mtd", "decimal(38,2)"),
+    "total_quantified_error": ("quantified_error", "day", "decimal(38,10)"),
+    "total_quantified_error_MTD": ("quantified_error", "mtd", "decimal(38,10)"),
+}
+SUMMARY_MEASURES = tuple(_SUMMED)
 
 
 def fee_audit_summary(day_detail: DataFrame, mtd_detail: DataFrame) -> DataFrame:
@@ -509,14 +515,7 @@ def fee_audit_summary_by_period(detail: DataFrame) -> DataFrame:
     labels) plus the total reaches the numbering window.
     """
     spark = detail.sparkSession
-    measures = [
-        ("affected_transactions", "trx_count", "day", "bigint"),
-        ("affected_transactions_MTD", "trx_count", "mtd", "bigint"),
-        ("affected_sales", "sales_volume", "day", "decimal(38,2)"),
-        ("affected_sales_MTD", "sales_volume", "mtd", "decimal(38,2)"),
-        ("total_quantified_error", "quantified_error", "day", "decimal(38,10)"),
-        ("total_quantified_error_MTD", "quantified_error", "mtd", "decimal(38,10)"),
-    ]
+    measures = [(name, *rest) for name, rest in _SUMMED.items()]
     rolled = detail.rollup("error_classification").agg(
         F.grouping("error_classification").alias("_is_total"),
         *[F.sum(F.when(F.col("period") == p, F.col(src))).alias(name) for name, src, p, _ in measures],
@@ -538,6 +537,30 @@ def fee_audit_summary_by_period(detail: DataFrame) -> DataFrame:
     return ordered.select("position", "error_classification", *SUMMARY_MEASURES)
 
 
+def fee_audit_by_store(settlements: DataFrame, txn_fact: DataFrame, tariffs_prepared: DataFrame, scope: FeeScope,
+                       as_of: dt.date | None = None) -> DataFrame:
+    """The fee summary of each store in ``scope``, with a total row for every store that settled month to date.
+
+    ``scope`` names its stores one by one, so the result has a few rows for
+    each of them. A transaction found in two stores counts in both.
+    """
+    as_of = as_of or last_settlement_day(settlements)
+    applied = applied_fees_day_and_mtd(settlements, txn_fact, scope, as_of, ("store_id",))
+    detail = fee_discrepancies(applied, tariffs_prepared, extra_keys=("period", "store_id"))
+    sums = [F.sum(F.when(F.col("period") == period, F.col(source))).alias(name) for name, (source, period, _) in _SUMMED.items()]
+    keys = ["merchant_id", "store_id"]
+    classes = detail.groupBy(*keys, "error_classification").agg(*sums)
+    stores = settlements if as_of is None else _in_period(settlements, *period_bounds(as_of, "mtd"))
+    stores = stores.where(scope.predicate(F.col("merchant_id"), F.col("store_id"))).select(*keys).distinct()
+    totals = classes.drop("error_classification").unionByName(stores, allowMissingColumns=True).groupBy(*keys).agg(
+        *[F.sum(name).alias(name) for name in _SUMMED]).withColumn("error_classification", F.lit(GRAND_TOTAL_LABEL))
+    rows = classes.unionByName(totals).select(*keys, "error_classification", *[
+        F.coalesce(name, F.lit(0)).cast(kind).alias(name) for name, (_, _, kind) in _SUMMED.items()])
+    order = [F.col("store_id"), F.col("error_classification") == GRAND_TOTAL_LABEL, F.col("total_quantified_error").desc(),
+             F.col("error_classification")]
+    return number_bounded_rows(rows, order).select("position", *rows.columns)
+
+
 def fee_report_date_range(day_detail: DataFrame, mtd_detail: DataFrame) -> DataFrame:
     """Covered transaction dates: MTD min/max, else the day's max for both, else NULL."""
     tagged = mtd_detail.withColumn("period", F.lit("mtd")).unionByName(day_detail.withColumn("period", F.lit("day")))
@@ -705,6 +728,33 @@ def tariff_coverage_by_merchant(applied: DataFrame, tariffs_prepared: DataFrame)
     return per.withColumn("coverage_share", share)
 
 
+def tariff_change_impact(applied: DataFrame, tariffs_by_snapshot: Mapping[str, DataFrame]) -> DataFrame:
+    """Per merchant the findings, money error and uncovered groups under the ``previous`` and the ``newest`` tariffs.
+
+    One join prices every group against both, as their rows carry the snapshot in the key.
+    """
+    names = ("previous", "newest")
+    tariffs = None
+    for name in names:
+        rows = tariffs_by_snapshot[name].select(
+            F.lit(name).alias("of"), F.col("join_key").alias("key"), "start_date", "end_date",
+            F.col("fee_card_present").alias("theoretical_fee_cp"), F.col("fee_card_not_present").alias("theoretical_fee_cnp"))
+        tariffs = rows if tariffs is None else tariffs.unionByName(rows)
+    groups = applied.withColumn("snapshot", F.explode(F.array(*map(F.lit, names))))
+    priced = groups.join(tariffs, (F.col("snapshot") == F.col("of")) & (F.col("join_key") == F.col("key"))
+                         & (F.col("start_date") <= F.col("trx_date")) & (F.col("trx_date") <= F.col("end_date")), "left")
+    covered, finding = F.col("of").isNotNull(), F.col("of").isNotNull() & ~fee_is_right()
+    error = F.when(finding, money_error(fee_gap(), F.col("sales_volume")))
+    on = {name: F.col("snapshot") == name for name in names}
+    sums = priced.groupBy("merchant_id").agg(
+        *[F.count_if(on[n] & finding).alias(f"findings_{n}") for n in names],
+        *[F.coalesce(F.sum(F.when(on[n], error)), F.lit(0)).cast("decimal(38,10)").alias(f"error_{n}") for n in names],
+        *[F.count_if(on[n] & ~covered).alias(f"uncovered_{n}") for n in names])
+    change = (F.col("error_newest") - F.col("error_previous")).cast("decimal(38,10)").alias("error_change")
+    return sums.select("merchant_id", "findings_previous", "findings_newest", "error_previous", "error_newest", change,
+                       "uncovered_previous", "uncovered_newest")
+
+
 def merchant_error_streaks(history: DataFrame) -> DataFrame:
     """Longest run of consecutive error days per merchant (earliest among equals).
 

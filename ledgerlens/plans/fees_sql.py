@@ -332,3 +332,61 @@ FROM wrong JOIN (SELECT DISTINCT ON (row_number) * FROM attrs) USING (row_number
 """
 
 QUERIES["settlement_fee_corrections"] = SETTLEMENT_FEE_CORRECTIONS_SQL
+
+STORE_PREDICATE = "merchant_id = '99573210-6' AND store_id IN ('100001', '100002', '100003')"
+
+
+def _by_store(cte: str) -> str:
+    return cte.replace("merchant_id, trx_date", "merchant_id, store_id, trx_date").replace("SELECT merchant_id, mcc_code", "SELECT merchant_id, store_id, mcc_code")
+
+
+FEE_AUDIT_REPORT_BY_STORE_SQL = (
+    "WITH " + PREPARED_TARIFFS_CTE + "," + ATTRIBUTES_CTE + ","
+    + _by_store(_applied_cte("applied_day", DAY_FILTER, STORE_PREDICATE)) + "," + _by_store(_applied_cte("applied_mtd", MTD_FILTER, STORE_PREDICATE)) + ","
+    + _by_store(_discrepancy_cte("disc_day", "applied_day")) + "," + _by_store(_discrepancy_cte("disc_mtd", "applied_mtd")) + """,
+rows AS (
+  SELECT merchant_id, store_id, error_classification, trx_count AS t, 0 AS tm, sales_volume AS s, 0 AS sm, quantified_error AS e, 0 AS em FROM disc_day
+  UNION ALL SELECT merchant_id, store_id, error_classification, 0, trx_count, 0, sales_volume, 0, quantified_error FROM disc_mtd),
+labelled AS (
+  SELECT * FROM rows UNION ALL SELECT * REPLACE ('TOTAL GENERAL' AS error_classification) FROM rows
+  UNION ALL SELECT DISTINCT merchant_id, store_id, 'TOTAL GENERAL', 0, 0, 0, 0, 0, 0 FROM applied_mtd),
+summed AS (
+  SELECT merchant_id, store_id, error_classification, SUM(t)::BIGINT AS affected_transactions, SUM(tm)::BIGINT AS affected_transactions_MTD,
+    COALESCE(SUM(s), 0)::DECIMAL(38,2) AS affected_sales, COALESCE(SUM(sm), 0)::DECIMAL(38,2) AS affected_sales_MTD,
+    COALESCE(SUM(e), 0)::DECIMAL(38,10) AS total_quantified_error, COALESCE(SUM(em), 0)::DECIMAL(38,10) AS total_quantified_error_MTD
+  FROM labelled GROUP BY ALL)
+SELECT ROW_NUMBER() OVER (ORDER BY store_id, error_classification = 'TOTAL GENERAL', total_quantified_error DESC, error_classification)::INTEGER AS position, *
+FROM summed
+""")
+
+_NEWEST_TWO = """
+ranked AS (
+  SELECT source_file, ROW_NUMBER() OVER (ORDER BY MAX(file_modified) DESC, source_file) AS place
+  FROM tariffs WHERE lower(source_file) LIKE '%.csv' GROUP BY source_file)
+"""
+
+
+def _impact_of(side: str, place: int) -> str:
+    prepared = PREPARED_TARIFFS_CTE.removeprefix(LATEST_SNAPSHOT_CTE).replace("prep AS", f"prep_{side} AS").replace(
+        "JOIN snap s", f"JOIN (SELECT * FROM ranked WHERE place = {place}) s")
+    return prepared + "," + _discrepancy_cte(side, "applied").replace("JOIN prep p", f"JOIN prep_{side} p")
+
+
+TARIFF_CHANGE_IMPACT_SQL = "WITH " + ATTRIBUTES_CTE + "," + _applied_cte("applied", MTD_FILTER, ALL_SCOPE) + "," + _NEWEST_TWO + _impact_of(
+    "newest", 1) + _impact_of("previous", 2) + """,
+sides AS (
+  SELECT merchant_id, 0 AS fp, 1 AS fn, 0 AS ep, quantified_error AS en, 0 AS up, 0 AS un FROM newest
+  UNION ALL SELECT merchant_id, 1, 0, quantified_error, 0, 0, 0 FROM previous
+  UNION ALL SELECT merchant_id, 0, 0, 0, 0,
+    CAST(NOT EXISTS (SELECT 1 FROM prep_previous p WHERE p.join_key = a.join_key AND a.trx_date BETWEEN p.start_date AND p.end_date) AS INTEGER),
+    CAST(NOT EXISTS (SELECT 1 FROM prep_newest p WHERE p.join_key = a.join_key AND a.trx_date BETWEEN p.start_date AND p.end_date) AS INTEGER)
+  FROM applied a)
+SELECT merchant_id, SUM(fp)::BIGINT AS findings_previous, SUM(fn)::BIGINT AS findings_newest,
+  COALESCE(SUM(ep), 0)::DECIMAL(38,10) AS error_previous, COALESCE(SUM(en), 0)::DECIMAL(38,10) AS error_newest,
+  (COALESCE(SUM(en), 0) - COALESCE(SUM(ep), 0))::DECIMAL(38,10) AS error_change,
+  SUM(up)::BIGINT AS uncovered_previous, SUM(un)::BIGINT AS uncovered_newest
+FROM sides WHERE (SELECT COUNT(*) FROM ranked) > 1 GROUP BY merchant_id
+"""
+
+QUERIES["fee_audit_report_by_store"] = FEE_AUDIT_REPORT_BY_STORE_SQL
+QUERIES["tariff_change_impact"] = TARIFF_CHANGE_IMPACT_SQL

@@ -94,3 +94,18 @@ def export_failure_summary(audit: DataFrame) -> DataFrame:
         F.count_if(F.col("week_ok").isNull()).alias("n_week_unknown"),
         F.count_distinct(F.when(failing, F.col("export_id"))).alias("n_exports_failing"),
     )
+
+
+def workbook_verdicts(workbooks: DataFrame, audit: DataFrame) -> DataFrame:
+    """One row per workbook (export_id, problem): its checks and failures; unreadable ones have NULLs, as nothing is known."""
+    counts = audit.groupBy("export_id").agg(
+        F.count(F.lit(1)).alias("n_checks"),
+        F.count_if(~F.col("count_ok")).alias("n_count_fail"),
+        F.count_if(~F.col("week_ok")).alias("n_week_fail"),
+        F.count_if(F.col("week_ok").isNull()).alias("n_week_unknown"),
+    )
+    names = ("n_checks", "n_count_fail", "n_week_fail", "n_week_unknown")
+    readable = F.col("problem").isNull()
+    return workbooks.join(counts, "export_id", "left").select(
+        "export_id", *[F.when(readable, F.coalesce(n, F.lit(0))).alias(n) for n in names]).withColumn(
+        "passed", (F.col("n_count_fail") == 0) & (F.col("n_week_fail") == 0))

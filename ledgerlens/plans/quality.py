@@ -6,6 +6,7 @@ segmentation gaps. Each returns the offending keys; empty means healthy.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,8 +43,8 @@ def _snapshot_paths(tariffs: DataFrame, n: int, suffix: str = ".csv") -> list[st
     return [r["source_file"] for r in candidates.collect()]
 
 
-def tariff_row_quarantine(tariffs: DataFrame) -> DataFrame:
-    """Rows of the newest snapshot that cannot be matched, with the first failing reason."""
+def tariff_row_quarantine(tariffs: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Rows of the newest snapshot that cannot be matched, with the first failing reason and the ``extra`` columns."""
     require_columns(tariffs, REQUIRED_TARIFF_COLUMNS)
     paths = _snapshot_paths(tariffs, 1)
     if not paths:
@@ -66,7 +67,7 @@ def tariff_row_quarantine(tariffs: DataFrame) -> DataFrame:
     )
     return prepared.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
         "merchant_identifier", "mcc_code", "card_brand", "product_category", "start_date_text", "end_date_text",
-        "fee_card_present", "fee_card_not_present", "reason",
+        "fee_card_present", "fee_card_not_present", "reason", *extra,
     )
 
 
@@ -116,6 +117,12 @@ def overlapping_tariff_versions(prepared: DataFrame) -> DataFrame:
     )
 
 
+def two_newest_snapshots(tariffs: DataFrame) -> dict[str, DataFrame] | None:
+    """Rows of the ``newest`` and the ``previous`` CSV snapshot; None if there are fewer than two."""
+    paths = _snapshot_paths(tariffs, 2)
+    return {name: tariffs.where(F.col("source_file") == path) for name, path in zip(("newest", "previous"), paths)} if len(paths) == 2 else None
+
+
 def tariff_snapshot_diff(tariffs: DataFrame) -> DataFrame:
     """Lines whose occurrence count differs between the previous and the newest snapshot."""
     paths = _snapshot_paths(tariffs, 2)

@@ -7,9 +7,7 @@ code works on local disks, HDFS and object stores.
 
 from __future__ import annotations
 
-import csv
 import datetime as dt
-import io
 import re
 import uuid
 from collections.abc import Sequence
@@ -53,16 +51,24 @@ def latest_file(spark: SparkSession, prefix: str, suffixes: Sequence[str] = (".c
     return row["path"]
 
 
+def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Headed UTF-8 CSV (BOM or not) with every column as text, which keeps leading zeros."""
+    raw = spark.read.option("header", "true").option("encoding", "UTF-8").option("escape", '"').csv(path)
+    return raw.toDF(*[c.lstrip(BOM) for c in raw.columns])
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Headed UTF-8 CSV (BOM or not) read as text, then cast by name to ``schema``.
+    """Headed CSV cast by name to ``schema``.
 
-    Reading keys as text keeps leading zeros; columns missing from the file
-    are left out so a schema guard can name them. Values that are not of the
-    column's type become NULL.
+    Columns missing from the file are left out so a schema guard can name
+    them. Values that are not of the column's type become NULL.
     """
-    raw = spark.read.option("header", "true").option("encoding", "UTF-8").option("inferSchema", "false").csv(path)
-    renamed = raw.toDF(*[c.lstrip(BOM) for c in raw.columns])
-    return renamed.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields if f.name in renamed.columns])
+    return typed(read_text_csv(spark, path), schema)
+
+
+def typed(text: DataFrame, schema: StructType) -> DataFrame:
+    """Text columns cast by name; those that ``text`` lacks are left out."""
+    return text.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields if f.name in text.columns])
 
 
 def stream_path(folder: str, name: str) -> str:
@@ -85,15 +91,17 @@ def _versions(spark: SparkSession, root: str) -> list[str]:
     return sorted(out)
 
 
-def replace_table(df: DataFrame, root: str, fmt: str = "parquet", batch_id: int | None = None) -> str:
+def replace_table(df: DataFrame, root: str, fmt: str = "parquet", batch_id: int | None = None,
+                  published_at: dt.datetime | None = None) -> str:
     """Publishes ``df`` as the new whole content of the table at ``root``.
 
     Each refresh writes a new version folder; a version becomes visible only
     when its job commit has written ``_SUCCESS``, so readers see the old or the
     new table, never a mix, and a failed write leaves the current version in
     place. Old versions are kept for the table owner's retention policy.
+    ``published_at`` (UTC, by default now) dates a version that is restored.
     """
-    version = "v=" + dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+    version = "v=" + (published_at or dt.datetime.now(dt.timezone.utc)).strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
     if batch_id is not None:
         version += f"-b{batch_id:012d}"
     path = f"{root.rstrip('/')}/{version}"
@@ -138,36 +146,26 @@ def read_as_of(spark: SparkSession, root: str, when: dt.datetime, fmt: str = "pa
 def write_detail_csv(df: DataFrame, folder: str, file_name: str) -> str:
     """Writes ``df`` as one headed UTF-8 CSV whose first header carries a BOM.
 
-    Tasks write their parts side by side without headers; the parts' bytes are
-    then appended in order to a single file, which appears under its name only
-    when it is whole. An existing file of that name is never replaced. An
+    All tasks write their rows first; then one task copies them, in order, into
+    the file, which appears under its name only when it is whole. No row passes
+    through the driver. An existing file of that name is never replaced. An
     empty frame still gets a header.
     """
     spark = df.sparkSession
-    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
     fs, target = _fs(spark, f"{folder.rstrip('/')}/{file_name}")
     if fs.exists(target):
         raise FileExistsError(f"{target} already exists")
     staging = f"{folder.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-    df.write.option("escape", '"').csv(staging)
-    _, staged = _fs(spark, staging)
-    parts = sorted(st.getPath().toString() for st in fs.listStatus(staged) if st.getPath().getName().startswith("part-"))
-    header = io.StringIO()
-    csv.writer(header, lineterminator="\n").writerow(df.columns)
-    whole = staged.suffix("/_whole")
-    out = fs.create(whole)
-    try:
-        out.write(bytearray((BOM + header.getvalue()).encode("utf-8")))
-        for part in parts:
-            source = fs.open(jvm.org.apache.hadoop.fs.Path(part))
-            try:
-                jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, out, conf, False)
-            finally:
-                source.close()
-    finally:
-        out.close()
-    fs.rename(whole, target)
-    fs.delete(staged, True)
+    first, *others = df.columns
+    rows = df.withColumn("_row", F.monotonically_increasing_id())
+    rows.write.parquet(f"{staging}/rows")
+    spark.read.schema(rows.schema).parquet(f"{staging}/rows").coalesce(1).sortWithinPartitions("_row").select(
+        F.col(f"`{first}`").alias(BOM + first), *[F.col(f"`{c}`") for c in others]).write.option("header", "true").option(
+        "escape", '"').csv(f"{staging}/file")
+    _, staged = _fs(spark, f"{staging}/file")
+    part, = [st.getPath() for st in fs.listStatus(staged) if st.getPath().getName().startswith("part-")]
+    fs.rename(part, target)
+    fs.delete(staged.getParent(), True)
     return target.toString()
 
 

@@ -3,7 +3,8 @@
 Each file is one ``binaryFile`` row; a ``mapInPandas`` task decodes the first
 sheet of the workbooks in its partition with the standard ``zipfile`` and
 ``xml.etree`` modules and emits one row per (data row, measure column), blank
-cells included as NULL values. Sheet layout: a header row, then one row per
+cells included as NULL values. A workbook that cannot be read becomes a row
+that says so, and the others are read. Sheet layout: a header row, then one row per
 week with the year in the first column, the week in the second and measures
 after them. A workbook is decoded whole inside one task, so the work spreads
 across files, not within one.
@@ -39,6 +40,9 @@ CELL_SCHEMA = StructType(
     ]
 )
 
+# One more row per workbook has no column: it tells that the workbook was there, and what made it unreadable.
+DECODED_SCHEMA = StructType([StructField(f.name, f.dataType, True) for f in CELL_SCHEMA.fields] + [StructField("problem", StringType(), True)])
+
 
 def _col_index(ref: str) -> int:
     letters = re.match(r"[A-Z]+", ref).group(0)
@@ -114,34 +118,44 @@ def _to_float(v):
         return None
 
 
+def _cells(path: str, content: bytes) -> list[tuple]:
+    header, *rows = decode_first_sheet(content) or [[]]
+    names = [(i, str(h)) for i, h in enumerate(header) if i >= 2 and h is not None]
+    return [(path, idx, _to_int(row[0]) if row else None, _to_int(row[1]) if len(row) > 1 else None, name,
+             _to_float(row[i]) if i < len(row) else None, None) for idx, row in enumerate(rows) for i, name in names]
+
+
 def _decode_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
-            out = []
-            rows = decode_first_sheet(bytes(content))
-            if not rows:
-                continue
-            header = rows[0]
-            names = [(i, str(h)) for i, h in enumerate(header) if i >= 2 and h is not None]
-            for idx, row in enumerate(rows[1:]):
-                anio = _to_int(row[0]) if len(row) > 0 else None
-                semana = _to_int(row[1]) if len(row) > 1 else None
-                for i, name in names:
-                    out.append((path, idx, anio, semana, name, _to_float(row[i]) if i < len(row) else None))
-            yield pd.DataFrame(out, columns=CELL_SCHEMA.fieldNames()).astype(
-                {"row_idx": "int32", "anio": "Int32", "semana": "Int32", "value": "float64"})
-
-
-def read_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx", id_from: str = "path") -> DataFrame:
-    """Long cell table of the first sheet of every workbook under ``folder`` (recursive).
-
-    ``export_id`` is the workbook path as listed by Spark.
+            cells, problem = [], None
+            try:
+                cells = _cells(path, bytes(content))
+            except Exception as error:  # whatever a damaged file raises, the other workbooks go on
+                problem = f"{type(error).__name__}: {error}"
+            cells.append((path, None, None, None, None, None, problem))
+            yield pd.DataFrame(cells, columns=DECODED_SCHEMA.fieldNames()).astype(
+                {"row_idx": "Int32", "anio": "Int32", "semana": "Int32", "value": "float64"})
+
+
+def workbook_files(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> DataFrame:
+    """(path, content) of every workbook under ``folder`` (recursive)."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", glob).load(folder).select(
+        "path", "content")
+
+
+def decode_workbooks(files: DataFrame) -> DataFrame:
+    """Cells of the first sheet of each workbook in (path, content), and a row without a column for each workbook.
+
+    That row's ``problem`` is NULL unless the workbook could not be read.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob)
-        .load(folder)
-        .select(id_from if id_from == "path" else id_from, "content")
-    )
-    return files.mapInPandas(_decode_partition, CELL_SCHEMA)
+    return files.mapInPandas(_decode_partition, DECODED_SCHEMA)
+
+
+def cells_of(decoded: DataFrame) -> DataFrame:
+    return decoded.where("column_name IS NOT NULL").drop("problem")
+
+
+def read_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> DataFrame:
+    """Long cell table of the first sheet of every readable workbook; ``export_id`` is its path as listed by Spark."""
+    return cells_of(decode_workbooks(workbook_files(spark, folder, glob)))

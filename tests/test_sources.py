@@ -47,7 +47,9 @@ def test_all_merchant_exports_are_tagged(spark, sf0001):
     from ledgerlens.plans import daily
 
     out = tempfile.mkdtemp(prefix="todos-", dir="/tmp")
-    written = daily.export_fee_details(spark, sf0001, out, all_merchants=True)
+    t = Tables(spark, sf0001)
+    details = fees.discrepancies_by_period(t.settlements, t.txn_fact, fees.prepared_tariffs(t.tariffs), fees.ALL_MERCHANTS)
+    written = daily.export_fee_details(details, out, dt.date(2025, 6, 30), "_todos")
     assert written["day_csv"].endswith("detalles_validacion_tarifas_diario_todos_20250630.csv")
     assert written["mtd_csv"].endswith("detalles_validacion_tarifas_MTD_todos_20250630.csv")
     assert os.path.exists(written["mtd_csv"])
