@@ -7,7 +7,9 @@ every occurrence of a word is cut anew while a rerun repeats every cut.
 Without dropout the pieces are those of the SentencePiece library.
 
 As the hash alone decides, the agendas of many words can be worked off side by
-side: each turn takes the next merge of every word that still has one.
+side: each turn takes the next merge of every word that still has one. And a word
+keeps its cut without dropout unless one of the merges that led there is skipped,
+so only words that lose one have an agenda at all.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from heapq import heappop, heappush
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +34,7 @@ _SEGMENTS = re.compile(rf"\n+|{SPACE}*+(?:[^\W\d_²]++|(?:[^\w{SPACE}\n]|[\d_²]
 #: Stands among segments for a space mark of the text itself.
 _MARK = ""
 #: Segments encoded without dropout that a process keeps; a full store starts anew.
-_KEPT = 100_000
+_KEPT = 300_000
 #: Characters of documents that are encoded together.
 _PORTION = 2_000_000
 #: Documents that are passed on together, which bounds the memory their pieces take.
@@ -61,11 +64,44 @@ def _word_hashes(points: np.ndarray, starts: np.ndarray, keys: np.ndarray) -> np
     return np.add.reduceat(mixed ^ mixed >> np.uint64(32), starts)
 
 
-def _tossed(mixed, left, middle, right, limit):
-    """Whether a merge is skipped; all values are 64-bit, one each or arrays."""
-    u = np.uint64
-    toss = (mixed ^ (left << u(40) | middle << u(20) | right)) * u(0x9E3779B97F4A7C15)
-    return ((toss ^ toss >> u(29)) * u(0xBF58476D1CE4E5B9) >> u(32)) < limit
+def _packed(left, middle, right):
+    """A merge's places in its word as one 64-bit value; all values are 64-bit, one each or arrays."""
+    return left << np.uint64(40) | middle << np.uint64(20) | right
+
+
+def _tossed(mixed, merge, limit):
+    """Whether a merge is skipped in the word with the given hash."""
+    toss = (mixed ^ merge) * np.uint64(0x9E3779B97F4A7C15)
+    return ((toss ^ toss >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(32)) < limit
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size, in a row."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+class Rows(NamedTuple):
+    """Arrays of different lengths in a row; ``stops`` has where each ends, after a 0."""
+
+    values: np.ndarray
+    stops: np.ndarray
+
+    def take(self, places: np.ndarray) -> Rows:
+        sizes = self.stops[places + 1] - self.stops[places]
+        return Rows(self.values[_ranges(self.stops[places], sizes)], np.concatenate([[0], np.cumsum(sizes)]))
+
+    def then(self, others: Rows) -> Rows:
+        return Rows(np.concatenate([self.values, others.values]), np.concatenate([self.stops, self.stops[-1] + others.stops[1:]]))
+
+
+def _rows(arrays: list, kind: type) -> Rows:
+    return Rows(np.concatenate([np.zeros(0, kind), *arrays]).astype(kind), np.cumsum([0, *map(len, arrays)]))
+
+
+def _grouped(group: np.ndarray, values: np.ndarray, count: int) -> Rows:
+    """``values`` by their group, in the order in which they stand."""
+    turn = np.argsort(group, kind="stable")
+    return Rows(values[turn], np.searchsorted(group[turn], np.arange(count + 1)))
 
 
 class PieceCodec:
@@ -88,7 +124,12 @@ class PieceCodec:
             self.text[i] = bytes([value])
         self.names = names
         self._pairs()
-        self.known: tuple[dict[str, int], np.ndarray, np.ndarray] = ({}, np.zeros(1, np.int64), np.zeros(0, np.int32))
+        self._forget()
+
+    def _forget(self) -> None:
+        """Empties the store of plain cuts: the place of each word, its pieces and the merges that led to them."""
+        self.places: dict[str, int] = {}
+        self.pieces, self.merges = _rows([], np.int32), _rows([], np.uint64)
 
     def _fallback(self, text: str) -> list[int]:
         return [self.bytes[b] for b in text.encode("utf-8")]
@@ -141,7 +182,7 @@ class PieceCodec:
 
         def propose(left: int, middle: int, right: int) -> None:
             if (cost := order.get(word[left:right])) is not None:
-                if not limit or not _tossed(mixed, u(left), u(middle), u(right), limit):
+                if not limit or not _tossed(mixed, _packed(u(left), u(middle), u(right)), limit):
                     heappush(agenda, (cost, left, middle, right))
 
         with np.errstate(over="ignore"):
@@ -164,8 +205,8 @@ class PieceCodec:
             i = end[i]
         return found
 
-    def cut_all(self, words: list[str], keys: int | np.ndarray, dropout: float) -> list[bytes]:
-        """What ``cut`` gives for each word and its key, as int32 bytes, all agendas worked off side by side."""
+    def cut_all(self, words: list[str], keys: int | np.ndarray, dropout: float) -> tuple[Rows, Rows]:
+        """What ``cut`` gives for each word and its key, all agendas worked off side by side, and the merges made."""
         keys = np.broadcast_to(np.asarray(keys, np.uint64), len(words))
         u, limit = np.uint64, np.uint64(dropout * (1 << 32))
         points = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
@@ -184,13 +225,13 @@ class PieceCodec:
             after = np.where(last, i, i + 1)
             found = np.where(last | (word[after] != word[i]), -1, self._merge(symbol[i], symbol[after]))
             if limit:
-                skipped = _tossed(mixed[word[i]], start[i].astype(u), end[i].astype(u), end[after].astype(u), limit)
+                skipped = _tossed(mixed[word[i]], _packed(start[i].astype(u), end[i].astype(u), end[after].astype(u)), limit)
                 found = np.where(skipped, -1, found)
             piece[i] = found
             cost[i] = np.where(found < 0, _NEVER, self.cost[found] << 32 | start[i])
 
         propose(np.arange(len(word)))
-        done_word, done_symbol, done_start = [], [], []
+        done_word, done_symbol, done_start, merged, merges = [], [], [], [word[:0]], [mixed[:0]]
         while len(word):
             firsts = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
             lengths = np.diff(firsts, append=len(word))
@@ -200,6 +241,8 @@ class PieceCodec:
             done_word.append(word[over])
             done_symbol.append(symbol[over])
             done_start.append(start[over])
+            merged.append(word[chosen])
+            merges.append(_packed(*(x.astype(u) for x in (start[chosen], end[chosen], end[chosen + 1]))))
             symbol[chosen], end[chosen] = piece[chosen], end[chosen + 1]
             stays = ~over
             stays[chosen + 1] = False
@@ -207,14 +250,13 @@ class PieceCodec:
             word, start, end, symbol, piece, cost = (x[stays] for x in (word, start, end, symbol, piece, cost))
             propose(np.concatenate([chosen - 1, chosen]))
         word, symbol, start = map(np.concatenate, (done_word, done_symbol, done_start))
-        turn = np.argsort(word, kind="stable")
-        word, symbol, start = word[turn], symbol[turn], start[turn]
-        stops = np.searchsorted(word, np.arange(len(words) + 1)) * 4
-        ids = symbol.astype(np.int32).tobytes()
-        found = [ids[a:b] for a, b in zip(stops.tolist(), stops[1:].tolist())]
-        for i in np.unique(word[(symbol < 0) | (symbol >= len(self.text))]).tolist():  # characters without a piece
-            found[i] = np.array(self.cut(words[i], int(keys[i]), dropout), np.int32).tobytes()
-        return found
+        found = _grouped(word, symbol.astype(np.int32), len(words))
+        odd = np.unique(word[(symbol < 0) | (symbol >= len(self.text))])  # words with characters without a piece
+        if len(odd):
+            place = np.arange(len(words))
+            place[odd] = len(words) + np.arange(len(odd))
+            found = found.then(_rows([self.cut(words[i], int(keys[i]), dropout) for i in odd.tolist()], np.int32)).take(place)
+        return found, _grouped(np.concatenate(merged), np.concatenate(merges), len(words))
 
     def encode_all(self, texts: list[str | None], documents: list[int], seed: int = 0,
                    dropout: float = 0.0) -> list[np.ndarray | None]:
@@ -232,49 +274,56 @@ class PieceCodec:
                     words.append(_MARK)
                     words += _SEGMENTS.findall(other.replace(" ", SPACE))
             stops.append(len(words))
+        at = self._known(words)
+        cuts = self.pieces.take(at)
         if dropout:
             keys = [_place_keys(documents[i], seed, stop - start) for i, start, stop in zip(own, stops, stops[1:])]
-            cuts = self._cuts(words, np.concatenate([np.zeros(0, np.uint64), *keys]), dropout)
-            ends = np.concatenate([[0], np.cumsum(np.fromiter(map(len, cuts), np.int64, len(cuts)) // 4)])
-            ids = np.frombuffer(b"".join(cuts), np.int32)
-        else:
-            ids, ends = self._look_up(words)
+            cuts = self._varied(words, at, np.concatenate([np.zeros(0, np.uint64), *keys]), dropout, cuts)
+        ends = cuts.stops[stops].tolist()
         found: list[np.ndarray | None] = [None] * len(texts)
-        for i, start, stop in zip(own, ends[stops[:-1]].tolist(), ends[stops[1:]].tolist()):
-            found[i] = ids[start:stop]
+        for i, start, stop in zip(own, ends, ends[1:]):
+            found[i] = cuts.values[start:stop]
         return found
 
-    def _cuts(self, words: list[str], keys: np.ndarray, dropout: float) -> list[bytes]:
-        """Ids of each segment as int32 bytes."""
+    def _known(self, words: list[str]) -> np.ndarray:
+        """Places of all words in the store; words met before are not cut again."""
+        new = list(dict.fromkeys(w for w in words if w not in self.places))
+        if len(self.places) + len(new) > _KEPT:
+            self._forget()
+            new = list(dict.fromkeys(words))
+        self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
+        pieces, merges = self._cuts(new, np.zeros(len(new), np.uint64), 0.0)
+        self.pieces, self.merges = self.pieces.then(pieces), self.merges.then(merges)
+        return np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
+
+    def _varied(self, words: list[str], at: np.ndarray, keys: np.ndarray, dropout: float, plain: Rows) -> Rows:
+        """The cuts with dropout: those in ``plain`` for words of which no merge is skipped."""
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        own = np.flatnonzero(sizes)
+        if not len(own):
+            return plain
+        points = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.uint64)
+        mixed = _word_hashes(points, np.cumsum(sizes[own]) - sizes[own], keys[own])
+        merges = self.merges.take(at[own])
+        word = np.repeat(np.arange(len(own)), np.diff(merges.stops))
+        skipped = _tossed(mixed[word], merges.values, np.uint64(dropout * (1 << 32)))
+        changed = own[(np.bincount(word[skipped], minlength=len(own)) > 0) | (sizes[own] > _LONG)]
+        place = np.arange(len(words))
+        place[changed] = len(words) + np.arange(len(changed))
+        return plain.then(self._cuts([words[i] for i in changed.tolist()], keys[changed], dropout)[0]).take(place)
+
+    def _cuts(self, words: list[str], keys: np.ndarray, dropout: float) -> tuple[Rows, Rows]:
+        """Pieces of each segment and its merges; merges of long ones are not kept."""
         sizes = np.fromiter(map(len, words), np.int64, len(words))
-        short = np.flatnonzero((sizes > 0) & (sizes <= _LONG))
-        cuts = [np.array(self._fallback(SPACE), np.int32).tobytes()] * len(words)
+        short, rest = np.flatnonzero((sizes > 0) & (sizes <= _LONG)), np.flatnonzero((sizes == 0) | (sizes > _LONG))
+        pieces, merges = _rows([], np.int32), _rows([], np.uint64)
         for start in range(0, len(short), _TOGETHER):
             part = short[start:start + _TOGETHER]
-            places = part.tolist()
-            for i, cut in zip(places, self.cut_all([words[i] for i in places], keys[part], dropout)):
-                cuts[i] = cut
-        for i in np.flatnonzero(sizes > _LONG).tolist():
-            cuts[i] = np.array(self.cut(words[i], int(keys[i]), dropout), np.int32).tobytes()
-        return cuts
-
-    def _look_up(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all words in a row without dropout, and where each word's begin; words met before are not cut again."""
-        place, stops, ids = self.known
-        new = list(set(words).difference(place))
-        if len(place) + len(new) > _KEPT:
-            place, stops, ids = {}, np.zeros(1, np.int64), np.zeros(0, np.int32)
-            new = list(set(words))
-        cuts = self._cuts(new, np.zeros(len(new), np.uint64), 0.0)
-        place.update(zip(new, range(len(place), len(place) + len(new))))
-        sizes = np.fromiter(map(len, cuts), np.int64, len(cuts)) // 4
-        stops = np.concatenate([stops, stops[-1] + np.cumsum(sizes)])
-        ids = np.concatenate([ids, np.frombuffer(b"".join(cuts), np.int32)])
-        self.known = place, stops, ids
-        at = np.fromiter(map(place.__getitem__, words), np.int64, len(words))
-        sizes = stops[at + 1] - stops[at]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        return ids[np.repeat(stops[at] - ends[:-1], sizes) + np.arange(ends[-1])], ends
+            found = self.cut_all([words[i] for i in part.tolist()], keys[part], dropout)
+            pieces, merges = pieces.then(found[0]), merges.then(found[1])
+        others = [self.cut(words[i], int(keys[i]), dropout) if words[i] else self._fallback(SPACE) for i in rest.tolist()]
+        place = np.argsort(np.concatenate([short, rest]))
+        return pieces.then(_rows(others, np.int32)).take(place), merges.then(_rows([[]] * len(rest), np.uint64)).take(place)
 
     def encode(self, text: str, document: int = 0, seed: int = 0, dropout: float = 0.0) -> list[int]:
         return self.encode_all([text], [document], seed, dropout)[0].tolist()

@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 import sentencepiece
 
@@ -44,8 +45,20 @@ def test_dropout_is_seeded_varied_and_lossless(model):
 def test_side_by_side_equals_one_agenda_each(model, dropout):
     codec, rnd = pieces.PieceCodec(model), random.Random(7)
     words = [pieces.SPACE + "".join(rnd.choices("thearinowé日\u0378", k=rnd.randrange(1, 30))) for _ in range(3000)]
-    found = codec.cut_all(words, 11, dropout)
-    assert [list(memoryview(f).cast("i")) for f in found] == [codec.cut(w, 11, dropout) for w in words]
+    found, _ = codec.cut_all(words, 11, dropout)
+    assert [p.tolist() for p in np.split(found.values, found.stops[1:-1])] == [codec.cut(w, 11, dropout) for w in words]
+
+
+def test_words_that_lose_no_merge_keep_their_cut(model, monkeypatch):
+    monkeypatch.setattr(pieces, "_KEPT", 50)
+    codec, rnd = pieces.PieceCodec(model), random.Random(8)
+    texts = [" ".join("".join(rnd.choices("theari日\u0378", k=rnd.choice([1, 5, 9, 130]))) for _ in range(40)) for _ in range(20)]
+    for seed, dropout in ((1, 0.05), (2, 0.4)):
+        found = codec.encode_all(texts, list(range(20)), seed, dropout)
+        for i, text in enumerate(texts):
+            words = pieces._SEGMENTS.findall(f" {text}".replace(" ", pieces.SPACE))
+            keys = pieces._place_keys(i, seed, len(words)).tolist()
+            assert found[i].tolist() == [p for w, k in zip(words, keys) for p in codec.cut(w, k, dropout)]
 
 
 def test_columns_round_trip(spark, model):
