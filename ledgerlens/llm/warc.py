@@ -96,31 +96,37 @@ def _measure(content: bytes) -> tuple[int, int] | None:
     return (end + len(_END), int(found[1])) if found else None
 
 
-def _successors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per candidate where it begins, where its successor would, and where its chain leaves the split."""
-
-    def chain(file, block, starts, nexts, end) -> pd.DataFrame:
-        leave: dict[int, int | None] = {}
-        for start, after in zip(reversed(starts), reversed(nexts)):
-            leave[start] = after if after is None or after >= end - len(_MAGIC) else leave.get(after)
-        # One more row, without a start, tells the length of the split.
-        return pd.DataFrame({"file": file, "block": block, "start": pd.array([*starts, None], "Int64"),
-                             "next": pd.array([*nexts, None], "Int64"),
-                             "leave": pd.array([*(leave[s] for s in starts), end], "Int64")})
-
-    here, starts, nexts, end = None, [], [], 0
+def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Candidates with their contents and lengths, and one more row for each split, without a start, that tells its length."""
+    columns = ["file", "block", "start", "content", "header_size", "block_size"]
+    rows, held, here, end = [], 0, None, 0
     for file, block, start, content in _candidates(batches):
-        if here != (file, block):
-            if here:
-                yield chain(*here, starts, nexts, end)
-            here, starts, nexts = (file, block), [], []
-        end = start + len(_MAGIC) + len(content or b"") + len(_BEFORE)
+        if here not in (None, (file, block)):
+            rows.append((*here, None, None, None, end))
+        here, end = (file, block), start + len(_MAGIC) + len(content or b"") + len(_BEFORE)
         if content is not None:
-            size = _measure(content)
-            starts.append(start)
-            nexts.append(start + len(_MAGIC) + sum(size) + len(_END) if size else None)
+            rows.append((file, block, start, content, *(_measure(content) or (None, None))))
+            held += len(content)
+        if held > 8 << 20:
+            yield pd.DataFrame(rows, columns=columns).astype(_SIZES)
+            rows, held = [], 0
     if here:
-        yield chain(*here, starts, nexts, end)
+        rows.append((*here, None, None, None, end))
+        yield pd.DataFrame(rows, columns=columns).astype(_SIZES)
+
+
+_SIZES = {"start": "Int64", "header_size": "Int64", "block_size": "Int64"}
+
+
+def _successors(found: pd.DataFrame) -> pd.DataFrame:
+    """Per candidate of a split where its successor would begin, and where its chain leaves the split."""
+    end, found = int(found.block_size[found.start.isna()].iloc[0]), found[found.start.notna()].sort_values("start")
+    leave: dict[int, int | None] = {}
+    after = (found.start + len(_MAGIC) + found.header_size + found.block_size + len(_END)).tolist()
+    for start, later in zip(reversed(found.start.tolist()), reversed(after)):
+        leave[start] = None if later is pd.NA else later if later >= end - len(_MAGIC) else leave.get(later)
+    return pd.DataFrame({"file": found.file, "block": found.block, "start": found.start, "next": pd.array(after, "Int64"),
+                         "leave": pd.array([leave[s] for s in found.start], "Int64")})
 
 
 def _walk(found: pd.DataFrame) -> pd.DataFrame:
@@ -143,11 +149,14 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     pieces = spark.read.option("lineSep", _BEFORE).text(path).select(
         F.col("value").cast("binary").alias("value"), F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"))
-    scanned = saved(pieces.mapInPandas(_successors, "file string, block long, start long, next long, leave long"), "chains")
+    # Read once: how a file is split can change from one reading to the next.
+    scanned = saved(pieces.mapInPandas(_parse, "file string, block long, start long, content binary, header_size long, "
+                                               "block_size long"), "candidates")
     order = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     bases = saved(scanned.where("start IS NULL").select(
-        "file", "block", F.coalesce(F.sum("leave").over(order), F.lit(0)).alias("base")), "splits")
-    chains = scanned.where("start IS NOT NULL").join(bases, ["file", "block"]).select(
+        "file", "block", F.coalesce(F.sum("block_size").over(order), F.lit(0)).alias("base")), "splits")
+    chains = saved(scanned.drop("content").groupBy("file", "block").applyInPandas(
+        _successors, "file string, block long, start long, next long, leave long"), "chains").join(bases, ["file", "block"]).select(
         "file", "block", *[(F.col(c) + F.col("base")).alias(c) for c in ("start", "next", "leave")])
 
     # Where chains enter a split. From the file's start on, each turn doubles how many splits are followed.
@@ -170,21 +179,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         chains.join(entries, ["file", "block"], "left").withColumn("entry", F.coalesce("entry", F.lit(-1)))
         .groupBy("file", "block").applyInPandas(_walk, "file string, block long, start long"), "false-starts")
 
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows, held = [], 0
-        columns = ["file", "block", "start", "content", "header_size", "block_size"]
-        for file, block, start, content in _candidates(batches):
-            if content is not None:
-                rows.append((file, block, start, content, *(_measure(content) or (0, 0))))
-                held += len(content)
-            if held > 8 << 20:
-                yield pd.DataFrame(rows, columns=columns)
-                rows, held = [], 0
-        if rows:
-            yield pd.DataFrame(rows, columns=columns)
-
-    parsed = pieces.mapInPandas(parse, "file string, block long, start long, content binary, header_size int, "
-                                       "block_size int").join(bases, ["file", "block"]).withColumns(
+    sizes = {c: F.coalesce(c, F.lit(0)) for c in ("header_size", "block_size")}
+    parsed = scanned.where("start IS NOT NULL").withColumns(sizes).join(bases, ["file", "block"]).withColumns(
         {"start": F.col("start") + F.col("base"),
          "end": F.col("start") + F.col("base") + len(_MAGIC) + F.col("header_size") + F.col("block_size")})
     keys = ["file", "block", "start"]
@@ -206,8 +202,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     answers = field("Content-Type", "head").startswith("application/http") & (http_size <= F.octet_length("body"))
     return (
         records.join(saved(rests, "cut-blocks"), ["file", "start"], "left")
-        .select("file", "start", F.substring("content", F.lit(1), F.col("header_size")).cast("string").alias("head"),
-                F.substring(whole, F.col("header_size") + 1, F.col("block_size")).alias("body"))
+        .select("file", "start", F.substring("content", F.lit(1), F.col("header_size").cast("int")).cast("string").alias("head"),
+                F.substring(whole, (F.col("header_size") + 1).cast("int"), F.col("block_size").cast("int")).alias("body"))
         .withColumn("http_size", F.when(answers, http_size).otherwise(0))
         .withColumn("http", F.when(answers, F.substring("body", F.lit(1), F.col("http_size")).cast("string")))
         .select("file", "start", *[field(name, "head").alias(c) for c, name in _FIELDS.items()], "http",

@@ -54,3 +54,21 @@ def test_small_payloads_repeated_rows_and_no_pages(spark):
     empty = new_folder(spark, "archive")
     warc.write_archive(spark.createDataFrame([], "page_id long, url string, html string"), empty)
     assert warc.read_archive(spark, empty).collect() == []
+
+
+def test_splits_may_change_during_a_read(spark, sf001, tmp_path):
+    from ledgerlens.llm.frames import table
+
+    pages = table(spark, sf001, "pages")
+    warc.write_archive(pages, str(tmp_path / "archive"))
+    size, cost = "spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"
+    before = {name: spark.conf.get(name) for name in (size, cost)}
+    try:
+        spark.conf.set(cost, "0")
+        spark.conf.set(size, str(150_000))
+        records = warc.read_archive(spark, str(tmp_path / "archive"))
+        spark.conf.set(size, str(230_000))
+        assert records.select("record_id").distinct().count() == pages.count()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
