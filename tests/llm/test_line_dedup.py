@@ -1,6 +1,7 @@
 """Repeated runs of lines against a search of all pairs of documents."""
 
 import random
+import time
 
 from ledgerlens.llm.line_dedup import without_repeated_runs
 
@@ -60,3 +61,12 @@ def test_a_part_that_stands_earlier_does_not_hide_a_repeated_passage(spark):
         rows += [(3 * n, a), (3 * n + 1, f"{a}\n{b}"), (3 * n + 2, f"{a}\n{b}")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert {r.doc_id: r.text for r in without_repeated_runs(docs).collect()} == plain(rows, 50)
+
+
+def test_very_many_equal_or_empty_lines_take_linear_time(spark):
+    began = time.monotonic()
+    rows = [(1, "same line\n" * 160_000), (2, "\n" * 300_000 + "word " * 60), (3, "a b\nc d\n" * 50_000)]
+    found = {r.doc_id: r.text for r in without_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[1].split("\n")[0] == "same line" and len(found[1]) < 100
+    assert found[2] == rows[1][1] and len(found[3]) < 100
+    assert time.monotonic() - began < 60
