@@ -58,10 +58,17 @@ def mixture(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), passes: float
     source's), repetitions (whole ones), part (words of one more, cut after
     that many) and taken (words in all), one row per input row. NULL texts
     have size 0; NULL sources are one source, the last. Equal ids of a source
-    share their place in the hash order, so repeated rows are taken alike.
+    share their place in the hash order, so repeated rows are taken alike; rows
+    without an id are taken each on its own.
     """
+    numbered = docs.select("doc_id", "source", "text", F.monotonically_increasing_id().alias("row"))
+    return _row_mixture(numbered, weights, passes, max_passes, seed).drop("row")
+
+
+def _row_mixture(docs: DataFrame, weights: Sequence[float], passes: float, max_passes: float, seed: int) -> DataFrame:
+    """The mixture of numbered documents, with their ``row``."""
     step = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(_STEPS))
-    sizes = saved(docs.select("doc_id", "source", word_count("text").alias("size"), step.alias("step")), "sizes")
+    sizes = saved(docs.select("row", "doc_id", "source", word_count("text").alias("size"), step.alias("step")), "sizes")
     steps = sizes.groupBy("source", "step").agg(F.sum("size").alias("step_size"))
     sources = steps.groupBy("source").agg(F.sum("step_size").alias("source_size"))
     targets = source_targets(cyclic_weights(sources, weights), passes, max_passes)
@@ -77,11 +84,12 @@ def mixture(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), passes: float
         .withColumn("share", F.coalesce(share, F.lit(0.0)))
     )
     # Rounded up or down by hash, so that many short documents do not all round the same way.
-    toss = F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id"), F.lit(1 << 20)) / F.lit(float(1 << 20))
+    own = F.when(F.col("doc_id").isNull(), F.col("row"))
+    toss = F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id", own), F.lit(1 << 20)) / F.lit(float(1 << 20))
     return (
         sizes.alias("d")
         .join(shares.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")) & (F.col("d.step") == F.col("s.step")))
-        .select("doc_id", "d.source", "size", "source_size", "target", "repetitions",
+        .select("row", "doc_id", "d.source", "size", "source_size", "target", "repetitions",
                 F.floor(F.col("size") * F.col("share") + toss).alias("part"))
         .withColumn("part", F.least("part", "size"))
         .withColumn("taken", F.col("size") * F.col("repetitions") + F.col("part"))
@@ -97,17 +105,16 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), passe
     Documents without words are taken in whole repetitions only. ``doc_id``
     repeats with the document.
     """
-    taken = mixture(docs, weights, passes, max_passes, seed).groupBy("doc_id", "source", "size").agg(
-        F.first("repetitions").alias("repetitions"), F.first("part").alias("part"))
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    rows = saved(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.monotonically_increasing_id().alias("n")), "rows")
+    taken = _row_mixture(rows.select(F.col("n").alias("row"), "row.doc_id", "row.source", "row.text"), weights, passes, max_passes, seed).select(
+        F.col("row").alias("n"), "size", "repetitions", "part")
     turns = F.sequence(F.lit(1), F.col("repetitions") + F.when(F.col("part") > 0, 1).otherwise(0))
     cut = F.array_join(F.slice(F.regexp_extract_all("row.text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0)),
                                F.lit(1), F.col("part").cast("int")), "")
     text = F.when((F.col("turn") > F.col("repetitions")) & (F.col("part") < F.col("size")), cut).otherwise(
         F.col("row.text"))
     return (
-        rows.join(taken, F.col("row.doc_id").eqNullSafe(taken.doc_id) & F.col("row.source").eqNullSafe(taken.source)
-                  & (word_count("row.text") == taken["size"]))
+        rows.join(taken, "n")
         .where((F.col("repetitions") > 0) | (F.col("part") > 0))
         .withColumn("turn", F.explode(turns))
         .select(*[(text if c == "text" else F.col(f"row.`{c}`")).alias(c) for c in docs.columns if c != "turn"], "turn")

@@ -62,12 +62,23 @@ class ConvNet:
         return float(1 / (1 + np.exp(-np.clip(z, -30, 30))))
 
 
-def sampled_chunks(text: str, most: int) -> np.ndarray:
-    """Up to ``most`` chunks spread evenly over a text, one per row."""
+def chunks_of(text: str) -> np.ndarray:
+    """All chunks of a text, one per row."""
     data = _covered(text.encode("utf-8"))
-    starts = np.arange(0, len(data) - WIDTH + 1, STRIDE)
-    starts = starts[np.linspace(0, len(starts) - 1, min(most, len(starts))).astype(int)]
-    return data[starts[:, None] + np.arange(STRIDE + WIDTH - 1)]
+    return np.lib.stride_tricks.sliding_window_view(data, STRIDE + WIDTH - 1)[::STRIDE]
+
+
+def strongest(filters: np.ndarray, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where in each chunk each filter answers most strongly, and that answer."""
+    places, answers = [], []
+    for start in range(0, len(chunks), _PORTION // STRIDE):
+        part = chunks[start:start + _PORTION // STRIDE]
+        out = filters[0].take(part[:, :STRIDE], axis=0)
+        for k in range(1, WIDTH):
+            out += filters[k].take(part[:, k:k + STRIDE], axis=0)
+        places.append(out.argmax(axis=1))
+        answers.append(np.take_along_axis(out, places[-1][:, None], axis=1)[:, 0])
+    return np.concatenate(places), np.concatenate(answers)
 
 
 def fit(data: Sequence[np.ndarray], labels: Sequence[int], steps: int = 900, seed: int = 0) -> ConvNet:
@@ -87,11 +98,8 @@ def fit(data: Sequence[np.ndarray], labels: Sequence[int], steps: int = 900, see
         block = np.concatenate([data[i] for i in batch])
         counts = np.array([len(data[i]) for i in batch])
         owner = np.repeat(np.arange(len(batch)), counts)
-        out = net.filters[0].take(block[:, :STRIDE], axis=0)
-        for k in range(1, WIDTH):
-            out += net.filters[k].take(block[:, k:k + STRIDE], axis=0)
-        place = out.argmax(axis=1)
-        best = np.take_along_axis(out, place[:, None], axis=1)[:, 0] + values[1]
+        place, best = strongest(net.filters, block)
+        best = best + values[1]
         active = np.maximum(best, 0)
         mean = np.add.reduceat(active, np.cumsum(counts) - counts, axis=0) / counts[:, None]
         p = 1 / (1 + np.exp(-np.clip(mean @ values[2] + values[3][0], -30, 30)))
@@ -115,12 +123,10 @@ def held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def train(docs: DataFrame, labels: DataFrame, per_class: int = 1500, chunks: int = 8) -> ConvNet:
+def train(docs: DataFrame, labels: DataFrame, per_class: int = 1500) -> ConvNet:
     """Fits the network on at most ``per_class`` documents of each quality label, by hash order of their ids.
 
-    Each gives at most ``chunks`` chunks, so what reaches the session's driver has a fixed bound.
-
-    Held-out documents, NULL texts and NULL labels take no part.
+    Their whole texts are learned from. Held-out documents, NULL texts and NULL labels take no part.
     """
     known = labels.where(F.col("quality").isin(0, 1) & ~held_out()).groupBy("doc_id").agg(
         F.min("quality").alias("quality"))
@@ -128,15 +134,9 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 1500, chunks: int
     sample = known.where("quality = 0").orderBy(*order).limit(per_class).unionByName(
         known.where("quality = 1").orderBy(*order).limit(per_class))
 
-    @F.pandas_udf("binary")
-    def parts(texts: pd.Series) -> pd.Series:
-        return pd.Series([sampled_chunks(t, chunks).tobytes() for t in texts], dtype=object)
-
-    rows = docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(sample), "doc_id").select(
-        "doc_id", parts("text").alias("data"), "quality").collect()
-    rows.sort(key=lambda r: (r.doc_id, bytes(r.data)))
-    return fit([np.frombuffer(r.data, np.uint8).reshape(-1, STRIDE + WIDTH - 1) for r in rows],
-               [r.quality for r in rows])
+    rows = docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(sample), "doc_id").collect()
+    rows.sort(key=lambda r: (r.doc_id, r.text))
+    return fit([chunks_of(r.text) for r in rows], [r.quality for r in rows])
 
 
 def with_scores(docs: DataFrame, net: ConvNet) -> DataFrame:

@@ -17,6 +17,8 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.frames import saved
+
 #: How the vocabulary's texts are split before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Lengths whose sums are taken together.
@@ -52,7 +54,8 @@ def length_histogram(docs: DataFrame, ranks: bytes) -> DataFrame:
         return pd.Series([len(encode(t)) if t else 0 for t in texts], dtype="int64")
 
     counts = docs.select(tokens("text").alias("length")).groupBy("length").agg(F.count(F.lit(1)).alias("documents"))
-    counts = counts.withColumn("band", F.floor(F.col("length") / _BAND))
+    # Both uses below read what is saved here; otherwise every text would be encoded for each.
+    counts = saved(counts.withColumn("band", F.floor(F.col("length") / _BAND)), "lengths")
     size = F.col("length") * F.col("documents")
     bands = counts.groupBy("band").agg(F.sum("documents").alias("n"), F.sum(size).alias("t"))
     after, upto = Window.orderBy(F.col("band").desc()), Window.orderBy("band")
