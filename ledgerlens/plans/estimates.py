@@ -26,10 +26,9 @@ def _median(col: str) -> Column:
 def target_imputation(transacciones: DataFrame, objetivos: DataFrame) -> DataFrame:
     """Estimated target for each movement without a usable one.
 
-    The estimate is the median known target of the same merchant and
-    movement type, else of the merchant, else of the type, else of all
-    movements, each level used only with enough known targets behind it; ``basis`` names the level used and ``n_basis`` how many known
-    targets it rests on. Movements whose id repeats are copies and count once.
+    The estimate weighs the median known targets of all movements, of the same
+    type, of the merchant and of both together by how many there are. ``basis``
+    names the narrowest of these that has any and ``n_basis`` tells how many. Movements whose id repeats are copies and count once.
     """
     moves = transacciones.dropDuplicates(["id"]).select("id", "id_comercio", "tipo_tx", "fecha_tx")
     known_ids = objetivos.where(F.col("objetivo").isNotNull()).select("id", "objetivo")
@@ -38,36 +37,35 @@ def target_imputation(transacciones: DataFrame, objetivos: DataFrame) -> DataFra
     return impute_from(known, missing)
 
 
-def impute_from(known: DataFrame, missing: DataFrame, min_support: int = 30) -> DataFrame:
+#: Broader levels first; each is corrected by the next one.
+TARGET_LEVELS = {"type": ("tipo_tx",), "merchant": ("id_comercio",), "merchant_type": ("id_comercio", "tipo_tx")}
+
+
+def impute_from(known: DataFrame, missing: DataFrame, full_weight: int = 30) -> DataFrame:
     """Fills ``objetivo`` for ``missing`` movements from the targets of ``known`` ones.
 
-    A level is used only when it rests on at least ``min_support`` known
-    targets; thinner groups fall through to the next, broader level.
+    Starting with the median of all, each narrower level pulls the estimate
+    towards its own median, the more so the more known targets it has, and
+    wholly from ``full_weight`` on. One aggregation gives the medians of all levels.
     """
-    levels = [
-        ("merchant_type", ["id_comercio", "tipo_tx"]),
-        ("merchant", ["id_comercio"]),
-        ("type", ["tipo_tx"]),
-    ]
-    out = missing
-    for name, keys in levels:
-        stats = known.groupBy(*[F.col(k).alias(f"_k_{k}") for k in keys]).agg(
-            _median("objetivo").alias(f"_m_{name}"), F.count(F.lit(1)).alias(f"_n_{name}")
-        ).where(F.col(f"_n_{name}") >= min_support)
-        cond = [out[k].eqNullSafe(stats[f"_k_{k}"]) for k in keys]
-        out = out.join(stats, cond, "left").drop(*[f"_k_{k}" for k in keys])
-    overall = known.agg(_median("objetivo").alias("m"), F.count(F.lit(1)).alias("n")).first()
-    out = out.withColumns({"_m_global": F.lit(overall["m"]), "_n_global": F.lit(overall["n"])})
-    names = [n for n, _ in levels] + ["global"]
-    estimate = F.coalesce(*[F.col(f"_m_{n}") for n in names])
-    basis = F.coalesce(*[F.when(F.col(f"_m_{n}").isNotNull(), F.lit(n)) for n in names])
-    n_basis = F.coalesce(*[F.when(F.col(f"_m_{n}").isNotNull(), F.col(f"_n_{n}")) for n in names])
-    return out.select(
-        "id", "id_comercio", "tipo_tx", "fecha_tx",
-        estimate.cast("decimal(18,4)").alias("estimated_objetivo"),
-        basis.alias("basis"),
-        n_basis.cast("bigint").alias("n_basis"),
-    )
+    sets = [*TARGET_LEVELS.values(), ()]
+    keys = [F.col("id_comercio"), F.col("tipo_tx")]
+    stats = known.groupingSets([[F.col(k) for k in keys_] for keys_ in sets], *keys).agg(
+        F.grouping_id().alias("_level"), _median("objetivo").cast("double").alias("_median"), F.count(F.lit(1)).alias("_n"))
+    level = {name: sum(bit for bit, key in ((2, "id_comercio"), (1, "tipo_tx")) if key not in used) for name, used in TARGET_LEVELS.items()}
+    overall = stats.where(F.col("_level") == 3).select(
+        F.col("_median").alias("_estimate"), F.col("_n").alias("_n_basis"), F.lit("global").alias("_basis"))
+    out = missing.crossJoin(overall)
+    for name, used in TARGET_LEVELS.items():
+        own = stats.where(F.col("_level") == level[name]).select(*[F.col(k).alias(f"_k_{k}") for k in used], "_median", "_n")
+        share = F.least(F.lit(1.0), F.col("_n") / full_weight)
+        met = F.col("_n").isNotNull()
+        out = out.join(own, [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in used], "left").withColumns({
+            "_estimate": F.when(met, share * F.col("_median") + (1 - share) * F.col("_estimate")).otherwise(F.col("_estimate")),
+            "_basis": F.when(met, F.lit(name)).otherwise(F.col("_basis")),
+            "_n_basis": F.coalesce("_n", "_n_basis")}).drop("_median", "_n", *[f"_k_{k}" for k in used])
+    return out.select("id", "id_comercio", "tipo_tx", "fecha_tx", F.col("_estimate").cast("decimal(18,4)").alias("estimated_objetivo"),
+                      F.col("_basis").alias("basis"), F.col("_n_basis").cast("bigint").alias("n_basis"))
 
 
 # ---------------------------------------------------------------- cost forecast
