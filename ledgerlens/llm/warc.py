@@ -151,7 +151,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block"))
     # Read once: how a file is split can change from one reading to the next.
     scanned = saved(pieces.mapInPandas(_parse, "file string, block long, start long, content binary, header_size long, "
-                                               "block_size long"), "candidates")
+                                               "block_size long"), "candidates", "zstd")
     order = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     bases = saved(scanned.where("start IS NULL").select(
         "file", "block", F.coalesce(F.sum("block_size").over(order), F.lit(0)).alias("base")), "splits")
