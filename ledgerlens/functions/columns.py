@@ -125,24 +125,3 @@ def true_or_false(cond: Column) -> Column:
 def format_thousands(c: Column | str) -> Column:
     """Half-even whole number with ``.`` thousands separators; NULL stays NULL."""
     return F.translate(F.format_number(_col(c).cast("decimal(38,10)"), 0), ",", ".")
-
-
-def null_label(c: Column | str, label: str = "NULO") -> Column:
-    """Text of a value, or a label where it is NULL."""
-    return F.coalesce(_col(c).cast("string"), F.lit(label))
-
-
-def nan_to_null(c: Column | str) -> Column:
-    """NaN becomes NULL so it is stored as missing."""
-    x = _col(c)
-    return F.when(F.isnan(x), F.lit(None).cast("double")).otherwise(x)
-
-
-def zero_filled_diff(original: Column | str, built: Column | str) -> Column:
-    """Original minus built with a missing side taken as 0."""
-    return F.coalesce(_col(original), F.lit(0)) - F.coalesce(_col(built), F.lit(0))
-
-
-def round_half_up(c: Column | str, digits: int = 0) -> Column:
-    """SQL rounding: half away from zero."""
-    return F.round(_col(c), digits)

@@ -92,10 +92,6 @@ def best_known_value(col: str, sentinel: str) -> Column:
     return F.coalesce(F.max(F.when(c != F.lit(sentinel), c)), F.lit(sentinel))
 
 
-def distinct_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*cols).distinct()
-
-
 def with_grand_total(summary: DataFrame, key: str, label: str, measures: Sequence[str]) -> DataFrame:
     """Appends one total row (present even when ``summary`` is empty) summing every measure."""
     total = summary.agg(*[F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in measures]).select(
