@@ -1,94 +1,195 @@
 """LM scoring by cross-entropy difference.
 
 Two n-gram models of the same order, smoothing and vocabulary predict each word
-of a text from the two before it: one learned from target documents, one from
-the whole corpus as background. A document's score is its loss per token under
-the target model less that under the background model: the lower, the more it
-reads like the target. The vocabulary is the words of the corpus and one place
-for any other. The n-grams of both models are distributed tables that grow with
-the corpus, and documents are scored by joining their own n-grams to them.
+of a text, and its end, from the two words before: one learned from target
+documents, one from the whole corpus as background. A document's score is its
+loss per token under the target model less that under the background model: the
+lower, the more it reads like the target. The vocabulary is the words of the
+corpus and the end of a text.
+
+Texts are counted in blocks. A block asks for each of its different n-grams
+once, however often they occur in it, and gets the counts of the whole corpus
+back in the order in which it asked. The n-grams are split by hash into parts
+whose number grows with the corpus.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.frames import saved
 
-MODELS = ("target", "background")
+#: Words to a block of texts, and to a part of the n-grams. A longer text is a block of its own.
+BLOCK = 1 << 20
+#: Occurrences that the chance after one word less counts as (Dirichlet smoothing).
+PRIOR = 1.0
 
+_START, _END = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+
+
+class _Places(dict):
+    """Numbers words in the order in which they first appear."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = place = len(self)
+        return place
 
-def _word_hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Number and hashes of each text's words."""
-    for batch in batches:
-        found = []
-        for text in batch.text:
-            words = (text or "").encode("utf-8").split()
-            hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-            found.append((len(words), hashes.view(np.int64)))
-        rest = pd.DataFrame(found, columns=["tokens", "word"])
-        yield pd.concat([batch.drop(columns="text").reset_index(drop=True), rest], axis=1)
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """8-byte numbers with all their first bytes together, then all second ones and so on, which compresses well."""
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
 
-def _sums(grams: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return grams.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in MODELS])
 
+def _unpacked(data: bytes, kind: type = np.int64) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(kind).ravel()
 
-def _chances(grams: DataFrame, before: Sequence[str], lower: DataFrame | Column) -> DataFrame:
-    """``grams`` with each model's chance of ``word`` after ``before``, by Witten-Bell smoothing.
 
-    ``lower`` has the chances after one word less, or is the equal chance of all words.
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Many texts to a row: their words as numbers, and the hashes of the words that the numbers stand for."""
+
+    def block() -> pa.RecordBatch:
+        sizes, is_target = np.array(tokens, np.int64), np.array(chosen, bool)
+        events = sizes + (sizes > 0)
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, places), np.uint64, len(places))
+        return pa.RecordBatch.from_pydict({
+            "doc_ids": pa.array([ids], pa.list_(id_type)), "sizes": [_packed(sizes)], "is_target": [is_target.tobytes()],
+            "hashes": [hashes.tobytes()], "words": [_packed(np.concatenate(words))],
+            "target": [int(events[is_target].sum())], "background": [int(events.sum())]})
+
+    places, words, tokens, ids, chosen, held = _Places(), [], [], [], [], 0
+    for batch in batches:
+        id_type = batch.schema.field("doc_id").type
+        for doc_id, is_target, text in zip(*[batch[c].to_pylist() for c in ("doc_id", "is_target", "text")], strict=True):
+            found = (text or "").encode("utf-8").split()
+            if tokens and held + len(found) > BLOCK:
+                yield block()
+                places, words, tokens, ids, chosen, held = _Places(), [], [], [], [], 0
+            words.append(np.fromiter(map(places.__getitem__, found), np.int64, len(found)))
+            tokens.append(len(found))
+            ids.append(doc_id)
+            chosen.append(is_target)
+            held += len(found)
+    if tokens:
+        yield block()
+
+
+def _joined(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Even hashes of n-grams, from the hashes of all but their last word and of that."""
+    mixed = (before ^ (before >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93) + word
+    mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return (mixed ^ (mixed >> np.uint64(32))) & ~np.uint64(1)
+
+
+def _grams(block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the one, two and three words that end at each place, which of them count, and each place's text.
+
+    A text with words has two starts before it and an end after it. Hashes of
+    single words are odd, so that the vocabulary can be told from the rest.
     """
-    after = grams.groupBy(*before).agg(*[F.sum(m).alias(f"{m}_total") for m in MODELS],
-                                       *[F.count_if(F.col(m) > 0).alias(f"{m}_kinds") for m in MODELS])
-    rows = grams.join(after, list(before)) if before else grams.crossJoin(after)
-    if isinstance(lower, Column):
-        rows = rows.withColumns({f"{m}_lower": lower for m in MODELS})
-    else:
-        names = {f"{m}_chance": f"{m}_lower" for m in MODELS}
-        rows = rows.join(lower.drop(*MODELS).withColumnsRenamed(names), [*before[1:], "word"])
-    total, kinds, less = (lambda m, part=part: F.col(f"{m}_{part}") for part in ("total", "kinds", "lower"))
-    return rows.select(*before, "word", *MODELS, *[
-        F.when(total(m) > 0, (F.col(m) + kinds(m) * less(m)) / (total(m) + kinds(m))).otherwise(less(m)).alias(f"{m}_chance")
-        for m in MODELS])
+    sizes = _unpacked(block["sizes"])
+    texts = np.flatnonzero(sizes)
+    lengths = sizes[texts] + 3
+    begins = np.cumsum(lengths) - lengths
+    place = np.arange(lengths.sum()) - np.repeat(begins, lengths)
+    line = np.full(len(place), _START)
+    line[begins + lengths - 1] = _END
+    line[(place > 1) & (line != _END)] = np.frombuffer(block["hashes"], np.uint64)[_unpacked(block["words"])]
+    one = line | np.uint64(1)
+    two = _joined(np.roll(one, 1), one)
+    three = _joined(np.roll(two, 1), one)
+    return np.stack([one, two, three]), place >= np.array([[1], [1], [2]]), np.repeat(texts, lengths)
+
+
+def _asked(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each block's different n-grams by part, ascending, with their number in its target texts and in all its texts."""
+    edges = np.array([(part << 64) // parts for part in range(1, parts)], np.uint64)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in batch.to_pylist():
+                grams, counts, text = _grams(block)
+                keys, background = np.unique(grams[counts], return_counts=True)
+                own, number = np.unique(grams[counts & np.frombuffer(block["is_target"], bool)[text]], return_counts=True)
+                target = np.zeros_like(background)
+                target[np.searchsorted(keys, own)] = number
+                bounds = np.array([0, *np.searchsorted(keys, edges), len(keys)])
+                filled = np.flatnonzero(np.diff(bounds))
+                slices = [slice(bounds[part], bounds[part + 1]) for part in filled]
+                yield pa.RecordBatch.from_pydict({
+                    "part": pa.array(filled, pa.int64()), "block": pa.array([block["block"]] * len(filled), pa.int64()),
+                    "steps": pa.array([_packed(np.diff(keys[s], prepend=np.uint64(0))) for s in slices], pa.binary()),
+                    "target": pa.array([_packed(target[s]) for s in slices], pa.binary()),
+                    "background": pa.array([_packed(background[s]) for s in slices], pa.binary())})
+    return ask
+
+
+def _answered(asked: pa.Table) -> pa.Table:
+    """For one part of the n-grams the counts of the whole corpus, as each block asked for them."""
+    keys = [np.cumsum(_unpacked(steps, np.uint64), dtype=np.uint64) for steps in asked["steps"].to_pylist()]
+    different, place = np.unique(np.concatenate(keys), return_inverse=True)
+    ends = np.cumsum([len(k) for k in keys])[:-1]
+    answers = {"part": asked["part"], "block": asked["block"]}
+    for model in ("target", "background"):
+        sums = np.zeros(len(different), np.int64)
+        np.add.at(sums, place, np.concatenate([_unpacked(counts) for counts in asked[model].to_pylist()]))
+        answers[model] = pa.array([_packed(sums[p]) for p in np.split(place, ends)], pa.binary())
+    words = int((different & np.uint64(1)).sum())
+    return pa.table(answers | {"words": pa.array([words] * len(keys), pa.int64())})
+
+
+def _losses(vocabulary: int, events: dict[str, int]) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Bits per token of each text of a block under both models."""
+
+    def losses(blocks: pa.Table, answers: pa.Table) -> pa.Table:
+        block, = blocks.to_pylist()
+        sizes = _unpacked(block["sizes"])
+        found = {"doc_id": blocks["doc_ids"].combine_chunks().flatten(), "tokens": pa.array(sizes)}
+        grams, counts, text = _grams(block)
+        _, place = np.unique(grams[counts], return_inverse=True)
+        answers = answers.sort_by("part")
+        predicted = np.flatnonzero(counts[2])
+        for model, total in events.items():
+            seen = np.zeros(grams.shape)
+            if len(place):
+                seen[counts] = np.concatenate([_unpacked(c) for c in answers[model].to_pylist()])[place]
+            chance = 1 / vocabulary
+            for number, before in zip(seen[:, predicted], (total, *seen[:2, predicted - 1]), strict=True):
+                chance = (number + PRIOR * chance) / (before + PRIOR)
+            bits = np.bincount(text[predicted], -np.log2(chance), len(sizes))
+            found[f"{model}_loss"] = pa.array(bits / np.maximum(sizes + 1, 1), mask=sizes == 0)
+        return pa.table(found)
+    return losses
 
 
 def with_losses(docs: DataFrame, is_target: DataFrame) -> DataFrame:
     """doc_id, tokens, target_loss, background_loss (bits per token) and score, their difference, per input row.
 
     ``is_target`` has the ``doc_id`` of the documents that the target model
-    learns from. NULL texts and those without words have no tokens, NULL losses
-    and score 0.
+    learns from. ``tokens`` is the number of words; losses are means over the
+    words and the end. NULL texts and those without words have no tokens, NULL
+    losses and score 0.
     """
-    chosen = is_target.select("doc_id").distinct().withColumn("is_target", F.lit(1))
+    chosen = is_target.select("doc_id").distinct().withColumn("is_target", F.lit(True))
     flagged = docs.select("doc_id", "text").join(chosen, "doc_id", "left").select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce("is_target", F.lit(0)).alias("is_target"), "text")
+        "doc_id", F.coalesce("is_target", F.lit(False)).alias("is_target"), "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    texts = saved(flagged.mapInPandas(_word_hashes, f"row long, doc_id {id_type}, is_target int, tokens long, "
-                                                    "word array<long>"), "words")
-    # Every word with the two before it; a text starts after two blanks.
-    blank = F.lit(0).cast("long")
-    grams = texts.select("row", "is_target", F.concat(F.array(blank, blank), "word").alias("first"),
-                         F.concat(F.array(blank), "word").alias("second"), "word").select(
-        "row", "is_target", F.explode(F.arrays_zip("first", "second", "word")).alias("gram")).select(
-        "row", "is_target", "gram.*").where("word IS NOT NULL")
-    keys = ["first", "second", "word"]
-    three = saved(grams.groupBy(*keys).agg(F.sum("is_target").alias("target"), F.count(F.lit(1)).alias("background")), "grams")
-    two = _sums(three, keys[1:])
-    one = saved(_sums(two, keys[2:]), "vocabulary")
-    chances = _chances(one, [], F.lit(1.0 / (one.count() + 1)))
-    chances = _chances(two, keys[1:2], chances)
-    chances = _chances(three, keys[:2], chances)
-    gram = F.xxhash64(*keys).alias("gram")
-    losses = chances.select(gram, *[(-F.log2(f"{m}_chance")).alias(f"{m}_loss") for m in MODELS])
-    sums = grams.select("row", gram).join(losses, "gram").groupBy("row").agg(*[F.sum(f"{m}_loss").alias(f"{m}_loss") for m in MODELS])
-    mean = lambda m: F.col(f"{m}_loss") / F.col("tokens")
-    return texts.select("row", "doc_id", "tokens").join(sums, "row", "left").select(
-        "doc_id", "tokens", *[mean(m).alias(f"{m}_loss") for m in MODELS],
-        F.coalesce(mean("target") - mean("background"), F.lit(0.0)).alias("score"))
+    blocks = saved(flagged.mapInArrow(_blocks, f"doc_ids array<{id_type}>, sizes binary, is_target binary, hashes binary, "
+                                               "words binary, target long, background long")
+                   .withColumn("block", F.monotonically_increasing_id()), "blocks", "zstd")
+    events = blocks.agg(*[F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in ("target", "background")]).first().asDict()
+    asked = blocks.select("block", "sizes", "is_target", "hashes", "words").mapInArrow(
+        _asked(-(-events["background"] // BLOCK) or 1), "part long, block long, steps binary, target binary, background binary")
+    answers = saved(asked.groupBy("part").applyInArrow(
+        _answered, "part long, block long, target binary, background binary, words long"), "counts", "zstd")
+    words = answers.groupBy("part").agg(F.max("words").alias("words")).agg(F.sum("words")).first()[0] or 2
+    # The start of a text is counted like a word but never predicted.
+    losses = blocks.select("block", "doc_ids", "sizes", "hashes", "words").groupBy("block").cogroup(
+        answers.drop("words").groupBy("block")).applyInArrow(
+        _losses(words - 1, events), f"doc_id {id_type}, tokens long, target_loss double, background_loss double")
+    return losses.withColumn("score", F.coalesce(F.col("target_loss") - F.col("background_loss"), F.lit(0.0)))

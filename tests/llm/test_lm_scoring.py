@@ -10,25 +10,26 @@ from ledgerlens.llm import lm_scoring
 
 
 def _loss(texts, vocabulary, text):
-    """Witten-Bell bits per word, straight from the definition."""
+    """Bits per token with Dirichlet smoothing, straight from the definition; a text's end is a token."""
     orders = [Counter(), Counter(), Counter()]
     for t in texts:
-        data = ("", "", *t.split())
+        data = ("<", "<", *t.split(), ">")
         for i in range(2, len(data)):
             for k in range(3):
                 orders[k][data[i - k:i + 1]] += 1
 
     def chance(gram):
         lower = chance(gram[1:]) if len(gram) > 1 else 1 / vocabulary
-        after = {g: n for g, n in orders[len(gram) - 1].items() if g[:-1] == gram[:-1]}
-        total, kinds = sum(after.values()), len(after)
-        return (after.get(gram, 0) + kinds * lower) / (total + kinds) if total else lower
+        total = sum(n for g, n in orders[len(gram) - 1].items() if g[:-1] == gram[:-1])
+        return (orders[len(gram) - 1][gram] + lower) / (total + 1)
 
-    data = ("", "", *text.split())
+    data = ("<", "<", *text.split(), ">")
     return sum(-math.log2(chance(data[i - 2:i + 1])) for i in range(2, len(data))) / (len(data) - 2)
 
 
-def test_losses_and_order(spark):
+@pytest.mark.parametrize("block", [lm_scoring.BLOCK, 50])
+def test_losses_and_order(spark, monkeypatch, block):
+    monkeypatch.setattr(lm_scoring, "BLOCK", block)  # small blocks, so that there are many of them and many parts
     rnd = random.Random(2)
     texts = {i: " ".join(rnd.choices(["sun", "sea", "été"] if i % 2 else ["0x", "!!", "#"], k=30)) for i in range(24)}
     rows = [*texts.items(), (90, None), (91, ""), (None, "sun")]
@@ -39,8 +40,8 @@ def test_losses_and_order(spark):
     vocabulary = len(set(" ".join(texts.values()).split())) + 1
     for i in (1, 2, 21):
         assert found[i].tokens == len(texts[i].split())
-        assert found[i].target_loss == pytest.approx(_loss([texts[k] for k in range(1, 20, 2)], vocabulary, texts[i]), 1e-4)
-        assert found[i].background_loss == pytest.approx(_loss([*texts.values(), "sun"], vocabulary, texts[i]), 1e-4)
+        assert found[i].target_loss == pytest.approx(_loss([texts[k] for k in range(1, 20, 2)], vocabulary, texts[i]), 1e-9)
+        assert found[i].background_loss == pytest.approx(_loss([*texts.values(), "sun"], vocabulary, texts[i]), 1e-9)
     assert max(found[i].score for i in texts if i % 2) < min(found[i].score for i in texts if not i % 2)
     for i in (90, 91):
         assert found[i][1:] == (0, None, None, 0.0)
