@@ -20,13 +20,18 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.frames import saved
 
-#: Words to a block of texts, and to a part of the n-grams. A longer text is a block of its own.
-BLOCK = 1 << 20
+#: Words to a block of texts. A longer text is a block of its own.
+BLOCK = 1 << 21
+#: Words of the corpus to a part of the n-grams.
+PART = 1 << 20
+#: Bits of a hash beyond those that number the corpus's words: about one n-gram in 50,000 shares its hash with another.
+SPARE_BITS = 16
 #: Occurrences that the chance after one word less counts as (Dirichlet smoothing).
 PRIOR = 1.0
 
@@ -42,12 +47,17 @@ class _Places(dict):
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """8-byte numbers with all their first bytes together, then all second ones and so on, which compresses well."""
-    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+    """8-byte numbers, compressed with all their first bytes together, then all second ones and so on."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def _unpacked(data: bytes, kind: type = np.int64) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(kind).ravel()
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T.copy().view(kind).ravel()
+
+
+def _ascended(steps: bytes) -> np.ndarray:
+    """Numbers from the packed differences between them."""
+    return np.cumsum(_unpacked(steps, np.uint64), dtype=np.uint64)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,9 +67,14 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes, is_target = np.array(tokens, np.int64), np.array(chosen, bool)
         events = sizes + (sizes > 0)
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, places), np.uint64, len(places))
+        line = np.concatenate(words)
+        # Frequent words get small numbers, and words as frequent as each other ascend by hash: both compress well.
+        order = np.lexsort((hashes, -np.bincount(line, minlength=len(hashes))))
+        numbers = np.empty(len(order), np.int64)
+        numbers[order] = np.arange(len(order))
         return pa.RecordBatch.from_pydict({
             "doc_ids": pa.array([ids], pa.list_(id_type)), "sizes": [_packed(sizes)], "is_target": [is_target.tobytes()],
-            "hashes": [hashes.tobytes()], "words": [_packed(np.concatenate(words))],
+            "hashes": [_packed(np.diff(hashes[order], prepend=np.uint64(0)))], "words": [_packed(numbers[line])],
             "target": [int(events[is_target].sum())], "background": [int(events.sum())]})
 
     places, words, tokens, ids, chosen, held = _Places(), [], [], [], [], 0
@@ -80,17 +95,18 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _joined(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Even hashes of n-grams, from the hashes of all but their last word and of that."""
+    """Hashes of n-grams, from the hashes of all but their last word and of that."""
     mixed = (before ^ (before >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93) + word
     mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return (mixed ^ (mixed >> np.uint64(32))) & ~np.uint64(1)
+    return mixed ^ (mixed >> np.uint64(32))
 
 
-def _grams(block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the one, two and three words that end at each place, which of them count, and each place's text.
+def _grams(block: dict, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the one, two and three words that end at each place, which of them count, and each place's text.
 
-    A text with words has two starts before it and an end after it. Hashes of
-    single words are odd, so that the vocabulary can be told from the rest.
+    A text with words has two starts before it and an end after it. A key is a
+    hash of ``bits`` bits and one more that only single words have, so that the
+    vocabulary can be told from the rest.
     """
     sizes = _unpacked(block["sizes"])
     texts = np.flatnonzero(sizes)
@@ -99,21 +115,23 @@ def _grams(block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     place = np.arange(lengths.sum()) - np.repeat(begins, lengths)
     line = np.full(len(place), _START)
     line[begins + lengths - 1] = _END
-    line[(place > 1) & (line != _END)] = np.frombuffer(block["hashes"], np.uint64)[_unpacked(block["words"])]
-    one = line | np.uint64(1)
-    two = _joined(np.roll(one, 1), one)
-    three = _joined(np.roll(two, 1), one)
-    return np.stack([one, two, three]), place >= np.array([[1], [1], [2]]), np.repeat(texts, lengths)
+    line[(place > 1) & (line != _END)] = _ascended(block["hashes"])[_unpacked(block["words"])]
+    two = _joined(np.roll(line, 1), line)
+    grams = np.stack([line, two, _joined(np.roll(two, 1), line)])
+    grams >>= np.uint64(64 - bits)
+    grams <<= np.uint64(1)
+    grams[0] |= np.uint64(1)
+    return grams, place >= np.array([[1], [1], [2]]), np.repeat(texts, lengths)
 
 
-def _asked(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _asked(parts: int, bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Each block's different n-grams by part, ascending, with their number in its target texts and in all its texts."""
-    edges = np.array([(part << 64) // parts for part in range(1, parts)], np.uint64)
+    edges = np.array([(part << bits + 1) // parts for part in range(1, parts)], np.uint64)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in batch.to_pylist():
-                grams, counts, text = _grams(block)
+                grams, counts, text = _grams(block, bits)
                 keys, background = np.unique(grams[counts], return_counts=True)
                 own, number = np.unique(grams[counts & np.frombuffer(block["is_target"], bool)[text]], return_counts=True)
                 target = np.zeros_like(background)
@@ -131,7 +149,7 @@ def _asked(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
 
 def _answered(asked: pa.Table) -> pa.Table:
     """For one part of the n-grams the counts of the whole corpus, as each block asked for them."""
-    keys = [np.cumsum(_unpacked(steps, np.uint64), dtype=np.uint64) for steps in asked["steps"].to_pylist()]
+    keys = [_ascended(steps) for steps in asked["steps"].to_pylist()]
     different, place = np.unique(np.concatenate(keys), return_inverse=True)
     ends = np.cumsum([len(k) for k in keys])[:-1]
     answers = {"part": asked["part"], "block": asked["block"]}
@@ -143,26 +161,26 @@ def _answered(asked: pa.Table) -> pa.Table:
     return pa.table(answers | {"words": pa.array([words] * len(keys), pa.int64())})
 
 
-def _losses(vocabulary: int, events: dict[str, int]) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _losses(vocabulary: int, events: dict[str, int], bits: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """Bits per token of each text of a block under both models."""
 
     def losses(blocks: pa.Table, answers: pa.Table) -> pa.Table:
         block, = blocks.to_pylist()
         sizes = _unpacked(block["sizes"])
         found = {"doc_id": blocks["doc_ids"].combine_chunks().flatten(), "tokens": pa.array(sizes)}
-        grams, counts, text = _grams(block)
-        _, place = np.unique(grams[counts], return_inverse=True)
+        grams, counts, text = _grams(block, bits)
+        keys, predicted = np.unique(grams[counts]), np.flatnonzero(counts[2])
+        # Where the answers for each place's n-grams stand, and those for what comes before its word.
+        own = [np.searchsorted(keys, row[predicted]) for row in grams]
+        before = [np.searchsorted(keys, row[predicted - 1]) for row in grams[:2]]
         answers = answers.sort_by("part")
-        predicted = np.flatnonzero(counts[2])
         for model, total in events.items():
-            seen = np.zeros(grams.shape)
-            if len(place):
-                seen[counts] = np.concatenate([_unpacked(c) for c in answers[model].to_pylist()])[place]
+            seen = np.concatenate([np.zeros(0), *map(_unpacked, answers[model].to_pylist())])
             chance = 1 / vocabulary
-            for number, before in zip(seen[:, predicted], (total, *seen[:2, predicted - 1]), strict=True):
-                chance = (number + PRIOR * chance) / (before + PRIOR)
-            bits = np.bincount(text[predicted], -np.log2(chance), len(sizes))
-            found[f"{model}_loss"] = pa.array(bits / np.maximum(sizes + 1, 1), mask=sizes == 0)
+            for place, context in zip(own, (total, *(seen[p] for p in before)), strict=True):
+                chance = (seen[place] + PRIOR * chance) / (context + PRIOR)
+            bits_by_text = np.bincount(text[predicted], -np.log2(chance), len(sizes))
+            found[f"{model}_loss"] = pa.array(bits_by_text / (sizes + 1), mask=sizes == 0)
         return pa.table(found)
     return losses
 
@@ -183,13 +201,14 @@ def with_losses(docs: DataFrame, is_target: DataFrame) -> DataFrame:
                                                "words binary, target long, background long")
                    .withColumn("block", F.monotonically_increasing_id()), "blocks", "zstd")
     events = blocks.agg(*[F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in ("target", "background")]).first().asDict()
+    bits = min(63, events["background"].bit_length() + SPARE_BITS)
     asked = blocks.select("block", "sizes", "is_target", "hashes", "words").mapInArrow(
-        _asked(-(-events["background"] // BLOCK) or 1), "part long, block long, steps binary, target binary, background binary")
+        _asked(-(-events["background"] // PART) or 1, bits), "part long, block long, steps binary, target binary, background binary")
     answers = saved(asked.groupBy("part").applyInArrow(
         _answered, "part long, block long, target binary, background binary, words long"), "counts", "zstd")
     words = answers.groupBy("part").agg(F.max("words").alias("words")).agg(F.sum("words")).first()[0] or 2
     # The start of a text is counted like a word but never predicted.
     losses = blocks.select("block", "doc_ids", "sizes", "hashes", "words").groupBy("block").cogroup(
         answers.drop("words").groupBy("block")).applyInArrow(
-        _losses(words - 1, events), f"doc_id {id_type}, tokens long, target_loss double, background_loss double")
+        _losses(words - 1, events, bits), f"doc_id {id_type}, tokens long, target_loss double, background_loss double")
     return losses.withColumn("score", F.coalesce(F.col("target_loss") - F.col("background_loss"), F.lit(0.0)))

@@ -27,9 +27,11 @@ def _loss(texts, vocabulary, text):
     return sum(-math.log2(chance(data[i - 2:i + 1])) for i in range(2, len(data))) / (len(data) - 2)
 
 
-@pytest.mark.parametrize("block", [lm_scoring.BLOCK, 50])
+@pytest.mark.parametrize("block", [lm_scoring.BLOCK, 20])
 def test_losses_and_order(spark, monkeypatch, block):
-    monkeypatch.setattr(lm_scoring, "BLOCK", block)  # small blocks, so that there are many of them and many parts
+    # Small ones, so that there are many blocks and parts, and texts that are longer than a block.
+    monkeypatch.setattr(lm_scoring, "BLOCK", block)
+    monkeypatch.setattr(lm_scoring, "PART", block)
     rnd = random.Random(2)
     texts = {i: " ".join(rnd.choices(["sun", "sea", "été"] if i % 2 else ["0x", "!!", "#"], k=30)) for i in range(24)}
     rows = [*texts.items(), (90, None), (91, ""), (None, "sun")]
