@@ -35,6 +35,7 @@ SPARE_BITS = 16
 #: Occurrences that the chance after one word less counts as (Dirichlet smoothing).
 PRIOR = 1.0
 
+MODELS = ("target", "background")
 _START, _END = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -64,8 +65,6 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Many texts to a row: their words as numbers, and the hashes of the words that the numbers stand for."""
 
     def block() -> pa.RecordBatch:
-        sizes, is_target = np.array(tokens, np.int64), np.array(chosen, bool)
-        events = sizes + (sizes > 0)
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, places), np.uint64, len(places))
         line = np.concatenate(words)
         # Frequent words get small numbers, and words as frequent as each other ascend by hash: both compress well.
@@ -73,23 +72,21 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = np.empty(len(order), np.int64)
         numbers[order] = np.arange(len(order))
         return pa.RecordBatch.from_pydict({
-            "doc_ids": pa.array([ids], pa.list_(id_type)), "sizes": [_packed(sizes)], "is_target": [is_target.tobytes()],
-            "hashes": [_packed(np.diff(hashes[order], prepend=np.uint64(0)))], "words": [_packed(numbers[line])],
-            "target": [int(events[is_target].sum())], "background": [int(events.sum())]})
+            "doc_ids": pa.array([ids], pa.list_(id_type)), "sizes": [_packed(np.array(tokens, np.int64))], "tokens": [sum(tokens)],
+            "hashes": [_packed(np.diff(hashes[order], prepend=np.uint64(0)))], "words": [_packed(numbers[line])]})
 
-    places, words, tokens, ids, chosen, held = _Places(), [], [], [], [], 0
+    places, words, tokens, ids, held = _Places(), [], [], [], 0
     for batch in batches:
         id_type = batch.schema.field("doc_id").type
-        for doc_id, is_target, text in zip(*[batch[c].to_pylist() for c in ("doc_id", "is_target", "text")], strict=True):
+        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
             found = (text or "").encode("utf-8").split()
             if tokens and held + len(found) > BLOCK:
                 yield block()
-                places, words, tokens, ids, chosen, held = _Places(), [], [], [], [], 0
+                places, words, tokens, ids, held = _Places(), [], [], [], 0
             words.append(np.fromiter(map(places.__getitem__, found), np.int64, len(found)))
             tokens.append(len(found))
             ids.append(doc_id)
-            chosen.append(is_target)
-            held += len(found)
+            held += len(found) + 1
     if tokens:
         yield block()
 
@@ -124,6 +121,14 @@ def _grams(block: dict, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return grams, place >= np.array([[1], [1], [2]]), np.repeat(texts, lengths)
 
 
+def _marked(targets: pa.Table) -> pa.Table:
+    """One bit for each text of a block up to the last that the target model learns from: whether it does."""
+    places = targets["place"].to_numpy()
+    marks = np.zeros(places.max() + 1, bool)
+    marks[places] = True
+    return pa.table({"block": targets["block"][:1], "marks": pa.array([zstandard.compress(np.packbits(marks).tobytes())])})
+
+
 def _asked(parts: int, bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Each block's different n-grams by part, ascending, with their number in its target texts and in all its texts."""
     edges = np.array([(part << bits + 1) // parts for part in range(1, parts)], np.uint64)
@@ -133,7 +138,9 @@ def _asked(parts: int, bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterat
             for block in batch.to_pylist():
                 grams, counts, text = _grams(block, bits)
                 keys, background = np.unique(grams[counts], return_counts=True)
-                own, number = np.unique(grams[counts & np.frombuffer(block["is_target"], bool)[text]], return_counts=True)
+                marks = np.unpackbits(np.frombuffer(zstandard.decompress(block["marks"]), np.uint8)) if block["marks"] else []
+                is_target = np.isin(text, np.flatnonzero(marks))
+                own, number = np.unique(grams[counts & is_target], return_counts=True)
                 target = np.zeros_like(background)
                 target[np.searchsorted(keys, own)] = number
                 bounds = np.array([0, *np.searchsorted(keys, edges), len(keys)])
@@ -147,21 +154,41 @@ def _asked(parts: int, bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterat
     return ask
 
 
-def _answered(asked: pa.Table) -> pa.Table:
-    """For one part of the n-grams the counts of the whole corpus, as each block asked for them."""
-    keys = [_ascended(steps) for steps in asked["steps"].to_pylist()]
-    different, place = np.unique(np.concatenate(keys), return_inverse=True)
-    ends = np.cumsum([len(k) for k in keys])[:-1]
-    answers = {"part": asked["part"], "block": asked["block"]}
-    for model in ("target", "background"):
-        sums = np.zeros(len(different), np.int64)
-        np.add.at(sums, place, np.concatenate([_unpacked(counts) for counts in asked[model].to_pylist()]))
-        answers[model] = pa.array([_packed(sums[p]) for p in np.split(place, ends)], pa.binary())
-    words = int((different & np.uint64(1)).sum())
-    return pa.table(answers | {"words": pa.array([words] * len(keys), pa.int64())})
+def _ranks(keys: np.ndarray) -> np.ndarray:
+    """The place of each key among the different ones, ascending."""
+    order = np.argsort(keys)
+    ranks = np.empty(len(keys), np.int32)
+    ranks[order] = np.cumsum(np.diff(keys[order], prepend=keys[order[:1]]) != 0, dtype=np.int32)
+    return ranks
 
 
-def _losses(vocabulary: int, events: dict[str, int], bits: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _answered(bits: int) -> Callable[[pa.Table], pa.Table]:
+    """For one part of the n-grams the counts of the whole corpus, as each block asked for them.
+
+    Each row also has the part's number of different words and of their
+    occurrences. The start of a text, which is never predicted, is no word.
+    """
+    start = np.uint64(int(_START) >> 64 - bits << 1 | 1)
+
+    def answer(asked: pa.Table) -> pa.Table:
+        keys = [_ascended(steps) for steps in asked["steps"].to_pylist()]
+        ends = np.cumsum([len(k) for k in keys])[:-1]
+        every = np.concatenate(keys)
+        ranks = _ranks(every)
+        is_word = np.zeros(ranks.max() + 1, bool)
+        is_word[ranks[(every & np.uint64(1) == 1) & (every != start)]] = True
+        found = {"part": asked["part"], "block": asked["block"]}
+        totals = {"words": is_word.sum()}
+        for model in MODELS:
+            sums = np.zeros(len(is_word), np.int64)
+            np.add.at(sums, ranks, np.concatenate([_unpacked(counts) for counts in asked[model].to_pylist()]))
+            found[model] = pa.array([_packed(sums[r]) for r in np.split(ranks, ends)], pa.binary())
+            totals[f"{model}_words"] = sums[is_word].sum()
+        return pa.table(found | {name: pa.array([int(n)] * len(keys), pa.int64()) for name, n in totals.items()})
+    return answer
+
+
+def _losses(vocabulary: int, totals: dict[str, int], bits: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """Bits per token of each text of a block under both models."""
 
     def losses(blocks: pa.Table, answers: pa.Table) -> pa.Table:
@@ -169,15 +196,16 @@ def _losses(vocabulary: int, events: dict[str, int], bits: int) -> Callable[[pa.
         sizes = _unpacked(block["sizes"])
         found = {"doc_id": blocks["doc_ids"].combine_chunks().flatten(), "tokens": pa.array(sizes)}
         grams, counts, text = _grams(block, bits)
-        keys, predicted = np.unique(grams[counts]), np.flatnonzero(counts[2])
-        # Where the answers for each place's n-grams stand, and those for what comes before its word.
-        own = [np.searchsorted(keys, row[predicted]) for row in grams]
-        before = [np.searchsorted(keys, row[predicted - 1]) for row in grams[:2]]
+        places = np.zeros(grams.shape, np.int32)
+        places[counts] = _ranks(grams[counts])
+        predicted = np.flatnonzero(counts[2])
+        # Where the answers for each token's n-grams stand, and those for the words before it.
+        own, before = places[:, predicted], places[:2, predicted - 1]
         answers = answers.sort_by("part")
-        for model, total in events.items():
+        for model in MODELS:
             seen = np.concatenate([np.zeros(0), *map(_unpacked, answers[model].to_pylist())])
             chance = 1 / vocabulary
-            for place, context in zip(own, (total, *(seen[p] for p in before)), strict=True):
+            for place, context in zip(own, (totals[model], *(seen[p] for p in before)), strict=True):
                 chance = (seen[place] + PRIOR * chance) / (context + PRIOR)
             bits_by_text = np.bincount(text[predicted], -np.log2(chance), len(sizes))
             found[f"{model}_loss"] = pa.array(bits_by_text / (sizes + 1), mask=sizes == 0)
@@ -193,22 +221,26 @@ def with_losses(docs: DataFrame, is_target: DataFrame) -> DataFrame:
     words and the end. NULL texts and those without words have no tokens, NULL
     losses and score 0.
     """
-    chosen = is_target.select("doc_id").distinct().withColumn("is_target", F.lit(True))
-    flagged = docs.select("doc_id", "text").join(chosen, "doc_id", "left").select(
-        "doc_id", F.coalesce("is_target", F.lit(False)).alias("is_target"), "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    blocks = saved(flagged.mapInArrow(_blocks, f"doc_ids array<{id_type}>, sizes binary, is_target binary, hashes binary, "
-                                               "words binary, target long, background long")
-                   .withColumn("block", F.monotonically_increasing_id()), "blocks", "zstd")
-    events = blocks.agg(*[F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in ("target", "background")]).first().asDict()
-    bits = min(63, events["background"].bit_length() + SPARE_BITS)
-    asked = blocks.select("block", "sizes", "is_target", "hashes", "words").mapInArrow(
-        _asked(-(-events["background"] // PART) or 1, bits), "part long, block long, steps binary, target binary, background binary")
+    blocks = saved(docs.select("doc_id", "text").mapInArrow(
+        _blocks, f"doc_ids array<{id_type}>, sizes binary, tokens long, hashes binary, words binary").withColumn(
+        "block", F.monotonically_increasing_id()), "blocks", "zstd")
+    # Only ids are shuffled to find the target documents; texts stay where they are.
+    marks = saved(blocks.select("block", F.posexplode("doc_ids").alias("place", "doc_id")).join(
+        is_target.select("doc_id"), "doc_id", "left_semi").select("block", "place").groupBy("block").applyInArrow(
+        _marked, "block long, marks binary"), "marks")
+    tokens = blocks.agg(F.sum("tokens")).first()[0] or 0
+    bits = min(63, tokens.bit_length() + SPARE_BITS)
+    asked = blocks.select("block", "sizes", "hashes", "words").join(marks, "block", "left").mapInArrow(
+        _asked(tokens // PART + 1, bits), "part long, block long, steps binary, target binary, background binary")
     answers = saved(asked.groupBy("part").applyInArrow(
-        _answered, "part long, block long, target binary, background binary, words long"), "counts", "zstd")
-    words = answers.groupBy("part").agg(F.max("words").alias("words")).agg(F.sum("words")).first()[0] or 2
-    # The start of a text is counted like a word but never predicted.
+        _answered(bits), "part long, block long, target binary, background binary, words long, target_words long, "
+                         "background_words long"), "counts", "zstd")
+    sums = ["words", *[f"{m}_words" for m in MODELS]]
+    words, *totals = answers.groupBy("part").agg(*[F.max(c).alias(c) for c in sums]).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)) for c in sums]).first()
     losses = blocks.select("block", "doc_ids", "sizes", "hashes", "words").groupBy("block").cogroup(
-        answers.drop("words").groupBy("block")).applyInArrow(
-        _losses(words - 1, events, bits), f"doc_id {id_type}, tokens long, target_loss double, background_loss double")
+        answers.drop(*sums).groupBy("block")).applyInArrow(
+        _losses(max(words, 1), dict(zip(MODELS, totals, strict=True)), bits),
+        f"doc_id {id_type}, tokens long, target_loss double, background_loss double")
     return losses.withColumn("score", F.coalesce(F.col("target_loss") - F.col("background_loss"), F.lit(0.0)))
