@@ -72,18 +72,19 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = np.empty(len(order), np.int64)
         numbers[order] = np.arange(len(order))
         return pa.RecordBatch.from_pydict({
-            "doc_ids": pa.array([ids], pa.list_(id_type)), "sizes": [_packed(np.array(tokens, np.int64))], "tokens": [sum(tokens)],
+            "doc_ids": pa.array([ids], pa.list_(id_type)), "sizes": [_packed(np.array(tokens, np.int64))],
+            "tokens": [sum(tokens)],
             "hashes": [_packed(np.diff(hashes[order], prepend=np.uint64(0)))], "words": [_packed(numbers[line])]})
 
     places, words, tokens, ids, held = _Places(), [], [], [], 0
     for batch in batches:
         id_type = batch.schema.field("doc_id").type
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-            found = (text or "").encode("utf-8").split()
+        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
+            found = (text.as_py() or "").encode("utf-8").split()
             if tokens and held + len(found) > BLOCK:
                 yield block()
                 places, words, tokens, ids, held = _Places(), [], [], [], 0
-            words.append(np.fromiter(map(places.__getitem__, found), np.int64, len(found)))
+            words.append(np.fromiter(map(places.__getitem__, found), np.int32, len(found)))
             tokens.append(len(found))
             ids.append(doc_id)
             held += len(found) + 1
@@ -138,8 +139,8 @@ def _asked(parts: int, bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterat
             for block in batch.to_pylist():
                 grams, counts, text = _grams(block, bits)
                 keys, background = np.unique(grams[counts], return_counts=True)
-                marks = np.unpackbits(np.frombuffer(zstandard.decompress(block["marks"]), np.uint8)) if block["marks"] else []
-                is_target = np.isin(text, np.flatnonzero(marks))
+                marks = zstandard.decompress(block["marks"]) if block["marks"] else b""
+                is_target = np.isin(text, np.flatnonzero(np.unpackbits(np.frombuffer(marks, np.uint8))))
                 own, number = np.unique(grams[counts & is_target], return_counts=True)
                 target = np.zeros_like(background)
                 target[np.searchsorted(keys, own)] = number
@@ -157,8 +158,10 @@ def _asked(parts: int, bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterat
 def _ranks(keys: np.ndarray) -> np.ndarray:
     """The place of each key among the different ones, ascending."""
     order = np.argsort(keys)
-    ranks = np.empty(len(keys), np.int32)
-    ranks[order] = np.cumsum(np.diff(keys[order], prepend=keys[order[:1]]) != 0, dtype=np.int32)
+    keys = keys[order]
+    ranks, steps = np.empty(len(keys), np.int32), np.zeros(len(keys), bool)
+    steps[1:] = keys[1:] != keys[:-1]
+    ranks[order] = np.cumsum(steps, dtype=np.int32)
     return ranks
 
 
@@ -196,8 +199,9 @@ def _losses(vocabulary: int, totals: dict[str, int], bits: int) -> Callable[[pa.
         sizes = _unpacked(block["sizes"])
         found = {"doc_id": blocks["doc_ids"].combine_chunks().flatten(), "tokens": pa.array(sizes)}
         grams, counts, text = _grams(block, bits)
-        places = np.zeros(grams.shape, np.int32)
-        places[counts] = _ranks(grams[counts])
+        grams = grams[counts]
+        places = np.zeros(counts.shape, np.int32)
+        places[counts] = _ranks(grams)
         predicted = np.flatnonzero(counts[2])
         # Where the answers for each token's n-grams stand, and those for the words before it.
         own, before = places[:, predicted], places[:2, predicted - 1]
