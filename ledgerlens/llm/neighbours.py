@@ -1,15 +1,18 @@
 """Approximate nearest neighbours by cross-polytope hashing.
 
-Each table turns vectors by random signs and fast Hadamard transforms and
-assigns them to the nearest signed axis. A query looks into the buckets of its
-nearest axes in every table, and what it finds there is ranked by exact inner
-products. A query that finds too few there is compared with all vectors.
-Vectors of different length have buckets of their own by powers of
-two, so that direction decides within a bucket also where lengths vary.
+Each table turns vectors twice by random signs and fast Hadamard transforms and
+assigns them to the nearest signed axis of either turn; the pair of axes is
+their bucket. A query looks into the buckets of its nearest pairs in every
+table, and what it finds there is ranked by exact inner products. A query that
+finds too few there is compared with all vectors. Vectors of different length
+have buckets of their own by powers of two, so that direction decides within a
+bucket also where lengths vary.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.frames import saved
 
-#: Vectors, and queries, that meet in one cell of a bucket.
+#: Vectors, and queries, that meet in one task at a time.
 _CELL = 8192
 _TURNS = 3
 
@@ -30,23 +33,35 @@ def _hadamard(x: np.ndarray) -> np.ndarray:
         pair = x.reshape(rows, -1, 2, half)
         x = np.stack([pair[:, :, 0] + pair[:, :, 1], pair[:, :, 0] - pair[:, :, 1]], axis=2).reshape(rows, width)
         half *= 2
-    return x / np.sqrt(width)
+    return x / x.dtype.type(np.sqrt(width))
 
 
-def nearest_axes(vectors: np.ndarray, tables: int, probes: int, seed: int = 0) -> np.ndarray:
-    """(rows, tables * probes) buckets: the nearest signed axes after each table's rotation, nearest first."""
-    width = 1 << max(0, vectors.shape[1] - 1).bit_length()
-    padded = np.pad(vectors, ((0, 0), (0, width - vectors.shape[1])))
-    signs = np.random.default_rng(seed).choice([-1.0, 1.0], (tables, _TURNS, width))
+def nearest_buckets(vectors: np.ndarray, tables: int, probes: int, seed: int = 0) -> np.ndarray:
+    """(rows, tables, probes) buckets: the nearest pairs of signed axes after each table's two turns, nearest first."""
+    width = axis_width(vectors.shape[1])
+    padded = np.pad(vectors, ((0, 0), (0, width - vectors.shape[1]))).astype(np.float32)
+    signs = np.random.default_rng(seed).choice(np.float32([-1, 1]), (tables, 2, _TURNS, width))
+    # Pairs of axes that are both far down their own list are not among the nearest.
+    each = min(2 * width, int(np.ceil(2 * np.sqrt(probes)))) if probes > 1 else 1
     found = []
-    for table in range(tables):
-        turned = padded
-        for turn in range(_TURNS):
-            turned = _hadamard(turned * signs[table, turn])
-        both = np.concatenate([turned, -turned], axis=1)
-        near = np.argsort(-both, axis=1, kind="stable")[:, :probes]
-        found.append(near + 2 * width * table)
-    return np.concatenate(found, axis=1).astype(np.int32)
+    for table in signs:
+        near, height = [], []
+        for function in table:
+            turned = padded
+            for turn in function:
+                turned = _hadamard(turned * turn)
+            both = np.concatenate([turned, -turned], axis=1)
+            near.append(np.argsort(-both, axis=1, kind="stable")[:, :each] if each > 1 else both.argmax(axis=1)[:, None])
+            height.append(np.take_along_axis(both, near[-1], axis=1))
+        pairs = (near[0][:, :, None] * 2 * width + near[1][:, None, :]).reshape(len(vectors), -1)
+        sums = (height[0][:, :, None] + height[1][:, None, :]).reshape(len(vectors), -1)
+        found.append(np.take_along_axis(pairs, np.argsort(-sums, axis=1, kind="stable")[:, :probes], axis=1))
+    return np.stack(found, axis=1)
+
+
+def axis_width(size: int) -> int:
+    """The power of two to which vectors of ``size`` components are padded."""
+    return 1 << max(0, size - 1).bit_length()
 
 
 def usable(vector: Column, size: int) -> Column:
@@ -55,52 +70,86 @@ def usable(vector: Column, size: int) -> Column:
     return F.coalesce((F.size(vector) == size) & finite & F.exists(vector, lambda v: v != 0), F.lit(False))
 
 
+def _first(queries: pd.DataFrame, own: np.ndarray, ids: np.ndarray, vectors: np.ndarray, i: np.ndarray, j: np.ndarray,
+           k: int) -> pd.DataFrame:
+    """The k nearest of the pairs (query i, vector j) for each query; products are summed in one fixed order."""
+    score = np.concatenate([[], *((own[i[a:a + 65536]] * vectors[j[a:a + 65536]]).sum(axis=1)
+                                  for a in range(0, len(i), 65536))])
+    order = np.lexsort((ids[j], -score, i))
+    i, j, score = i[order], j[order], score[order]
+    place = np.arange(len(i)) - np.searchsorted(i, i)
+    return pd.DataFrame({"query_id": queries.vec_id.to_numpy()[i], "vec_id": ids[j], "score": score})[place < k]
+
+
+def _looked_up(queries: pd.DataFrame, base: pd.DataFrame, k: int) -> Iterator[pd.DataFrame]:
+    """The k nearest vectors of each query among those in its buckets."""
+    base = base.assign(place=np.array([b[0] for b in base.buckets])).sort_values("place", kind="stable")
+    vectors, ids, place = np.stack(base.vector).astype(float), base.vec_id.to_numpy(), base.place.to_numpy()
+    for start in range(0, len(queries), 512):
+        part = queries.iloc[start:start + 512]
+        own, asked = np.stack(part.vector).astype(float), np.stack(part.buckets)
+        first = np.searchsorted(place, asked)
+        size = np.searchsorted(place, asked, side="right") - first
+        # As many queries at a time as find about a million vectors.
+        turn = np.cumsum(size.sum(axis=1)) // 2 ** 20
+        for n in np.unique(turn):
+            rows = np.nonzero(turn == n)[0]
+            count, begin = size[rows].ravel(), first[rows].ravel()
+            i = np.repeat(rows, size[rows].sum(axis=1))
+            j = np.arange(count.sum()) + np.repeat(begin - np.cumsum(count) + count, count)
+            other = part.vec_id.to_numpy()[i] != ids[j]
+            yield _first(part, own, ids, vectors, i[other], j[other], k)
+
+
+def _compared(queries: pd.DataFrame, base: pd.DataFrame, k: int) -> Iterator[pd.DataFrame]:
+    """The k nearest of all vectors for each query."""
+    vectors, ids = np.stack(base.vector).astype(float), base.vec_id.to_numpy()
+    for start in range(0, len(queries), 512):
+        part = queries.iloc[start:start + 512]
+        own = np.stack(part.vector).astype(float)
+        products = own @ vectors.T
+        products[part.vec_id.to_numpy()[:, None] == ids] = -np.inf
+        # All that could be among the k nearest; the sums in fixed order then decide.
+        least = np.partition(products, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
+        slack = 1e-9 * np.abs(own).sum(axis=1) * np.abs(vectors).max()
+        i, j = np.nonzero((products >= (least - slack)[:, None]) & (products > -np.inf))
+        yield _first(part, own, ids, vectors, i, j, k)
+
+
 def _best(cell: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The k nearest vectors of a cell for each of its queries; equal products go to the smaller id."""
+    """The k nearest vectors of a cell for each of its queries; equal products go to the smaller id.
+
+    Without buckets every query is compared with every vector.
+    """
     queries, base = cell[cell.is_query], cell[~cell.is_query].drop_duplicates("vec_id")
     parts = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype({"query_id": "int64", "vec_id": "int64"})]
     if len(queries) and len(base):
-        vectors, ids = np.stack(base.vector).astype(float), base.vec_id.to_numpy()
-        for start in range(0, len(queries), 512):
-            part = queries.iloc[start:start + 512]
-            own, names = np.stack(part.vector).astype(float), part.vec_id.to_numpy()
-            products = own @ vectors.T
-            products[names[:, None] == ids] = -np.inf
-            # All that could be among the k nearest; products summed in one fixed order then decide.
-            least = np.partition(products, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
-            slack = 1e-9 * np.abs(own).sum(axis=1) * np.abs(vectors).max()
-            i, j = np.nonzero((products >= (least - slack)[:, None]) & (products > -np.inf))
-            score = np.concatenate([[], *((own[i[a:a + 65536]] * vectors[j[a:a + 65536]]).sum(axis=1)
-                                          for a in range(0, len(i), 65536))])
-            order = np.lexsort((ids[j], -score, i))
-            i, j, score = i[order], j[order], score[order]
-            place = np.arange(len(i)) - np.searchsorted(i, i)
-            parts.append(pd.DataFrame({"query_id": names[i], "vec_id": ids[j], "score": score})[place < k])
+        parts += (_compared if base.buckets.iloc[0] is None else _looked_up)(queries, base, k)
     return pd.concat(parts)
 
 
 def _ranked(both: DataFrame, k: int) -> DataFrame:
     """query_id, rank, vec_id and score: the k nearest vectors in the buckets of each query.
 
-    ``both`` has vec_id, vector, is_query, band and bucket. Vectors and queries
-    of a full bucket are dealt into parts, and each part of one meets each of
-    the other.
+    ``both`` has vec_id, vector, is_query, buckets, band and shelf; a shelf holds
+    neighbouring buckets. Vectors and queries of a full shelf are dealt into
+    parts, and each part of one meets each of the other.
     """
     parts = lambda flag: F.greatest(F.lit(1), F.ceil(F.count_if(flag) / _CELL)).cast("int")
-    sizes = saved(both.groupBy("band", "bucket").agg(parts(~F.col("is_query")).alias("vector_parts"),
-                                                     parts(F.col("is_query")).alias("query_parts")), "buckets")
+    sizes = saved(both.groupBy("band", "shelf").agg(parts(~F.col("is_query")).alias("vector_parts"),
+                                                     parts(F.col("is_query")).alias("query_parts")), "shelves")
     own, other = (F.when(F.col("is_query"), F.col(a)).otherwise(F.col(b))
                   for a, b in (("query_parts", "vector_parts"), ("vector_parts", "query_parts")))
     cells = (
-        both.join(sizes, ["band", "bucket"])
+        both.join(sizes, ["band", "shelf"])
         .withColumn("own", F.pmod(F.xxhash64("vec_id"), own))
         .withColumn("other", F.explode(F.sequence(F.lit(0), other - 1)))
-        .select("vec_id", "vector", "is_query", "band", "bucket", F.when(F.col("is_query"), F.struct(
+        .select("vec_id", "vector", "is_query", "buckets", "band", "shelf", F.when(F.col("is_query"), F.struct(
             F.col("other").cast("long").alias("a"), F.col("own").alias("b"))).otherwise(F.struct(
                 F.col("own").alias("a"), F.col("other").cast("long").alias("b"))).alias("cell"))
     )
     id_type = both.schema["vec_id"].dataType.simpleString()
-    found = cells.groupBy("band", "bucket", "cell").applyInPandas(
+    found = cells.groupBy("band", "shelf", "cell").applyInPandas(
         lambda cell: _best(cell, k), f"query_id {id_type}, vec_id {id_type}, score double")
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     # A pair found in several tables has one rank.
@@ -108,7 +157,7 @@ def _ranked(both: DataFrame, k: int) -> DataFrame:
         "query_id", "rank", "vec_id", "score")
 
 
-def nearest(vectors: DataFrame, queries: Column, k: int = 20, tables: int = 8, probes: int = 16,
+def nearest(vectors: DataFrame, queries: Column, k: int = 20, tables: int = 16, probes: int = 256,
             seed: int = 0) -> DataFrame:
     """query_id, rank (from 1), vec_id and score: the ``k`` nearest vectors found for each query.
 
@@ -121,23 +170,34 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, tables: int = 8, p
     """
     rows = vectors.where("vec_id IS NOT NULL").select(
         "vec_id", F.col("embedding").alias("vector"), F.coalesce(queries, F.lit(False)).alias("is_query"))
-    size = rows.agg(F.mode(F.when(F.size("vector") > 0, F.size("vector")), True)).first()[0] or 1
+    size, count = rows.agg(F.mode(F.when(F.size("vector") > 0, F.size("vector")), True), F.count("*")).first()
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, v: s + v.cast("double") * v.cast("double")))
-    rows = rows.where(usable(F.col("vector"), size)).withColumn("band", F.round(F.log2(length)).cast("int"))
-
-    def buckets(count: int):
-        @F.pandas_udf("array<int>")
+    rows = rows.where(usable(F.col("vector"), size or 1)).withColumn("band", F.round(F.log2(length)).cast("int"))
+    # Buckets lie on shelves that hold about as many vectors as a task takes at a time; results don't depend on it.
+    buckets = (2 * axis_width(size or 1)) ** 2
+    shelves = min(buckets, 1 << (count // _CELL).bit_length())
+    probes = min(probes, buckets)
+
+    def found(number: int) -> Column:
+        """A vector's nearest buckets, table after table."""
+        @F.pandas_udf("array<bigint>")
         def of(batch: pd.Series) -> pd.Series:
-            found = [nearest_axes(np.stack(batch.iloc[a:a + 1024]).astype(float), tables, count, seed)
-                     for a in range(0, len(batch), 1024)]
-            return pd.Series([row for part in found for row in part], dtype=object)
+            near = [nearest_buckets(np.stack(batch.iloc[a:a + 256]).astype(float), tables, number, seed)
+                    for a in range(0, len(batch), 256)]
+            return pd.Series([row.ravel() for part in near for row in part], dtype=object)
         return of("vector")
 
-    base = rows.select("vec_id", "vector", F.lit(False).alias("is_query"), "band", F.explode(buckets(1)).alias("bucket"))
+    def shelved(part: DataFrame, number: int) -> DataFrame:
+        one = part.withColumn("all", found(number)).withColumn("table", F.explode(F.sequence(F.lit(0), F.lit(tables - 1))))
+        own = one.withColumn("buckets", F.slice("all", F.col("table") * number + 1, number))
+        shelf = F.array_distinct(F.transform("buckets", lambda b: F.floor(b / (buckets // shelves))))
+        return own.withColumn("shelf", F.explode(shelf)).withColumn("shelf", F.col("table") * F.lit(shelves) + F.col("shelf"))
+
+    columns = ["vec_id", "vector", "is_query", "buckets", "band", "shelf"]
+    base = shelved(rows.withColumn("is_query", F.lit(False)), 1).select(columns)
     # A query looks into the same buckets of every length; there are as many lengths as powers of two.
     bands = F.array(*[F.lit(r[0]) for r in rows.select("band").distinct().orderBy("band").collect()]).cast("array<int>")
-    asked = rows.where("is_query").select("vec_id", "vector", "is_query", F.explode(buckets(probes)).alias("bucket")).select(
-        "vec_id", "vector", "is_query", F.explode(bands).alias("band"), "bucket")
+    asked = shelved(rows.where("is_query"), probes).withColumn("band", F.explode(bands)).select(columns)
     near = saved(_ranked(base.unionByName(asked), k), "near")
     full = near.where(F.col("rank") == k).select("query_id")
     short = saved(rows.where("is_query").join(full, F.col("vec_id") == F.col("query_id"), "left_anti").select(
@@ -145,5 +205,5 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, tables: int = 8, p
     if short.isEmpty():
         return near
     everything = rows.select("vec_id", "vector", F.lit(False).alias("is_query")).unionByName(short)
-    return near.join(full, "query_id", "left_semi").unionByName(
-        _ranked(everything.withColumns({"band": F.lit(0), "bucket": F.lit(0)}), k))
+    return near.join(full, "query_id", "left_semi").unionByName(_ranked(everything.withColumns({
+        "buckets": F.lit(None).cast("array<bigint>"), "band": F.lit(0), "shelf": F.lit(0)}), k))

@@ -34,7 +34,7 @@ def test_recall_order_and_odd_vectors(spark, monkeypatch):
     assert sum(hits) >= 0.9 * 10 * len(exact)
     for q, ranked in found.items():
         assert list(sorted(ranked)) == list(range(1, 11)) and sorted(ranked.values()) == [ranked[i] for i in range(1, 11)]
-    every = neighbours.nearest(frame, F.col("vec_id") % 20 == 0, k=10, probes=64).collect()
+    every = neighbours.nearest(frame, F.col("vec_id") % 20 == 0, k=10, probes=4096).collect()
     assert {(r.query_id, r.rank, r.vec_id) for r in every} == {
         (q, n, i) for q, best in exact.items() for n, (_, i) in enumerate(best, 1)}
 
@@ -53,3 +53,19 @@ def test_every_query_has_all_its_neighbours_in_a_small_table(spark):
     products = vectors @ vectors.T
     assert found == {(q, n): i for q in range(15) for n, i in enumerate(
         sorted({*range(15)} - {q}, key=lambda i: -products[q, i]), 1)}
+
+
+def test_most_neighbours_are_found_with_few_comparisons(spark, data_root):
+    frame = spark.read.parquet(f"{data_root}/sf0.1/embeddings.parquet")
+    rows = frame.select("vec_id", "embedding").orderBy("vec_id").collect()
+    ids, vectors = np.array([r.vec_id for r in rows]), np.array([r.embedding for r in rows], float)
+    asked = ids % 20 == 0
+    own = neighbours.nearest_buckets(vectors, 16, 1)[:, :, 0]
+    looked = neighbours.nearest_buckets(vectors[asked], 16, 256)
+    compared = sum(np.isin(own[:, t], looked[q, t]).sum() for q in range(asked.sum()) for t in range(16))
+    assert compared <= 0.4 * asked.sum() * len(ids)
+    products = vectors[asked] @ vectors.T
+    products[ids[asked][:, None] == ids] = -np.inf
+    exact = {(q, i) for q, best in zip(ids[asked], np.argsort(-products, axis=1)[:, :20]) for i in ids[best]}
+    found = {(r.query_id, r.vec_id) for r in neighbours.nearest(frame, F.col("vec_id") % 20 == 0).collect()}
+    assert len(found & exact) >= 0.9 * len(exact)
