@@ -53,3 +53,14 @@ def test_every_query_has_all_its_neighbours_in_a_small_table(spark):
     products = vectors @ vectors.T
     assert found == {(q, n): i for q in range(15) for n, i in enumerate(
         sorted({*range(15)} - {q}, key=lambda i: -products[q, i]), 1)}
+
+
+def test_recall_over_the_embeddings(spark, data_root):
+    frame = spark.read.parquet(f"{data_root}/sf0.1/embeddings.parquet")
+    rows = frame.select("vec_id", "embedding").collect()
+    ids, vectors = np.array([r.vec_id for r in rows]), np.array([r.embedding for r in rows], float)
+    asked = ids % 20 == 0
+    products = np.where(ids[asked][:, None] == ids, -np.inf, vectors[asked] @ vectors.T)
+    exact = {(q, i) for q, best in zip(ids[asked], np.argsort(-products, axis=1)[:, :20]) for i in ids[best]}
+    found = {(r.query_id, r.vec_id) for r in neighbours.nearest(frame, F.col("vec_id") % 20 == 0).collect()}
+    assert len(found & exact) >= 0.9 * len(exact)
