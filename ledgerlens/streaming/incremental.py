@@ -15,14 +15,16 @@ Progress lives in the query's checkpoint; a restart resumes from the last
 committed batch and a replayed batch is idempotent, so no row is lost or
 counted twice. Late rows touch an older day, which is recomputed. Results are
 exact, distinct counts included, because recomputation reads whole days
-instead of merging partial state. Results of a day only ever gain rows as
-more input arrives, so overwriting the touched days is a complete upsert.
+instead of merging partial state. A day can also lose its results, for example
+when a missing target has come in since; every touched day therefore gets a
+marker row, so that its partition is overwritten even if nothing is found.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +37,8 @@ from ledgerlens.sources.tables import SCHEMAS, Tables
 
 DAY = "_day"
 BATCH = "_batch"
+#: True in rows that only show that a day was recomputed.
+MARKER = "_marker"
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
@@ -48,27 +52,38 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
 
 
+def _days(rows: DataFrame) -> list[dt.date]:
+    """The days of ``rows``: calendar days, so few enough to prune partitions by."""
+    return [r[0] for r in rows.where(F.col(DAY).isNotNull()).select(DAY).distinct().collect()]
+
+
 def day_upsert(landed_root: str, result_root: str, day_of: Callable[[DataFrame], Column],
                compute: Callable[[DataFrame], DataFrame], result_day_col: str,
-               input_columns: Sequence[str], partition_cols: Sequence[str] = (DAY,)) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function: land the batch, recompute the touched days, overwrite their results."""
+               input_columns: Sequence[str], slice_of: Mapping[str, str] | None = None) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function: land the batch, recompute the touched days, overwrite their results.
+
+    ``slice_of`` names further partition columns of the result table and the
+    value that all results of this job have in each.
+    """
+    slice_of = slice_of or {}
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         landed = batch.withColumn(DAY, day_of(batch)).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
         overwrite_partitions(landed, landed_root, [DAY, BATCH])
-        # Days are calendar days, so the touched set is small and safe to broadcast.
-        touched = spark.read.parquet(landed_root).where(F.col(BATCH) == batch_id).select(DAY).distinct()
-        rows = spark.read.parquet(landed_root).join(F.broadcast(touched), DAY, "left_semi").select(*input_columns)
-        result = compute(rows)
-        result = result.withColumn(DAY, F.col(result_day_col)).join(F.broadcast(touched), DAY, "left_semi")
-        overwrite_partitions(result, result_root, list(partition_cols))
+        everything = spark.read.parquet(landed_root)
+        days = _days(everything.where(F.col(BATCH) == batch_id))
+        result = compute(everything.where(F.col(DAY).isin(days)).select(*input_columns)).withColumn(DAY, F.col(result_day_col))
+        marks = spark.createDataFrame([(day, True) for day in days], f"{DAY} date, {MARKER} boolean").withColumns(
+            {name: F.lit(value) for name, value in slice_of.items()})
+        found = result.where(F.col(DAY).isin(days)).withColumn(MARKER, F.lit(False))
+        overwrite_partitions(found.unionByName(marks, allowMissingColumns=True), result_root, [*slice_of, DAY])
 
     return run
 
 
 def read_result(spark: SparkSession, result_root: str, columns: Sequence[str]) -> DataFrame:
-    return spark.read.parquet(result_root).select(*columns)
+    return spark.read.parquet(result_root).where(~F.col(MARKER)).select(*columns)
 
 
 def _state_root(spark: SparkSession, name: str, state_root: str | None) -> str:
@@ -80,12 +95,12 @@ def _state_root(spark: SparkSession, name: str, state_root: str | None) -> str:
 def start_day_upsert(stream: DataFrame, root: str, day_of: Callable[[DataFrame], Column],
                      compute: Callable[[DataFrame], DataFrame], result_day_col: str,
                      available_now: bool = True, processing_time: str | None = None,
-                     result_root: str | None = None, partition_cols: Sequence[str] = (DAY,)) -> StreamingQuery:
+                     result_root: str | None = None, slice_of: Mapping[str, str] | None = None) -> StreamingQuery:
     """Starts a day-upsert query; ``root`` holds its checkpoint and landed rows, and its
     results unless ``result_root`` names a table shared with other queries."""
     writer = stream.writeStream.foreachBatch(
         day_upsert(f"{root}/landed", result_root or f"{root}/result", day_of, compute, result_day_col,
-                   stream.columns, partition_cols)
+                   stream.columns, slice_of)
     ).option("checkpointLocation", f"{root}/checkpoint")
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -122,8 +137,7 @@ def settlement_dedup(spark: SparkSession, settlements: DataFrame, root: str,
         fresh = batch.dropDuplicates(cols).withColumn(DAY, F.to_date("settlement_date"))
         try:
             seen = s.read.parquet(clean_root)
-            touched = fresh.select(DAY).distinct()
-            seen = seen.join(F.broadcast(touched), DAY, "left_semi")
+            seen = seen.where(F.col(DAY).isin(_days(fresh)) | F.col(DAY).isNull())
             cond = [fresh[c].eqNullSafe(seen[c]) for c in cols] + [fresh[DAY].eqNullSafe(seen[DAY])]
             fresh = fresh.join(seen, cond, "left_anti")
         except Exception as exc:
@@ -191,7 +205,7 @@ def cost_feed(spark: SparkSession, feed: str, stream: DataFrame, liquidaciones:
 
     return start_day_upsert(stream, root, lambda b: F.to_date(b[ts]), compute, "fecha_tx",
                             available_now=processing_time is None, processing_time=processing_time,
-                            result_root=table_root, partition_cols=("fuente", DAY))
+                            result_root=table_root, slice_of={"fuente": feed})
 
 
 def run_to_end(queries: Sequence[StreamingQuery]) -> None:
@@ -207,7 +221,7 @@ def run_to_end(queries: Sequence[StreamingQuery]) -> None:
 def run_settlement_dedup(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:
     root = _state_root(spark, "settlement_dedup", state_root)
     run_to_end([settlement_dedup(spark, read_stream(spark, folder, "settlements"), root)])
-    return read_result(spark, f"{root}/result", SCHEMAS["settlements"].fieldNames())
+    return spark.read.parquet(f"{root}/result").select(*SCHEMAS["settlements"].fieldNames())
 
 
 def run_merchant_daily_totals(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:

@@ -1,7 +1,9 @@
 """Streaming jobs end in their batch results, across restarts and replays."""
 
+import datetime as dt
 import os
 import tempfile
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -64,7 +66,7 @@ def test_dedup_keeps_each_distinct_row_once(spark, sf0001):
         os.path.join(src, "settlements"))
     root = os.path.join(work, "state")
     S.run_to_end([S.settlement_dedup(spark, stream, root)])
-    got = S.read_result(spark, f"{root}/result", t.settlements.columns)
+    got = spark.read.parquet(f"{root}/result").select(*t.settlements.columns)
     assert rows_of_spark(got) == rows_of_spark(t.settlements.distinct())
 
 
@@ -88,3 +90,23 @@ def test_each_batch_opens_the_side_table_anew(spark, sf0001):
     stream = spark.readStream.schema(SCHEMAS["transacciones"]).option("maxFilesPerTrigger", 1).parquet(src)
     S.run_to_end([S.target_alerts(spark, stream, targets, os.path.join(work, "state"))])
     assert len(opened) == 2
+
+
+def test_a_target_that_came_in_since_removes_its_alert(spark):
+    # Movements and targets made up for the test.
+    work = tempfile.mkdtemp(prefix="cleared-", dir="/tmp")
+    movement = lambda i, day: (i, "1-9", dt.datetime(2025, 6, day), "c", "VTA")
+    batch = lambda *rows: spark.createDataFrame(rows, SCHEMAS["transacciones"]).coalesce(1).write.mode("append").parquet(f"{work}/in")
+    targets = []
+
+    def run():
+        stream = spark.readStream.schema(SCHEMAS["transacciones"]).parquet(f"{work}/in")
+        S.run_to_end([S.target_alerts(spark, stream, lambda: spark.createDataFrame(targets, SCHEMAS["objetivos"]), f"{work}/state")])
+        found = S.read_result(spark, f"{work}/state/result", ["periodo", "cantidad_tx"]).collect()
+        return sorted((str(r.periodo)[:10], r.cantidad_tx) for r in found)
+
+    batch(movement(1, 3), movement(2, 4))
+    assert run() == [("2025-06-03", 1), ("2025-06-04", 1)]
+    targets += [(i, Decimal(5)) for i in (1, 3)]
+    batch(movement(3, 3))
+    assert run() == [("2025-06-04", 1)]
