@@ -21,6 +21,7 @@ from pyspark.sql.types import DateType, DecimalType, IntegerType, LongType, Stri
 
 from ledgerlens.functions import columns as C
 from ledgerlens.operators.frames import order_findings, reconcile, since, stack_feeds, union_sources
+from ledgerlens.sources import slices
 
 DEFAULT_START = dt.date(2025, 1, 1)
 # Issuer that marks a foreign card in the sales feed.
@@ -46,12 +47,15 @@ CONSOLIDATED_SCHEMA = StructType(
     ]
 )
 
-CONSOLIDATED_COLUMNS = [f.name for f in CONSOLIDATED_SCHEMA.fields] + [
-    "billing_date",
-    "fecha_contable",
-    "fecha_visa",
-    "billing_date_2",
-]
+#: The consolidated table: the stacked feeds with their billing and accounting dates.
+CONSOLIDATED_TABLE = StructType([
+    *CONSOLIDATED_SCHEMA.fields,
+    StructField("billing_date", DateType()),
+    StructField("fecha_contable", DateType()),
+    StructField("fecha_visa", IntegerType()),
+    StructField("billing_date_2", DateType()),
+])
+CONSOLIDATED_COLUMNS = CONSOLIDATED_TABLE.fieldNames()
 
 
 def _rounded(c: Column, digits: int = 0) -> Column:
@@ -355,6 +359,8 @@ def weekly_invoice_revisions(liquidaciones: DataFrame, feeds: Mapping[str, DataF
 
 # ---------------------------------------------------------------- incremental refresh
 
+#: What a refresh replaces as a whole.
+SLICE = ("fuente", "fecha_tx")
 FEED_TIMESTAMP = {"ADQ": "fecha_tx", "RECHAZOS": "tx_fecha_hora", "CHECKIN": "fecha_venta"}
 
 
@@ -368,58 +374,53 @@ def touched_slices(new_rows: Mapping[str, DataFrame], start: dt.date = DEFAULT_S
     return out.distinct()
 
 
-def upsert_consolidation(target: DataFrame, new_rows: Mapping[str, DataFrame], liquidaciones: DataFrame,
-                         all_marcas: DataFrame, all_rechazadas: DataFrame, all_checkin: DataFrame,
-                         start: dt.date = DEFAULT_START, new_headers: DataFrame | None = None) -> DataFrame:
-    """The consolidated table with every (fuente, day) slice touched by new rows rebuilt from the full feeds.
+def rebuilt_slices(new_rows: Mapping[str, DataFrame], liquidaciones: DataFrame, all_marcas: DataFrame,
+                   all_rechazadas: DataFrame, all_checkin: DataFrame, start: dt.date = DEFAULT_START,
+                   new_headers: DataFrame | None = None) -> tuple[list[tuple[str, dt.date]], DataFrame]:
+    """The (fuente, day) slices that new rows touch, and all rows of these slices built from the full feeds.
 
     ``new_headers`` are settlement headers that arrived with the batch; they
     touch the days of their sales, which may have been loaded long before.
-
-    Untouched slices are carried over from ``target`` as they are; touched ones
-    are replaced whole, so a rerun of the same batch changes nothing and rows
-    are never appended twice. The full feeds are pruned to the touched days
-    before aggregating.
+    Slices are sources and calendar days, so their list is short. The feeds are
+    read from the first to the last touched day only.
     """
     if new_headers is not None:
         completed = all_marcas.join(new_headers.select("id"), "id", "left_semi")
         new_rows = {**new_rows, "ADQ": new_rows["ADQ"].unionByName(completed) if "ADQ" in new_rows else completed}
-    touched = touched_slices(new_rows, start)
-    keep = target.join(touched, ["fuente", "fecha_tx"], "left_anti")
-    days = {label: touched.where(F.col("fuente") == label).select(F.col("fecha_tx").alias("_d")) for label in FEED_TIMESTAMP}
+    touched = [tuple(r) for r in touched_slices(new_rows, start).collect()] if new_rows else []
 
     def pruned(df: DataFrame, label: str) -> DataFrame:
-        return df.join(days[label], F.to_date(df[FEED_TIMESTAMP[label]]) == F.col("_d"), "left_semi")
-
-    rebuilt = cost_consolidation(
-        liquidaciones,
-        pruned(all_marcas, "ADQ"),
-        pruned(all_rechazadas, "RECHAZOS"),
-        pruned(all_checkin, "CHECKIN"),
-        start,
-    )
-    return keep.select(*CONSOLIDATED_COLUMNS).unionByName(rebuilt.select(*CONSOLIDATED_COLUMNS))
+        days, moment = sorted(day for source, day in touched if source == label), F.col(FEED_TIMESTAMP[label])
+        if not days:
+            return df.where(F.lit(False))
+        span = (moment >= C.ntz_literal(days[0])) & (moment < C.ntz_literal(days[-1] + dt.timedelta(days=1)))
+        return df.where(span & F.to_date(moment).isin(days))
+
+    return touched, cost_consolidation(liquidaciones, pruned(all_marcas, "ADQ"), pruned(all_rechazadas, "RECHAZOS"),
+                                       pruned(all_checkin, "CHECKIN"), start).select(*CONSOLIDATED_COLUMNS)
 
 
 def merge_cost_batch(spark, target_root: str, batch_id: int, new_rows: Mapping[str, DataFrame],
                      liquidaciones: DataFrame, all_marcas: DataFrame, all_rechazadas: DataFrame,
                      all_checkin: DataFrame, start: dt.date = DEFAULT_START,
                      new_headers: DataFrame | None = None) -> bool:
-    """Merges one batch of newly arrived feed rows into the published cost table.
-
-    Batches are numbered increasingly by the caller. A batch at or below the
-    one recorded in the current version was already merged and is skipped, so
-    rerunning after a stop resumes from the last committed batch. The new
-    version is published only when its write commits; a failed run leaves the
-    table as it was. Returns whether a new version was written.
+    """Merges one batch of newly arrived feed rows into the cost table at ``target_root``; the first one creates it.
+
+    Only the (fuente, day) slices that the batch touches are written. They are
+    replaced whole, so rows are never appended twice, and become visible all at
+    once; a failed run leaves the table as it was. A batch that the table
+    already holds is skipped. Of two merges at a time both count, unless they
+    touch the same slice: then the later one fails and has to be run again.
+    Returns whether the batch was merged now.
     """
-    from ledgerlens.sources import files
-
-    done = files.committed_batch(spark, target_root)
-    if done is not None and batch_id <= done:
+    base = slices.current_list(spark, target_root)
+    if batch_id in base.batches:
         return False
-    current = files.read_current(spark, target_root)
-    merged = upsert_consolidation(current, new_rows, liquidaciones, all_marcas, all_rechazadas, all_checkin, start,
-                                  new_headers)
-    files.replace_table(merged, target_root, batch_id=batch_id)
+    touched, rebuilt = rebuilt_slices(new_rows, liquidaciones, all_marcas, all_rechazadas, all_checkin, start, new_headers)
+    slices.replace_slices(rebuilt, target_root, SLICE, [slices.slice_path(SLICE, s) for s in touched], base, batch_id)
     return True
+
+
+def merged_costs(spark, target_root: str) -> DataFrame:
+    """The cost table that ``merge_cost_batch`` keeps."""
+    return slices.read_slices(spark, target_root, CONSOLIDATED_TABLE)

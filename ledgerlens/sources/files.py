@@ -8,7 +8,6 @@ code works on local disks, HDFS and object stores.
 from __future__ import annotations
 
 import datetime as dt
-import re
 import uuid
 from collections.abc import Sequence
 
@@ -91,8 +90,7 @@ def _versions(spark: SparkSession, root: str) -> list[str]:
     return sorted(out)
 
 
-def replace_table(df: DataFrame, root: str, fmt: str = "parquet", batch_id: int | None = None,
-                  published_at: dt.datetime | None = None) -> str:
+def replace_table(df: DataFrame, root: str, fmt: str = "parquet", published_at: dt.datetime | None = None) -> str:
     """Publishes ``df`` as the new whole content of the table at ``root``.
 
     Each refresh writes a new version folder; a version becomes visible only
@@ -102,20 +100,11 @@ def replace_table(df: DataFrame, root: str, fmt: str = "parquet", batch_id: int
     ``published_at`` (UTC, by default now) dates a version that is restored.
     """
     version = "v=" + (published_at or dt.datetime.now(dt.timezone.utc)).strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
-    if batch_id is not None:
-        version += f"-b{batch_id:012d}"
     path = f"{root.rstrip('/')}/{version}"
     df.write.format(fmt).mode("errorifexists").save(path)
     return path
 
 
-def committed_batch(spark: SparkSession, root: str) -> int | None:
-    """Batch id recorded in the current version's name, if it has one."""
-    versions = _versions(spark, root)
-    batch = re.search(r"-b(\d{12})$", versions[-1]) if versions else None
-    return int(batch[1]) if batch else None
-
-
 def read_current(spark: SparkSession, root: str, schema: StructType | None = None, fmt: str = "parquet") -> DataFrame:
     """Reads the newest committed version of a table written by ``replace_table``."""
     versions = _versions(spark, root)

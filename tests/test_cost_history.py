@@ -1,6 +1,7 @@
 """Earlier states of the cost table, invoice revisions and late headers."""
 
 import datetime as dt
+import tempfile
 
 from pyspark.sql import functions as F
 
@@ -41,6 +42,7 @@ def test_late_headers_complete_their_sales(spark, sf0001):
     t = Tables(spark, sf0001)
     late = F.coalesce(F.pmod(F.xxhash64("id"), F.lit(3)) == 0, F.lit(False))
     feeds = (t.costos_marcas, t.costos_rechazadas, t.costos_checkin)
-    before = costs.cost_consolidation(t.liquidaciones.where(~late), *feeds)
-    after = costs.upsert_consolidation(before, {}, t.liquidaciones, *feeds, new_headers=t.liquidaciones.where(late))
-    assert rows_of_spark(after) == rows_of_spark(costs.cost_consolidation(t.liquidaciones, *feeds))
+    root = tempfile.mkdtemp(prefix="headers-", dir="/tmp")
+    costs.merge_cost_batch(spark, root, 0, dict(zip(costs.FEED_TIMESTAMP, feeds)), t.liquidaciones.where(~late), *feeds)
+    costs.merge_cost_batch(spark, root, 1, {}, t.liquidaciones, *feeds, new_headers=t.liquidaciones.where(late))
+    assert rows_of_spark(costs.merged_costs(spark, root)) == rows_of_spark(costs.cost_consolidation(t.liquidaciones, *feeds))

@@ -114,13 +114,12 @@ def test_cost_batches_merge_to_the_full_table_and_skip_reruns(spark, sf0001):
     late = {k: df.where(F.pmod(F.xxhash64(keys[k]), F.lit(3)) == 0) for k, df in feeds.items()}
     early = {k: df.where(F.pmod(F.xxhash64(keys[k]), F.lit(3)) != 0) for k, df in feeds.items()}
     root = os.path.join(tempfile.mkdtemp(prefix="costs-", dir="/tmp"), "consolidated")
-    files.replace_table(costs.cost_consolidation(t.liquidaciones, early["ADQ"], early["RECHAZOS"], early["CHECKIN"]),
-                        root, batch_id=0)
+    assert costs.merge_cost_batch(spark, root, 0, early, t.liquidaciones, *early.values()) is True
     args = (t.liquidaciones, t.costos_marcas, t.costos_rechazadas, t.costos_checkin)
     assert costs.merge_cost_batch(spark, root, 1, late, *args) is True
     assert costs.merge_cost_batch(spark, root, 1, late, *args) is False
     full = costs.cost_consolidation(*args)
-    assert rows_of_spark(files.read_current(spark, root).select(*costs.CONSOLIDATED_COLUMNS)) == rows_of_spark(full)
+    assert rows_of_spark(costs.merged_costs(spark, root)) == rows_of_spark(full)
 
 
 def test_daily_run_resumes_after_a_stop(spark, sf0001):
@@ -151,14 +150,6 @@ def test_read_as_of_returns_the_version_current_then(spark, sf0001):
         files.read_as_of(spark, root, dt.datetime(2000, 1, 1))
 
 
-def test_batch_number_is_read_from_a_full_suffix_only(spark):
-    root = tempfile.mkdtemp(prefix="versions-", dir="/tmp")
-    for name, batch in [("v=20250101000000000000-b1234567", None), ("v=20250102000000000000-b1a2b3c4-b000000000007", 7)]:
-        os.makedirs(f"{root}/{name}")
-        open(f"{root}/{name}/_SUCCESS", "w").close()
-        assert files.committed_batch(spark, root) == batch
-
-
 def test_many_parts_become_one_csv_in_order(spark):
     out = tempfile.mkdtemp(prefix="parts-", dir="/tmp")
     rows = spark.range(0, 1000, 1, 7).selectExpr("id", "concat('a \"b\", ', id) AS note")
