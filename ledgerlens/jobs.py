@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.plans import alerts, checks, corrections, costs, daily, estimates, families, fees, periods, quality
+from ledgerlens.plans import alerts, causes, checks, corrections, costs, daily, estimates, families, fees, merchants, periods, quality
 from ledgerlens.session import new_folder
 from ledgerlens.sources import files, tariff_files
 from ledgerlens.streaming import incremental
@@ -254,6 +254,11 @@ def fee_audit_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return fees.fee_audit_by_month(_history(spark, folder, "month"), fees.settlement_months(t.settlements))
 
 
+def fee_error_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Which contracted fee was charged by mistake in the month-to-date findings of every merchant."""
+    return causes.fee_error_causes(_mtd_all(spark, folder), Tables(spark, folder).tariffs)
+
+
 def merchant_error_streaks(spark: SparkSession, folder: str) -> DataFrame:
     return fees.merchant_error_streaks(_history(spark, folder))
 
@@ -359,6 +364,20 @@ def invalid_targets_all_merchants(spark: SparkSession, folder: str) -> DataFrame
                                   numbered=False)
 
 
+def over_reversed_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions that gave back more than they sold, to claim the excess."""
+    t = Tables(spark, folder)
+    return merchants.over_reversed_transactions(t.settlements, t.txn_fact)
+
+
+def merchant_register(spark: SparkSession, folder: str) -> DataFrame:
+    """All merchants of all feeds by tax number: which feeds lack them, and which settlements no tariff can reach."""
+    t = Tables(spark, folder)
+    feeds = {"n_settlements": t.settlements.select("merchant_id"), "n_movements": t.transacciones.select("id_comercio"),
+             "n_segments": t.segmentacion.select("rut_comercio"), "n_listed": t.lista_comercios.select("rut_comercio")}
+    return merchants.merchant_register(feeds, "n_settlements", fees.prepared_tariffs(t.tariffs))
+
+
 def transaction_families(spark: SparkSession, folder: str) -> DataFrame:
     return families.transaction_families(Tables(spark, folder).txn_fact)
 

@@ -390,3 +390,36 @@ FROM sides WHERE (SELECT COUNT(*) FROM ranked) > 1 GROUP BY merchant_id
 
 QUERIES["fee_audit_report_by_store"] = FEE_AUDIT_REPORT_BY_STORE_SQL
 QUERIES["tariff_change_impact"] = TARIFF_CHANGE_IMPACT_SQL
+
+_SAME = {
+    "mcc": "p.mcc_code = f.mcc_code_corrected", "brand": "p.card_brand = f.card_brand", "category": "p.product_category = f.category",
+    "period": "COALESCE(f.trx_date BETWEEN p.start_date AND p.end_date, false)",
+}
+
+
+def _cause(name: str, fee: str = "right_fee", newest: bool = True) -> str:
+    """Findings whose fee a tariff line holds that is the same but for ``name``."""
+    same = " AND ".join(f"NOT ({cond})" if thing == name else cond for thing, cond in _SAME.items())
+    right = "CASE WHEN f.card_present_flag = 'Si' THEN p.fee_card_present ELSE p.fee_card_not_present END"
+    other = "CASE WHEN f.card_present_flag = 'Si' THEN p.fee_card_not_present ELSE p.fee_card_present END"
+    return f"""SELECT f.fid, '{name}' AS cause FROM f JOIN every_file p ON p.merchant_identifier = f.merchant AND {same}
+      AND f.applied_fee_var = {right if fee == "right_fee" else other}
+      AND {"" if newest else "NOT "} p.source_file = (SELECT source_file FROM snap)
+      GROUP BY f.fid HAVING COUNT(*) > {"MAX(CASE WHEN f.theoretical_fee = f.applied_fee_var THEN 1 ELSE 0 END)" if name == "overlap" else 0}"""
+
+
+FEE_ERROR_CAUSES_SQL = (
+    "WITH " + PREPARED_TARIFFS_CTE + "," + ATTRIBUTES_CTE + "," + _applied_cte("applied", MTD_FILTER, ALL_SCOPE) + ","
+    + _discrepancy_cte("disc", "applied") + PREPARED_TARIFFS_CTE.removeprefix(LATEST_SNAPSHOT_CTE).replace(
+        "prep AS", "every_file AS").replace("JOIN snap s ON t.source_file = s.source_file", "WHERE lower(t.source_file) LIKE '%.csv'")
+    + """,
+f AS (SELECT *, row_number() OVER () AS fid, left(merchant_id, greatest(length(merchant_id) - 2, 0)) AS merchant FROM disc),
+c AS (""" + " UNION ALL ".join([_cause("presence", "other_fee"), *map(_cause, _SAME), _cause("old_file", newest=False), _cause("overlap")])
+    + """)
+SELECT merchant_id, error_classification, COALESCE(cause, 'unexplained') AS cause, COUNT(*) AS n_findings,
+  CAST(COALESCE(SUM(sales_volume), 0) AS DECIMAL(38,2)) AS affected_sales,
+  CAST(COALESCE(SUM(quantified_error), 0) AS DECIMAL(38,10)) AS total_quantified_error
+FROM f LEFT JOIN c ON f.fid = c.fid GROUP BY ALL
+""")
+
+QUERIES["fee_error_causes"] = FEE_ERROR_CAUSES_SQL

@@ -178,3 +178,37 @@ FROM a
 """
 
 QUERIES["chargeback_ratio_by_merchant_month"] = CHARGEBACK_RATIO_BY_MERCHANT_MONTH_SQL
+
+MERCHANT_REGISTER_SQL = "WITH " + PREPARED_TARIFFS_CTE + """,
+ids AS (
+  SELECT 'settlement' AS feed, merchant_id AS id FROM settlements UNION ALL SELECT 'movement', id_comercio FROM transacciones
+  UNION ALL SELECT 'segment', rut_comercio FROM segmentacion UNION ALL SELECT 'listed', rut_comercio FROM lista_comercios
+  UNION ALL SELECT 'tariff', merchant_identifier FROM prep)
+SELECT ltrim(regexp_replace(split_part(id, '-', 1), '[^0-9]', '', 'g'), '0') AS tax_number,
+  COUNT(*) FILTER (feed = 'settlement') AS n_settlements, COUNT(*) FILTER (feed = 'movement') AS n_movements,
+  COUNT(*) FILTER (feed = 'segment') AS n_segments, COUNT(*) FILTER (feed = 'listed') AS n_listed,
+  COUNT(*) FILTER (feed = 'tariff') AS n_tariffs, COUNT(DISTINCT id) FILTER (feed <> 'tariff') AS n_spellings,
+  COUNT(DISTINCT upper(trim(id[instr(id, '-') + 1:]))) FILTER (feed <> 'tariff' AND contains(id, '-')) AS n_check_digits,
+  COUNT(*) FILTER (feed = 'settlement' AND left(id, greatest(length(id) - 2, 0)) NOT IN (
+    SELECT merchant_identifier FROM prep WHERE merchant_identifier IS NOT NULL)) AS n_unreachable
+FROM ids GROUP BY 1
+"""
+
+QUERIES["merchant_register"] = MERCHANT_REGISTER_SQL
+
+OVER_REVERSED_TRANSACTIONS_SQL = """
+WITH s AS (
+  SELECT f.transaction_id, trim(merchant_id) AS merchant_id, CAST(settlement_date AS DATE) AS day, gross_amount AS amount
+  FROM (SELECT DISTINCT * FROM settlements) JOIN (SELECT DISTINCT transaction_code, transaction_id FROM txn_fact) f USING (transaction_code)),
+t AS (
+  SELECT transaction_id, MIN(merchant_id) AS merchant_id, CAST(SUM(greatest(amount, 0)) AS DECIMAL(38,2)) AS sold_amount,
+    CAST(SUM(greatest(-amount, 0)) AS DECIMAL(38,2)) AS returned_amount FROM s GROUP BY 1),
+balance AS (
+  SELECT DISTINCT transaction_id, day, SUM(amount) OVER (PARTITION BY transaction_id ORDER BY day) AS left_over FROM s)
+SELECT *, CAST(returned_amount - sold_amount AS DECIMAL(38,2)) AS excess_amount, (
+  SELECT MIN(b.day) FROM balance b WHERE b.transaction_id = t.transaction_id AND b.day > COALESCE((
+    SELECT MAX(g.day) FROM balance g WHERE g.transaction_id = t.transaction_id AND g.left_over >= 0), DATE '0001-01-01')) AS exceeded_since
+FROM t WHERE sold_amount > 0 AND returned_amount > sold_amount
+"""
+
+QUERIES["over_reversed_transactions"] = OVER_REVERSED_TRANSACTIONS_SQL
