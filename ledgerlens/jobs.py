@@ -378,6 +378,12 @@ def merchant_register(spark: SparkSession, folder: str) -> DataFrame:
     return merchants.merchant_register(feeds, "n_settlements", fees.prepared_tariffs(t.tariffs))
 
 
+def merchant_margin_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """What each merchant leaves per month after the card schemes' costs."""
+    t = Tables(spark, folder)
+    return merchants.merchant_margin_monthly(t.settlements, _feeds(t))
+
+
 def transaction_families(spark: SparkSession, folder: str) -> DataFrame:
     return families.transaction_families(Tables(spark, folder).txn_fact)
 

@@ -1,13 +1,17 @@
-"""Merchants across all feeds, and transactions that gave back more than they sold."""
+"""Merchants across all feeds: one register, what each one earns, and transactions that gave back more than they sold."""
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import columns as C
+from ledgerlens.operators.frames import since
+from ledgerlens.plans import costs
 
 
 def tax_number(merchant: Column) -> Column:
@@ -65,3 +69,43 @@ def over_reversed_transactions(settlements: DataFrame, txn_fact: DataFrame) -> D
         F.min("merchant_id").alias("merchant_id"), total(F.col("sold")).alias("sold_amount"),
         total(F.col("returned")).alias("returned_amount"), total(excess).alias("excess_amount"),
         F.max(F.when(came_up, F.col("day"))).alias("exceeded_since")).where("sold_amount > 0 AND excess_amount > 0")
+
+
+def merchant_margin_monthly(settlements: DataFrame, cost_feeds: Mapping[str, DataFrame], start: dt.date = costs.DEFAULT_START,
+                            tax: float = 1.19) -> DataFrame:
+    """Per month and merchant the sales, commission without tax, share of the card schemes' cost, and what remains.
+
+    Merchants share a brand's cost of a month by their sales in it. What brands
+    without sales cost stands in a row without a merchant, so that a month's
+    shares add up to its whole cost. ``cost_feeds`` are the three cost feeds by
+    source label. Repeated settlement rows count once.
+    """
+    brand_of = lambda column: F.upper(F.trim(column)).alias("brand")
+    month = lambda moment: F.date_format(moment, "yyyy-MM").alias("periodo")
+    moment = F.coalesce("transaction_date", "settlement_date")
+    sold = settlements.distinct().where(moment >= C.ntz_literal(start)).groupBy(
+        month(moment), brand_of("card_brand"), F.trim("merchant_id").alias("merchant_id")).agg(
+        F.coalesce(F.sum(F.when(F.col("gross_amount") > 0, F.col("gross_amount"))), F.lit(0)).cast(costs.AMOUNT).alias("sales"),
+        F.coalesce(F.sum("commission_amount"), F.lit(0)).cast(costs.AMOUNT).alias("commission"))
+
+    def billed(label: str, feed: DataFrame) -> DataFrame:
+        amounts = [F.coalesce(F.col(c), F.lit(0)) for c in feed.columns if c.startswith("col_")]
+        brand = "marca" if label == "ADQ" else "tx_codigo_mandante"
+        return since(feed, costs.FEED_TIMESTAMP[label], start).select(
+            month(costs.FEED_TIMESTAMP[label]), brand_of(brand), sum(amounts[1:], amounts[0]).cast(costs.AMOUNT).alias("cost"))
+
+    bills = reduce(DataFrame.unionByName, (billed(*item) for item in cost_feeds.items()))
+    bills = bills.groupBy("periodo", "brand").agg(F.sum("cost").cast("double").alias("cost"))
+    totals = sold.groupBy("periodo", "brand").agg(F.sum("sales").cast("double").alias("total")).where("total > 0")
+    same = lambda a, b: (a["periodo"] == b["periodo"]) & a["brand"].eqNullSafe(b["brand"])
+    shared = bills.join(totals, same(bills, totals)).select(
+        F.struct(bills["periodo"], bills["brand"]).alias("of"), (F.col("cost") / F.col("total")).alias("rate"))
+    rate = F.coalesce("rate", F.lit(0.0))
+    per_merchant = sold.join(shared, (F.col("periodo") == F.col("of.periodo")) & F.col("brand").eqNullSafe(F.col("of.brand")), "left").groupBy(
+        "periodo", "merchant_id").agg(
+        F.sum("sales").cast(costs.AMOUNT).alias("sales"), (F.sum("commission").cast("double") / tax).alias("commission"),
+        F.sum(F.col("sales").cast("double") * rate).alias("scheme_cost"))
+    unshared = bills.join(totals, same(bills, totals), "left_anti").groupBy("periodo").agg(F.sum("cost").alias("scheme_cost")).where(
+        "scheme_cost <> 0").select("periodo", F.lit(None).cast("string").alias("merchant_id"), F.lit(0).cast(costs.AMOUNT).alias("sales"),
+                                   F.lit(0.0).alias("commission"), "scheme_cost")
+    return per_merchant.unionByName(unshared).withColumn("margin", F.col("commission") - F.col("scheme_cost"))
