@@ -1,9 +1,9 @@
 """Estimates drawn from the history: missing margin targets, next weeks' scheme
 costs, unusual applied fees and proposed merchant classes.
 
-Group statistics use ``percentile_approx`` (a bounded sketch per group), so a
-merchant holding a large share of the rows never materialises its values in
-one place. The class model uses Spark ML, trained across the cluster.
+Group statistics use ``percentile_approx`` (a bounded sketch per group) or count
+equal values first, so a merchant holding a large share of the rows never
+materialises its values in one place. The class model uses Spark ML, trained across the cluster.
 """
 
 from __future__ import annotations
@@ -12,6 +12,9 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from ledgerlens.llm.frames import saved
 
 MEDIAN_ACCURACY = 10000
 
@@ -115,11 +118,19 @@ FEE_LEVELS = (PEER_KEYS, ("merchant_id",), ("mcc_code_corrected", "card_brand"),
 def _join_level(rows: DataFrame, stats: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """``rows`` with the statistics of their group; NULL keys are a group, no keys mean one group of all."""
     if not keys:
-        return rows.crossJoin(stats)
+        return rows.crossJoin(F.broadcast(stats))
     own = {k: f"_key_{k}" for k in keys}
     return rows.join(stats.withColumnsRenamed(own), [F.col(k).eqNullSafe(F.col(o)) for k, o in own.items()]).drop(*own.values())
 
 
+def _counted_median(counts: DataFrame, keys: tuple[str, ...], value: str, name: str) -> DataFrame:
+    """Lower median of ``value`` per group and the group's number of rows, where each value comes once with its count ``_n``."""
+    group = Window.partitionBy(*keys)
+    upto = F.sum("_n").over(group.orderBy(value))
+    ranked = counts.select(*keys, value, upto.alias("_upto"), F.sum("_n").over(group).alias("_all"))
+    return ranked.where(2 * F.col("_upto") >= F.col("_all")).groupBy(*keys).agg(F.min(value).alias(name), F.first("_all").alias("_rows"))
+
+
 def settlement_fee_anomalies(applied_history: DataFrame, threshold: float = 3.5, full_weight: int = 5,
                              min_scale: float = 0.05) -> DataFrame:
     """Audit-grain groups whose applied fee sits far from their peers' median.
@@ -131,15 +142,21 @@ def settlement_fee_anomalies(applied_history: DataFrame, threshold: float = 3.5,
     than ``full_weight`` peers, median and MAD are means weighted by row count,
     the missing rows counted from the merchant, then from MCC and brand, then
     from all groups. ``n_peers`` tells how many peers there were.
+
+    The groups are computed once and saved. A score depends only on the peers
+    and the fee, so medians and scores come from the number of groups per fee;
+    a window holds each fee of a level's group once, however many rows pay it.
     """
-    scored = applied_history.where(F.col("applied_var_fee").isNotNull())
-    rows = scored.select(*PEER_KEYS, "applied_var_fee")
+    groups = saved(applied_history.where(F.col("applied_var_fee").isNotNull()).select(
+        "settlement_day", *PEER_KEYS, "transaction_type", "is_installment", "trx_date", "applied_var_fee", "trx_count", "sales_volume"), "applied-fees")
+    fees = saved(groups.groupBy(*PEER_KEYS, "applied_var_fee").agg(F.count(F.lit(1)).alias("_n")), "fee-counts")
+    scored = fees.drop("_n")
     for i, keys in enumerate(FEE_LEVELS):
-        middle = rows.groupBy(*keys).agg(_median("applied_var_fee").alias(f"_median_{i}"), F.count(F.lit(1)).alias(f"_n_{i}"))
-        apart = _join_level(rows, middle, keys).withColumn("_dev", F.abs(F.col("applied_var_fee") - F.col(f"_median_{i}")))
-        stats = apart.groupBy(*keys).agg(F.first(f"_median_{i}").alias(f"_median_{i}"), F.first(f"_n_{i}").alias(f"_n_{i}"),
-                                         _median("_dev").alias(f"_mad_{i}"))
-        scored = _join_level(scored, stats, keys)
+        counts = fees.groupBy(*keys, "applied_var_fee").agg(F.sum("_n").alias("_n")) if i else fees
+        middle = _counted_median(counts, keys, "applied_var_fee", f"_median_{i}").withColumnRenamed("_rows", f"_n_{i}")
+        apart = _join_level(counts, middle, keys).withColumn("_dev", F.abs(F.col("applied_var_fee") - F.col(f"_median_{i}")))
+        spread = _counted_median(apart, keys, "_dev", f"_mad_{i}").drop("_rows")
+        scored = _join_level(_join_level(scored, middle, keys), spread, keys)
     weights, missing = [], F.lit(full_weight)
     for i in range(len(FEE_LEVELS)):
         others = F.col(f"_n_{i}") - (F.col("_n_0") if i else F.lit(0))
@@ -149,16 +166,14 @@ def settlement_fee_anomalies(applied_history: DataFrame, threshold: float = 3.5,
     scored = scored.withColumns({"peer_median": mean("median"), "peer_mad": mean("mad")})
     scale = F.greatest(F.lit(1.4826) * F.col("peer_mad"), F.lit(float(min_scale)))
     score = F.abs(F.col("applied_var_fee").cast("double") - F.col("peer_median")) / scale
-    return (
-        scored.withColumn("anomaly_score", score)
-        .where(F.col("anomaly_score") > threshold)
-        .select(
-            "settlement_day", *PEER_KEYS, "transaction_type", "is_installment", "trx_date", "applied_var_fee",
-            F.col("peer_median").cast("decimal(12,6)").alias("peer_median"),
-            F.col("peer_mad").cast("decimal(12,6)").alias("peer_mad"),
-            F.col("_n_0").alias("n_peers"), "trx_count", "sales_volume", "anomaly_score",
-        )
-    )
+    unusual = scored.withColumn("anomaly_score", score).where(F.col("anomaly_score") > threshold).select(
+        *PEER_KEYS, "applied_var_fee",
+        F.col("peer_median").cast("decimal(12,6)").alias("peer_median"),
+        F.col("peer_mad").cast("decimal(12,6)").alias("peer_mad"),
+        F.col("_n_0").alias("n_peers"), "anomaly_score")
+    return _join_level(groups, unusual, (*PEER_KEYS, "applied_var_fee")).select(
+        "settlement_day", *PEER_KEYS, "transaction_type", "is_installment", "trx_date", "applied_var_fee",
+        "peer_median", "peer_mad", "n_peers", "trx_count", "sales_volume", "anomaly_score")
 
 
 # ---------------------------------------------------------------- merchant class model

@@ -98,6 +98,24 @@ def test_a_lone_wrong_fee_is_scored_against_broader_groups(spark):
     assert [(r["merchant_id"], r["n_peers"]) for r in out] == [("g", 1)]
 
 
+def test_anomalies_compute_the_fee_groups_once(spark):
+    # Made-up fees: one shop with ten groups, one of them at another fee.
+    day, read = dt.date(2025, 1, 1), spark.sparkContext.accumulator(0)
+    rows = [(day, "a", "5411", None, "CREDITO", "Si", "VENTA", 0, day, Decimal(fee), 1, Decimal("10.00")) for fee in ["1.0"] * 9 + ["3.0"]]
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    schema = ("settlement_day date, merchant_id string, mcc_code_corrected string, card_brand string, category string, "
+              "card_present_flag string, transaction_type string, is_installment int, trx_date date, "
+              "applied_var_fee decimal(12,6), trx_count long, sales_volume decimal(28,2)")
+    groups = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), schema, verifySchema=False)
+    out = estimates.settlement_fee_anomalies(groups).collect()
+    assert [(float(r["applied_var_fee"]), float(r["peer_median"]), r["n_peers"]) for r in out] == [(3.0, 1.0, 10)]
+    assert read.value == len(rows)
+
+
 def test_class_model_proposes_for_listed_and_disputed(spark, sf001):
     t = Tables(spark, sf001)
     out = estimates.merchant_class_model(t.segmentacion, t.lista_comercios, t.settlements, t.txn_fact)
