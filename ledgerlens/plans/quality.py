@@ -147,10 +147,25 @@ def tariff_snapshot_diff(tariffs: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- facts and settlements
 
 
+def _maybe_repeated(rows: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``rows`` without most of those whose values in ``cols`` occur once.
+
+    A first pass groups only a 64-bit hash of the values, so that a task never
+    holds whole rows; a rare hash collision lets single rows through.
+    """
+    hashed = rows.withColumn("_h", F.xxhash64(*[F.col(c) for c in cols]))
+    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_h")
+    return hashed.join(repeated, "_h", "left_semi").drop("_h")
+
+
 def fact_code_conflicts(txn_fact: DataFrame) -> DataFrame:
-    """Codes with several fact rows: rows, distinct rows (NULLs equal), ids, disagreement."""
+    """Codes with several fact rows: rows, distinct rows (NULLs equal), ids, disagreement.
+
+    Nearly every code has one row; those leave before the distinct counts,
+    which hold each row three times.
+    """
     cols = txn_fact.columns
-    agg = txn_fact.groupBy("transaction_code").agg(
+    agg = _maybe_repeated(txn_fact, ["transaction_code"]).groupBy("transaction_code").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct(F.struct(*cols)).alias("n_distinct_rows"),
         F.count_distinct("transaction_id").alias("n_transaction_ids"),
@@ -161,17 +176,11 @@ def fact_code_conflicts(txn_fact: DataFrame) -> DataFrame:
 def repeated_settlements(settlements: DataFrame) -> DataFrame:
     """Distinct settlement rows occurring at least twice, with their copy count.
 
-    A first pass shuffles only a 64-bit hash of each row to find hashes seen
-    more than once; only rows with such a hash (a small share, plus any hash
-    collisions) go through the exact group-by on all columns, where NULLs
-    compare equal.
+    Only rows whose hash occurs more than once go through the exact group-by
+    on all columns, where NULLs compare equal.
     """
     cols = settlements.columns
-    row_hash = F.xxhash64(*[F.col(c) for c in cols])
-    hashed = settlements.withColumn("_h", row_hash)
-    repeated_hashes = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_h")
-    candidates = hashed.join(repeated_hashes, "_h", "left_semi").drop("_h")
-    return candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    return _maybe_repeated(settlements, cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 
 def settlements_without_fact(settlements: DataFrame, txn_fact: DataFrame) -> DataFrame:

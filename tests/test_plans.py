@@ -3,6 +3,7 @@
 import pytest
 
 from ledgerlens import jobs
+from ledgerlens.plans import quality
 
 JOBS = [
     "applied_fees_day", "applied_fees_mtd", "fee_discrepancies_mtd", "fee_audit_report", "fee_discrepancies_history",
@@ -51,3 +52,13 @@ def test_control_totals_reuse_the_daily_feed_aggregations(spark, sf0001):
     final = _plan(df)
     assert "isFinalPlan=true" in final
     assert final.count("ReusedExchange") >= 2
+
+
+def test_codes_with_one_fact_row_leave_before_the_distinct_counts(spark):
+    # Made-up facts: code a comes twice with two ids, b twice as a copy, c once.
+    facts = spark.createDataFrame([("a", 1, "Si"), ("a", 2, "Si"), ("b", 3, None), ("b", 3, None), ("c", 4, "No")],
+                                  "transaction_code string, transaction_id long, card_present_flag string")
+    out = quality.fact_code_conflicts(facts)
+    plan = _plan(out)
+    assert plan.index("Expand") < plan.index("LeftSemi")
+    assert sorted(map(tuple, out.collect())) == [("a", 2, 2, 2, True), ("b", 2, 1, 1, False)]
