@@ -241,9 +241,25 @@ def merchant_daily_totals(settlements: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_codes_by_merchant_month(settlements: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact row counts and HyperLogLog++ distinct-code estimates per merchant and month."""
-    return settlements.groupBy("merchant_id", C.period_label("settlement_date", "month").alias("periodo")).agg(
+#: Sketches that one task may hold at a time; at the default precision they take about 100 MB.
+SKETCHES_PER_TASK = 8192
+
+
+def approx_distinct_codes_by_merchant_month(settlements: DataFrame, rsd: float = 0.01,
+                                            sketches_per_task: int = SKETCHES_PER_TASK) -> DataFrame:
+    """Exact row counts and HyperLogLog++ distinct-code estimates per merchant and month.
+
+    A sketch has its full size however few codes it has seen. Where there are
+    more of them than a task should hold, the rows are dealt by merchant and
+    month first: each sketch then exists in one task only, and the number of
+    tasks follows the number of sketches. A few sketches are combined instead.
+    """
+    rows = settlements.select("merchant_id", C.period_label("settlement_date", "month").alias("periodo"), "transaction_code")
+    sketches = rows.agg(F.approx_count_distinct(F.struct("merchant_id", "periodo"))).first()[0]
+    if sketches > sketches_per_task:
+        tasks = max(sketches // sketches_per_task + 1, rows.sparkSession.sparkContext.defaultParallelism)
+        rows = rows.repartition(tasks, "merchant_id", "periodo")
+    return rows.groupBy("merchant_id", "periodo").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.approx_count_distinct("transaction_code", rsd).alias("approx_codes"),
     )

@@ -24,6 +24,16 @@ def test_approx_distinct_codes_within_tolerance(spark, sf001):
         assert abs(approx - d) <= (2 if d < 40 else 0.05 * d)
 
 
+def test_each_sketch_of_codes_exists_in_one_task_only(spark):
+    # Made-up settlements: 30 merchants, each with two codes in every one of 4 partitions.
+    rows = spark.range(0, 240, 1, 4).selectExpr("concat('m', id % 30) AS merchant_id", "cast(date_add(DATE '2025-01-05', cast(id % 2 AS int)) AS timestamp_ntz) AS settlement_date",
+                                                "cast(id AS string) AS transaction_code")
+    out = quality.approx_distinct_codes_by_merchant_month(rows, sketches_per_task=10)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("partial_approx_count_distinct") < plan.index("Exchange")
+    assert {(r["periodo"], r["n_rows"], r["approx_codes"]) for r in out.collect()} == {("2025-01", 8, 8)}
+
+
 def test_fee_rate_quantiles_rank_tolerance(spark, sf001):
     t = Tables(spark, sf001)
     got = {(r["card_brand"], r["category"], r["card_present_flag"]): r for r in fees.fee_rate_quantiles(t.settlements, t.txn_fact).collect()}
